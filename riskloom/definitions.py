@@ -2,7 +2,8 @@
 
 Each ``.sql`` file lies beside the job that it describes. They are written for reading and for checking the
 Spark jobs on small data, with no regard for scale. A file selects from the input tables, from
-``finite_<table>``, and from the other definitions that its ``-- uses:`` line names.
+``finite_<table>``, and from the other definitions that its ``-- uses:`` line names. It may also call
+``decile_edges(<sorted list>)``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,13 @@ FINITE_TABLE_SQL = """SELECT CASE
     WHEN typeof(COLUMNS(*)) <> 'DOUBLE' OR isfinite(try_cast(COLUMNS(*) AS DOUBLE)) THEN COLUMNS(*)
 END FROM {table}"""
 
+# The distinct deciles of a sorted list. Positions are worked out in integers, because quantile_cont can
+# miss a value that a decile falls on by a rounding error, which would move that value into the next bin.
+DECILE_EDGES_SQL = """list_sort(list_distinct([
+    {values}[1 + tenths // 10] + ({values}[1 + (tenths + 9) // 10] - {values}[1 + tenths // 10]) * (tenths % 10) / 10
+    FOR tenths IN [step * (len({values}) - 1) FOR step IN range(11)]
+]))"""
+
 
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
@@ -36,7 +44,7 @@ def sql_definition(name: str) -> str:
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
                 include(used)
-        parts[part] = text
+        parts[part] = re.sub(r"decile_edges\((\w+)\)", lambda call: DECILE_EDGES_SQL.format(values=call[1]), text)
 
     include(name)
     steps = ",\n".join(f"{part} AS MATERIALIZED (\n{text.strip()}\n)" for part, text in parts.items())

@@ -17,7 +17,7 @@ from riskloom.evaluation.scores import (
     score_distribution,
 )
 from riskloom.functions.expressions import literal, struct
-from riskloom.operators.distribution import at_or_above, cumulate, event_weights, percentile, value_counts
+from riskloom.operators.distribution import at_or_above, event_weights, percentile, percentiles, value_counts
 from riskloom.operators.frames import aggregate, aggregate_records, derive
 
 FIXED_LEVELS = (5, 10, 15, 20, 25, 30, 40, 50)
@@ -140,5 +140,4 @@ def band_summary(scores: DataFrame) -> DataFrame:
 def band_cutoffs(scores: DataFrame) -> DataFrame:
     """The scores from which each model sends applicants to manual and to strict review."""
     counts = value_counts(finite_scores(scores), MODEL, "score", event_weights(None))
-    cutoffs = {"review_cutoff": percentile(REVIEW_PERCENTILE), "strict_cutoff": percentile(STRICT_PERCENTILE)}
-    return aggregate(cumulate(counts, MODEL), MODEL, cutoffs)
+    return percentiles(counts, MODEL, {"review_cutoff": REVIEW_PERCENTILE, "strict_cutoff": STRICT_PERCENTILE})

@@ -72,12 +72,15 @@ def collect_levels(pooled_counts: DataFrame, features: Sequence[str]) -> tuple[L
     return tuple(sorted(levels, key=lambda level: (features.index(level.feature), level.label)))
 
 
-def indicator_array(labels: Sequence[str], features: Sequence[str], levels: Sequence[Level]) -> str:
-    """Expression for the level number of each label. Labels without a level are rare, or else get -1."""
+def indicator_array(
+    labels: Sequence[str], features: Sequence[str], levels: Sequence[Level], unseen: Sequence[tuple[str, str]] = ()
+) -> str:
+    """Expression for each label's level number: its own, else the rare one. It is -1 for ``unseen`` labels."""
     numbers = []
     for label, feature in zip(labels, features, strict=True):
         own = {level.label: at for at, level in enumerate(levels) if level.feature == feature}
-        numbers.append(map_codes(f"coalesce({label}, {literal(MISSING)})", own, own.get(OTHER_RARE, -1)))
+        listed = {category: -1 for owner, category in unseen if owner == feature} | own
+        numbers.append(map_codes(f"coalesce({label}, {literal(MISSING)})", listed, own.get(OTHER_RARE, -1)))
     return f"CAST({array(numbers)} AS array<int>)"
 
 

@@ -8,10 +8,10 @@ from enum import Enum
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import array, literal
-from riskloom.models.design import IS_FIT, Design, FeatureTable, Layout, collect_levels, indicator_array
+from riskloom.functions.expressions import array, flag, literal
+from riskloom.models.design import IS_FIT, MAX_LEVELS, Design, FeatureTable, Layout, collect_levels, indicator_array
 from riskloom.operators.categories import MISSING, category_counts, label_counts, pool_rare, with_totals
-from riskloom.operators.distribution import FEATURE, array_counts, cumulate, event_weights, percentile
+from riskloom.operators.distribution import FEATURE, array_counts, event_weights, percentiles
 from riskloom.operators.frames import aggregate, cells, derive, name_positions, text_array
 from riskloom.operators.joins import attach
 from riskloom.operators.ranking import numbered
@@ -37,7 +37,7 @@ def filled_statistics(counts: DataFrame) -> DataFrame:
     Sums are taken around the median, which lies within one standard deviation of the mean and so keeps
     them numerically stable.
     """
-    medians = aggregate(cumulate(counts, FEATURE), FEATURE, {"fill_value": percentile(50)})
+    medians = percentiles(counts, FEATURE, {"fill_value": 50})
     filled = {"filled": "coalesce(value, fill_value)", "deviation": "filled - fill_value"}
 
     def varies(condition: str) -> str:
@@ -74,10 +74,14 @@ def filled_statistics(counts: DataFrame) -> DataFrame:
     )
 
 
-def varying_label_counts(table: FeatureTable) -> DataFrame:
-    """Category counts of the fit rows, for the text features that are not constant there."""
-    counts = label_counts(table.rows.where(IS_FIT), "labels", table.text, event_weights("target"))
-    return with_totals(counts, []).where("levels > 1").drop("levels")
+def fit_label_counts(table: FeatureTable) -> DataFrame:
+    """Every category of the table's text features, with its fit rows ``n``, possibly none, and ``events``."""
+    return label_counts(table.rows, "labels", table.text, {"n": flag(IS_FIT), "events": f"IF({IS_FIT}, target, 0)"})
+
+
+def varying_in_fit_rows(counts: DataFrame) -> DataFrame:
+    """Of :func:`fit_label_counts`, the categories that fit rows have, for features not constant there."""
+    return with_totals(counts.where("n > 0"), []).where("levels > 1").drop("levels")
 
 
 class Encoder:
@@ -85,11 +89,9 @@ class Encoder:
 
     def __init__(self, table: FeatureTable):
         self.table = table
-        learned = concurrently(
-            table.rows.sparkSession, {"numbers": self._learn_numbers, "labels": lambda: varying_label_counts(table)}
-        )
-        self.numbers: DataFrame | None = learned["numbers"]
-        self.labels: DataFrame = learned["labels"]
+        lessons = {"numbers": self._learn_numbers, "labels": lambda: fit_label_counts(table)}
+        self.numbers, self._all_labels = concurrently(table.rows.sparkSession, lessons).values()
+        self.labels = varying_in_fit_rows(self._all_labels)
         rows = self.numbers.collect() if self.numbers is not None else []
         self._statistics: list[Row] = sorted(rows, key=lambda row: table.numeric.index(row.feature))
 
@@ -118,22 +120,20 @@ class Encoder:
         scaled = f"({filled} - {learned(subtract, '0D')}) / {learned(divide, '1D')}"
         return f"transform({positions}, (position, kept) -> {scaled})"
 
+    def _unseen(self) -> DataFrame:
+        named = derive(self._all_labels, {"category": f"coalesce(category, {literal(MISSING)})"})
+        return aggregate(named, ["feature", "category"], {"n": "sum(n)"}).where("n = 0").drop("n")
+
     def _clear_unseen(self, rows: DataFrame) -> DataFrame:
-        """Unset the indicators of categories that no fit row has.
-
-        The rare categories are not bounded in number, so they are matched by a join. It yields only the few
-        rows that have an unseen label.
-        """
-        key, text = self.table.key, self.table.text
-        named = f"coalesce(category, {literal(MISSING)}) AS category"
-        seen = self.labels.selectExpr("feature", named, "TRUE AS seen").distinct()
-        labels = cells(self.table.rows.where(f"NOT {IS_FIT}"), "labels", [key])
-        labels = name_positions(labels.selectExpr(key, "position", "position AS slot", "value AS category"), text)
-        matched = attach(labels.selectExpr(key, "slot", "feature", named), seen, ["feature", "category"])
-        unseen = aggregate(matched.where("seen IS NULL"), [key], {"unseen": "collect_list(slot)"})
+        """Unset the indicators of unseen categories by a join, for when they are too many to list."""
+        key = self.table.key
+        labels = cells(self.table.rows.where(f"NOT {IS_FIT}"), "labels", [key]).selectExpr(
+            key, "position", "position AS slot", f"coalesce(value, {literal(MISSING)}) AS category"
+        )
+        matched = attach(name_positions(labels, self.table.text), self._unseen(), ["feature", "category"], "inner")
+        marked = attach(rows, aggregate(matched, [key], {"unseen": "collect_list(slot)"}), [key])
         cleared = "transform(indicators, (level, slot) -> IF(array_contains(unseen, slot), -1, level))"
-        marked = attach(rows, unseen, [key])
-        return derive(marked, {"indicators": f"IF(unseen IS NULL, indicators, {cleared})"}).drop("unseen")
+        return derive(marked, {"indicators": cleared}).drop("unseen")
 
     def design(
         self, scaling: Scaling, min_rows: int = MIN_CATEGORY_ROWS, unseen_as_rare: bool = False
@@ -141,10 +141,11 @@ class Encoder:
         """Encode all rows. Null text is 'Missing'; an unseen category sets no indicator, or the rare one."""
         table = self.table
         levels = collect_levels(pool_rare(self.labels, min_rows), table.text)
+        unseen = [] if unseen_as_rare else self._unseen().take(MAX_LEVELS + 1)
         labels = [f"labels[{slot}]" for slot in range(len(table.text))]
-        encoded = {"numbers": self.scaled_numbers(scaling), "indicators": indicator_array(labels, table.text, levels)}
-        rows = derive(table.rows, encoded).drop("labels")
-        if levels and not unseen_as_rare:
+        indicators = indicator_array(labels, table.text, levels, unseen if len(unseen) <= MAX_LEVELS else ())
+        rows = derive(table.rows, {"numbers": self.scaled_numbers(scaling), "indicators": indicators}).drop("labels")
+        if len(unseen) > MAX_LEVELS:
             rows = self._clear_unseen(rows)
         return Design(checkpoint_spread(rows), table.key, Layout(self.numeric, levels))
 

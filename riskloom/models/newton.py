@@ -20,6 +20,8 @@ MAX_PASSES = 80
 # Long steps for a gain this small mean that the optimum lies at infinity.
 _VANISHING_GAIN = 1e-11
 _SUMMATION_NOISE = 1e-12
+# How far a coefficient may move at first. Full steps overshoot on small segments with extreme rates.
+_FIRST_REACH = 2.0
 
 Derivatives = tuple[float, np.ndarray, np.ndarray]
 
@@ -37,7 +39,7 @@ class Problem(NamedTuple):
 
 @dataclass(frozen=True)
 class Optimum:
-    """The best point found, with the unpenalised loss and its Hessian there."""
+    """The best point found, with the unpenalised loss and its Hessian as last evaluated."""
 
     point: np.ndarray
     loss: float
@@ -72,16 +74,69 @@ def _lasso_step(point: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1
     return current - point
 
 
-def _step(problem: Problem, point: np.ndarray, derivatives: Derivatives) -> tuple[np.ndarray, float]:
-    """The move to the minimum of the local model, and the gain that this model predicts."""
-    gradient = derivatives[1] + problem.l2 * point
-    hessian = derivatives[2] + np.eye(len(point)) * problem.l2
-    if np.any(problem.l1):
-        step = _lasso_step(point, gradient, hessian, problem.l1)
-    else:
-        step = -pseudo_inverse(hessian) @ gradient
-    shrinkage = np.sum(problem.l1 * (np.abs(point) - np.abs(point + step)))
-    return step, float(shrinkage - gradient @ step - step @ hessian @ step / 2)
+def _damped_step(gradient: np.ndarray, hessian: np.ndarray, reach: float) -> np.ndarray:
+    """The Levenberg step with the least damping that moves no coefficient further than ``reach``."""
+    strengths, directions = np.linalg.eigh(hessian)
+    dampings = np.linalg.norm(gradient) / reach * np.geomspace(1e-9, 1, 60)
+    steps = -(gradient @ directions / (np.maximum(strengths, 0) + dampings[:, None])) @ directions.T
+    return next((step for step in steps if np.abs(step).max() <= reach), steps[-1])
+
+
+class _Search:
+    """The state of one problem: its best point, the quadratic model there, and how far that is trusted."""
+
+    def __init__(self, problem: Problem, tolerance: float):
+        self.problem, self.tolerance = problem, tolerance
+        self.trial: np.ndarray | None = problem.start
+        self.best: Optimum | None = None
+        self.objective, self.reach, self.promised = np.inf, _FIRST_REACH, np.inf
+        self.gradient = self.hessian = self.full_step = None
+
+    def _gain(self, point: np.ndarray, step: np.ndarray) -> float:
+        shrinkage = np.sum(self.problem.l1 * (np.abs(point) - np.abs(point + step)))
+        return float(shrinkage - self.gradient @ step - step @ self.hessian @ step / 2)
+
+    def _accept(self, point: np.ndarray, objective: float, derivatives: Derivatives) -> bool:
+        """Move to a better point. Returns whether the search ends there."""
+        loss, gradient, hessian = derivatives
+        self.objective = objective
+        self.gradient = gradient + self.problem.l2 * point
+        self.hessian = hessian + np.eye(len(point)) * self.problem.l2
+        if np.any(self.problem.l1):
+            self.full_step = _lasso_step(point, self.gradient, self.hessian, self.problem.l1)
+        else:
+            self.full_step = -pseudo_inverse(self.hessian) @ self.gradient
+        gain = self._gain(point, self.full_step) / (1 + abs(objective))
+        longest = np.abs(self.full_step).max()
+        unbounded = gain <= _VANISHING_GAIN and longest > 0.1
+        converged = bool(gain <= self.tolerance and not unbounded)
+        if converged and longest <= self.reach:
+            # The last step is too small a gain to be worth another pass, but it costs nothing to take.
+            point = point + self.full_step
+        self.best = Optimum(point, float(loss), hessian, converged)
+        return converged or unbounded
+
+    def advance(self, derivatives: Derivatives) -> None:
+        """Take in the derivatives at ``trial``, and set the next trial or None."""
+        point, self.trial = self.trial, None
+        objective = float(derivatives[0]) + self.problem.penalty(point)
+        gained = self.objective - objective
+        moved = np.abs(point - self.best.point).max() if self.best else 0.0
+        if all(np.isfinite(part).all() for part in derivatives) and gained >= -_SUMMATION_NOISE * (1 + abs(objective)):
+            if gained > 0.75 * self.promised:
+                self.reach = max(self.reach, 2 * moved)
+            if self._accept(point, objective, derivatives):
+                return
+        elif self.best:
+            self.reach = moved / 4
+        else:
+            return
+
+        step, longest = self.full_step, np.abs(self.full_step).max()
+        if longest > self.reach:
+            shortened = step * self.reach / longest
+            step = shortened if np.any(self.problem.l1) else _damped_step(self.gradient, self.hessian, self.reach)
+        self.promised, self.trial = self._gain(self.best.point, step), self.best.point + step
 
 
 def minimise(
@@ -91,28 +146,14 @@ def minimise(
 ) -> tuple[dict[str, Optimum], dict[str, str]]:
     """Solve the problems together. Returns the optima, and the errors of the problems that failed.
 
-    A step that does not lower the objective is halved. Solved problems drop out of later passes.
+    Steps are kept within a trust region, and solved problems drop out of later passes.
     """
-    trials = {name: problem.start for name, problem in problems.items()}
-    optima: dict[str, Optimum] = {}
-    errors: dict[str, str] = {}
+    searches = {name: _Search(problem, tolerance) for name, problem in problems.items()}
     for _ in range(MAX_PASSES):
+        trials = {name: search.trial for name, search in searches.items() if search.trial is not None}
         if not trials:
             break
-        for name, derivatives in evaluate(dict(trials)).items():
-            problem, point, best = problems[name], trials.pop(name), optima.get(name)
-            objective = derivatives[0] + problem.penalty(point)
-            size = 1 + abs(objective)
-            usable = all(np.isfinite(part).all() for part in derivatives)
-            if best and not (usable and objective <= best.loss + problem.penalty(best.point) + _SUMMATION_NOISE * size):
-                trials[name] = (best.point + point) / 2
-            elif not usable:
-                errors[name] = "the loss or its derivatives are not finite"
-            else:
-                step, gain = _step(problem, point, derivatives)
-                unbounded = gain <= _VANISHING_GAIN * size and np.abs(step).max() > 0.1
-                converged = bool(gain <= tolerance * size and not unbounded)
-                optima[name] = Optimum(point, float(derivatives[0]), derivatives[2], converged)
-                if not (converged or unbounded):
-                    trials[name] = point + step
-    return optima, errors
+        for name, derivatives in evaluate(trials).items():
+            searches[name].advance(derivatives)
+    optima = {name: search.best for name, search in searches.items() if search.best}
+    return optima, {name: "the loss or its derivatives are not finite" for name in problems if name not in optima}

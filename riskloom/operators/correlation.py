@@ -17,7 +17,7 @@ from riskloom.operators.batches import as_matrix, sum_batches
 from riskloom.operators.distribution import column_percentiles, cumulate
 from riskloom.operators.frames import aggregate, cells, number_array
 from riskloom.operators.joins import attach
-from riskloom.runtime import checkpoint, checkpoint_spread, local_table
+from riskloom.runtime import checkpoint, checkpoint_spread, local_table, store
 
 # A sum of squared deviations below this share of the sum of squares is rounding noise of a constant.
 _CONSTANT_SHARE = 1e-13
@@ -69,6 +69,8 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str], at_least: float = 0.0)
 def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rank correlation of every ordered pair of columns, ranked anew among the rows having both.
 
+    Values are compared at 9 decimals, and ties share their average rank.
+
     Each column is sorted once, as value counts with one weight per partner: the rows in which that partner
     is present. Partners without gaps share a weight. The ranks are then joined back to the rows.
     """
@@ -82,7 +84,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     weights = {f"n{at}": f"count_if({condition})" for at, condition in enumerate(conditions)}
 
     values = cells(packed, "numbers", ["row_id", "numbers"]).where("value IS NOT NULL")
-    counts = checkpoint(aggregate(values, ["position", "value"], weights))
+    counts = store(aggregate(values, ["position", "value"], weights))
     centred_ranks = array(f"{w}_below + ({w} - {w}_total) / 2" for w in weights)
     ranks = cumulate(counts, ["position"], list(weights)).selectExpr("position", "value", f"{centred_ranks} AS ranks")
     ranked_values = attach(values.drop("numbers"), ranks, ["position", "value"], "inner")
@@ -127,7 +129,7 @@ def unexplained_shares(gram: np.ndarray) -> np.ndarray:
 def variance_inflation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's share of gaps, and its variance inflation factor once gaps hold the median."""
     width = len(columns)
-    stored = checkpoint(df.select(*columns))
+    stored = store(df.select(*columns))
     medians = column_percentiles(stored, columns, [50])
     deviations = array(f"double({quoted(name)}) - {literal(medians[name][0])}" for name in columns)
 

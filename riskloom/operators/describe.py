@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.binning import ladder
 from riskloom.functions.expressions import percent, settled
-from riskloom.operators.distribution import FEATURE, cumulate, percentile, quantile_bin, quantile_edges
+from riskloom.operators.distribution import FEATURE, percentiles, quantile_bin, quantile_edges
 from riskloom.operators.frames import aggregate, derive, for_every_feature
 from riskloom.runtime import checkpoint
 
@@ -35,69 +35,56 @@ def _shape_statistic(fewest: int, formula: str) -> str:
     return f"CASE WHEN size < {fewest} THEN NULL WHEN min_value = max_value THEN 0D ELSE {formula} END"
 
 
-def describe(counts: DataFrame, features: Sequence[str] = ()) -> DataFrame:
-    """Counts, range, moments and exact :data:`PERCENTILES` per feature. Named ``features`` always get a row.
+def describe(counts: DataFrame, features: Sequence[str] = (), settle: bool = False) -> DataFrame:
+    """Counts, range, moments, exact :data:`PERCENTILES` and outliers per feature.
 
-    Variance, skewness and excess kurtosis are the bias-corrected sample forms, computed from deviations
-    around the mean. Spark computes only those statistics that the caller goes on to select.
+    Variance, skewness and excess kurtosis are the bias-corrected sample forms, summed around the mean in a
+    second pass. Outliers lie more than 1.5 interquartile ranges beyond a quartile; with ``settle``, they and
+    zeros are judged at 9 decimals. Named ``features`` get a row even if the table is empty.
     """
-    distribution = cumulate(derive(counts, {"mass": "n * value"}), FEATURE, ["n", "mass"])
-    sums = aggregate(
-        derive(distribution, {"deviation": "value - mass_total / n_total"}),
+
+    def compared(number: str) -> str:
+        return settled(number) if settle else number
+
+    values = counts.where("value IS NOT NULL")
+    totals = {"value_count": "sum(n)", "sum_value": "sum(n * value)", "min_value": "min(value)", "max_value": "max(value)"}
+    located = aggregate(values, FEATURE, totals).join(F.broadcast(percentiles(counts, FEATURE, PERCENTILES)), "feature")
+    located = checkpoint(derive(located, {"mean": "IF(min_value = max_value, min_value, sum_value / value_count)"}))
+    limits = located.selectExpr(
+        "feature",
+        "mean",
+        f"{compared('p25 - 1.5D * (p75 - p25)')} AS low_fence",
+        f"{compared('p75 + 1.5D * (p75 - p25)')} AS high_fence",
+    )
+    spread = aggregate(
+        values.join(F.broadcast(limits), "feature"),
         FEATURE,
         {
-            "value_count": "sum(n)",
             "size": "double(sum(n))",
-            "sum_value": "sum(mass)",
-            "min_value": "min(value)",
-            "max_value": "max(value)",
-            **{f"m{power}": f"sum(n * pow(deviation, {power})) / sum(n)" for power in (2, 3, 4)},
-            **{name: percentile(pct) for name, pct in PERCENTILES.items()},
+            **{f"m{power}": f"sum(n * pow(value - mean, {power})) / sum(n)" for power in (2, 3, 4)},
+            "outliers_low": f"sum(IF({compared('value')} < low_fence, n, 0))",
+            "outliers_high": f"sum(IF({compared('value')} > high_fence, n, 0))",
+            "zero_count": f"sum(IF({compared('value')} = 0, n, 0))",
         },
     )
     skewness = "try_divide(m3 * sqrt(size * (size - 1)), pow(m2, 1.5D) * (size - 2))"
     excess = "try_divide(m4, m2 * m2) - 3"
     kurtosis = f"try_divide((size - 1) * ((size + 1) * ({excess}) + 6), (size - 2) * (size - 3))"
     statistics = derive(
-        sums,
+        spread.join(F.broadcast(located), "feature"),
         {
-            "mean": "IF(min_value = max_value, min_value, sum_value / size)",
             "variance": _shape_statistic(2, "try_divide(m2 * size, size - 1)"),
             "std": "sqrt(variance)",
             "skewness": _shape_statistic(3, skewness),
             "kurtosis": _shape_statistic(4, kurtosis),
         },
     ).drop("size", "m2", "m3", "m4")
-    described = census(counts).drop("unique_count").join(F.broadcast(statistics), "feature", "left")
+    described = census(counts).join(F.broadcast(statistics), "feature", "left")
     if features:
         described = for_every_feature(described, features)
     return described.fillna(0, ["value_count", "missing_count", "sum_value"])
 
 
-def with_outliers(description: DataFrame, counts: DataFrame, settle: bool = False) -> DataFrame:
-    """Add counts of zeros, distinct values and values beyond 1.5 interquartile ranges from the quartiles.
-
-    Features without values are left out. With ``settle``, values and limits are compared at 9 decimals.
-    """
-    description = checkpoint(description)
-    value, low, high = (
-        settled(number) if settle else number
-        for number in ("value", "p25 - 1.5D * (p75 - p25)", "p75 + 1.5D * (p75 - p25)")
-    )
-    fences = description.selectExpr("feature", f"{low} AS low_fence", f"{high} AS high_fence")
-    tallies = aggregate(
-        counts.where("value IS NOT NULL").join(F.broadcast(fences), "feature"),
-        FEATURE,
-        {
-            "outliers_low": f"sum(IF({value} < low_fence, n, 0))",
-            "outliers_high": f"sum(IF({value} > high_fence, n, 0))",
-            "zero_count": f"sum(IF({value} = 0, n, 0))",
-            "unique_count": f"count(DISTINCT {value})",
-        },
-    )
-    return tallies.join(F.broadcast(description), "feature")
-
-
 def shape_label(skewness: str) -> str:
     """Expression that puts a skewness into words."""
     strength = ladder(f"abs({skewness})", [0.5, 1.0], ["symmetric", "moderate", "strong"], missing="unknown")
@@ -133,7 +120,7 @@ def flag_prevalence(counts: DataFrame) -> DataFrame:
 
 def quantile_event_rates(counts: DataFrame, parts: int) -> DataFrame:
     """Size, event rate and range of each feature's equal-count bins. Equal values always share a bin."""
-    edges = aggregate(cumulate(counts, FEATURE), FEATURE, {"edges": quantile_edges(parts)})
+    edges = quantile_edges(counts, FEATURE, parts)
     values = counts.where("value IS NOT NULL").join(F.broadcast(edges), "feature")
     return aggregate(
         derive(values, {"quantile_bin": quantile_bin("value", "edges", parts)}),

@@ -19,10 +19,15 @@ from pyspark.sql import DataFrame
 from riskloom.functions.binning import edges_below
 from riskloom.functions.expressions import array, finite, literal, quoted, settled
 from riskloom.operators.frames import aggregate, cells, derive, name_positions, number_array, union_all
-from riskloom.runtime import checkpoint, shuffle_width
+from riskloom.operators.joins import attach
+from riskloom.runtime import checkpoint, shuffle_width, store
 
 FEATURE = ("feature",)
 
+_SKETCHED_PARTITIONS = 64
+
+Percent = float | Fraction
+
 
 def event_weights(target: str | None) -> dict[str, str]:
     """What a row adds to its value's counts: itself to ``n`` and, given a 0/1 target, that to ``events``."""
@@ -30,15 +35,15 @@ def event_weights(target: str | None) -> dict[str, str]:
 
 
 def value_counts(df: DataFrame, by: Sequence[str], value: str, weights: Mapping[str, str]) -> DataFrame:
-    """Checkpointed sums of the weights per group and distinct value of an expression."""
+    """Stored sums of the weights per group and distinct value of an expression."""
     rows = df.selectExpr(*by, f"double({value}) AS value", *(f"{w} AS {name}" for name, w in weights.items()))
-    return checkpoint(aggregate(rows, [*by, "value"], {name: f"sum({name})" for name in weights}))
+    return store(aggregate(rows, [*by, "value"], {name: f"sum({name})" for name in weights}))
 
 
 def array_counts(
     df: DataFrame, values: str, names: Sequence[str], weights: Mapping[str, str], settle: bool = False
 ) -> DataFrame:
-    """Checkpointed value counts per ``feature`` for an array of numbers, from one pass over the rows.
+    """Stored value counts per ``feature`` for an array of numbers, from one pass over the rows.
 
     Missing values are counted under a null ``value``. With ``settle``, values are rounded to 9 decimals.
     """
@@ -47,11 +52,11 @@ def array_counts(
     if settle:
         rows = derive(rows, {"value": settled("value")})
     counts = aggregate(rows, ["position", "value"], {name: f"sum({name})" for name in weights})
-    return checkpoint(name_positions(counts, names))
+    return store(name_positions(counts, names))
 
 
 def column_counts(df: DataFrame, columns: Sequence[str], target: str | None = None) -> DataFrame:
-    """Checkpointed value counts of each named numeric column, with ``events`` if a target is given."""
+    """Stored value counts of each named numeric column, with ``events`` if a target is given."""
     return array_counts(df, number_array(columns), columns, event_weights(target))
 
 
@@ -64,11 +69,13 @@ def column_values(df: DataFrame, columns: Sequence[str], target: str | None = No
 def with_value_range(counts: DataFrame) -> DataFrame:
     """Cut the number line into ranges that hold about equally many rows, and add each row's range.
 
-    The borders come from a sketch. They only balance the work; no result depends on them.
+    The borders only balance the work; no result depends on them. Value counts are partitioned by hash, so a
+    sketch of their first partitions speaks for all.
     """
     ranges = shuffle_width(counts.sparkSession)
     shares = literal([step / ranges for step in range(1, ranges)])
-    borders = counts.selectExpr(f"percentile_approx(value, {shares}, {10 * ranges})").first()[0] or [0.0]
+    sketched = counts.where(f"spark_partition_id() < {_SKETCHED_PARTITIONS}")
+    borders = sketched.selectExpr(f"percentile_approx(value, {shares}, {10 * ranges})").first()[0] or [0.0]
     splits = sorted({-math.inf, *borders, math.inf})
     return Bucketizer(splits=splits, inputCol="value", outputCol="value_range").transform(counts)
 
@@ -88,18 +95,23 @@ def cumulate_few(
     return derive(counts, {**below, **totals})
 
 
-def cumulate(counts: DataFrame, by: Sequence[str], weights: Sequence[str] = ("n",)) -> DataFrame:
-    """Add ``w_below`` and ``w_total`` for each weight to the non-null values of checkpointed value counts.
+def _share(pct: Percent) -> Fraction:
+    return Fraction(str(pct)) / 100
 
-    A group is split into value ranges that are summed in parallel. Each range starts with one extra row
-    that carries the weight of all lower ranges and the group's total, so a single shuffle suffices.
-    """
-    ranged = with_value_range(counts.where("value IS NOT NULL"))
+
+def _lower_index(pct: Percent, weight: str) -> str:
+    share = _share(pct)
+    return f"((({weight}_total - 1) * {share.numerator}) div {share.denominator})"
+
+
+def _range_sums(ranged: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    sums = aggregate(ranged, [*by, "value_range"], {w: f"sum({w})" for w in weights})
+    return cumulate_few(sums, by, weights, "value_range")
+
+
+def _cumulate_ranges(ranged: DataFrame, range_sums: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
     piece = [*by, "value_range"]
-    range_sums = aggregate(ranged, piece, {w: f"sum({w})" for w in weights})
-    carried = cumulate_few(range_sums, by, weights, "value_range").selectExpr(
-        *piece, *(f"{w}_below AS {w}" for w in weights), *(f"{w}_total" for w in weights)
-    )
+    carried = range_sums.selectExpr(*piece, *(f"{w}_below AS {w}" for w in weights), *(f"{w}_total" for w in weights))
     running = _over(piece, "value NULLS FIRST")
     below = {f"{w}_below": f"sum({w}) {running} - {w}" for w in weights}
     totals = {f"{w}_total": f"first({w}_total) {running}" for w in weights}
@@ -107,34 +119,61 @@ def cumulate(counts: DataFrame, by: Sequence[str], weights: Sequence[str] = ("n"
     return summed.where("value IS NOT NULL").drop("value_range")
 
 
-def _share(pct: float | Fraction) -> Fraction:
-    return Fraction(str(pct)) / 100
+def cumulate(counts: DataFrame, by: Sequence[str], weights: Sequence[str] = ("n",)) -> DataFrame:
+    """Add ``w_below`` and ``w_total`` for each weight to the non-null values of stored value counts.
+
+    A group is split into value ranges that are summed in parallel. Each range starts with one extra row
+    that carries the weight of all lower ranges and the group's total, so a single shuffle suffices.
+    """
+    ranged = with_value_range(counts.where("value IS NOT NULL"))
+    return _cumulate_ranges(ranged, _range_sums(ranged, by, weights), by, weights)
+
 
+def cumulate_near(counts: DataFrame, by: Sequence[str], pcts: Sequence[Percent], weight: str = "n") -> DataFrame:
+    """As much of :func:`cumulate` as the given percentiles need.
 
-def at_or_above(pct: float | Fraction, weight: str = "n") -> str:
+    Only the value ranges in which one of them falls are shuffled and sorted. That pays once there are many
+    more ranges than percentiles.
+    """
+    if shuffle_width(counts.sparkSession) <= 8 * len(pcts):
+        return cumulate(counts, by, [weight])
+    ranged = with_value_range(counts.where("value IS NOT NULL"))
+    span = f"BETWEEN {weight}_below - 1 AND {weight}_below + {weight} - 1"
+    holds_one = " OR ".join(f"{_lower_index(pct, weight)} {span}" for pct in pcts)
+    needed = checkpoint(_range_sums(ranged, by, [weight]).where(holds_one))
+    piece = [*by, "value_range"]
+    return _cumulate_ranges(attach(ranged, needed.select(*piece), piece, "inner"), needed, by, [weight])
+
+
+def at_or_above(pct: Percent, weight: str = "n") -> str:
     """Condition on a distribution row: its value is at or above the group's interpolated percentile."""
     share = _share(pct)
     last_index = f"{weight}_below + {weight} - 1"
     return f"({last_index}) * {share.denominator} >= ({weight}_total - 1) * {share.numerator}"
 
 
-def percentile(pct: float | Fraction, weight: str = "n") -> str:
+def percentile(pct: Percent, weight: str = "n") -> str:
     """Aggregate over a distribution: the exact percentile, interpolated linearly at position p (n - 1).
 
     The position is worked out in integers, so a percentile that falls on a value is exactly that value.
     """
     share = _share(pct)
-    index = f"(({weight}_total - 1) * {share.numerator}) div {share.denominator}"
-    low = f"min(IF({weight} > 0 AND {weight}_below + {weight} > {index}, value, NULL))"
+    low = f"min(IF({weight} > 0 AND {weight}_below + {weight} > {_lower_index(pct, weight)}, value, NULL))"
     high = f"min(IF({weight} > 0 AND {at_or_above(pct, weight)}, value, NULL))"
     remainder = f"mod((max({weight}_total) - 1) * {share.numerator}, {share.denominator})"
     return f"({low} + ({high} - {low}) * {remainder} / {share.denominator})"
 
 
-def quantile_edges(parts: int, weight: str = "n") -> str:
-    """Aggregate over a distribution: the distinct edges of equal-count bins, from minimum to maximum."""
-    quantiles = array(percentile(Fraction(100 * step, parts), weight) for step in range(parts + 1))
-    return f"array_distinct(array_compact({quantiles}))"
+def percentiles(counts: DataFrame, by: Sequence[str], pcts: Mapping[str, Percent], weight: str = "n") -> DataFrame:
+    """One row per group of stored value counts, with its exact percentiles under the given names."""
+    distribution = cumulate_near(counts, by, list(pcts.values()), weight)
+    return aggregate(distribution, by, {name: percentile(pct, weight) for name, pct in pcts.items()})
+
+
+def quantile_edges(counts: DataFrame, by: Sequence[str], parts: int, weight: str = "n") -> DataFrame:
+    """Per group, the distinct ``edges`` of equal-count bins, from its minimum to its maximum."""
+    pcts = {f"edge_{step}": Fraction(100 * step, parts) for step in range(parts + 1)}
+    return percentiles(counts, by, pcts, weight).selectExpr(*by, f"array_distinct(array_compact({array(pcts)})) AS edges")
 
 
 def quantile_bin(value: str, edges: str, parts: int) -> str:
@@ -144,6 +183,5 @@ def quantile_bin(value: str, edges: str, parts: int) -> str:
 
 def column_percentiles(df: DataFrame, columns: Sequence[str], pcts: Sequence[float]) -> dict[str, list]:
     """Exact percentiles of each named column; a column without values gets nulls."""
-    distribution = cumulate(column_counts(df, columns), FEATURE)
-    found = aggregate(distribution, FEATURE, {"percentiles": array(percentile(pct) for pct in pcts)})
-    return {name: [None] * len(pcts) for name in columns} | dict(found.collect())
+    found = percentiles(column_counts(df, columns), FEATURE, {f"p_{at}": pct for at, pct in enumerate(pcts)})
+    return {name: [None] * len(pcts) for name in columns} | {name: values for name, *values in found.collect()}

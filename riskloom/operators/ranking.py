@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.distribution import cumulate_few
 from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.joins import attach
-from riskloom.runtime import checkpoint
+from riskloom.runtime import store
 
 Order = Sequence[str | Column]
 
@@ -24,7 +24,7 @@ def numbered(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """
     ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     marks = {"stretch": "spark_partition_id()", "place": "monotonically_increasing_id()"}
-    placed = checkpoint(derive(ordered, marks))
+    placed = store(derive(ordered, marks))
     stretches = aggregate(placed, [*by, "stretch"], {"n": "count(*)", "first_place": "min(place)"})
     shifts = cumulate_few(stretches, by, order="stretch").selectExpr(
         *by, "stretch", "n_below + 1 - first_place AS shift", "n_total AS group_size"

@@ -10,15 +10,7 @@ from riskloom.functions.expressions import percent
 from riskloom.operators.association import numeric_association
 from riskloom.operators.categories import MISSING, category_counts, category_profile, chi_square_tests
 from riskloom.operators.correlation import pearson_matrix, spearman_matrix
-from riskloom.operators.describe import (
-    census,
-    describe,
-    flag_prevalence,
-    modes,
-    quantile_event_rates,
-    shape_label,
-    with_outliers,
-)
+from riskloom.operators.describe import census, describe, flag_prevalence, modes, quantile_event_rates, shape_label
 from riskloom.operators.distribution import column_counts, column_values
 from riskloom.operators.frames import derive, numeric_columns, text_columns
 from riskloom.operators.ranking import ranked
@@ -72,8 +64,7 @@ def master_counts(master: DataFrame) -> DataFrame:
 
 def continuous_profile(counts: DataFrame) -> DataFrame:
     """Zeros, spread, tails, outliers and shape of the features that hold more than 0 and 1."""
-    description = with_outliers(describe(counts).where("NOT is_binary"), counts, settle=True)
-    return description.selectExpr(
+    return describe(counts, settle=True).where("NOT is_binary").selectExpr(
         *("feature", "value_count", "missing_count", "unique_count", "zero_count"),
         *("mean", "std", "try_divide(std, mean) AS cv"),
         *("min_value", "p1", "p5", "p25", "p50", "p75", "p95", "p99", "max_value", "p75 - p25 AS iqr"),

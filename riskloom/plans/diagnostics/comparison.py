@@ -23,7 +23,7 @@ from riskloom.plans.diagnostics.segments import (
     CREDIT_HISTORY_BANDS,
     INTERACTIONS,
     PAYMENT_BANDS,
-    read_diagnostic_dataset,
+    stored_diagnostic_dataset,
 )
 from riskloom.runtime import checkpoint, checkpoint_spread
 from riskloom.sources.reports import Reports
@@ -101,19 +101,19 @@ def _by_model(scores: DataFrame) -> DataFrame:
 
 def specification_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every labelled applicant's score from eight feature sets. Writes the holdout comparison."""
-    design, reports = holdout_design(read_diagnostic_dataset(spark, data_dir)), Reports(spark, output_dir)
+    design, reports = holdout_design(stored_diagnostic_dataset(spark, data_dir)), Reports(spark, output_dir)
     return _by_model(compare_models(design, specifications(design.layout), reports, "specification_comparison"))
 
 
 def model_family_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every labelled applicant's score from nine model families. Writes the holdout comparison."""
-    design, reports = holdout_design(read_diagnostic_dataset(spark, data_dir)), Reports(spark, output_dir)
+    design, reports = holdout_design(stored_diagnostic_dataset(spark, data_dir)), Reports(spark, output_dir)
     return _by_model(compare_models(design, families(design.layout), reports, "model_family_comparison"))
 
 
 def segment_algorithm_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether tree ensembles find more in the segments than a ridge logit: their holdout measures."""
-    design = holdout_design(read_diagnostic_dataset(spark, data_dir))
+    design = holdout_design(stored_diagnostic_dataset(spark, data_dir))
 
     def ridge() -> Scored:
         fits = fit_linear(design.observations(), design.layout, {"ridge": families(design.layout)["ridge"]})

@@ -18,7 +18,7 @@ from riskloom.plans.diagnostics.segments import (
     AFFORDABILITY_BANDS,
     CREDIT_HISTORY_BANDS,
     PAYMENT_BANDS,
-    read_diagnostic_dataset,
+    stored_diagnostic_dataset,
 )
 from riskloom.plans.master.build import training_columns
 from riskloom.sources.reports import Reports
@@ -106,12 +106,12 @@ def write_dummy_inflation(design: SegmentDesign, reports: Reports) -> DataFrame:
 
 
 def _study(spark: SparkSession, data_dir: str) -> LogitStudy:
-    return explanatory_design(read_diagnostic_dataset(spark, data_dir)).fit(MODEL_SPECS)
+    return explanatory_design(stored_diagnostic_dataset(spark, data_dir)).fit(MODEL_SPECS)
 
 
 def logit_design_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The levels of the explanatory variables, and which of them can be estimated. Writes the design's rank."""
-    design = explanatory_design(read_diagnostic_dataset(spark, data_dir))
+    design = explanatory_design(stored_diagnostic_dataset(spark, data_dir))
     Reports(spark, output_dir).csv("design_rank", design.rank_report())
     return design.audit()
 
@@ -142,7 +142,7 @@ def logit_marginal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_dummy_vif(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How far each indicator of the core model is explained by the other indicators."""
-    return write_dummy_inflation(explanatory_design(read_diagnostic_dataset(spark, data_dir)), Reports(spark, output_dir))
+    return write_dummy_inflation(explanatory_design(stored_diagnostic_dataset(spark, data_dir)), Reports(spark, output_dir))
 
 
 def continuous_feature_vif(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def nested_logit_comparison(spark: SparkSession, data_dir: str, output_dir: str
 
     Also writes every model's in-sample measures and odds ratios.
     """
-    dataset = read_diagnostic_dataset(spark, data_dir, keep=_NESTED_INPUTS)
+    dataset = stored_diagnostic_dataset(spark, data_dir, keep=_NESTED_INPUTS)
     dataset = derive(dataset, {name: flag(condition) for name, condition in NESTED_INDICATORS.items()})
     models = {"M0": ()}
     for name, (parent, block) in NESTED_BLOCKS.items():
@@ -185,7 +185,7 @@ def nested_logit_comparison(spark: SparkSession, data_dir: str, output_dir: str
 
 def external_score_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core model's odds ratios with and without the quintiles of the outside credit scores."""
-    dataset = read_diagnostic_dataset(spark, data_dir, keep=EXTERNAL_SCORES)
+    dataset = stored_diagnostic_dataset(spark, data_dir, keep=EXTERNAL_SCORES)
     edges = column_percentiles(dataset, EXTERNAL_SCORES, [20, 40, 60, 80])
     quintiles = {name: cut(name, edges[name], ["Q1", "Q2", "Q3", "Q4", "Q5"], MISSING) for name in EXTERNAL_SCORES}
     references = {**{name: REFERENCE_LEVELS[name] for name in CORE_VARIABLES}, **dict.fromkeys(quintiles, "Q5")}

@@ -19,7 +19,8 @@ from riskloom.plans.diagnostics.segments import (
     AFFORDABILITY_BANDS,
     CREDIT_HISTORY_BANDS,
     PAYMENT_BANDS,
-    read_diagnostic_dataset,
+    raw_diagnostic_dataset,
+    stored_diagnostic_dataset,
     with_signal_scores,
 )
 from riskloom.runtime import checkpoint, concurrently
@@ -121,7 +122,7 @@ def rank_tests(scored_master: DataFrame) -> DataFrame:
 
 def write_interactions(dataset: DataFrame, reports: Reports) -> DataFrame:
     """Write each crossed pair as a matrix of default rates and one of counts; return all cells."""
-    crossed = checkpoint(interaction_cells(dataset, CROSSED_PAIRS, TARGET).repartition(1))
+    crossed = checkpoint(interaction_cells(dataset, CROSSED_PAIRS, TARGET))
     levels = sorted(crossed.select("column_variable", "column_level").distinct().collect())
 
     def write(row: str, column: str, measure: str) -> None:
@@ -137,7 +138,7 @@ def write_interactions(dataset: DataFrame, reports: Reports) -> DataFrame:
 
 def segment_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer segment's default rate against the portfolio, and its share of all defaults."""
-    return risk_index(segment_counts(read_diagnostic_dataset(spark, data_dir)))
+    return risk_index(segment_counts(raw_diagnostic_dataset(spark, data_dir)))
 
 
 def top_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +148,7 @@ def top_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_interaction_matrices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Six crossed pairs of segments, showing where two warning signs compound."""
-    return write_interactions(read_diagnostic_dataset(spark, data_dir), Reports(spark, output_dir))
+    return write_interactions(raw_diagnostic_dataset(spark, data_dir), Reports(spark, output_dir))
 
 
 def signal_score_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +165,7 @@ def signal_score_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, and how strongly, each of the 17 segment variables is associated with default."""
-    return segment_tests(segment_counts(read_diagnostic_dataset(spark, data_dir)))
+    return segment_tests(segment_counts(raw_diagnostic_dataset(spark, data_dir)))
 
 
 def numeric_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +175,7 @@ def numeric_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diagnostic_feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variables of the diagnostic study: their class, gaps and levels, and how models treat their gaps."""
-    dataset = read_diagnostic_dataset(spark, data_dir, keep=COMPARED_COLUMNS)
+    dataset = stored_diagnostic_dataset(spark, data_dir, keep=COMPARED_COLUMNS)
     treatment = """CASE
         WHEN feature_class = 'categorical' THEN 'own level for unknown or no history'
         WHEN missing_count > 0 THEN 'median fill'

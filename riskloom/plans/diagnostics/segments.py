@@ -16,7 +16,7 @@ from riskloom.functions.expressions import flag, literal, settled, total
 from riskloom.operators.categories import most_frequent
 from riskloom.operators.frames import derive
 from riskloom.plans.master.build import training_columns
-from riskloom.runtime import checkpoint
+from riskloom.runtime import store
 from riskloom.sources.schemas import CUSTOMER, TARGET
 from riskloom.sources.tables import RawTables
 
@@ -184,18 +184,28 @@ def _profile_labels(master: DataFrame) -> dict[str, str]:
     }
 
 
-def diagnostic_dataset(master: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Key, target, all segment and signal columns, and the ``keep`` columns of a stored training master."""
-    segments = {**_profile_labels(master), **_labels(CREDIT_HISTORY_BANDS), **_labels(PAYMENT_BANDS), **SIGNAL_SCORES}
+def _segmented(master: DataFrame, profile: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
+    segments = {**profile, **_labels(CREDIT_HISTORY_BANDS), **_labels(PAYMENT_BANDS), **SIGNAL_SCORES}
     crossed = {name: f"concat({first}, ' | ', {second})" for name, (first, second) in INTERACTIONS.items()}
     inputs = master.select(*dict.fromkeys([CUSTOMER, TARGET, *DIAGNOSTIC_INPUTS, *keep]))
     return derive(inputs, {**segments, **crossed}).select(CUSTOMER, TARGET, *segments, *crossed, *keep)
 
 
-def read_diagnostic_dataset(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The diagnostic data set straight from the raw tables, computing only the master columns it needs."""
-    master = checkpoint(training_columns(RawTables(spark, data_dir), [*DIAGNOSTIC_INPUTS, *keep]))
-    return diagnostic_dataset(master, keep)
+def diagnostic_dataset(master: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Key, target, all segment and signal columns, and the ``keep`` columns of a stored training master."""
+    return _segmented(master, _profile_labels(master), keep)
+
+
+def raw_diagnostic_dataset(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The diagnostic data set as one plan over the raw tables, with only the master columns that it needs."""
+    tables = RawTables(spark, data_dir)
+    master = training_columns(tables, [*DIAGNOSTIC_INPUTS, *keep])
+    return _segmented(master, _profile_labels(tables["application_train"]), keep)
+
+
+def stored_diagnostic_dataset(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The diagnostic data set computed once, for jobs that pass over it several times."""
+    return store(raw_diagnostic_dataset(spark, data_dir, keep))
 
 
 def applicant_profile_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,15 @@ WITH samples AS (
     WHERE NOT is_text AND feature NOT IN ('sk_id_curr', 'target', 'is_train')
     UNION ALL
     SELECT 'model', model_id, split_name, score FROM model_scores WHERE isfinite(score)
-), subjects AS (
+), sampled AS (
     SELECT kind, subject, count(x) FILTER (split_name = 'fit') AS fit_values,
         count(DISTINCT x) FILTER (split_name = 'validation') > 1 AS validation_varies,
         count(DISTINCT x) FILTER (split_name = 'test') > 1 AS test_varies,
-        list_sort(list_distinct(
-            quantile_cont(x, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1]) FILTER (split_name = 'fit')
-        )) AS edges
+        list(x ORDER BY x) FILTER (split_name = 'fit' AND x IS NOT NULL) AS sorted
     FROM samples
     GROUP BY kind, subject
+), subjects AS (
+    SELECT * EXCLUDE sorted, decile_edges(sorted) AS edges FROM sampled
 ), cuts AS (
     SELECT kind, subject, CASE
         WHEN len(edges) >= 3 THEN edges[2:-2]

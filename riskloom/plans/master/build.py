@@ -11,8 +11,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.expressions import null_count, ratio, row_summary
-from riskloom.operators.frames import derive, numeric_columns
+from riskloom.functions.expressions import null_count, quoted, ratio, row_summary
+from riskloom.operators.frames import derive
 from riskloom.plans.master.applications import all_applicants, labelled_applicants
 from riskloom.plans.master.histories import HISTORIES, History
 from riskloom.sources.schemas import CUSTOMER, EXTERNAL_SCORES, TARGET
@@ -30,14 +30,28 @@ MODEL_FEATURES = {
 }
 
 
+def _bundled(df: DataFrame, name: str) -> DataFrame:
+    fields = ", ".join(quoted(column) for column in df.columns if column != CUSTOMER)
+    return df.selectExpr(CUSTOMER, f"struct({fields}) AS {name}")
+
+
+def _unbundled(bundle: str, name: str) -> str:
+    is_count_like = any(token in name for token in COUNT_LIKE_TOKENS)
+    return f"coalesce({bundle}.{name}, 0) AS {name}" if is_count_like else f"{bundle}.{name}"
+
+
 def with_histories(applicants: DataFrame, tables: Tables, histories: Iterable[History]) -> DataFrame:
-    """The applicants with each history's summary and a flag telling whether they have that history."""
-    master = applicants
+    """The applicants with each history's summary and a flag telling whether they have that history.
+
+    Each side passes through the joins as one struct, which is copied as a block and not column by column.
+    """
+    master, columns = _bundled(applicants, "applicant"), [CUSTOMER, "applicant.*"]
     for history in histories:
-        summary = history.summarise(tables).selectExpr("*", f"1 AS {history.flag}")
-        master = master.join(summary.hint("merge"), CUSTOMER, "left")
-    count_like = [name for name in numeric_columns(master) if any(token in name for token in COUNT_LIKE_TOKENS)]
-    return derive(master, {name: f"coalesce({name}, 0)" for name in count_like})
+        summary, bundle = history.summarise(tables), f"{history.prefix}summary"
+        master = master.join(_bundled(summary, bundle).hint("merge"), CUSTOMER, "left")
+        columns += [_unbundled(bundle, name) for name in summary.columns if name != CUSTOMER]
+        columns.append(f"int({bundle}.{summary.columns[1]} IS NOT NULL) AS {history.flag}")
+    return master.selectExpr(*columns)
 
 
 def full_master(tables: Tables) -> DataFrame:

@@ -227,7 +227,10 @@ def summarise_credit_cards(tables: Tables) -> DataFrame:
 
 
 class History(NamedTuple):
-    """How a history table enters the master, and the columns that should identify one of its rows."""
+    """How a history table enters the master, and the columns that should identify one of its rows.
+
+    The first measure of a summary is a count, which is never null.
+    """
 
     summarise: Callable[[Tables], DataFrame]
     prefix: str

@@ -16,9 +16,7 @@ WITH sides AS (
         avg(value) FILTER (train) AS train_mean,
         avg(value) FILTER (NOT train) AS test_mean,
         least(count(DISTINCT value) FILTER (train), count(DISTINCT value) FILTER (NOT train)) > 1 AS varied,
-        list_sort(list_distinct(
-            quantile_cont(value, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1]) FILTER (train)
-        )) AS edges
+        list(value ORDER BY value) FILTER (train AND value IS NOT NULL) AS sorted
     FROM cells
     GROUP BY feature
 ), cuts AS (
@@ -26,7 +24,7 @@ WITH sides AS (
         WHEN len(edges) >= 3 THEN edges[2:-2]
         ELSE [edges[1] + (edges[-1] - edges[1]) * step / 10 FOR step IN range(1, 10)]
     END AS cuts
-    FROM features
+    FROM (SELECT feature, decile_edges(sorted) AS edges FROM features)
 ), bins AS (
     SELECT feature, len([cut FOR cut IN cuts IF cut < value]) AS bin,
         count(*) FILTER (train) AS expected, count(*) FILTER (NOT train) AS actual
@@ -39,7 +37,7 @@ WITH sides AS (
         coalesce(nullif(actual, 0) / sum(actual) OVER (PARTITION BY feature), 0.0001) AS a
     FROM bins
 )
-SELECT features.* EXCLUDE (varied, edges), CASE WHEN varied THEN total END AS psi, CASE
+SELECT features.* EXCLUDE (varied, sorted), CASE WHEN varied THEN total END AS psi, CASE
     WHEN psi < 0.10 THEN 'low' WHEN psi < 0.25 THEN 'medium' WHEN psi >= 0.25 THEN 'high' ELSE 'not_available'
 END AS psi_level
 FROM features LEFT JOIN (SELECT feature, sum((a - e) * ln(a / e)) AS total FROM shares GROUP BY 1) USING (feature)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import percent
-from riskloom.operators.describe import PERCENTILES, describe, with_outliers
+from riskloom.operators.describe import PERCENTILES, describe
 from riskloom.operators.distribution import column_counts, column_percentiles, cumulate_few, percentile
 from riskloom.operators.drift import categorical_drift, numeric_drift
 from riskloom.operators.frames import aggregate, derive, per_table, stack_named
@@ -128,8 +128,7 @@ def application_outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame
     values = labelled_applicants(RawTables(spark, data_dir)).selectExpr(
         "amt_income_total", "amt_credit", "amt_annuity", *EXTERNAL_SCORES, *(f"app_{name} AS {name}" for name in derived)
     )
-    counts = column_counts(values, values.columns)
-    return with_outliers(describe(counts), counts).select(
+    return describe(column_counts(values, values.columns)).where("value_count > 0").select(
         *("feature", "value_count", "missing_count", "mean", "std", "skewness", "kurtosis"),
         *("min_value", *_TAIL_PERCENTILES, "max_value", "outliers_low", "outliers_high"),
     )

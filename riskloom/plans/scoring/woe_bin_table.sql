@@ -3,9 +3,8 @@
 WITH numbers AS (
     SELECT feature, outcome, round(value, 9) AS x FROM model_input_cells WHERE labelled AND NOT is_text
 ), deciles AS (
-    SELECT feature, list_distinct(quantile_cont(x, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1])) AS edges
-    FROM numbers
-    GROUP BY feature
+    SELECT feature, decile_edges(sorted) AS edges
+    FROM (SELECT feature, list(x ORDER BY x) AS sorted FROM numbers WHERE x IS NOT NULL GROUP BY feature)
 ), binned AS (
     SELECT feature, outcome, CASE
         WHEN x IS NULL THEN 'Missing'

@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
+_SCRATCH_NAME = f"riskloom-{uuid.uuid4().hex}"
+
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
@@ -30,20 +34,22 @@ class TooManyRowsError(RuntimeError):
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    active = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or active
-    if not folder:
-        if not context.master.startswith("local"):
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="riskloom-")
-    if active is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskloom-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the scratch folder that this process keeps inside the shared folder."""
+    return f"{shared_folder(spark)}/{_SCRATCH_NAME}/{label}-{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove this process's own scratch folder. Results that still read from it are lost."""
+    files.remove(spark, f"{shared_folder(spark)}/{_SCRATCH_NAME}")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -60,7 +66,7 @@ def checkpoint_spread(df: DataFrame) -> DataFrame:
 
 
 def store(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: for wide tables whose readers each need only some columns."""
+    """Like :func:`checkpoint`, but as Parquet: for long tables, which it makes smaller and faster to scan."""
     path = fresh_folder(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.expressions import literal, quoted
 from riskloom.functions.numbers import parse_as
 from riskloom.operators.frames import derive
-from riskloom.runtime import checkpoint, concurrently
+from riskloom.runtime import concurrently, store
 from riskloom.sources.reports import Reports
 from riskloom.sources.schemas import CUSTOMER, OUTSIDE_LOAN
 from riskloom.sources.tables import read_table
@@ -56,7 +56,7 @@ def bureau_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store and return the usable outside loans among the delivered lines, and quarantine the rest."""
     output = Reports(spark, output_dir)
     lines = parse_lines(read_table(spark, data_dir, "bureau_csv_lines"), LOAN_FIELDS, OUTSIDE_LOAN)
-    parsed = checkpoint(derive(lines, {"line_text": "IF(reason IS NULL, NULL, line_text)"}))
+    parsed = store(derive(lines, {"line_text": "IF(reason IS NULL, NULL, line_text)"}))
     parts = {
         "accepted_loans": parsed.where("reason IS NULL").select("line_id", *LOAN_FIELDS),
         "quarantine": parsed.where("reason IS NOT NULL").drop(*LOAN_FIELDS),

@@ -46,3 +46,9 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all that is in it."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)

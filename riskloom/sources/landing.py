@@ -8,8 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from riskloom.functions.expressions import literal, quoted
-from riskloom.functions.numbers import parse_as
+from riskloom.functions.expressions import finite, literal, quoted
 from riskloom.operators.frames import MissingColumnError, per_table
 from riskloom.operators.profiling import content_profile
 from riskloom.runtime import concurrently
@@ -23,8 +22,9 @@ DELIVERED_AS = {"pos_cash_balance": "POS_CASH_balance"}
 # Uncompressed files above this size are read in parallel pieces wherever that is safe.
 SPLIT_ABOVE_BYTES = 128 * 1024 * 1024
 
+_ZERO_FRACTION = literal(r"\.0*\z")
 _NO_NUMBER = literal(r"(?i)\A *([+-]?(nan|inf|infinity))? *\z")
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def find_deliveries(spark: SparkSession, csv_dir: str, tables: list[str]) -> dict[str, str]:
@@ -54,11 +54,16 @@ def _can_split(spark: SparkSession, path: str, split_above_bytes: int) -> bool:
 
 
 def _typed_field(source: str, name: str, data_type: str) -> str:
+    """A field as its declared type. Whole numbers may be written like '-31.0', as some exporters do."""
     text = quoted(source)
-    value = parse_as(text, data_type)
-    if data_type != "string":
-        problem = f"raise_error(concat({literal(f'{name} must be {data_type} but holds: ')}, {text}))"
-        value = f"coalesce({value}, IF({text} IS NULL OR {text} RLIKE {_NO_NUMBER}, NULL, {problem}))"
+    if data_type == "string":
+        return f"nullif({text}, '') AS {quoted(name)}"
+    problem = f"raise_error(concat({literal(f'{name} must be {data_type} but holds: ')}, {text}))"
+    if data_type == "double":
+        value = finite(f"coalesce(try_cast({text} AS double), IF(trim({text}) <> '', {problem}, NULL))")
+    else:
+        whole = f"try_cast(regexp_replace({text}, {_ZERO_FRACTION}, '') AS {data_type})"
+        value = f"coalesce(try_cast({text} AS {data_type}), {whole}, IF(NOT {text} RLIKE {_NO_NUMBER}, {problem}, NULL))"
     return f"{value} AS {quoted(name)}"
 
 
@@ -96,7 +101,8 @@ def land_deliveries(
 ) -> DataFrame:
     """Land every delivery as ``<table>.parquet`` and return a per-column profile of what was stored.
 
-    ``charsets`` names the encoding of those tables that are not in UTF-8. A rerun replaces the tables.
+    ``charsets`` names the encoding of those tables that are not in UTF-8. Any beyond ISO-8859-1 and the UTF
+    family need the session setting ``spark.sql.legacy.javaCharsets``. A rerun replaces the tables.
     """
     deliveries = find_deliveries(spark, csv_dir, list(schemas))
     output = Reports(spark, output_dir)
