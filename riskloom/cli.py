@@ -65,13 +65,15 @@ def parser() -> argparse.ArgumentParser:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     table = SnapshotTable(spark, options.output)
     if options.command == "stream-balances":
-        statuses, bureau = read_stream(spark, options.inbox, "bureau_balance"), read_table(spark, options.data, "bureau")
-        query = maintain_balance_features(statuses, bureau, table, options.every)
+        statuses = read_stream(spark, options.inbox, "bureau_balance")
+        query = maintain_balance_features(statuses, read_table(spark, options.data, "bureau"), table, options.every)
     elif options.command == "stream-payments":
-        query = maintain_payment_checks(read_stream(spark, options.inbox, "installments_payments"), table, options.every)
+        payments = read_stream(spark, options.inbox, "installments_payments")
+        query = maintain_payment_checks(payments, table, options.every)
     else:
+        scores = read_stream(spark, options.inbox, "model_scores")
         cutoffs = fixed_cutoffs(read_table(spark, options.data, "model_scores"), options.output)
-        query = append_decisions(read_stream(spark, options.inbox, "model_scores"), cutoffs, options.output, options.every)
+        query = append_decisions(scores, cutoffs, options.output, options.every)
     query.awaitTermination()
 
 

@@ -1,7 +1,7 @@
 """Plain SQL statements of what the jobs compute, in DuckDB's dialect.
 
 Each ``.sql`` file lies beside the job that it describes. They are written for reading and for checking the
-Spark jobs on small data, with no regard for scale. A file selects from the input tables, from
+Spark jobs on small, non-empty tables. A file selects from the input tables, from
 ``finite_<table>``, and from the other definitions that its ``-- uses:`` line names. It may also call
 ``decile_edges(<sorted list>)``.
 """
@@ -24,18 +24,10 @@ DECILE_EDGES_SQL = """list_sort(list_distinct([
 ]))"""
 
 
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
-
-
-def definition_names() -> list[str]:
-    """The names of all definitions."""
-    return sorted(_files())
-
-
 def sql_definition(name: str) -> str:
     """The named definition as one statement over the input tables alone."""
-    files, parts = _files(), {}
+    files = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+    parts: dict[str, str] = {}
 
     def include(part: str) -> None:
         text = files[part].read_text(encoding="utf-8")

@@ -64,7 +64,7 @@ def model_metrics(scores: DataFrame, by: Sequence[str] = MODEL) -> DataFrame:
 
 def rank_models(metrics: DataFrame, measures: Sequence[str] = ("roc_auc", "pr_auc")) -> DataFrame:
     """Add ``league_rank`` by the measures in turn, then by name. Summation noise does not break a tie."""
-    order = [F.round(measure, 13).desc_nulls_last() for measure in measures]
+    order = [F.round(F.expr(measure), 13).desc_nulls_last() for measure in measures]
     return ranked(metrics, [*order, "model_id"], "league_rank")
 
 

@@ -111,6 +111,18 @@ def policy_values(
     )
 
 
+def with_policy_returns(policies: DataFrame) -> DataFrame:
+    """Add precision, and the uplift per thousand applicants and relative to approving everyone."""
+    return derive(
+        policies,
+        {
+            "precision_rate": "try_divide(tp, tp + fp)",
+            "uplift_per_1000": "1000 * uplift / (tp + fp + fn + tn)",
+            "relative_uplift": "try_divide(uplift, abs(policy_value - uplift))",
+        },
+    )
+
+
 def decision(is_strict: str, is_review: str) -> str:
     """Expression for the decision band, from the conditions that put a score in the two review bands."""
     return f"""CASE

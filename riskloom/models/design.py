@@ -18,7 +18,7 @@ from riskloom.operators.categories import MISSING, OTHER_RARE
 from riskloom.operators.frames import derive, number_array, numeric_columns, text_array, text_columns
 from riskloom.runtime import checkpoint_spread, collect_bounded
 
-# Rows of the split 'fit' train; 'holdout' rows judge; 'test' rows have no outcome.
+# Rows of the split 'fit' train; 'holdout' rows measure accuracy; 'test' rows have no outcome.
 FIT, HOLDOUT, TEST = "fit", "holdout", "test"
 IS_FIT = f"split_name = {literal(FIT)}"
 # Models hold a square matrix over their terms; this is also Spark ML's limit for such solvers.

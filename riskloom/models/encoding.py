@@ -194,7 +194,7 @@ def target_encoding(
     donors = aggregate(labels.where("fold IS NOT NULL"), ["feature", "category"], sums)
     own = "[coalesce(fold, 0)]"
     return attach(labels, donors, ["feature", "category"]).selectExpr(
-        *(*keep, "feature", "category", "fold"),
+        *keep, "feature", "category", "fold",
         f"coalesce(sizes{own}, 0) AS donor_rows",
         f"coalesce(events{own}, 0) AS donor_defaults",
         f"{literal(float(smoothing))} AS smoothing",

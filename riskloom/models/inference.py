@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.evaluation.scores import CURVE_MARGIN, as_probability
-from riskloom.functions.expressions import finite, literal, logistic, quoted, total
+from riskloom.functions.expressions import array, finite, literal, logistic, quoted, total
 from riskloom.functions.tails import chi_square_tail, normal_two_sided, significance_stars
 from riskloom.models.design import FIT, Design, Layout, Level, collect_levels, indicator_array
 from riskloom.models.linear import LinearFits, LinearSpec, fit_linear, linear_scores, weighted_gram
@@ -25,9 +25,9 @@ from riskloom.models.newton import INFERENCE_TOLERANCE, pseudo_inverse
 from riskloom.operators.batches import sum_batches
 from riskloom.operators.categories import category_counts, pool_rare
 from riskloom.operators.correlation import unexplained_shares
-from riskloom.operators.distribution import cumulate, percentile, value_counts
+from riskloom.operators.distribution import percentiles, value_counts
 from riskloom.operators.frames import aggregate, cells, derive
-from riskloom.runtime import checkpoint, checkpoint_spread, local_table
+from riskloom.runtime import checkpoint_spread, local_table
 
 MIN_LEVEL_ROWS = 50
 INTERCEPT = "Intercept"
@@ -58,12 +58,13 @@ class SegmentDesign:
         self.n, self.events = sum(level.n for level in first), sum(level.events for level in first)
 
         labels = [f"string({quoted(variable)})" for variable in self.variables]
-        self._rows = derive(df, {"target": quoted(target), "indicators": indicator_array(labels, self.variables, layout.levels)})
-        self.patterns = checkpoint_spread(aggregate(self._rows, ["indicators"], {"n": "count(*)", "events": "sum(target)"}))
-        [self.gram] = sum_batches(
-            self.patterns, lambda batch: [weighted_gram(layout.matrix(batch), batch.column("n").to_numpy())]
-        )
-        self.gram = np.rint(self.gram)
+        indicators = indicator_array(labels, self.variables, layout.levels)
+        self._rows = derive(df, {"target": quoted(target), "indicators": indicators})
+        patterns = aggregate(self._rows, ["indicators"], {"n": "count(*)", "events": "sum(target)"})
+        self.patterns = checkpoint_spread(patterns)
+        [gram] = sum_batches(self.patterns, lambda batch: [weighted_gram(layout.matrix(batch), batch["n"].to_numpy())])
+        # Applicants per pair of levels; whole numbers but for the square roots they were summed through.
+        self.gram = np.rint(gram)
 
     def _levels_of(self, variable: str) -> list[Level]:
         return [level for level in self.layout.levels if level.feature == variable]
@@ -132,7 +133,8 @@ class SegmentDesign:
 
     def applicants(self, key: str) -> Design:
         """The uncollapsed rows, for scoring."""
-        return Design(self._rows.selectExpr(key, f"{literal(FIT)} AS split_name", "target", "indicators"), key, self.layout)
+        rows = self._rows.selectExpr(key, f"{literal(FIT)} AS split_name", "target", "indicators")
+        return Design(rows, key, self.layout)
 
 
 @dataclass(frozen=True)
@@ -226,7 +228,19 @@ class LogitStudy:
                     statistic = betas @ pseudo_inverse(covariance[np.ix_(block, block)]) @ betas
                     rows.append((name, variable, reference, len(block), statistic))
         ddl = "model_spec string, variable string, reference_group string, wald_df int, wald_chi2 double"
-        return derive(local_table(self.design.spark, rows, ddl), {"wald_p_value": chi_square_tail("wald_chi2", "wald_df")})
+        tests = local_table(self.design.spark, rows, ddl)
+        return derive(tests, {"wald_p_value": chi_square_tail("wald_chi2", "wald_df")})
+
+    def _log_odds_at_reference(self) -> dict[tuple[str, str], str]:
+        """By model and variable, an expression for a pattern's log-odds with that variable at its reference."""
+        expressions = {}
+        for name, optimum in self.fits.optima.items():
+            betas = literal(self.fits.coefficients(name)[1:])
+            slots = {level.feature: self.design.variables.index(level.feature) for _, level in self._indicators(name)}
+            for variable in slots:
+                others = [f"{betas}[indicators[{slot}]]" for other, slot in slots.items() if other != variable]
+                expressions[name, variable] = total([literal(optimum.point[0]), *others])
+        return expressions
 
     def marginal_effects(self) -> DataFrame:
         """How each level changes the default probability against its reference, over all applicants.
@@ -234,41 +248,33 @@ class LogitStudy:
         A level's effect depends only on the log-odds that the other variables give, so patterns are first
         merged on those.
         """
-        design, margins, effects = self.design, [], []
+        design, at_reference = self.design, self._log_odds_at_reference()
+        rows = []
         for name, optimum in self.fits.optima.items():
-            kept = list(self._indicators(name))
-            betas = literal(self.fits.coefficients(name)[1:])
-            parts = {level.feature: f"{betas}[indicators[{design.variables.index(level.feature)}]]" for _, level in kept}
-            for variable in parts:
-                effects += [
-                    (len(margins), optimum.point[at], name, variable, level.label, design.references[variable])
-                    for at, level in kept
-                    if level.feature == variable
-                ]
-                margins.append(total([literal(optimum.point[0]), *(sql for v, sql in parts.items() if v != variable)]))
-        levels = local_table(
-            design.spark,
-            [(number, *effect) for number, effect in enumerate(effects)],
-            """effect int, position int, beta double,
-            model_spec string, variable string, level string, reference_group string""",
-        )
-        others = cells(design.patterns, f"CAST(array({', '.join(margins)}) AS array<double>)", ["n"])
-        others = aggregate(others, ["position", "value"], {"n": "sum(n)"})
-        paired = others.join(F.broadcast(levels.select("position", "effect", "beta")), "position")
+            for at, (variable, label, *_) in self._indicators(name):
+                position, reference = list(at_reference).index((name, variable)), design.references[variable]
+                rows.append((len(rows), position, optimum.point[at], name, variable, label, reference))
+        ddl = """effect int, position int, beta double,
+            model_spec string, variable string, level string, reference_group string"""
+        levels = local_table(design.spark, rows, ddl)
+
+        margins = cells(design.patterns, f"CAST({array(at_reference.values())} AS array<double>)", ["n"])
+        margins = aggregate(margins, ["position", "value"], {"n": "sum(n)"})
+        paired = margins.join(F.broadcast(levels.select("position", "effect", "beta")), "position")
         change = " - ".join(as_probability(logistic(margin), CURVE_MARGIN) for margin in ("value + beta", "value"))
-        summary = aggregate(
-            cumulate(value_counts(paired, ["effect"], change, {"n": "n"}), ["effect"]),
-            ["effect"],
-            {
-                "n": "sum(n)",
-                "average_effect": "sum(n * value) / sum(n)",
-                "median_effect": percentile(50),
-                "min_effect": "min(value)",
-                "max_effect": "max(value)",
-            },
-        )
+        counts = value_counts(paired, ["effect"], change, {"n": "n"})
+
+        measures = {
+            "n": "sum(n)",
+            "average_effect": "sum(n * value) / sum(n)",
+            "median_effect": "first(median)",
+            "min_effect": "min(value)",
+            "max_effect": "max(value)",
+        }
+        medians = percentiles(counts, ["effect"], {"median": 50})
+        summary = aggregate(counts.join(F.broadcast(medians), "effect"), ["effect"], measures)
         return levels.join(F.broadcast(summary), "effect").drop("effect", "position", "beta")
 
     def scores(self, key: str) -> DataFrame:
         """Every applicant's fitted probability under each ``model_id``."""
-        return checkpoint(linear_scores(self.design.applicants(key), self.fits))
+        return linear_scores(self.design.applicants(key), self.fits)

@@ -57,7 +57,7 @@ def attempt(name: str, train: Callable[[], Scored]) -> Trial:
         measures = holdout_measures(scores).get(name, {})
     except Exception as error:
         logger.exception("model %s failed", name)
-        return Trial(name, {}, error=f"{type(error).__name__}: {str(error).strip().partition(chr(10))[0]}")
+        return Trial(name, {}, error=f"{type(error).__name__}: {str(error).strip()}".splitlines()[0])
     return Trial(name, measures, Scored(scores, scored.importances), seconds=time.monotonic() - started)
 
 
@@ -83,7 +83,7 @@ def comparison_table(spark: SparkSession, trials: Iterable[Trial]) -> DataFrame:
     )
     measures = ", ".join(f"{name} {'bigint' if name == 'n' else 'double'}" for name in _MEASURES)
     table = local_table(spark, rows, f"model_id string, status string, {measures}, seconds double, error string")
-    return rank_models(table, ("roc_auc", "pr_auc", "lift_top_10", "seconds"))
+    return rank_models(table, ("roc_auc", "pr_auc", "lift_top_10", "int(error IS NULL)"))
 
 
 def cross_validate(table: FeatureTable, train: Callable[[FeatureTable], Scored], folds: int = FOLDS) -> DataFrame:

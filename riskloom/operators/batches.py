@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -65,7 +66,7 @@ def sum_batches(df: DataFrame, measure: Callable[[pa.RecordBatch], Sequence[np.n
 
     partials, count = _partition_sums(df, flat), df.rdd.getNumPartitions()
     while count > FAN_IN:
-        count = -(-count // FAN_IN)
+        count = math.ceil(count / FAN_IN)
         partials = _partition_sums(partials.repartition(count), lambda batch: merged(batch[0].to_pylist()))
     sums = merged(row.sums for row in partials.collect())
     return [part.reshape(shape) for part, shape in zip(np.split(sums, ends[:-1]), shapes, strict=True)]

@@ -47,7 +47,12 @@ def describe(counts: DataFrame, features: Sequence[str] = (), settle: bool = Fal
         return settled(number) if settle else number
 
     values = counts.where("value IS NOT NULL")
-    totals = {"value_count": "sum(n)", "sum_value": "sum(n * value)", "min_value": "min(value)", "max_value": "max(value)"}
+    totals = {
+        "value_count": "sum(n)",
+        "sum_value": "sum(n * value)",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+    }
     located = aggregate(values, FEATURE, totals).join(F.broadcast(percentiles(counts, FEATURE, PERCENTILES)), "feature")
     located = checkpoint(derive(located, {"mean": "IF(min_value = max_value, min_value, sum_value / value_count)"}))
     limits = located.selectExpr(

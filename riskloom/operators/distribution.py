@@ -5,6 +5,9 @@ Rows are first reduced to *value counts*: one row per group and distinct ``value
 :func:`cumulate` adds, for each weight ``w``, the weight of all smaller values (``w_below``) and of the whole
 group (``w_total``). Percentiles, ranks, ROC curves and rank tests are plain aggregates of that
 *distribution*.
+
+Values become shuffle keys here. Checkpoint any that stem from a floating-point sum first: a task that is rerun
+after a lost executor may add in another order, and would send its rows to another reducer.
 """
 
 from __future__ import annotations
@@ -66,7 +69,7 @@ def column_values(df: DataFrame, columns: Sequence[str], target: str | None = No
     return name_positions(derive(cells(df, number_array(columns), weights), {"value": finite("value")}), columns)
 
 
-def with_value_range(counts: DataFrame) -> DataFrame:
+def _with_value_range(counts: DataFrame) -> DataFrame:
     """Cut the number line into ranges that hold about equally many rows, and add each row's range.
 
     The borders only balance the work; no result depends on them. Value counts are partitioned by hash, so a
@@ -125,7 +128,7 @@ def cumulate(counts: DataFrame, by: Sequence[str], weights: Sequence[str] = ("n"
     A group is split into value ranges that are summed in parallel. Each range starts with one extra row
     that carries the weight of all lower ranges and the group's total, so a single shuffle suffices.
     """
-    ranged = with_value_range(counts.where("value IS NOT NULL"))
+    ranged = _with_value_range(counts.where("value IS NOT NULL"))
     return _cumulate_ranges(ranged, _range_sums(ranged, by, weights), by, weights)
 
 
@@ -137,7 +140,7 @@ def cumulate_near(counts: DataFrame, by: Sequence[str], pcts: Sequence[Percent],
     """
     if shuffle_width(counts.sparkSession) <= 8 * len(pcts):
         return cumulate(counts, by, [weight])
-    ranged = with_value_range(counts.where("value IS NOT NULL"))
+    ranged = _with_value_range(counts.where("value IS NOT NULL"))
     span = f"BETWEEN {weight}_below - 1 AND {weight}_below + {weight} - 1"
     holds_one = " OR ".join(f"{_lower_index(pct, weight)} {span}" for pct in pcts)
     needed = checkpoint(_range_sums(ranged, by, [weight]).where(holds_one))
@@ -173,7 +176,8 @@ def percentiles(counts: DataFrame, by: Sequence[str], pcts: Mapping[str, Percent
 def quantile_edges(counts: DataFrame, by: Sequence[str], parts: int, weight: str = "n") -> DataFrame:
     """Per group, the distinct ``edges`` of equal-count bins, from its minimum to its maximum."""
     pcts = {f"edge_{step}": Fraction(100 * step, parts) for step in range(parts + 1)}
-    return percentiles(counts, by, pcts, weight).selectExpr(*by, f"array_distinct(array_compact({array(pcts)})) AS edges")
+    edges = f"array_distinct(array_compact({array(pcts)}))"
+    return percentiles(counts, by, pcts, weight).selectExpr(*by, f"{edges} AS edges")
 
 
 def quantile_bin(value: str, edges: str, parts: int) -> str:

@@ -7,24 +7,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import literal, percent, total
-from riskloom.operators.categories import category_counts
+from riskloom.functions.expressions import literal, total
 from riskloom.operators.correlation import spearman_matrix
-from riskloom.operators.describe import census, describe, quantile_event_rates
-from riskloom.operators.distribution import FEATURE
-from riskloom.operators.frames import (
-    aggregate,
-    for_every_feature,
-    numeric_columns,
-    stack_named,
-    text_columns,
-    union_all,
-)
-from riskloom.operators.profiling import key_profile, missing_profile
+from riskloom.operators.describe import describe, quantile_event_rates
+from riskloom.operators.frames import numeric_columns, stack_named
+from riskloom.operators.profiling import missing_profile
 from riskloom.plans.descriptive import tables as describing
-from riskloom.plans.master.audit import gaps_by_source, merge_audit, source_group
+from riskloom.plans.master.audit import gaps_by_source, merge_audit
 from riskloom.plans.master.histories import HISTORIES
-from riskloom.plans.master.store import labelled, load_master, store_master, stored_training_master
+from riskloom.plans.master.store import dataset_register, labelled, load_master, store_master, stored_training_master
 from riskloom.runtime import checkpoint, concurrently, fresh_folder, once
 from riskloom.sources.reports import Reports
 from riskloom.sources.schemas import CUSTOMER, TARGET
@@ -58,8 +49,8 @@ def describe_master(master: DataFrame, reports: Reports) -> DataFrame:
 
     def statistics() -> DataFrame:
         return describe(counts(), numeric_columns(master, [CUSTOMER])).select(
-            *("feature", "value_count", "missing_count", "missing_pct", "mean", "std"),
-            *("min_value", "p25", "p50", "p75", "p95", "max_value", "skewness", "kurtosis", "sum_value"),
+            "feature", "value_count", "missing_count", "missing_pct", "mean", "std",
+            "min_value", "p25", "p50", "p75", "p95", "max_value", "skewness", "kurtosis", "sum_value",
         )
 
     def quintiles() -> DataFrame:
@@ -77,34 +68,6 @@ def describe_master(master: DataFrame, reports: Reports) -> DataFrame:
     return written["descriptive_statistics"]
 
 
-def feature_catalog(df: DataFrame, counts: DataFrame) -> DataFrame:
-    """Every column's class, source, gaps and distinct values, given the value counts of the numeric ones."""
-    texts = text_columns(df)
-    gaps = "sum(IF(category IS NULL, n, 0))"
-    text_measures = {"missing_count": gaps, "missing_pct": percent(gaps, "sum(n)"), "unique_count": "count(category)"}
-    measured = [
-        census(counts),
-        aggregate(category_counts(df, texts), FEATURE, text_measures),
-        key_profile(df, [CUSTOMER]).selectExpr(
-            "key_column AS feature", "null_count AS missing_count", "null_pct AS missing_pct", "unique_count"
-        ),
-    ]
-    feature_class = f"""CASE
-        WHEN feature = {literal(CUSTOMER)} THEN 'id'
-        WHEN feature = {literal(TARGET)} THEN 'target'
-        WHEN array_contains({literal(texts)}, feature) THEN 'categorical'
-        WHEN NOT is_binary THEN 'continuous'
-        ELSE 'binary'
-    END"""
-    return for_every_feature(union_all(measured), df.columns, ["missing_count", "unique_count"]).selectExpr(
-        "feature",
-        f"{feature_class} AS feature_class",
-        f"{source_group('feature')} AS source_group",
-        *("missing_count", "missing_pct", "unique_count"),
-        "unique_count + int(missing_count > 0) <= 1 AS is_constant",
-    )
-
-
 def study_correlations(master: DataFrame, reports: Reports) -> DataFrame:
     """Write the description and correlation study of each class of columns; return the feature catalog."""
     master = labelled(master)
@@ -121,7 +84,7 @@ def study_correlations(master: DataFrame, reports: Reports) -> DataFrame:
             "categorical_default_screening": lambda: describing.category_screening(master).orderBy(
                 "feature", F.desc("default_rate")
             ),
-            "feature_catalog": lambda: feature_catalog(master, counts),
+            "feature_catalog": lambda: describing.feature_catalog(master, counts),
         }
     )
     baseline = portfolio_baseline(master).first()
@@ -150,12 +113,14 @@ def feature_correlation_report(spark: SparkSession, data_dir: str, output_dir: s
 
 def _build(data_dir: str, reports: Reports) -> None:
     spark, tables = reports.spark, RawTables(reports.spark, data_dir)
-    concurrently(
-        spark,
-        {"store": lambda: store_master(tables, reports), "audit": lambda: reports.csv("merge_audit", merge_audit(tables))},
-    )
-    missing = reports.keep("master_missing_values", missing_profile(load_master(spark, reports.folder)))
-    reports.csv("master_source_summary", gaps_by_source(missing))
+
+    def store() -> None:
+        store_master(tables, reports)
+        reports.csv("dataset_register", dataset_register(spark, reports.folder))
+        missing = reports.keep("master_missing_values", missing_profile(load_master(spark, reports.folder)))
+        reports.csv("master_source_summary", gaps_by_source(missing))
+
+    concurrently(spark, {"store": store, "audit": lambda: reports.csv("merge_audit", merge_audit(tables))})
 
 
 def build_and_describe(

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.binning import ladder
-from riskloom.functions.expressions import percent
+from riskloom.functions.expressions import literal, percent
 from riskloom.operators.association import numeric_association
 from riskloom.operators.categories import MISSING, category_counts, category_profile, chi_square_tests
 from riskloom.operators.correlation import pearson_matrix, spearman_matrix
 from riskloom.operators.describe import census, describe, flag_prevalence, modes, quantile_event_rates, shape_label
-from riskloom.operators.distribution import column_counts, column_values
-from riskloom.operators.frames import derive, numeric_columns, text_columns
+from riskloom.operators.distribution import FEATURE, column_counts, column_values
+from riskloom.operators.frames import aggregate, derive, for_every_feature, numeric_columns, text_columns, union_all
+from riskloom.operators.profiling import key_profile
 from riskloom.operators.ranking import ranked
 from riskloom.plans.master.applications import labelled_applicants
+from riskloom.plans.master.audit import source_group
 from riskloom.plans.master.build import training_columns, training_master
-from riskloom.runtime import store
+from riskloom.runtime import checkpoint
 from riskloom.sources.schemas import CUSTOMER, TARGET
 from riskloom.sources.tables import RawTables
 
@@ -62,13 +66,41 @@ def master_counts(master: DataFrame) -> DataFrame:
     return column_counts(master, numeric_columns(master, [CUSTOMER]), TARGET)
 
 
+def feature_catalog(df: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every column's class, source, gaps and distinct values, given the value counts of the numeric ones."""
+    texts = text_columns(df)
+    gaps = "sum(IF(category IS NULL, n, 0))"
+    text_measures = {"missing_count": gaps, "missing_pct": percent(gaps, "sum(n)"), "unique_count": "count(category)"}
+    measured = [
+        census(counts),
+        aggregate(category_counts(df, texts), FEATURE, text_measures),
+        key_profile(df, [CUSTOMER]).selectExpr(
+            "key_column AS feature", "null_count AS missing_count", "null_pct AS missing_pct", "unique_count"
+        ),
+    ]
+    feature_class = f"""CASE
+        WHEN feature = {literal(CUSTOMER)} THEN 'id'
+        WHEN feature = {literal(TARGET)} THEN 'target'
+        WHEN array_contains({literal(texts)}, feature) THEN 'categorical'
+        WHEN NOT is_binary THEN 'continuous'
+        ELSE 'binary'
+    END"""
+    return for_every_feature(union_all(measured), df.columns, ["missing_count", "unique_count"]).selectExpr(
+        "feature",
+        f"{feature_class} AS feature_class",
+        f"{source_group('feature')} AS source_group",
+        "missing_count", "missing_pct", "unique_count",
+        "unique_count + int(missing_count > 0) <= 1 AS is_constant",
+    )
+
+
 def continuous_profile(counts: DataFrame) -> DataFrame:
     """Zeros, spread, tails, outliers and shape of the features that hold more than 0 and 1."""
     return describe(counts, settle=True).where("NOT is_binary").selectExpr(
-        *("feature", "value_count", "missing_count", "unique_count", "zero_count"),
-        *("mean", "std", "try_divide(std, mean) AS cv"),
-        *("min_value", "p1", "p5", "p25", "p50", "p75", "p95", "p99", "max_value", "p75 - p25 AS iqr"),
-        *("skewness", "kurtosis", "outliers_low + outliers_high AS outlier_count"),
+        "feature", "value_count", "missing_count", "unique_count", "zero_count",
+        "mean", "std", "try_divide(std, mean) AS cv",
+        "min_value", "p1", "p5", "p25", "p50", "p75", "p95", "p99", "max_value", "p75 - p25 AS iqr",
+        "skewness", "kurtosis", "outliers_low + outliers_high AS outlier_count",
         f"{shape_label('skewness')} AS shape",
     )
 
@@ -127,15 +159,20 @@ def category_screening(applicants: DataFrame) -> DataFrame:
     counts = category_counts(applicants, text_columns(applicants), TARGET, null_as=MISSING)
     tests = chi_square_tests(counts, yates=False).drop("n")
     return counts.join(F.broadcast(tests), "feature").selectExpr(
-        *("feature", "category", "n AS customers", "events AS defaults", "events / n AS default_rate"),
+        "feature", "category", "n AS customers", "events AS defaults", "events / n AS default_rate",
         f"n >= {RELIABLE_FROM} AS reliable",
-        *("chi2", "dof", "p_value", "corrected_cramers_v AS cramers_v"),
+        "chi2", "dof", "p_value", "corrected_cramers_v AS cramers_v",
     )
 
 
+def _checkpointed_master(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
+    tables = RawTables(spark, data_dir)
+    return checkpoint(training_columns(tables, columns) if columns else training_master(tables))
+
+
 def continuous_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full distribution profile of every continuous master feature."""
-    return continuous_profile(master_counts(training_master(RawTables(spark, data_dir))))
+    return continuous_profile(master_counts(_checkpointed_master(spark, data_dir)))
 
 
 def binary_flag_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +192,7 @@ def categorical_default_screening(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _main_variable_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return master_counts(training_columns(RawTables(spark, data_dir), MAIN_VARIABLES)).where(F.col("feature") != TARGET)
+    return column_counts(_checkpointed_master(spark, data_dir, MAIN_VARIABLES), MAIN_VARIABLES, TARGET)
 
 
 def main_variable_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,40 +200,40 @@ def main_variable_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = _main_variable_counts(spark, data_dir)
     description = describe(counts, MAIN_VARIABLES).join(F.broadcast(modes(counts, 5)), "feature", "left")
     return description.selectExpr(
-        *("feature", "value_count", "mean"),
+        "feature", "value_count", "mean",
         "sqrt(try_divide(variance, value_count)) AS standard_error",
         "1.96D * standard_error AS margin_95",
-        *("variance", "p50 AS median_value", "p90", "mode_value", "max_value - min_value AS value_range"),
+        "variance", "p50 AS median_value", "p90", "mode_value", "max_value - min_value AS value_range",
     )
 
 
 def numeric_default_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class means, point-biserial correlation and Kolmogorov-Smirnov test of the headline risk variables."""
     return numeric_association(_main_variable_counts(spark, data_dir)).selectExpr(
-        *("feature", "n_used", "mean_non_default", "mean_default"),
+        "feature", "n_used", "mean_non_default", "mean_default",
         "mean_default - mean_non_default AS mean_difference",
-        *("pearson AS point_biserial", "pearson_p_value AS point_biserial_p_value", "ks_statistic", "ks_p_value"),
+        "pearson AS point_biserial", "pearson_p_value AS point_biserial_p_value", "ks_statistic", "ks_p_value",
     )
 
 
 def quantile_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rate across the quintiles of six key risk features."""
-    master = training_columns(RawTables(spark, data_dir), QUINTILE_FEATURES)
+    master = _checkpointed_master(spark, data_dir, QUINTILE_FEATURES)
     return quantile_event_rates(column_counts(master, QUINTILE_FEATURES, TARGET), QUINTILES)
 
 
 def target_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All numeric master features, ranked by their correlation with default."""
-    return ranking_report(correlation_ranking(master_counts(training_master(RawTables(spark, data_dir)))))
+    return ranking_report(correlation_ranking(master_counts(_checkpointed_master(spark, data_dir))))
 
 
 def top_driver_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation matrix of the target and the 25 continuous features most tied to default."""
-    master = store(training_master(RawTables(spark, data_dir)))
+    master = _checkpointed_master(spark, data_dir)
     return strongest_feature_matrix(master, correlation_ranking(master_counts(master)))
 
 
 def multicollinearity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of continuous master features with an absolute correlation of 0.80 or more."""
-    master = store(training_master(RawTables(spark, data_dir)))
+    master = _checkpointed_master(spark, data_dir)
     return redundant_pairs(master, column_values(master, numeric_columns(master, [CUSTOMER])))

@@ -142,7 +142,8 @@ def logit_marginal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_dummy_vif(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How far each indicator of the core model is explained by the other indicators."""
-    return write_dummy_inflation(explanatory_design(stored_diagnostic_dataset(spark, data_dir)), Reports(spark, output_dir))
+    design = explanatory_design(stored_diagnostic_dataset(spark, data_dir))
+    return write_dummy_inflation(design, Reports(spark, output_dir))
 
 
 def continuous_feature_vif(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +177,7 @@ def nested_logit_comparison(spark: SparkSession, data_dir: str, output_dir: str
     parents = fits.selectExpr("model_spec AS parent", "log_likelihood AS parent_fit", "parameter_count AS parent_size")
     parent = map_codes("model_spec", {name: parent for name, (parent, _) in NESTED_BLOCKS.items()})
     compared = derive(fits, {"parent": parent}).join(F.broadcast(parents), "parent", "left").selectExpr(
-        *("model_spec AS model_name", "parameter_count", "log_likelihood", "aic", "mcfadden_r2"),
+        "model_spec AS model_name", "parameter_count", "log_likelihood", "aic", "mcfadden_r2",
         "2 * (log_likelihood - parent_fit) AS lr_chi2",
         "parameter_count - parent_size AS lr_df",
     )

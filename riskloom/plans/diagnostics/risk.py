@@ -13,8 +13,7 @@ from riskloom.operators.categories import category_counts, chi_square_tests, int
 from riskloom.operators.distribution import column_counts
 from riskloom.operators.frames import derive, for_every_feature, stack_named
 from riskloom.operators.ranking import top
-from riskloom.plans.descriptive.runs import feature_catalog
-from riskloom.plans.descriptive.tables import master_counts
+from riskloom.plans.descriptive.tables import feature_catalog, master_counts
 from riskloom.plans.diagnostics.segments import (
     AFFORDABILITY_BANDS,
     CREDIT_HISTORY_BANDS,
@@ -87,8 +86,8 @@ def riskiest_segments(index: DataFrame) -> DataFrame:
     def leading(condition: str, measure: str) -> DataFrame:
         order = [F.round(measure, 9).desc_nulls_last(), "variable", "segment"]
         return top(index.where(condition), order, TOP_SEGMENTS, "list_rank").select(
-            *("list_rank", "variable", "segment", "customer_count", "default_customers"),
-            *("default_rate", "risk_index", "business_priority_score"),
+            "list_rank", "variable", "segment", "customer_count", "default_customers",
+            "default_rate", "risk_index", "business_priority_score",
         )
 
     lists = {
@@ -170,7 +169,7 @@ def segment_chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mann-Whitney and Kolmogorov-Smirnov tests of defaulters against other applicants, with effect sizes."""
-    return rank_tests(with_signal_scores(spark, data_dir, COMPARED_COLUMNS))
+    return rank_tests(checkpoint(with_signal_scores(spark, data_dir, COMPARED_COLUMNS)))
 
 
 def diagnostic_feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,13 +51,18 @@ def governance_pack(scores: DataFrame, applicants: DataFrame, reports: Reports)
             "period_backtest": lambda: monitoring.backtest(own, applicants, CUSTOMER, COHORT_COLUMN),
             "group_fairness": lambda: monitoring.fairness_by_group(own, applicants, CUSTOMER, FAIRNESS_FEATURES),
             "score_stability_psi": lambda: monitoring.score_stability(own, "validation", "test"),
-            "review_policy_value": lambda: thresholds.policy_values(own),
+            "review_policy_value": lambda: thresholds.with_policy_returns(thresholds.policy_values(own)),
             "decision_bands": lambda: thresholds.band_summary(own),
             "top_share_lift": lambda: discrimination.top_share_capture(own, CUSTOMER),
-            "calibration_error_tests": lambda: calibration.calibration_errors(calibration.calibration_bins(own, CUSTOMER)),
+            "calibration_deciles": lambda: calibration.calibration_bins(own, CUSTOMER),
+        }
+    )
+    written |= reports.keep_all(
+        {
+            "calibration_error_tests": lambda: calibration.calibration_errors(written["calibration_deciles"]),
+            "fairness_gaps": lambda: monitoring.fairness_spread(written["group_fairness"]),
         }
     )
-    written["fairness_gaps"] = reports.keep("fairness_gaps", monitoring.fairness_spread(written["group_fairness"]))
 
     figures = union_all(
         aggregate(written[name].where(is_champion), MODEL, measures) for name, measures in _HEADLINES.items()

@@ -161,7 +161,7 @@ def feature_stability_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     features = numeric_columns(master, [CUSTOMER, TARGET, "is_train"])
     splits = scored_applicants(read_scores(spark, data_dir)).drop(TARGET)
     members = master.selectExpr(CUSTOMER, f"{number_array(features)} AS numbers").join(splits.hint("merge"), CUSTOMER)
-    counts = array_counts(members, "numbers", features, _POPULATIONS, settle=True)
-    indexes = checkpoint(stability_indexes(counts, FEATURE, list(_POPULATIONS)))
+    counts = array_counts(checkpoint(members), "numbers", features, _POPULATIONS, settle=True)
+    indexes = stability_indexes(counts, FEATURE, list(_POPULATIONS))
     sizes = aggregate(counts.where("value IS NOT NULL"), FEATURE, {"fit_values": "sum(fit)"})
     return for_every_feature(sizes.join(F.broadcast(indexes), "feature"), features, ["fit_values"])

@@ -36,8 +36,8 @@ def merge_audit(tables: Tables) -> DataFrame:
     """Per history: its rows, customers and repeated keys, and the applicants before and after its join."""
     applicants = union_all(tables[name].select(CUSTOMER) for name in ("application_train", "application_test"))
     joins = left_join_audit(applicants, {name: h.summarise(tables) for name, h in HISTORIES.items()}, CUSTOMER)
-    inputs = stack_named({name: repeated_keys(tables[name], h.record_key) for name, h in HISTORIES.items()}, "source_table")
-    return joins.join(F.broadcast(inputs), "source_table").selectExpr(
+    inputs = {name: repeated_keys(tables[name], history.record_key) for name, history in HISTORIES.items()}
+    return joins.join(F.broadcast(stack_named(inputs, "source_table")), "source_table").selectExpr(
         "source_table",
         "input_rows",
         "source_keys AS aggregated_customers",

@@ -77,7 +77,8 @@ def with_model_features(master: DataFrame) -> DataFrame:
     """Extend a master by summaries of the outside scores, ratios, and each row's number of gaps."""
     extended = derive(master, MODEL_FEATURES)
     inputs = [name for name in extended.columns if name not in (CUSTOMER, TARGET)]
-    return derive(extended, {"ml_missing_count": null_count(inputs), "ml_missing_rate": f"ml_missing_count / {len(inputs)}"})
+    gaps = {"ml_missing_count": null_count(inputs), "ml_missing_rate": f"ml_missing_count / {len(inputs)}"}
+    return derive(extended, gaps)
 
 
 def customer_master_build(spark: SparkSession, data_dir: str) -> DataFrame:

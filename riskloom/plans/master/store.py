@@ -11,7 +11,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.operators.frames import derive, require_columns
+from riskloom.functions.expressions import literal
+from riskloom.operators.frames import aggregate_records, derive, require_columns
 from riskloom.operators.joins import GrainError
 from riskloom.plans.master.audit import validate_master
 from riskloom.plans.master.build import full_master, training_master
@@ -53,6 +54,22 @@ def store_master(tables: Tables, reports: Reports) -> None:
     _store(full_master(tables), reports, MASTER, *sizes)
 
 
+def dataset_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, path, rows and columns of the stored master and of its labelled and its new part."""
+    master, path = load_master(spark, folder), table_path(folder, MASTER)
+    parts = {MASTER: "", "labelled_applicants": "is_train=1", "new_applicants": "is_train=0"}
+    records = (
+        {
+            "name": literal(name),
+            "path": literal(f"{path}/{partition}"),
+            "row_count": f"count_if({partition or 'TRUE'})",
+            "column_count": literal(len(master.columns)),
+        }
+        for name, partition in parts.items()
+    )
+    return aggregate_records(master, [], records)
+
+
 def labelled(master: DataFrame) -> DataFrame:
     """The rows of a master whose outcome is known. Fails if it has no key or no target."""
     require_columns(master, [CUSTOMER, TARGET], "the master")

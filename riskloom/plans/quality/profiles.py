@@ -67,8 +67,8 @@ def missing_value_profile(spark: SparkSession, data_dir: str, output_dir: str |
         "table_avg_missing_pct": "avg(missing_pct)",
         "table_max_missing_pct": "max(missing_pct)",
     }
-    columns = per_table(RawTables(spark, data_dir), missing_profile)
-    profile = checkpoint(derive(columns, {name: f"{sql} OVER (PARTITION BY table_name)" for name, sql in summary.items()}))
+    by_table = {name: f"{sql} OVER (PARTITION BY table_name)" for name, sql in summary.items()}
+    profile = checkpoint(derive(per_table(RawTables(spark, data_dir), missing_profile), by_table))
     emptiest = top(profile, [F.desc("missing_pct"), "table_name", "column_name"], MOST_MISSING, "missing_rank")
     Reports(spark, output_dir).csv("most_missing_columns", emptiest.drop(*summary))
     return profile
@@ -118,19 +118,23 @@ def application_plausibility_checks(spark: SparkSession, data_dir: str) -> DataF
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows each cleaning rule touches."""
     return _check_tables(spark, data_dir, CLEANING_RULES).selectExpr(
-        "check_name AS rule_name", "table_name", "match_count AS affected_rows", "total_rows", "match_pct AS affected_pct"
+        "check_name AS rule_name",
+        "table_name",
+        "match_count AS affected_rows",
+        "total_rows",
+        "match_pct AS affected_pct",
     )
 
 
 def application_outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tails of the key amounts, ages, ratios and outside scores, with outliers on each side."""
+    raw = ["amt_income_total", "amt_credit", "amt_annuity", *EXTERNAL_SCORES]
     derived = ["age_years", "employed_years", "credit_income_ratio", "annuity_income_ratio"]
-    values = labelled_applicants(RawTables(spark, data_dir)).selectExpr(
-        "amt_income_total", "amt_credit", "amt_annuity", *EXTERNAL_SCORES, *(f"app_{name} AS {name}" for name in derived)
-    )
+    applicants = labelled_applicants(RawTables(spark, data_dir))
+    values = applicants.selectExpr(*raw, *(f"app_{name} AS {name}" for name in derived))
     return describe(column_counts(values, values.columns)).where("value_count > 0").select(
-        *("feature", "value_count", "missing_count", "mean", "std", "skewness", "kurtosis"),
-        *("min_value", *_TAIL_PERCENTILES, "max_value", "outliers_low", "outliers_high"),
+        "feature", "value_count", "missing_count", "mean", "std", "skewness", "kurtosis",
+        "min_value", *_TAIL_PERCENTILES, "max_value", "outliers_low", "outliers_high",
     )
 
 

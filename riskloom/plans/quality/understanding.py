@@ -62,7 +62,8 @@ def join_explosion(customers: DataFrame, history: str) -> DataFrame:
         "true_default_pct": percent("sum(defaults)", "sum(application_train)"),
         "joined_default_pct": percent(f"sum(defaults * {history})", joined_rows),
     }
-    return derive(aggregate_records(customers, [], [record]), {"distortion_pp": "joined_default_pct - true_default_pct"})
+    figures = aggregate_records(customers, [], [record])
+    return derive(figures, {"distortion_pp": "joined_default_pct - true_default_pct"})
 
 
 def loans_per_customer(customers: DataFrame, history: str) -> DataFrame:

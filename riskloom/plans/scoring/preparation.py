@@ -100,7 +100,7 @@ def numeric_impute_scale(spark: SparkSession, data_dir: str, output_dir: str | N
     sums = {"n": "count(*)", "gaps": "count(*) - count(value)", "mass": "sum(value)", "largest": "max(abs(value))"}
     new = name_positions(aggregate(new_values, ["position"], sums), table.numeric)
     return encoder.numbers.join(F.broadcast(new), "feature", "left").selectExpr(
-        *("feature", "fill_value", "train_filled", "coalesce(gaps, 0) AS test_filled", "center", "spread", "max_abs"),
+        "feature", "fill_value", "train_filled", "coalesce(gaps, 0) AS test_filled", "center", "spread", "max_abs",
         "((coalesce(mass, 0) + gaps * fill_value) / n - center) / spread AS test_mean_standardised",
         "greatest(largest, IF(gaps > 0, abs(fill_value), NULL)) / max_abs AS test_max_scaled",
     )

@@ -63,7 +63,8 @@ def _typed_field(source: str, name: str, data_type: str) -> str:
         value = finite(f"coalesce(try_cast({text} AS double), IF(trim({text}) <> '', {problem}, NULL))")
     else:
         whole = f"try_cast(regexp_replace({text}, {_ZERO_FRACTION}, '') AS {data_type})"
-        value = f"coalesce(try_cast({text} AS {data_type}), {whole}, IF(NOT {text} RLIKE {_NO_NUMBER}, {problem}, NULL))"
+        unreadable = f"IF(NOT {text} RLIKE {_NO_NUMBER}, {problem}, NULL)"
+        value = f"coalesce(try_cast({text} AS {data_type}), {whole}, {unreadable})"
     return f"{value} AS {quoted(name)}"
 
 

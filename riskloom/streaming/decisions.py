@@ -27,7 +27,7 @@ def route(scores: DataFrame, cutoffs: DataFrame) -> DataFrame:
     new = derive(scores.where("split_name = 'test'"), {"score": finite("score")})
     band = decision("score >= strict_cutoff", "score >= review_cutoff")
     return new.join(F.broadcast(cutoffs) if fits_broadcast(cutoffs) else cutoffs, "model_id", "left").selectExpr(
-        *("model_id", CUSTOMER, "score", "review_cutoff", "strict_cutoff"),
+        "model_id", CUSTOMER, "score", "review_cutoff", "strict_cutoff",
         f"IF(score IS NULL OR strict_cutoff IS NULL, 'UNSCORED', {band}) AS decision",
     )
 

@@ -95,7 +95,8 @@ def _histories(random, ids, risk):
     def loan_rows(name, size, **given):
         customers = given.pop("sk_id_curr", owners(size)[1])
         loans = customers * 3 + random.integers(0, 3, size)
-        return _with_repeats(_table(random, name, size, ["sk_id_prev"], sk_id_prev=loans, sk_id_curr=customers, **given))
+        table = _table(random, name, size, ["sk_id_prev"], sk_id_prev=loans, sk_id_curr=customers, **given)
+        return _with_repeats(table)
 
     payer, customers = owners(12000)
     due = random.integers(-900, 0, 12000)
@@ -103,7 +104,9 @@ def _histories(random, ids, risk):
     amounts = random.integers(0, 9, 12000) * 128.0
     monthly_loans = np.where(random.random(6000) < 1 / 3, 11, random.integers(0, 4100, 6000))
     return {
-        "bureau": _table(random, "bureau", 4000, ["sk_id_bureau"], sk_id_bureau=range(4000), sk_id_curr=owners(4000)[1]),
+        "bureau": _table(
+            random, "bureau", 4000, ["sk_id_bureau"], sk_id_bureau=range(4000), sk_id_curr=owners(4000)[1]
+        ),
         "bureau_balance": _with_repeats(
             _table(random, "bureau_balance", 6000, ["sk_id_bureau"], sk_id_bureau=monthly_loans)
         ),

@@ -8,7 +8,17 @@ from riskloom.evaluation import discrimination, ensembles, recalibration, thresh
 from riskloom.evaluation.mixtures import mixture_areas
 from riskloom.plans.governance import tables as governance
 from riskloom.runtime import local_table
-from tests.support import assert_same_rows, chi_square_p, fit_logit, frame, ks_gap, report, roc_area, sigmoid, with_intercept
+from tests.support import (
+    assert_same_rows,
+    chi_square_p,
+    fit_logit,
+    frame,
+    ks_gap,
+    report,
+    roc_area,
+    sigmoid,
+    with_intercept,
+)
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +102,7 @@ def test_platt_calibration_gives_up_on_separable_classes(spark):
     assert {row.model_id for row in fitted.collect()} == {"overlapping"}
 
 
-def test_isotonic_calibration_matches_the_min_max_formula(spark, portfolio, scores, tmp_path):
+def test_isotonic_calibration_matches_the_min_max_formula(spark, portfolio, scores, tmp_path, setting):
     expected = []
     for _, rows in scores.groupby("model_id"):
         points = rows[rows.split_name == "calibration"].groupby("score").target.agg(["sum", "size"])
@@ -102,7 +112,10 @@ def test_isotonic_calibration_matches_the_min_max_formula(spark, portfolio, scor
             for at in range(1, len(events))
         ]
         expected.append(rows.assign(calibrated_score=np.interp(rows.score, points.index, fitted) if fitted else np.nan))
-    assert_same_rows(governance.isotonic_calibration(spark, portfolio, tmp_path), pd.concat(expected).drop(columns="target"))
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
+    actual = governance.isotonic_calibration(spark, portfolio, tmp_path)
+    assert_same_rows(actual, pd.concat(expected).drop(columns="target"))
     assert set(report(tmp_path, "isotonic_validation_effect").stage) == {"before", "after"}
 
 
@@ -119,6 +132,7 @@ def test_sketched_discrimination_is_within_its_bound(spark, portfolio, scores):
 def test_the_sketch_keeps_its_bound_on_many_bunched_scores(spark):
     rows = spark.range(300_000).selectExpr("'m' AS model_id", "int(rand(1) < 0.3) AS target", "rand(2) AS draw")
     rows = rows.selectExpr("*", "IF(draw < 0.3, 7D, 7 + 1e-9 * (randn(3) + target)) AS score")
-    exact = discrimination.model_metrics(rows.selectExpr("model_id", "target", "(score - 7) * 1e7 + 0.5 AS score")).first()
+    stretched = rows.selectExpr("model_id", "target", "(score - 7) * 1e7 + 0.5 AS score")
+    exact = discrimination.model_metrics(stretched).first()
     sketched = frame(discrimination.approximate_discrimination(rows, ["model_id"])).iloc[0]
     assert (sketched.approx_roc_auc, sketched.approx_ks) == pytest.approx((exact.roc_auc, exact.ks), abs=0.002)

@@ -103,7 +103,8 @@ def test_fit_statistics(spark, portfolio, tmp_path, target, models):
         k, fit = len(model.beta), model.likelihood
         ratio, cox_snell = 2 * (fit - null), 1 - np.exp(-2 * (fit - null) / n)
         criteria = 2 * k - 2 * fit, k * np.log(n) - 2 * fit, ratio, chi_square_p(ratio, k - 1)
-        rows.append((name, n, k, fit, null, *criteria, 1 - fit / null, cox_snell, cox_snell / (1 - np.exp(2 * null / n))))
+        explained = 1 - fit / null, cox_snell, cox_snell / (1 - np.exp(2 * null / n))
+        rows.append((name, n, k, fit, null, *criteria, *explained))
     assert_rows(explanatory.logit_fit_statistics(spark, portfolio, tmp_path), rows, key=1)
     assert report(tmp_path, "logit_fit_status").converged.all()
 
@@ -114,7 +115,8 @@ def test_odds_ratios_with_robust_intervals(spark, portfolio, models):
         errors = np.sqrt(np.diag(model.robust))
         for term, beta, error in zip([("Intercept",) * 2, *model.terms], model.beta, errors, strict=True):
             odds = np.exp([beta, beta - 1.959964 * error, beta + 1.959964 * error])
-            rows.append((name, *term, model.references.get(term[0]), beta, error, beta / error, normal_p(beta / error), *odds))
+            test = beta / error, normal_p(beta / error)
+            rows.append((name, *term, model.references.get(term[0]), beta, error, *test, *odds))
     assert_rows(explanatory.logit_odds_ratios(spark, portfolio).drop("significance"), rows, key=3)
 
 
@@ -178,10 +180,10 @@ def test_odds_ratios_with_outside_scores(spark, portfolio, dataset, segments, ta
     preferred = REFERENCE_LEVELS | dict.fromkeys(quintiles, "Q5")
     model = dense_model(segments.assign(**quintiles), target, [*CORE_VARIABLES, *quintiles], preferred)
     core = dict(zip(models["core"].terms, np.exp(models["core"].beta[1:]), strict=True))
-    rows = [
-        (*term, *np.exp([beta, beta - 1.959964 * error, beta + 1.959964 * error]), normal_p(beta / error), core.get(term))
-        for term, beta, error in zip(model.terms, model.beta[1:], np.sqrt(np.diag(model.ordinary))[1:], strict=True)
-    ]
+    rows = []
+    for term, beta, error in zip(model.terms, model.beta[1:], np.sqrt(np.diag(model.ordinary))[1:], strict=True):
+        odds = np.exp([beta, beta - 1.959964 * error, beta + 1.959964 * error])
+        rows.append((*term, *odds, normal_p(beta / error), core.get(term)))
     assert_rows(explanatory.external_score_robustness(spark, portfolio), rows, key=2)
 
 

@@ -69,8 +69,8 @@ def test_rank_bins_cut_the_ranks_at_their_quantiles(evaluate):
 
 def test_chi_square_tail(evaluate):
     rows = [(statistic, dof) for statistic in (0.0, 0.3, 7.0, 90.0, 1200.0, 1500.0, 1e13) for dof in (1, 2, 9, 60)]
-    sql = tails.chi_square_tail("x", "k")
-    assert evaluate(sql, rows, "x double, k int") == pytest.approx([chi_square_p(*row) for row in rows], rel=1e-9, abs=0)
+    sql, expected = tails.chi_square_tail("x", "k"), [chi_square_p(*row) for row in rows]
+    assert evaluate(sql, rows, "x double, k int") == pytest.approx(expected, rel=1e-9, abs=0)
     assert evaluate(sql, [(None, 1), (3.0, 0), (math.inf, 2)], "x double, k int") == [None] * 3
 
 

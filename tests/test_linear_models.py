@@ -76,8 +76,8 @@ def test_every_specification_reaches_its_lowest_loss(spark, portfolio, segments,
         best = log_loss(target, sigmoid(matrix @ fit_logit(matrix, target, weights=weights)), weights)
         assert log_loss(target, fitted[name], weights) == pytest.approx(best, abs=1e-4)
     assert np.allclose(fitted.null_baseline, target.mean())
-    same_segments = fitted.affordability.groupby([segments[name] for name in comparison.FEATURE_BLOCKS["affordability"]])
-    assert same_segments.nunique().max() == 1
+    alike = fitted.affordability.groupby([segments.diag_credit_income_group, segments.diag_annuity_income_group])
+    assert alike.nunique().max() == 1
 
     written = report(tmp_path, "specification_comparison")
     assert len(written) == 8 and written.roc_auc.is_monotonic_decreasing
@@ -122,21 +122,25 @@ def test_ridge_logit_on_all_inputs(spark, portfolio, inputs, tmp_path):
     assert scores.score[is_fit].mean() == pytest.approx(inputs.target[is_fit].mean(), abs=1e-4)
 
     holdout = scores[scores.split_name == "holdout"]
-    assert report(tmp_path, "holdout_metrics").roc_auc[0] == pytest.approx(roc_area(holdout.target, holdout.score), abs=1e-3)
+    written = report(tmp_path, "holdout_metrics").roc_auc[0]
+    assert written == pytest.approx(roc_area(holdout.target, holdout.score), abs=1e-3)
     assert report(tmp_path, "coefficients").coefficient.abs().is_monotonic_decreasing
 
 
 def test_reasons_are_the_largest_contributions_and_add_up(spark, portfolio, inputs, tmp_path):
-    reasons = frame(candidates.linear_score_reasons(spark, portfolio, tmp_path)).sort_values(["sk_id_curr", "reason_rank"])
+    reasons = frame(candidates.linear_score_reasons(spark, portfolio, tmp_path))
+    reasons = reasons.sort_values(["sk_id_curr", "reason_rank"])
     is_fit = inputs.is_train == 1
     prepared = standardised(inputs, is_fit)
     beta = fit_logit(with_intercept(prepared[is_fit]), inputs.target[is_fit].to_numpy(), ridge=1)
     expected = ((prepared[~is_fit] - prepared[is_fit].mean()) * beta[1:]).T.groupby(level=0).sum().T
 
     assert list(reasons.reason_rank) == [1, 2, 3, 4, 5] * NEW
-    assert np.allclose(reasons.contribution, expected.stack()[zip(reasons.sk_id_curr, reasons.feature, strict=True)], rtol=0.02)
+    named = expected.stack()[zip(reasons.sk_id_curr, reasons.feature, strict=True)]
+    assert np.allclose(reasons.contribution, named, rtol=0.02)
     assert np.allclose(reasons.contribution.abs(), -np.sort(-expected.abs())[:, :5].ravel(), rtol=0.02)
-    log_odds = reasons.base_log_odds + reasons.other_contribution + reasons.groupby("sk_id_curr").contribution.transform("sum")
+    leading = reasons.groupby("sk_id_curr").contribution.transform("sum")
+    log_odds = reasons.base_log_odds + leading + reasons.other_contribution
     assert np.allclose(sigmoid(log_odds), reasons.score, atol=1e-12)
     assert report(tmp_path, "mean_absolute_contributions").mean_abs_contribution.is_monotonic_decreasing
 
@@ -173,8 +177,10 @@ def test_compression_matches_a_dense_svd(spark, portfolio, inputs, defined, tmp_
     train, columns = inputs[inputs.is_train == 1], []
     for row in defined("f_test_feature_selection").query("selected").itertuples():
         values = train[row.feature]
-        is_text = values.dtype == object
-        columns.append(pooled(values.fillna("Missing"), 100) == row.level if is_text else values.fillna(values.median()))
+        if values.dtype == object:
+            columns.append(pooled(values.fillna("Missing"), 100) == row.level)
+        else:
+            columns.append(values.fillna(values.median()))
     matrix = np.column_stack(columns).astype(float)
     left, singular_values, _ = np.linalg.svd(matrix, full_matrices=False)
 
@@ -184,7 +190,8 @@ def test_compression_matches_a_dense_svd(spark, portfolio, inputs, defined, tmp_
     assert np.allclose(spectrum.energy_share, singular_values[:80] ** 2 / (matrix**2).sum())
     written = pd.read_parquet(tmp_path / "compact_features.parquet").set_index("sk_id_curr").filter(like="component_")
     expected = (left - left.mean(axis=0)) / left.std(axis=0)
-    assert len(written) == LABELLED + NEW and np.allclose(written.loc[train.index].abs(), abs(expected[:, :80]), atol=1e-4)
+    assert len(written) == LABELLED + NEW
+    assert np.allclose(written.loc[train.index].abs(), abs(expected[:, :80]), atol=1e-4)
 
 
 @pytest.mark.parametrize("most_listed", [100, 1])
@@ -192,7 +199,8 @@ def test_rare_categories_share_an_indicator_and_unseen_ones_set_none(spark, monk
     monkeypatch.setattr(encoding, "MAX_LEVELS", most_listed)
     fit = [(0, "common", 1.0), (1, "common", 3.0), (0, "rare", None), (1, None, 8.0)]
     new = [(None, "common", None), (None, "rare", -16.0), (None, "new", 0.0), (None, "newer", 0.0)]
-    rows = local_table(spark, [(at, *row, 5) for at, row in enumerate(fit + new)], "id int, y int, t string, x double, c int")
+    values = [(at, *row, 5) for at, row in enumerate(fit + new)]
+    rows = local_table(spark, values, "id int, y int, t string, x double, constant int")
     design = encoding.Encoder(FeatureTable.pack(rows, "id", "y")).design(encoding.Scaling.MAX_ABS, min_rows=2)
     assert design.layout.terms == [("x", ""), ("t", "Other rare"), ("t", "common")]
     encoded = frame(design.rows.where("split_name = 'test'").orderBy("id"))

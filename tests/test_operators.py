@@ -12,6 +12,7 @@ from riskloom.operators.correlation import pearson_matrix, spearman_matrix, vari
 from riskloom.operators.describe import describe
 from riskloom.operators.distribution import column_counts, cumulate, event_weights, percentiles, value_counts
 from riskloom.operators.drift import categorical_drift, numeric_drift
+from riskloom.operators.profiling import Rule, count_rules, key_profile, missing_profile
 from riskloom.operators.ranking import numbered
 from riskloom.runtime import checkpoint, local_table
 from tests.support import assert_same_rows, frame, physical_plan
@@ -124,11 +125,21 @@ def test_category_ties_follow_code_point_order(spark):
 
 
 def test_continuity_correction_is_optional(spark):
-    counts = local_table(spark, [("f", "a", 30, 20), ("f", "b", 30, 10)], "feature string, category string, n int, events int")
+    two_by_two = [("f", "a", 30, 20), ("f", "b", 30, 10)]
+    counts = local_table(spark, two_by_two, "feature string, category string, n int, events int")
     assert chi_square_tests(counts, yates=False).first().chi2 == pytest.approx(4 * 5**2 / 15)
     assert chi_square_tests(counts, yates=True).first().chi2 == pytest.approx(4 * 4.5**2 / 15)
 
 
+def test_profiles_of_an_empty_table_keep_their_rows(table):
+    nothing = table.where("id < 0")
+    assert missing_profile(nothing).collect() == [(name, 0, 0, None) for name in table.columns]
+    assert key_profile(nothing, ["id", "absent"]).collect() == [("id", 0, 0, None, 0, 0, None, True)]
+    assert count_rules(nothing, [Rule("large", "x > 1")]).collect() == [("large", "review", 0, 0, None)]
+    described = describe(column_counts(nothing, ["x"]), ["x"])
+    assert described.select("feature", "value_count", "mean").collect() == [("x", 0, None)]
+
+
 def test_equal_populations_have_no_drift_and_an_empty_one_has_none_to_measure(table):
     for drift, column in ((numeric_drift, "y"), (categorical_drift, "team")):
         assert drift(table, table, [column]).select("psi", "psi_level").first() == (0, "low")

@@ -10,7 +10,8 @@ from tests.support import physical_plan
 
 
 def scanned_columns(plan):
-    return {name for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan) for name in re.findall(r"(\w+)#", columns)}
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    return set(re.findall(r"(\w+)#", " ".join(scans)))
 
 
 def test_the_master_joins_need_no_shuffle_of_their_own_and_no_broadcast(spark, portfolio):
@@ -37,5 +38,7 @@ def test_a_job_scans_only_the_columns_it_needs(spark, portfolio):
 
 
 def test_no_model_has_its_scores_sorted_in_one_task(spark, portfolio):
-    windows = set(re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", physical_plan(governance.roc_pr_curve_points(spark, portfolio))))
-    assert windows and all("value_range" in window for window in windows if re.search(r"\bvalue#", window))
+    plan = physical_plan(governance.roc_pr_curve_points(spark, portfolio))
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
+    over_scores = [window for window in windows if re.search(r"\bvalue#", window)]
+    assert over_scores and all("value_range" in window for window in over_scores)

@@ -20,7 +20,8 @@ from tests.support import assert_same_rows, frame, report
 
 
 def command(spark, name, data, output, *switches):
-    return frame(cli.run(spark, cli.parser().parse_args([name, "--data", str(data), "--output", str(output), *switches])))
+    options = cli.parser().parse_args([name, "--data", str(data), "--output", str(output), *switches])
+    return frame(cli.run(spark, options))
 
 
 def assert_written(folder, names):
@@ -85,7 +86,8 @@ def test_correlation_study_builds_its_master_first(spark, portfolio, defined, tm
     catalog = defined("feature_catalog")
     assert_same_rows(command(spark, "correlate", portfolio, tmp_path), catalog)
     summary = json.loads((tmp_path / "correlation_summary.json").read_text())
-    assert summary["rows"] == LABELLED and summary["columns_per_class"] == catalog.feature_class.value_counts().to_dict()
+    assert summary["rows"] == LABELLED
+    assert summary["columns_per_class"] == catalog.feature_class.value_counts().to_dict()
     assert_written(tmp_path, " ".join(name for name, path in summary["paths"].items() if path.endswith(".csv")))
 
 

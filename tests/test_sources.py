@@ -16,7 +16,7 @@ from riskloom.sources.tables import MissingInputError
 from tests.support import report
 
 COLUMNS = {"id": "bigint", "note": "string", "amount": "double", "days": "int"}
-NOTES = ["a,b", 'say "hi"', '"', " padded ", " ", "two\nlines", "cr\rlf\r\n", "back\\slash\\", "Zoë \U0001f600", "x" * 9000]
+NOTES = ["a,b", 'say "hi"', '"', " padded ", " ", "two\nlines", "cr\rlf\r\n", "a\\b\\", "Zoë \U0001f600", "x" * 9000]
 
 
 @pytest.mark.parametrize("compression", ["none", "gzip"])
@@ -66,9 +66,9 @@ def test_incomplete_and_broken_deliveries_fail_clearly(spark, tmp_path):
 
 
 def test_lines_are_skipped_accepted_or_quarantined(spark, tmp_path):
-    skipped = ["﻿SK_ID_CURR,SK_ID_BUREAU", "", "   "]
+    skipped = ["\N{BYTE ORDER MARK}SK_ID_CURR,SK_ID_BUREAU", "", "   "]
     accepted = {
-        '1,2, Active ,"Vehicle, ""used""",-31.0,0,1.35e+05, 9.5 ': (1, 2, " Active ", 'Vehicle, "used"', -31, 0, 135e3, 9.5),
+        '1,2, Active ,"Car, ""used""",-31.0,0,1.35e+05, 9.5 ': (1, 2, " Active ", 'Car, "used"', -31, 0, 135e3, 9.5),
         ',"3","",5" nail,1.5,99999999999,n/a,inf': (None, 3, None, '5" nail', None, None, None, None),
         '1,2,a,"' + 'long "" ' * 5000 + '",,,,': (1, 2, "a", 'long " ' * 5000, None, None, None, None),
     }

@@ -85,7 +85,8 @@ def test_category_screening(spark, portfolio, master):
     for feature, labels in master.select_dtypes("object").fillna("Missing").items():
         chi2, dof = chi_square(labels, master.target)
         v = np.sqrt(max(0, chi2 / n - dof / (n - 1)) / min(1 - 1 / (n - 1), dof - dof**2 / (n - 1)))
-        rates = master.target.groupby(labels.rename("category")).agg(customers="size", defaults="sum", default_rate="mean")
+        outcomes = master.target.groupby(labels.rename("category"))
+        rates = outcomes.agg(customers="size", defaults="sum", default_rate="mean")
         test = {"chi2": chi2, "dof": dof, "p_value": chi_square_p(chi2, dof), "cramers_v": v}
         expected.append(rates.assign(feature=feature, reliable=rates.customers >= 100, **test).reset_index())
     actual = descriptive.categorical_default_screening(spark, portfolio)

@@ -21,7 +21,8 @@ def deliver(spark, portfolio, tmp_path):
             rows = pq.read_table(f"{portfolio}/{table}.parquet")
             pq.write_table(rows.take(list(range(third, len(rows), 3))), inbox / f"{third}.parquet")
         static = [] if command == "stream-payments" else ["--data", data]
-        cli.run(spark, cli.parser().parse_args([command, "--inbox", str(inbox), "--output", f"{tmp_path}/out", *static]))
+        arguments = [command, "--inbox", str(inbox), "--output", f"{tmp_path}/out", *static]
+        cli.run(spark, cli.parser().parse_args(arguments))
 
     return run
 

@@ -71,7 +71,8 @@ def test_boosted_scores_and_importances(spark, portfolio, tmp_path):
     assert 0.7 < holdout_area(scores) == pytest.approx(report(tmp_path, "holdout_metrics").roc_auc[0])
     importances = report(tmp_path, "feature_importances")
     assert importances.importance.is_monotonic_decreasing and importances.importance.sum() == pytest.approx(1)
-    assert importances.feature[:3].str.contains("ext_source|inst_").any() and "sk_id_curr" not in set(importances.feature)
+    assert importances.feature[:3].str.contains("ext_source|inst_").any()
+    assert "sk_id_curr" not in set(importances.feature)
 
 
 def test_models_on_compressed_features(spark, portfolio, tmp_path):
@@ -95,8 +96,10 @@ def test_comparisons_of_recipes_and_algorithms(spark, portfolio):
 def test_cross_validated_scores(spark, portfolio, tmp_path):
     scores = frame(candidates.cross_validated_scores(spark, portfolio, tmp_path, SHORT_RECIPE))
     labelled = scores.dropna()
-    assert (len(scores), len(labelled)) == (LABELLED + NEW, LABELLED) and scores.fold.isna().equals(scores.target.isna())
-    assert 0.65 < roc_area(labelled.target, labelled.score) == pytest.approx(report(tmp_path, "out_of_fold_metrics").roc_auc[0])
+    assert (len(scores), len(labelled)) == (LABELLED + NEW, LABELLED)
+    assert scores.fold.isna().equals(scores.target.isna())
+    written = report(tmp_path, "out_of_fold_metrics").roc_auc[0]
+    assert 0.65 < roc_area(labelled.target, labelled.score) == pytest.approx(written)
     assert sorted(report(tmp_path, "fold_metrics").fold) == [1, 2, 3, 4, 5]
 
 
@@ -118,10 +121,10 @@ def test_shapley_values_match_the_sum_over_all_coalitions(design):
     rows = attribution.rows.join(design.vectors(), "id").join(trees.probability_scores(design, model), "id").collect()
 
     def worth(x, known):
-        return sum(
-            value * math.prod((x[t.column] <= t.threshold) == t.goes_left if owner[t.column] in known else t.share for t in path)
-            for value, path in leaves
-        )
+        def passing(turn):
+            return (x[turn.column] <= turn.threshold) == turn.goes_left if owner[turn.column] in known else turn.share
+
+        return sum(value * math.prod(map(passing, path)) for value, path in leaves)
 
     assert len(rows) == 12
     for row in rows:
@@ -156,5 +159,6 @@ def test_the_best_candidate_or_blend_is_delivered_despite_failures(spark, puzzle
     compared = report(tmp_path, "model_comparison")
     assert set(compared.model_id[:2]) == {"mean_blend", "weighted_blend"}
     assert list(compared.status) == ["ok"] * 4 + ["failed"] and "no luck" in compared.error[4]
-    assert set(delivered.model_name) == {compared.model_id[0]} and np.allclose(delivered.validation_roc_auc, compared.roc_auc[0])
+    assert set(delivered.model_name) == {compared.model_id[0]}
+    assert np.allclose(delivered.validation_roc_auc, compared.roc_auc[0])
     assert sorted(report(tmp_path, "submission").id) == sorted(delivered.id) == list(range(5800, 6000))
