@@ -141,7 +141,7 @@ class Design:
         """All rows with a ``features`` vector and a ``label``, for Spark ML."""
         dense = "numbers"
         if self.layout.levels:
-            levels = literal(range(len(self.layout.levels)))
-            dense = f"concat(numbers, transform({levels}, level -> double(array_contains(indicators, level))))"
+            levels = array(f"double(array_contains(indicators, {at}))" for at in range(len(self.layout.levels)))
+            dense = f"concat(numbers, {levels})"
         features = array_to_vector(F.expr(dense)).alias("features")
         return self.rows.select(*self.identity, F.expr("double(target) AS label"), features)

@@ -130,7 +130,7 @@ class _Search:
         elif self.best:
             self.reach = moved / 4
         else:
-            return
+            raise ArithmeticError("the loss or its derivatives are not finite at the start")
 
         step, longest = self.full_step, np.abs(self.full_step).max()
         if longest > self.reach:
@@ -149,11 +149,14 @@ def minimise(
     Steps are kept within a trust region, and solved problems drop out of later passes.
     """
     searches = {name: _Search(problem, tolerance) for name, problem in problems.items()}
+    errors = {}
     for _ in range(MAX_PASSES):
         trials = {name: search.trial for name, search in searches.items() if search.trial is not None}
         if not trials:
             break
         for name, derivatives in evaluate(trials).items():
-            searches[name].advance(derivatives)
-    optima = {name: search.best for name, search in searches.items() if search.best}
-    return optima, {name: "the loss or its derivatives are not finite" for name in problems if name not in optima}
+            try:
+                searches[name].advance(derivatives)
+            except (ArithmeticError, np.linalg.LinAlgError) as error:
+                errors[name] = str(error)
+    return {name: search.best for name, search in searches.items() if name not in errors}, errors

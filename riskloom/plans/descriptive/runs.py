@@ -155,9 +155,9 @@ def build_and_describe(
     return run
 
 
-def build_and_describe_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_and_describe_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A recovery drill: a full run, then both kinds of restart from its stored master. All three must agree."""
-    folder = fresh_folder(spark, "master-drill")
+    folder = output_dir or fresh_folder(spark, "master-drill")
     runs = {
         "full": build_and_describe(spark, data_dir, folder),
         "skip_master": build_and_describe(spark, data_dir, folder, skip_master=True),

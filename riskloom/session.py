@@ -7,7 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # Without the web page, there is no point in rendering and keeping the text of hundreds of wide plans.
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
     # Checkpoints are removed as soon as no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One master build alone generates more classes than the default cache holds.

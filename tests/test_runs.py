@@ -55,8 +55,10 @@ def test_review(spark, portfolio, defined, tmp_path):
     assert report(tmp_path, "key_integrity").is_unique.tolist() == [True] * 3
 
 
-def test_restarts_report_the_same_master_as_the_full_run(spark, portfolio, defined):
-    assert_same_rows(descriptive.build_and_describe_run(spark, portfolio), defined("master_run_figures"))
+def test_restarts_report_the_same_master_as_the_full_run(spark, portfolio, defined, tmp_path):
+    assert_same_rows(descriptive.build_and_describe_run(spark, portfolio, tmp_path), defined("master_run_figures"))
+    assert list(report(tmp_path, "dataset_register").row_count) == [LABELLED + NEW, LABELLED, NEW]
+    assert_written(tmp_path, "merge_audit master_validation master_missing_values master_source_summary")
 
 
 def test_a_stored_master_is_described_without_the_raw_tables(spark, built, defined, tmp_path):

@@ -16,7 +16,7 @@ from riskloom.sources.tables import MissingInputError
 from tests.support import report
 
 COLUMNS = {"id": "bigint", "note": "string", "amount": "double", "days": "int"}
-NOTES = ["a,b", 'say "hi"', '"', " padded ", " ", "two\nlines", "cr\rlf\r\n", "a\\b\\", "Zoë \U0001f600", "x" * 9000]
+NOTES = ["a,b", 'say "hi"', '"', " padded ", " ", "l\nf", "c\rr", "b\r\n", "a\\b\\", "Zoë \U0001f600", "x" * 9000]
 
 
 @pytest.mark.parametrize("compression", ["none", "gzip"])
@@ -31,8 +31,8 @@ def test_values_survive_the_round_trip(spark, tmp_path, compression):
     landed = spark.read.parquet(f"{tmp_path}/landed/loans.parquet").orderBy("id").collect()
     assert landed == [(row[0], None, None, None) for row in gaps] + sorted(kept)
     assert {row.column_name: row[2:] for row in profile.where("column_name IN ('note', 'days')").collect()} == {
-        "note": (23, 3, None, None, len(NOTES), 2 * sum(map(len, NOTES))),
-        "days": (23, 3, -9, 0, None, None),
+        "note": (25, 3, None, None, len(NOTES), 2 * sum(map(len, NOTES))),
+        "days": (25, 3, -10, 0, None, None),
     }
 
 
