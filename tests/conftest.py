@@ -1,6 +1,8 @@
 """Fixtures shared by all tests: one local session, a made-up portfolio and the SQL definitions over it."""
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
@@ -46,6 +48,41 @@ def defined(portfolio):
     return lambda name: result(name).to_pandas()
 
 
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, portfolio, tmp_path_factory):
+    """Runs the jobs that the module's selected tests name side by side, since one alone leaves most cores idle."""
+
+    def run(job, options, folder):
+        if "output_dir" in inspect.signature(job).parameters:
+            options = {"output_dir": folder, **options}
+        return job(spark, portfolio, **options).toArrow(), folder
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            item: pool.submit(run, *mark.args, mark.kwargs, tmp_path_factory.mktemp("output"))
+            for item in request.session.items
+            if item.module is request.module and (mark := item.get_closest_marker("job"))
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def typed_result(request, started_jobs):
+    """The Arrow table returned by the job that the test names with ``@runs``."""
+    return started_jobs[request.node].result()[0]
+
+
+@pytest.fixture
+def result(typed_result):
+    return typed_result.to_pandas()
+
+
+@pytest.fixture
+def output(request, started_jobs):
+    """The folder to which that job wrote its reports."""
+    return started_jobs[request.node].result()[1]
+
+
 @pytest.fixture
 def setting(spark):
     """Changes a session setting for one test."""

@@ -7,10 +7,14 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from riskloom.definitions import sql_definition
 
+# Names the job behind a test's `result` and `output` fixtures.
+runs = pytest.mark.job.with_args
+
 
 def run_definition(name, data_dir):
     with duckdb.connect(config={"threads": 2}) as connection:

@@ -21,6 +21,7 @@ from tests.support import (
     pooled,
     report,
     roc_area,
+    runs,
     sigmoid,
     with_intercept,
 )
@@ -82,21 +83,23 @@ def models(segments, target):
 
 
 def assert_rows(actual, rows, key):
-    assert_same_rows(actual, pd.DataFrame(rows, columns=actual.columns), actual.columns[:key], rtol=1e-6, atol=1e-8)
+    assert_same_rows(actual, pd.DataFrame(rows, columns=actual.columns), list(actual)[:key], rtol=1e-6, atol=1e-8)
 
 
-def test_design_audit(spark, portfolio, tmp_path, segments, target, models):
+@runs(explanatory.logit_design_audit)
+def test_design_audit(result, output, segments, target, models):
     rows = []
     for (variable, level), role in models["core_underpayment"].roles.items():
         own = target[segments[variable] == level]
         rows.append((variable, list(REFERENCE_LEVELS).index(variable) + 1, level, len(own), own.sum(), role))
     assert "dependent" in [row[-1] for row in rows]
-    assert_rows(explanatory.logit_design_audit(spark, portfolio, tmp_path), rows, key=3)
-    ranks = report(tmp_path, "design_rank").set_index("design")
+    assert_rows(result, rows, key=3)
+    ranks = report(output, "design_rank").set_index("design")
     assert ranks.is_full_rank.to_dict() == {"all_indicators": False, "kept": True}
 
 
-def test_fit_statistics(spark, portfolio, tmp_path, target, models):
+@runs(explanatory.logit_fit_statistics)
+def test_fit_statistics(result, output, target, models):
     n, rows = LABELLED, []
     null = -n * log_loss(target, np.full(n, target.mean()))
     for name, model in models.items():
@@ -105,11 +108,12 @@ def test_fit_statistics(spark, portfolio, tmp_path, target, models):
         criteria = 2 * k - 2 * fit, k * np.log(n) - 2 * fit, ratio, chi_square_p(ratio, k - 1)
         explained = 1 - fit / null, cox_snell, cox_snell / (1 - np.exp(2 * null / n))
         rows.append((name, n, k, fit, null, *criteria, *explained))
-    assert_rows(explanatory.logit_fit_statistics(spark, portfolio, tmp_path), rows, key=1)
-    assert report(tmp_path, "logit_fit_status").converged.all()
+    assert_rows(result, rows, key=1)
+    assert report(output, "logit_fit_status").converged.all()
 
 
-def test_odds_ratios_with_robust_intervals(spark, portfolio, models):
+@runs(explanatory.logit_odds_ratios)
+def test_odds_ratios_with_robust_intervals(result, models):
     rows = []
     for name, model in models.items():
         errors = np.sqrt(np.diag(model.robust))
@@ -117,20 +121,22 @@ def test_odds_ratios_with_robust_intervals(spark, portfolio, models):
             odds = np.exp([beta, beta - 1.959964 * error, beta + 1.959964 * error])
             test = beta / error, normal_p(beta / error)
             rows.append((name, *term, model.references.get(term[0]), beta, error, *test, *odds))
-    assert_rows(explanatory.logit_odds_ratios(spark, portfolio).drop("significance"), rows, key=3)
+    assert_rows(result.drop(columns="significance"), rows, key=3)
 
 
-def test_wald_tests(spark, portfolio, models):
+@runs(explanatory.logit_wald_tests)
+def test_wald_tests(result, models):
     rows = []
     for name, model in models.items():
         for variable, reference in model.references.items():
             block = [at for at, term in enumerate(model.terms, 1) if term[0] == variable]
             chi2 = model.beta[block] @ np.linalg.solve(model.robust[np.ix_(block, block)], model.beta[block])
             rows.append((name, variable, reference, len(block), chi2, chi_square_p(chi2, len(block))))
-    assert_rows(explanatory.logit_wald_tests(spark, portfolio), rows, key=2)
+    assert_rows(result, rows, key=2)
 
 
-def test_marginal_effects(spark, portfolio, models):
+@runs(explanatory.logit_marginal_effects)
+def test_marginal_effects(result, models):
     rows = []
     for name, model in models.items():
         for at, (variable, level) in enumerate(model.terms, 1):
@@ -138,21 +144,23 @@ def test_marginal_effects(spark, portfolio, models):
             effect = sigmoid(at_reference + model.beta[at]) - sigmoid(at_reference)
             summary = effect.mean(), np.median(effect), effect.min(), effect.max()
             rows.append((name, variable, level, model.references[variable], LABELLED, *summary))
-    assert_rows(explanatory.logit_marginal_effects(spark, portfolio), rows, key=3)
+    assert_rows(result, rows, key=3)
 
 
-def test_variance_inflation_of_indicators(spark, portfolio, tmp_path, segments):
+@runs(explanatory.segment_dummy_vif)
+def test_variance_inflation_of_indicators(result, output, segments):
     dummies = pd.concat({v: pd.get_dummies(segments[v], drop_first=True, dtype=float) for v in CORE_VARIABLES}, axis=1)
     rows = []
     for term, values in dummies.items():
         others = with_intercept(dummies.drop(columns=[term]))
         share = (values - others @ np.linalg.lstsq(others, values)[0]).var() / values.var()
         rows.append((*term, 1 / share, share, "Low" if share > 0.2 else "Moderate" if share > 0.1 else "High"))
-    assert_rows(explanatory.segment_dummy_vif(spark, portfolio, tmp_path), rows, key=2)
-    assert len(report(tmp_path, "high_vif_indicators")) == sum(row[-1] != "Low" for row in rows)
+    assert_rows(result, rows, key=2)
+    assert len(report(output, "high_vif_indicators")) == sum(row[-1] != "Low" for row in rows)
 
 
-def test_nested_models(spark, portfolio, tmp_path, dataset, segments, target):
+@runs(explanatory.nested_logit_comparison)
+def test_nested_models(result, output, dataset, segments, target):
     segments = segments.assign(
         burdened_and_late=(dataset.app_annuity_income_ratio > 0.2) & (dataset.inst_late_payment_rate > 0.1),
         bureau_balance_known=dataset.has_bureau_balance_history == 1,
@@ -167,12 +175,13 @@ def test_nested_models(spark, portfolio, tmp_path, dataset, segments, target):
         k, chi2 = len(fit.beta), 2 * (fit.likelihood - fits[parent].likelihood)
         test = chi2, k - len(fits[parent].beta), chi_square_p(chi2, k - len(fits[parent].beta))
         rows.append((name, k, fit.likelihood, 2 * k - 2 * fit.likelihood, 1 - fit.likelihood / null, *test))
-    assert_rows(explanatory.nested_logit_comparison(spark, portfolio, tmp_path), rows, key=1)
-    areas = report(tmp_path, "nested_model_metrics").set_index("model_id").roc_auc
+    assert_rows(result, rows, key=1)
+    areas = report(output, "nested_model_metrics").set_index("model_id").roc_auc
     assert (areas["M0"], areas["M4"]) == pytest.approx((0.5, roc_area(target, fits["M4"].design @ fits["M4"].beta)))
 
 
-def test_odds_ratios_with_outside_scores(spark, portfolio, dataset, segments, target, models):
+@runs(explanatory.external_score_robustness)
+def test_odds_ratios_with_outside_scores(result, dataset, segments, target, models):
     quintiles = {}
     for name, scores in dataset.filter(regex="^ext_source").items():
         number = 1 + np.searchsorted(scores.quantile([0.2, 0.4, 0.6, 0.8]), scores)
@@ -184,7 +193,7 @@ def test_odds_ratios_with_outside_scores(spark, portfolio, dataset, segments, ta
     for term, beta, error in zip(model.terms, model.beta[1:], np.sqrt(np.diag(model.ordinary))[1:], strict=True):
         odds = np.exp([beta, beta - 1.959964 * error, beta + 1.959964 * error])
         rows.append((*term, *odds, normal_p(beta / error), core.get(term)))
-    assert_rows(explanatory.external_score_robustness(spark, portfolio), rows, key=2)
+    assert_rows(result, rows, key=2)
 
 
 def test_a_model_without_a_finite_maximum_reports_its_limit(spark):

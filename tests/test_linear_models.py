@@ -21,6 +21,7 @@ from tests.support import (
     pooled,
     report,
     roc_area,
+    runs,
     sigmoid,
     with_intercept,
 )
@@ -67,8 +68,9 @@ def segment_problem(scores, segments):
     return by_model[is_fit], segments.target[is_fit].to_numpy(), design
 
 
-def test_every_specification_reaches_its_lowest_loss(spark, portfolio, segments, tmp_path):
-    fitted, target, design = segment_problem(comparison.specification_comparison(spark, portfolio, tmp_path), segments)
+@runs(comparison.specification_comparison)
+def test_every_specification_reaches_its_lowest_loss(result, output, segments):
+    fitted, target, design = segment_problem(result, segments)
     main = comparison.MAIN_EFFECTS
     full = {"full": main, "full_balanced": main, "full_interactions": [*main, *segments.filter(like="_int_")]}
     for name, variables in (comparison.FEATURE_BLOCKS | full).items():
@@ -79,13 +81,14 @@ def test_every_specification_reaches_its_lowest_loss(spark, portfolio, segments,
     alike = fitted.affordability.groupby([segments.diag_credit_income_group, segments.diag_annuity_income_group])
     assert alike.nunique().max() == 1
 
-    written = report(tmp_path, "specification_comparison")
+    written = report(output, "specification_comparison")
     assert len(written) == 8 and written.roc_auc.is_monotonic_decreasing
     assert np.allclose(written.aic, 2 * written.parameter_count + 2 * written.n * written.log_loss)
 
 
-def test_every_family_meets_its_optimality_conditions(spark, portfolio, segments):
-    fitted, target, design = segment_problem(comparison.model_family_comparison(spark, portfolio), segments)
+@runs(comparison.model_family_comparison)
+def test_every_family_meets_its_optimality_conditions(result, segments):
+    fitted, target, design = segment_problem(result, segments)
     matrix = design([*comparison.MAIN_EFFECTS, *segments.filter(like="_int_")])
 
     least_squares = np.clip(matrix @ np.linalg.lstsq(matrix, target)[0], 1e-6, 1 - 1e-6)
@@ -113,8 +116,9 @@ def test_every_family_meets_its_optimality_conditions(spark, portfolio, segments
         assert np.allclose(fitted[name], sigmoid(matrix @ beta), atol=0.005)
 
 
-def test_ridge_logit_on_all_inputs(spark, portfolio, inputs, tmp_path):
-    scores = by_applicant(candidates.regularized_logit_scores(spark, portfolio, tmp_path))
+@runs(candidates.regularized_logit_scores)
+def test_ridge_logit_on_all_inputs(result, output, inputs):
+    scores = by_applicant(result)
     is_fit = scores.split_name == "fit"
     matrix = with_intercept(standardised(inputs, is_fit))
     beta = fit_logit(matrix[is_fit], inputs.target[is_fit].to_numpy(), ridge=1)
@@ -122,14 +126,14 @@ def test_ridge_logit_on_all_inputs(spark, portfolio, inputs, tmp_path):
     assert scores.score[is_fit].mean() == pytest.approx(inputs.target[is_fit].mean(), abs=1e-4)
 
     holdout = scores[scores.split_name == "holdout"]
-    written = report(tmp_path, "holdout_metrics").roc_auc[0]
+    written = report(output, "holdout_metrics").roc_auc[0]
     assert written == pytest.approx(roc_area(holdout.target, holdout.score), abs=1e-3)
-    assert report(tmp_path, "coefficients").coefficient.abs().is_monotonic_decreasing
+    assert report(output, "coefficients").coefficient.abs().is_monotonic_decreasing
 
 
-def test_reasons_are_the_largest_contributions_and_add_up(spark, portfolio, inputs, tmp_path):
-    reasons = frame(candidates.linear_score_reasons(spark, portfolio, tmp_path))
-    reasons = reasons.sort_values(["sk_id_curr", "reason_rank"])
+@runs(candidates.linear_score_reasons)
+def test_reasons_are_the_largest_contributions_and_add_up(result, output, inputs):
+    reasons = result.sort_values(["sk_id_curr", "reason_rank"])
     is_fit = inputs.is_train == 1
     prepared = standardised(inputs, is_fit)
     beta = fit_logit(with_intercept(prepared[is_fit]), inputs.target[is_fit].to_numpy(), ridge=1)
@@ -142,7 +146,7 @@ def test_reasons_are_the_largest_contributions_and_add_up(spark, portfolio, inpu
     leading = reasons.groupby("sk_id_curr").contribution.transform("sum")
     log_odds = reasons.base_log_odds + leading + reasons.other_contribution
     assert np.allclose(sigmoid(log_odds), reasons.score, atol=1e-12)
-    assert report(tmp_path, "mean_absolute_contributions").mean_abs_contribution.is_monotonic_decreasing
+    assert report(output, "mean_absolute_contributions").mean_abs_contribution.is_monotonic_decreasing
 
 
 def evidence_values(values, target, is_fit):
@@ -160,8 +164,9 @@ def evidence_values(values, target, is_fit):
     return bins.map(np.log(shares[1] / shares[0]).where(counts.sum(axis=1) > 1, 0)).fillna(0)
 
 
-def test_scorecard(spark, portfolio, inputs, tmp_path):
-    scores = by_applicant(candidates.woe_scorecard(spark, portfolio, tmp_path))
+@runs(candidates.woe_scorecard)
+def test_scorecard(result, output, inputs):
+    scores = by_applicant(result)
     is_fit, features = scores.split_name == "fit", inputs.drop(columns="target")
     varying = [name for name in features if features[name][is_fit].nunique(dropna=False) > 1]
     matrix = with_intercept(*(evidence_values(features[name], inputs.target, is_fit) for name in varying))
@@ -169,11 +174,12 @@ def test_scorecard(spark, portfolio, inputs, tmp_path):
     beta = fit_logit(matrix[is_fit], target, ridge=1, weights=balanced_weights(target))
     assert np.allclose(scores.score, sigmoid(matrix @ beta), atol=0.01)
 
-    card = report(tmp_path, "scorecard")
+    card = report(output, "scorecard")
     assert set(card.feature) == set(varying) and np.allclose(card.log_odds_contribution, card.woe * card.coefficient)
 
 
-def test_compression_matches_a_dense_svd(spark, portfolio, inputs, defined, tmp_path):
+@runs(preparation.compact_svd_features)
+def test_compression_matches_a_dense_svd(result, output, inputs, defined):
     train, columns = inputs[inputs.is_train == 1], []
     for row in defined("f_test_feature_selection").query("selected").itertuples():
         values = train[row.feature]
@@ -184,11 +190,10 @@ def test_compression_matches_a_dense_svd(spark, portfolio, inputs, defined, tmp_
     matrix = np.column_stack(columns).astype(float)
     left, singular_values, _ = np.linalg.svd(matrix, full_matrices=False)
 
-    spectrum = frame(preparation.compact_svd_features(spark, portfolio, tmp_path))
-    assert list(spectrum.component) == list(range(1, 81))
-    assert np.allclose(spectrum.singular_value, singular_values[:80], rtol=1e-6)
-    assert np.allclose(spectrum.energy_share, singular_values[:80] ** 2 / (matrix**2).sum())
-    written = pd.read_parquet(tmp_path / "compact_features.parquet").set_index("sk_id_curr").filter(like="component_")
+    assert list(result.component) == list(range(1, 81))
+    assert np.allclose(result.singular_value, singular_values[:80], rtol=1e-6)
+    assert np.allclose(result.energy_share, singular_values[:80] ** 2 / (matrix**2).sum())
+    written = pd.read_parquet(output / "compact_features.parquet").set_index("sk_id_curr").filter(like="component_")
     expected = (left - left.mean(axis=0)) / left.std(axis=0)
     assert len(written) == LABELLED + NEW
     assert np.allclose(written.loc[train.index].abs(), abs(expected[:, :80]), atol=1e-4)

@@ -3,6 +3,7 @@
 import json
 import shutil
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -16,12 +17,17 @@ from riskloom.plans.master.store import store_master
 from riskloom.sources.reports import Reports
 from riskloom.sources.tables import MissingInputError, RawTables
 from tests.portfolio import LABELLED, NEW
-from tests.support import assert_same_rows, frame, report
+from tests.support import assert_same_rows, report, runs
 
 
-def command(spark, name, data, output, *switches):
-    options = cli.parser().parse_args([name, "--data", str(data), "--output", str(output), *switches])
-    return frame(cli.run(spark, options))
+def command(name, *switches):
+    """A command line, in the form of a job."""
+
+    def job(spark, data_dir, output_dir):
+        arguments = [name, "--data", str(data_dir), "--output", str(output_dir), *switches]
+        return cli.run(spark, cli.parser().parse_args(arguments))
+
+    return job
 
 
 def assert_written(folder, names):
@@ -36,34 +42,38 @@ def built(spark, portfolio, tmp_path_factory):
     return folder
 
 
-def test_overview(spark, portfolio, defined, tmp_path):
-    assert_same_rows(command(spark, "overview", portfolio, tmp_path), defined("delivery_overview"))
-    assert_written(tmp_path, "key_cardinality history_coverage join_explosion loans_per_customer")
-    assert report(tmp_path, "file_profile").size_mb.between(0.001, 5).all()
+@runs(command("overview"))
+def test_overview(result, output, defined):
+    assert_same_rows(result, defined("delivery_overview"))
+    assert_written(output, "key_cardinality history_coverage join_explosion loans_per_customer")
+    assert report(output, "file_profile").size_mb.between(0.001, 5).all()
 
 
-def test_audit(spark, portfolio, defined, tmp_path):
-    assert_same_rows(command(spark, "audit", portfolio, tmp_path), defined("cleaning_impact"))
-    assert_written(tmp_path, " ".join(json.loads((tmp_path / "audit_summary.json").read_text())["paths"]))
-    assert_same_rows(report(tmp_path, "time_offset_quality"), defined("time_offset_quality"))
-    assert len(report(tmp_path, "drift_report")) == 18 + 11 and len(report(tmp_path, "most_missing_columns")) == 30
+@runs(command("audit"))
+def test_audit(result, output, defined):
+    assert_same_rows(result, defined("cleaning_impact"))
+    assert_written(output, " ".join(json.loads((output / "audit_summary.json").read_text())["paths"]))
+    assert_same_rows(report(output, "time_offset_quality"), defined("time_offset_quality"))
+    assert len(report(output, "drift_report")) == 18 + 11 and len(report(output, "most_missing_columns")) == 30
 
 
-def test_review(spark, portfolio, defined, tmp_path):
-    assert_same_rows(command(spark, "review", portfolio, tmp_path), defined("quality_key_numbers"))
-    assert_written(tmp_path, "key_numbers master_missing_by_source application_outlier_profile")
-    assert report(tmp_path, "key_integrity").is_unique.tolist() == [True] * 3
+@runs(command("review"))
+def test_review(result, output, defined):
+    assert_same_rows(result, defined("quality_key_numbers"))
+    assert_written(output, "key_numbers master_missing_by_source application_outlier_profile")
+    assert report(output, "key_integrity").is_unique.tolist() == [True] * 3
 
 
-def test_restarts_report_the_same_master_as_the_full_run(spark, portfolio, defined, tmp_path):
-    assert_same_rows(descriptive.build_and_describe_run(spark, portfolio, tmp_path), defined("master_run_figures"))
-    assert list(report(tmp_path, "dataset_register").row_count) == [LABELLED + NEW, LABELLED, NEW]
-    assert_written(tmp_path, "merge_audit master_validation master_missing_values master_source_summary")
+@runs(descriptive.build_and_describe_run)
+def test_restarts_report_the_same_master_as_the_full_run(result, output, defined):
+    assert_same_rows(result, defined("master_run_figures"))
+    assert list(report(output, "dataset_register").row_count) == [LABELLED + NEW, LABELLED, NEW]
+    assert_written(output, "merge_audit master_validation master_missing_values master_source_summary")
 
 
 def test_a_stored_master_is_described_without_the_raw_tables(spark, built, defined, tmp_path):
     before = {path: path.stat().st_mtime_ns for path in (built / "master.parquet").rglob("*")}
-    assert not command(spark, "build", tmp_path, built, "--skip-master").master_built[0]
+    assert not command("build", "--skip-master")(spark, tmp_path, built).first().master_built
     assert_same_rows(descriptive.master_descriptive_report(spark, tmp_path, built), defined("master_statistics"))
     assert before == {path: path.stat().st_mtime_ns for path in (built / "master.parquet").rglob("*")}
     assert_same_rows(report(built, "quantile_default_rates"), defined("quantile_default_rates"))
@@ -73,7 +83,7 @@ def test_a_stored_master_is_described_without_the_raw_tables(spark, built, defin
 
 def test_a_master_that_fails_validation_is_never_taken_for_complete(spark, portfolio, built, tmp_path):
     with pytest.raises(MissingInputError, match="no complete master"):
-        command(spark, "build", portfolio, tmp_path, "--skip-master")
+        command("build", "--skip-master")(spark, portfolio, tmp_path)
 
     shutil.copytree(built / "master.parquet", tmp_path / "master.parquet")
     tables = dict(RawTables(spark, portfolio))
@@ -81,29 +91,30 @@ def test_a_master_that_fails_validation_is_never_taken_for_complete(spark, portf
     with pytest.raises(GrainError, match="distinct_applicants"):
         store_master(tables, Reports(spark, tmp_path))
     with pytest.raises(MissingInputError, match="no complete master"):
-        command(spark, "build", portfolio, tmp_path, "--skip-master")
+        command("build", "--skip-master")(spark, portfolio, tmp_path)
 
 
-def test_correlation_study_builds_its_master_first(spark, portfolio, defined, tmp_path):
+@runs(command("correlate"))
+def test_correlation_study_builds_its_master_first(result, output, defined):
     catalog = defined("feature_catalog")
-    assert_same_rows(command(spark, "correlate", portfolio, tmp_path), catalog)
-    summary = json.loads((tmp_path / "correlation_summary.json").read_text())
+    assert_same_rows(result, catalog)
+    summary = json.loads((output / "correlation_summary.json").read_text())
     assert summary["rows"] == LABELLED
     assert summary["columns_per_class"] == catalog.feature_class.value_counts().to_dict()
-    assert_written(tmp_path, " ".join(name for name, path in summary["paths"].items() if path.endswith(".csv")))
+    assert_written(output, " ".join(name for name, path in summary["paths"].items() if path.endswith(".csv")))
 
 
 def test_runs_fail_clearly_without_a_target(spark, portfolio, tmp_path):
     pq.write_table(pq.read_table(f"{portfolio}/application_test.parquet"), tmp_path / "application_train.parquet")
     for name in ("correlate", "diagnose", "score"):
         with pytest.raises(MissingColumnError, match="target"):
-            command(spark, name, tmp_path, tmp_path / "out")
+            command(name)(spark, tmp_path, tmp_path / "out")
     with pytest.raises(MissingColumnError, match="target"):
         run_study(spark.range(3).toDF("sk_id_curr"), Reports(spark, tmp_path / "out"))
 
 
 def test_diagnostic_study(spark, portfolio, built, defined):
-    assert_same_rows(command(spark, "diagnose", portfolio, built), defined("diagnostic_dataset"))
+    assert_same_rows(command("diagnose")(spark, portfolio, built), defined("diagnostic_dataset"))
     manifest = json.loads((built / "diagnostic_manifest.json").read_text())
     assert (manifest["rows"], manifest["columns"]) == (LABELLED, 28)
     assert_written(
@@ -117,19 +128,21 @@ def test_diagnostic_study(spark, portfolio, built, defined):
     assert matrix.drop(columns="row_level").sum().sum() == LABELLED
 
 
-def test_governance_pack(spark, portfolio, defined, tmp_path):
-    assert_same_rows(command(spark, "govern", portfolio, tmp_path), defined("champion_summary"))
-    assert report(tmp_path, "split_profile").row_count.sum() == LABELLED + NEW
-    assert len(report(tmp_path, "model_league_table")) == 8
-    assert set(report(tmp_path, "group_fairness").model_id) == {"sharp"}
+@runs(command("govern"))
+def test_governance_pack(result, output, defined):
+    assert_same_rows(result, defined("champion_summary"))
+    assert report(output, "split_profile").row_count.sum() == LABELLED + NEW
+    assert len(report(output, "model_league_table")) == 8
+    assert set(report(output, "group_fairness").model_id) == {"sharp"}
 
 
-def test_scoring_benchmark(spark, sample_dir, tmp_path):
-    delivered = command(spark, "score", sample_dir, tmp_path)
-    new = pd.read_parquet(f"{sample_dir}/application_test.parquet")
-    assert sorted(delivered.sk_id_curr) == sorted(new.sk_id_curr) and delivered.score.between(0, 1).all()
-    compared = report(tmp_path, "model_comparison")
+@runs(command("score"))
+def test_scoring_benchmark(result, output, portfolio):
+    new = pd.read_parquet(f"{portfolio}/application_test.parquet")
+    assert sorted(result.sk_id_curr) == sorted(new.sk_id_curr) and result.score.between(0, 1).all()
+    compared = report(output, "model_comparison")
     assert list(compared.status) == ["ok"] * 12 and compared.roc_auc.is_monotonic_decreasing
-    assert set(delivered.model_name) == {compared.model_id[0]}
-    assert report(tmp_path, "calibration_deciles").model_id.nunique() == 5
-    assert list(report(tmp_path, "dataset_profile").repeated_ids) == [0, 0]
+    assert set(result.model_name) == {compared.model_id[0]}
+    assert np.allclose(result.validation_roc_auc, compared.roc_auc[0]) and compared.roc_auc[0] > 0.7
+    assert report(output, "calibration_deciles").model_id.nunique() == 5
+    assert list(report(output, "dataset_profile").repeated_ids) == [0, 0]

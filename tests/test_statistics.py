@@ -19,6 +19,7 @@ from tests.support import (
     ks_gap,
     normal_p,
     roc_area,
+    runs,
     with_intercept,
 )
 
@@ -57,30 +58,33 @@ def chi_square(labels, target, correction=0.0):
     return (np.maximum(np.abs(observed - expected) - correction, 0) ** 2 / expected).sum(), len(observed) - 1
 
 
-def test_correlation_ranking(spark, portfolio, ranking):
-    actual = frame(descriptive.target_correlation_ranking(spark, portfolio))
+@runs(descriptive.target_correlation_ranking)
+def test_correlation_ranking(result, ranking):
     labels = ["negligible", "very_weak", "weak", "moderate", "strong"]
     strength = pd.cut(ranking.spearman.abs(), [0, 0.05, 0.1, 0.2, 0.3, 2], right=False, labels=labels).astype(str)
     p_values = list(map(correlation_p, ranking.pearson, ranking.n_used))
-    assert_same_rows(actual, ranking.assign(strength=strength, pearson_p_value=p_values), rtol=1e-7, atol=1e-14)
+    assert_same_rows(result, ranking.assign(strength=strength, pearson_p_value=p_values), rtol=1e-7, atol=1e-14)
 
 
-def test_rank_correlations_of_the_strongest_features(spark, portfolio, numbers, ranking, well_filled_continuous):
+@runs(descriptive.top_driver_spearman_matrix)
+def test_rank_correlations_of_the_strongest_features(result, numbers, ranking, well_filled_continuous):
     chosen = [*ranking.feature[ranking.feature.isin(well_filled_continuous)][:25], "target"]
     expected = numbers[chosen].round(9).corr("spearman").rename_axis("feature_1").reset_index()
     expected = expected.melt("feature_1", var_name="feature_2", value_name="spearman")
-    assert_same_rows(descriptive.top_driver_spearman_matrix(spark, portfolio), expected)
+    assert_same_rows(result, expected)
 
 
-def test_redundant_pairs(spark, portfolio, numbers, well_filled_continuous):
+@runs(descriptive.multicollinearity_pairs)
+def test_redundant_pairs(result, numbers, well_filled_continuous):
     pairs = numbers[well_filled_continuous].corr().stack()
     expected = [(a, b, len(numbers[[a, b]].dropna()), r) for (a, b), r in pairs.items() if a < b and abs(r) >= 0.8]
     assert len(expected) > 20
     expected = pd.DataFrame(expected, columns=["feature_1", "feature_2", "n_used", "pearson"])
-    assert_same_rows(descriptive.multicollinearity_pairs(spark, portfolio), expected)
+    assert_same_rows(result, expected)
 
 
-def test_category_screening(spark, portfolio, master):
+@runs(descriptive.categorical_default_screening)
+def test_category_screening(result, master):
     expected, n = [], LABELLED
     for feature, labels in master.select_dtypes("object").fillna("Missing").items():
         chi2, dof = chi_square(labels, master.target)
@@ -89,25 +93,24 @@ def test_category_screening(spark, portfolio, master):
         rates = outcomes.agg(customers="size", defaults="sum", default_rate="mean")
         test = {"chi2": chi2, "dof": dof, "p_value": chi_square_p(chi2, dof), "cramers_v": v}
         expected.append(rates.assign(feature=feature, reliable=rates.customers >= 100, **test).reset_index())
-    actual = descriptive.categorical_default_screening(spark, portfolio)
-    assert_same_rows(actual, pd.concat(expected), ["feature", "category"])
+    assert_same_rows(result, pd.concat(expected), ["feature", "category"])
 
 
-def test_segment_tests(spark, portfolio, defined):
+@runs(risk.segment_chi_square_tests)
+def test_segment_tests(result, defined):
     dataset, expected = defined("diagnostic_dataset"), []
     for variable, labels in dataset.filter(regex="_(group|type)$").items():
         chi2, dof = chi_square(labels, dataset.target, 0.5 * (labels.nunique() == 2))
         v = np.sqrt(chi2 / LABELLED)
         label = ["Very weak", "Weak", "Moderate", "Strong"][np.searchsorted([0.05, 0.1, 0.2], v, "right")]
         expected.append((variable, LABELLED, dof + 1, chi2, dof, chi_square_p(chi2, dof), v, label))
-    actual = risk.segment_chi_square_tests(spark, portfolio)
-    assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns), atol=0)
+    assert_same_rows(result, pd.DataFrame(expected, columns=result.columns), atol=0)
 
 
-def test_rank_tests(spark, portfolio, master, defined):
+@runs(risk.numeric_rank_tests)
+def test_rank_tests(result, master, defined):
     scored, expected = master.join(defined("risk_signal_scores").set_index("sk_id_curr")), []
-    actual = frame(risk.numeric_rank_tests(spark, portfolio))
-    for variable in actual.variable:
+    for variable in result.variable:
         values, target = scored[[variable, "target"]].dropna().to_numpy().T
         bad, good, n = values[target == 1], values[target == 0], len(values)
         pairs, ties = len(bad) * len(good), np.unique(values.round(9), return_counts=True)[1].astype(float)
@@ -117,14 +120,14 @@ def test_rank_tests(spark, portfolio, master, defined):
         classes = len(bad), len(good), bad.mean(), good.mean(), np.median(bad), np.median(good)
         tests = area, 2 * area - 1, normal_p(max(z, 0)), gap, kolmogorov_p(gap * np.sqrt(pairs / n))
         expected.append((variable, *classes, *tests, label))
-    assert len(actual) == 16
-    assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns), rtol=1e-8, atol=1e-15)
+    assert len(result) == 16
+    assert_same_rows(result, pd.DataFrame(expected, columns=result.columns), rtol=1e-8, atol=1e-15)
 
 
-def test_point_biserial_association(spark, portfolio, master):
-    actual = frame(descriptive.numeric_default_association(spark, portfolio))
-    assert set(actual.feature) == set(descriptive.MAIN_VARIABLES)
-    for row in actual.itertuples():
+@runs(descriptive.numeric_default_association)
+def test_point_biserial_association(result, master):
+    assert set(result.feature) == set(descriptive.MAIN_VARIABLES)
+    for row in result.itertuples():
         values, target = master[[row.feature, "target"]].dropna().to_numpy().T
         r, difference = np.corrcoef(values, target)[0, 1], values[target == 1].mean() - values[target == 0].mean()
         assert (row.point_biserial, row.point_biserial_p_value, row.mean_difference, row.ks_statistic) == pytest.approx(
@@ -132,24 +135,24 @@ def test_point_biserial_association(spark, portfolio, master):
         )
 
 
-def test_variance_inflation_of_continuous_features(spark, portfolio, master):
+@runs(explanatory.continuous_feature_vif)
+def test_variance_inflation_of_continuous_features(result, master):
     features = master[list(explanatory.VIF_FEATURES)]
     filled, expected = features.fillna(features.median()), []
     for name, values in filled.items():
         others = with_intercept((filled / filled.std()).drop(columns=name))
         vif = values.var() / (values - others @ np.linalg.lstsq(others, values)[0]).var()
         expected.append((name, features[name].isna().mean(), vif, "ok" if vif < 5 else "review/drop_or_group"))
-    actual = explanatory.continuous_feature_vif(spark, portfolio)
-    assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns))
+    assert_same_rows(result, pd.DataFrame(expected, columns=result.columns))
 
 
-def test_catalog_of_the_diagnostic_variables(spark, portfolio, master, defined):
+@runs(risk.diagnostic_feature_catalog)
+def test_catalog_of_the_diagnostic_variables(result, master, defined):
     variables = defined("diagnostic_dataset").set_index("sk_id_curr").drop(columns="target")
     variables = variables.join(master[list(risk.COMPARED_COLUMNS)]).round(9)
     expected = pd.DataFrame({"missing_count": variables.isna().sum(), "unique_count": variables.nunique()})
-    actual = frame(risk.diagnostic_feature_catalog(spark, portfolio))
-    assert_same_rows(actual, expected.rename_axis("feature").reset_index())
-    assert (actual.missing_treatment == "median fill").equals(actual.missing_count > 0)
+    assert_same_rows(result, expected.rename_axis("feature").reset_index())
+    assert (result.missing_treatment == "median fill").equals(result.missing_count > 0)
 
 
 def test_the_master_passes_its_validation(spark, portfolio):
