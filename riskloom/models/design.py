@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import array, literal, map_codes, quoted
-from riskloom.operators.batches import as_matrix
+from riskloom.operators.batches import as_matrix, row_of_element
 from riskloom.operators.categories import MISSING, OTHER_RARE
 from riskloom.operators.frames import derive, number_array, numeric_columns, text_array, text_columns
 from riskloom.runtime import checkpoint_spread, collect_bounded
@@ -23,6 +23,8 @@ FIT, HOLDOUT, TEST = "fit", "holdout", "test"
 IS_FIT = f"split_name = {literal(FIT)}"
 # Models hold a square matrix over their terms; this is also Spark ML's limit for such solvers.
 MAX_LEVELS = 4096
+# The indicators of a design that has numbers only.
+NO_INDICATORS = "array(-1)"
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,7 @@ class Layout:
             design[:, 1:first_level] = as_matrix(batch, "numbers", len(self.numeric))
         if self.levels:
             lists = batch.column("indicators")
-            rows, levels = np.repeat(np.arange(len(lists)), lists.value_lengths()), lists.flatten().to_numpy()
+            rows, levels = row_of_element(lists), lists.flatten().to_numpy()
             design[rows[levels >= 0], first_level + levels[levels >= 0]] = 1.0
         return design
 

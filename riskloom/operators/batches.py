@@ -27,6 +27,11 @@ def as_matrix(batch: pa.RecordBatch, column: str, width: int) -> np.ndarray:
     return batch.column(column).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, width)
 
 
+def row_of_element(lists: pa.ListArray) -> np.ndarray:
+    """For each element of a flattened array column, the row that it belongs to."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+
+
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), pa.float64()))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.expressions import array, finite, literal, quoted, settled
-from riskloom.operators.batches import as_matrix, sum_batches
+from riskloom.operators.batches import as_matrix, row_of_element, sum_batches
 from riskloom.operators.distribution import column_percentiles, cumulate
 from riskloom.operators.frames import aggregate, cells, number_array
 from riskloom.operators.joins import attach
@@ -94,7 +94,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def moments(batch: pa.RecordBatch) -> list[np.ndarray]:
         lists = batch.column("entries")
         entries = pa.RecordBatch.from_struct_array(lists.flatten())
-        where = np.repeat(np.arange(len(lists)), lists.value_lengths()), entries.column("position").to_numpy()
+        where = row_of_element(lists), entries.column("position").to_numpy()
         present, by_weight = np.zeros((len(lists), width)), np.zeros((len(lists), width, depth))
         present[where], by_weight[where] = 1.0, as_matrix(entries, "ranks", depth)
         by_partner = by_weight[:, :, weight_of_partner]

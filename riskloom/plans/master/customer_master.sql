@@ -3,20 +3,11 @@
 -- uses: pos_cash_features, installment_features, credit_card_features
 WITH joined AS (
     SELECT * FROM cleaned_applications
-    LEFT JOIN bureau_features USING (sk_id_curr)
-    LEFT JOIN bureau_balance_features USING (sk_id_curr)
-    LEFT JOIN previous_application_features USING (sk_id_curr)
-    LEFT JOIN pos_cash_features USING (sk_id_curr)
-    LEFT JOIN installment_features USING (sk_id_curr)
-    LEFT JOIN credit_card_features USING (sk_id_curr)
+    LEFT JOIN (SELECT *, 1 AS has_bureau_history FROM bureau_features) USING (sk_id_curr)
+    LEFT JOIN (SELECT *, 1 AS has_bureau_balance_history FROM bureau_balance_features) USING (sk_id_curr)
+    LEFT JOIN (SELECT *, 1 AS has_previous_application FROM previous_application_features) USING (sk_id_curr)
+    LEFT JOIN (SELECT *, 1 AS has_pos_cash_history FROM pos_cash_features) USING (sk_id_curr)
+    LEFT JOIN (SELECT *, 1 AS has_installment_history FROM installment_features) USING (sk_id_curr)
+    LEFT JOIN (SELECT *, 1 AS has_credit_card_history FROM credit_card_features) USING (sk_id_curr)
 )
-SELECT
-    COLUMNS(lambda name: NOT regexp_matches(name, '_count|_sum')),
-    coalesce(COLUMNS('_count|_sum'), 0),
-    (joined.bureau_loan_count IS NOT NULL)::INT AS has_bureau_history,
-    (joined.bb_month_count IS NOT NULL)::INT AS has_bureau_balance_history,
-    (joined.prev_app_count IS NOT NULL)::INT AS has_previous_application,
-    (joined.pos_month_count IS NOT NULL)::INT AS has_pos_cash_history,
-    (joined.inst_payment_count IS NOT NULL)::INT AS has_installment_history,
-    (joined.cc_month_count IS NOT NULL)::INT AS has_credit_card_history
-FROM joined
+SELECT if(regexp_matches(alias(COLUMNS(*)), '_count|_sum|^has_'), coalesce(COLUMNS(*), '0'), COLUMNS(*)) FROM joined
