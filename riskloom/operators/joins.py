@@ -20,18 +20,23 @@ class GrainError(RuntimeError):
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure a table of scalars, texts and arrays of numbers against the broadcast limit."""
+    """Measure a table's rows against the broadcast limit."""
     sizes = [f"{16 * len(lookup.columns)}L"]
     for name, kind in lookup.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
+        elif "string" in kind or "binary" in kind or ("struct<" in kind and ("array<" in kind or "map<" in kind)):
+            sizes.append(f"2L * coalesce(octet_length(to_json({quoted(name)})), 0)")
+        elif kind.startswith("struct"):
+            sizes.append(str(16 * kind.count(":")))
         elif kind.startswith(("array", "map")):
             sizes.append(f"12L * greatest(size({quoted(name)}), 0)")
     measured = lookup.selectExpr(f"coalesce(sum({total(sizes)}), 0)").first()[0]
     return measured <= int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    """A shuffle join in which every key with more than one partition's share of the rows is split."""
     width = shuffle_width(rows.sparkSession)
     sizes = checkpoint(aggregate(rows, on, {"key_rows": "count(*)"}))
     fair_share = sizes.selectExpr("coalesce(sum(key_rows), 0)").first()[0] // width + 1
@@ -56,7 +61,7 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     lookup = checkpoint(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, list(on), how)
+    return salted_join(rows, lookup, list(on), how)
 
 
 def rows_per_key(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
