@@ -176,20 +176,25 @@ def fit_block_classifier(pages: DataFrame, training_pages: int = TRAINING_PAGES)
     """Weights of :func:`text_features`, from a sample of about ``training_pages`` pages, chosen by their hash."""
 
     def labelled(chunk: pa.RecordBatch) -> tuple:
-        features, labels = [], []
+        features, labels, shares = [], [], []
         for html in chunk.column("text").to_pylist():
             blocks, elements = page_blocks(html)
             if MARKED in (places := place_odds(blocks, elements)):
-                features += map(text_features, blocks)
-                labels += (place == MARKED for place in places)
-        return features, labels
-
-    share = training_pages / max(pages.count(), 1)
-    sample = pages.where(f"pmod(xxhash64(page_id, html), {2**40}L) < {literal(share * 2.0**40)}")
-    blocks = map_chunks(spread(sample.selectExpr("coalesce(html, '') AS text")), labelled, "x array<double>, y boolean")
-    patterns = sorted(aggregate(blocks, ["x"], {"content": "count_if(y)", "blocks": "count(*)"}).collect())
+                # Links within an article may be its text or teasers for others, so they teach nothing.
+                clear = [pair for pair in zip(blocks, places, strict=True) if pair[1] != MARKED or pair[0].link_share < 0.5]
+                features += (text_features(block) for block, _ in clear)
+                labels += (place == MARKED for _, place in clear)
+                shares += (1 / len(clear) for _ in clear)
+        return features, labels, shares
+
+    fraction = training_pages / max(pages.count(), 1)
+    sample = pages.where(f"pmod(xxhash64(page_id, html), {2**40}L) < {literal(fraction * 2.0**40)}")
+    columns = "x array<double>, is_content boolean, share double"
+    blocks = map_chunks(spread(sample.selectExpr("coalesce(html, '') AS text")), labelled, columns)
+    sums = {"content": "round(sum(share * int(is_content)), 6)", "blocks": "round(sum(share), 6)"}
+    patterns = sorted(aggregate(blocks, ["x"], sums).collect())
     table = np.array([[*row.x, row.content, row.blocks] for row in patterns]).reshape(-1, len(PRIOR_WEIGHTS) + 2)
-    # Blocks of one site are far from independent, so together they count as a hundred at most.
+    # A page counts once. Those of one site are far from independent, so all together count as a hundred at most.
     counts = table[:, -2:] * min(100 / max(table[:, -1].sum(), 1), 1)
     return fit_logistic(table[:, :-2], counts[:, 0], counts[:, 1], np.array(PRIOR_WEIGHTS), 1.0).tolist()
 

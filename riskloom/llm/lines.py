@@ -114,9 +114,9 @@ def repeated_lines(
     return exact.union(near.selectExpr("place.*", "false")).distinct()
 
 
-def _cleaned(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _cleaned(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     removals = {"gone": "sort_array(collect_list(line_no))", "n_exact": "count_if(exact)"}
-    removals = measured(aggregate(repeated_lines(docs, max_edits, min_chars), ["doc_key"], removals))
+    removals = measured(aggregate(repeats, ["doc_key"], removals))
     # What stays are the runs of lines between two removed ones.
     run = "(before, after) -> slice(lines, before + 2, after - before - 1)"
     runs = f"zip_with(array_prepend(gone, -1), array_append(gone, size(lines)), {run})"
@@ -129,12 +129,14 @@ def _cleaned(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     )
 
 
-def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def deduplicate_lines(
+    docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Per row: ``doc_key``, the ``text`` without its :func:`repeated_lines`, and how many went of either kind.
 
     A text that loses nothing, a null one included, is returned as it came.
     """
-    return _cleaned(docs, max_edits, min_chars).selectExpr(
+    return _cleaned(docs, repeated_lines(docs, max_edits, min_chars, tile_rows)).selectExpr(
         "doc_key",
         "text",
         "coalesce(n_exact, 0) AS n_exact_lines",
@@ -144,7 +146,7 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: in
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents without their repeated lines. One that loses all its words goes; ``n_chars`` is kept current."""
-    left = _cleaned(docs, max_edits, min_chars).where(f"gone IS NULL OR text RLIKE {WORD}")
+    left = _cleaned(docs, repeated_lines(docs, max_edits, min_chars)).where(f"gone IS NULL OR text RLIKE {WORD}")
     columns = {name: F.col("doc")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)

@@ -144,10 +144,18 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels = aggregate(labels.where("toxic IS NOT NULL"), ["doc_id"], {"label": "max(int(boolean(toxic)))"})
     labelled = keyed(docs, "doc_id").join(measured(labels), "doc_id")
     shingle = ", ".join(f"get(words, at + {step})" for step in range(5))
-    family = f"array_min(transform(words, (word, at) -> xxhash64({shingle}))) AS family"
-    families = labelled.selectExpr("doc_key", "label", f"{plain_words('text')} AS words")
-    chosen = aggregate(families.selectExpr("doc_key", "label", family), ["family", "label"], {"doc_key": "min(doc_key)"})
-    return keyed(docs).join(measured(chosen.drop("family")), "doc_key")
+    hashed = labelled.selectExpr("doc_key", "label", f"{plain_words('text')} AS words").selectExpr(
+        "doc_key",
+        "label",
+        f"transform(words, (word, at) -> xxhash64({shingle})) AS hashes",
+        "transform(hashes, value -> shiftleft(value, 32)) AS low_halves",
+    )
+    # Of four MinHash samples, a near copy is all but sure to share one with an earlier member of its family.
+    samples = "array(array_min(hashes), array_max(hashes), array_min(low_halves), array_max(low_halves))"
+    families = hashed.selectExpr("doc_key", "label", f"posexplode({samples}) AS (sample, family)")
+    founders = aggregate(families, ["label", "sample", "family"], {"doc_key": "min(doc_key)"})
+    chosen = aggregate(founders, ["doc_key", "label"], {"founded": "count(*)"}).where("founded = 4")
+    return keyed(docs).join(measured(chosen.drop("founded")), "doc_key")
 
 
 def _lexicon(examples: DataFrame, max_terms: int) -> DataFrame:
