@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,12 @@ from riskloom.sources.tables import MissingInputError
 
 # Source systems deliver one table under a name that differs from its landed name.
 DELIVERED_AS = {"pos_cash_balance": "POS_CASH_balance"}
-# Uncompressed files above this size are read in parallel pieces wherever that is safe.
-SPLIT_ABOVE_BYTES = 128 * 1024 * 1024
 
 _ZERO_FRACTION = literal(r"\.0*\z")
 _NO_NUMBER = literal(r"(?i)\A *([+-]?(nan|inf|infinity))? *\z")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_BLANK = literal(r"\A\s*\z")
+_UNPARSED = "unparsed record"
 
 
 def find_deliveries(spark: SparkSession, csv_dir: str, tables: list[str]) -> dict[str, str]:
@@ -40,22 +40,8 @@ def find_deliveries(spark: SparkSession, csv_dir: str, tables: list[str]) -> dic
     return found
 
 
-def _can_split(spark: SparkSession, path: str, split_above_bytes: int) -> bool:
-    """Whether the delivery has a large plain file and no record that continues on a second line.
-
-    Quoted line breaks force Spark to read each file in one task. A line that opens such a value has an odd
-    number of quotes, which a parallel scan of the text finds.
-    """
-    listing = spark.read.format("binaryFile").load(path).select("path", "length")
-    if listing.where(f"length > {split_above_bytes} AND NOT endswith(path, '.gz')").isEmpty():
-        return False
-    quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
-    return spark.read.text(path).where(f"({quotes}) & 1 = 1").isEmpty()
-
-
-def _typed_field(source: str, name: str, data_type: str) -> str:
+def _typed_field(text: str, name: str, data_type: str) -> str:
     """A field as its declared type. Whole numbers may be written like '-31.0', as some exporters do."""
-    text = quoted(source)
     if data_type == "string":
         return f"nullif({text}, '') AS {quoted(name)}"
     problem = f"raise_error(concat({literal(f'{name} must be {data_type} but holds: ')}, {text}))"
@@ -69,28 +55,40 @@ def _typed_field(source: str, name: str, data_type: str) -> str:
 
 
 def read_delivery(
-    spark: SparkSession,
-    path: str,
-    columns: Mapping[str, str],
-    charset: str = "UTF-8",
-    split_above_bytes: int = SPLIT_ABOVE_BYTES,
+    spark: SparkSession, path: str, columns: Mapping[str, str], charset: str = "UTF-8", single_line: bool = False
 ) -> DataFrame:
     """The declared columns of a headered CSV delivery, plain or gzip-compressed.
 
     Header names match in any case and order, and further columns are ignored. Empty fields, NaN and
     infinities become null. A malformed record or number fails the read, so nothing is lost silently.
+
+    A record ends at a line feed outside quotes. One carriage return at its end belongs to the line end, any other
+    is text, and blank lines are skipped. These rules hold for files of any size.
+
+    Since a quoted value may span lines, each file is read by one task. Declaring that every record is a
+    ``single_line`` lets a plain file be read in parallel pieces; a record that spans lines then fails the read.
+    Files in UTF-16 or UTF-32 cannot be cut at single bytes and are always read whole.
     """
-    options = {**CSV_DIALECT, "encoding": charset, "mode": "FAILFAST", "enforceSchema": False}
+    options = {**CSV_DIALECT, "encoding": charset, "lineSep": "\n", "enforceSchema": False}
     header = spark.read.options(**options, multiLine=True).csv(path).columns
-    delivered = {name.removeprefix(_BYTE_ORDER_MARK).strip().lower(): name for name in header}
-    absent = [name for name in columns if name not in delivered]
+    fields = {name.removeprefix(_BYTE_ORDER_MARK).strip().lower(): quoted(name) for name in header}
+    absent = [name for name in columns if name not in fields]
     if absent:
         raise MissingColumnError(f"the header of {path} lacks: {', '.join(absent)}")
 
-    as_text = StructType([StructField(name, StringType()) for name in header])
-    whole_files = not _can_split(spark, path, split_above_bytes)
-    records = spark.read.options(**options, multiLine=whole_files).schema(as_text).csv(path)
-    return records.selectExpr(*(_typed_field(delivered[name], name, kind) for name, kind in columns.items()))
+    in_pieces = single_line and not charset.upper().startswith(("UTF-16", "UTF-32"))
+    as_text = StructType([StructField(name, StringType()) for name in (*header, _UNPARSED)])
+    reader = spark.read.options(**options, multiLine=not in_pieces, columnNameOfCorruptRecord=_UNPARSED)
+    unparsed, last = quoted(_UNPARSED), quoted(header[-1])
+    malformed = f"raise_error(concat({literal(f'{path} has a malformed record: ')}, {unparsed}))"
+    is_blank = f"concat_ws(',', {', '.join(map(quoted, header))}) RLIKE {_BLANK}"
+    is_record = f"NOT {is_blank}" if len(header) == 1 else "true"
+    records = reader.schema(as_text).csv(path).where(
+        f"CASE WHEN {unparsed} IS NULL THEN {is_record} WHEN {is_blank} THEN false ELSE {malformed} END"
+    )
+    without_line_end = {last: f"IF(endswith({last}, '\\r'), left({last}, length({last}) - 1), {last})"}
+    texts = {name: without_line_end.get(fields[name], fields[name]) for name in columns}
+    return records.selectExpr(*(_typed_field(texts[name], name, kind) for name, kind in columns.items()))
 
 
 def land_deliveries(
@@ -99,17 +97,20 @@ def land_deliveries(
     output_dir: str | None = None,
     charsets: Mapping[str, str] | None = None,
     schemas: Mapping[str, Mapping[str, str]] = RAW_SCHEMAS,
+    single_line: Collection[str] = (),
 ) -> DataFrame:
     """Land every delivery as ``<table>.parquet`` and return a per-column profile of what was stored.
 
     ``charsets`` names the encoding of those tables that are not in UTF-8. Any beyond ISO-8859-1 and the UTF
-    family need the session setting ``spark.sql.legacy.javaCharsets``. A rerun replaces the tables.
+    family need the session setting ``spark.sql.legacy.javaCharsets``. ``single_line`` names the tables whose
+    records never span lines, so that their files can be split. A rerun replaces the tables.
     """
     deliveries = find_deliveries(spark, csv_dir, list(schemas))
     output = Reports(spark, output_dir)
 
     def read(table: str) -> DataFrame:
-        return read_delivery(spark, deliveries[table], schemas[table], (charsets or {}).get(table, "UTF-8"))
+        charset = (charsets or {}).get(table, "UTF-8")
+        return read_delivery(spark, deliveries[table], schemas[table], charset, table in single_line)
 
     # All headers are checked before the first table is replaced.
     typed = concurrently(spark, {table: partial(read, table) for table in schemas})

@@ -19,6 +19,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spreadsheets need a byte order mark to take a file for UTF-8.
+BYTE_ORDER_MARK_SETTING = "spark.riskloom.csvByteOrderMark"
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +40,8 @@ class Reports:
 
     def csv(self, name: str, table: DataFrame) -> None:
         """Write a report as CSV with a header line, also when it has no rows."""
+        if self.spark.conf.get(BYTE_ORDER_MARK_SETTING, "false").lower() == "true":
+            table = table.toDF("\N{BYTE ORDER MARK}" + table.columns[0], *table.columns[1:])
         table.write.mode("overwrite").options(**CSV_DIALECT).csv(self._register(name, "csv"))
 
     def keep(self, name: str, table: DataFrame) -> DataFrame:

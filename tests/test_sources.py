@@ -2,6 +2,7 @@
 
 import gzip
 import math
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -45,13 +46,32 @@ def test_headers_match_in_any_case_order_and_charset(spark, tmp_path):
         assert rows == [(7, "café €", None, -31), (8, None, None, None)]
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('"a, ""b"""', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_unless_records_span_lines(spark, tmp_path, setting, note, is_split):
+@pytest.mark.parametrize("single_line", [False, True])
+@pytest.mark.parametrize("charset", ["UTF-8", "UTF-16", "UTF-16LE", "UTF-16BE"])
+def test_the_same_bytes_give_the_same_rows_at_any_size(spark, tmp_path, setting, charset, single_line):
     setting("spark.sql.files.maxPartitionBytes", 4096)
-    (tmp_path / "big.csv").write_text("id,note,amount,days\n" + "".join(f"{at},{note},1.5,2\n" for at in range(1000)))
-    rows = read_delivery(spark, f"{tmp_path}/big.csv", COLUMNS, split_above_bytes=4096)
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
-    assert sorted(row.id for row in rows.collect()) == list(range(1000))
+    lines = '1,a\r\n2,b\n   \n\r\n\n3,c\rd\n4,"Ċ, ""e"""\r\n5,\r\n,\n'
+    expected = [(1, "a"), (2, "b"), (3, "c\rd"), (4, 'Ċ, "e"'), (5, None), (None, None)]
+    for copies in (1, 400):
+        (tmp_path / f"{copies}.csv").write_bytes(f"id,name\n{lines * copies}".encode(charset))
+        rows = read_delivery(spark, f"{tmp_path}/{copies}.csv", {"id": "int", "name": "string"}, charset, single_line)
+        assert Counter(rows.collect()) == Counter(expected * copies)
+    assert (rows.rdd.getNumPartitions() > 1) == (single_line and charset == "UTF-8")
+
+
+def test_records_span_lines_unless_that_is_ruled_out(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 4096)
+    (tmp_path / "big.csv").write_text("id,note,amount,days\n" + '1,"two\nlines",1.5,2\n' * 1000)
+    assert read_delivery(spark, f"{tmp_path}/big.csv", COLUMNS).collect() == [(1, "two\nlines", 1.5, 2)] * 1000
+    with pytest.raises(Exception, match="malformed record"):
+        read_delivery(spark, f"{tmp_path}/big.csv", COLUMNS, single_line=True).collect()
+
+
+@pytest.mark.parametrize("record", ["1,a", "1,a,2,3,surplus"])
+def test_a_wrong_number_of_fields_fails(spark, tmp_path, record):
+    (tmp_path / "ragged.csv").write_text(f"id,note,amount,days\n{record}\n")
+    with pytest.raises(Exception, match="malformed record"):
+        read_delivery(spark, f"{tmp_path}/ragged.csv", {"id": "int"}).collect()
 
 
 def test_incomplete_and_broken_deliveries_fail_clearly(spark, tmp_path):
@@ -92,3 +112,10 @@ def test_lines_are_skipped_accepted_or_quarantined(spark, tmp_path):
 def test_an_empty_report_keeps_its_header(spark, tmp_path):
     Reports(spark, tmp_path).keep("nothing", spark.range(3).selectExpr("id", "'a' AS name").where("id < 0"))
     assert list(report(tmp_path, "nothing")) == ["id", "name"]
+
+
+def test_reports_can_start_with_a_byte_order_mark(spark, tmp_path, setting):
+    setting("spark.riskloom.csvByteOrderMark", True)
+    kept = Reports(spark, tmp_path).keep("marked", spark.range(1, 2, 1, 1).selectExpr("id", "'é' AS name"))
+    (part,) = (tmp_path / "marked.csv").glob("part-*")
+    assert part.read_bytes() == "id,name\n1,é\n".encode("utf-8-sig") and kept.columns == ["id", "name"]
