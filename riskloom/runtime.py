@@ -22,6 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
 _SCRATCH_NAME = f"riskloom-{uuid.uuid4().hex}"
+# What this process has made outside its scratch folder: its checkpoints, and a local session's temporary folder.
+_own_folders: list[str] = []
 
 Name = TypeVar("Name")
 Result = TypeVar("Result")
@@ -38,7 +40,10 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskloom-"))
+        folder = configured or tempfile.mkdtemp(prefix="riskloom-")
+        context.setCheckpointDir(folder)
+        if not configured:
+            _own_folders.append(folder)
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -48,14 +53,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove this process's own scratch folder. Results that still read from it are lost."""
+    """Remove this process's own scratch folder and checkpoints. Results that still read from them are lost."""
     files.remove(spark, f"{shared_folder(spark)}/{_SCRATCH_NAME}")
+    while _own_folders:
+        files.remove(spark, _own_folders.pop())
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    _own_folders.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def checkpoint_spread(df: DataFrame) -> DataFrame:

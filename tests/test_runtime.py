@@ -1,5 +1,6 @@
 """Shared storage, bounded collection and concurrent actions."""
 
+import uuid
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -44,3 +45,18 @@ def test_concurrent_callers_share_one_run_of_an_action(spark):
 def test_a_failing_concurrent_action_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.concurrently(spark, {"fine": lambda: 1, "broken": lambda: 1 / 0})
+
+
+def test_discarding_removes_the_checkpoints_of_the_run_and_no_others(spark, monkeypatch):
+    folder = Path(runtime.shared_folder(spark).removeprefix("file:"))
+    monkeypatch.setattr(runtime, "_own_folders", [])
+    monkeypatch.setattr(runtime, "_SCRATCH_NAME", f"riskloom-{uuid.uuid4().hex}")
+    foreign = spark.range(3).checkpoint()
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.glob("rdd-*"))
+    own = runtime.checkpoint(runtime.store(spark.range(5)))
+    assert own.count() == 5 and set(checkpoints.glob("rdd-*")) - before
+
+    runtime.discard_scratch(spark)
+    assert set(checkpoints.glob("rdd-*")) <= before and not (folder / runtime._SCRATCH_NAME).exists()
+    assert foreign.count() == 3
