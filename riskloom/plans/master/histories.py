@@ -95,11 +95,10 @@ _BALANCE_MEASURES = {
 }
 
 
-def balances_per_loan(balances: DataFrame, bureau: DataFrame) -> DataFrame:
-    """Partial balance measures per outside loan, with its customer. Months are reduced before the join."""
+def balances_per_loan(balances: DataFrame) -> DataFrame:
+    """Partial balance measures per outside loan. Months are reduced before they meet the loans' customers."""
     measures = {f"bb_{name}": measure for name, (measure, _) in _BALANCE_MEASURES.items()}
-    owners = bureau.select(OUTSIDE_LOAN, CUSTOMER).hint("merge")
-    return aggregate(balances, [OUTSIDE_LOAN], measures).join(owners, OUTSIDE_LOAN)
+    return aggregate(balances, [OUTSIDE_LOAN], measures)
 
 
 def merge_balances(partials: DataFrame) -> DataFrame:
@@ -115,7 +114,8 @@ def merge_balances(partials: DataFrame) -> DataFrame:
 
 def summarise_bureau_balance(tables: Tables) -> DataFrame:
     """Monthly statuses of outside loans, carried up to the customer: months observed and in arrears."""
-    return merge_balances(balances_per_loan(tables["bureau_balance"], tables["bureau"]))
+    owners = tables["bureau"].select(OUTSIDE_LOAN, CUSTOMER).hint("merge")
+    return merge_balances(balances_per_loan(tables["bureau_balance"]).join(owners, OUTSIDE_LOAN))
 
 
 def summarise_previous_applications(tables: Tables) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.operators.frames import union_all
+from riskloom.operators.joins import fits_broadcast
 from riskloom.plans.master.histories import balances_per_loan, merge_balances
+from riskloom.sources.schemas import CUSTOMER, OUTSIDE_LOAN
 from riskloom.streaming.snapshots import SnapshotTable, start
 
 
@@ -15,12 +17,17 @@ def maintain_balance_features(
 ) -> StreamingQuery:
     """Merge a stream of monthly statuses into a stored table with one row per customer.
 
-    The measures merge in any order, so no month is ever too late. The stored table is the only state: a
-    delivery touches most customers, and holding them all in Spark's state store as well would gain nothing.
+    The measures merge in any order, so no month is ever too late. The stored table is the only state. A batch
+    that measures small is broadcast to a scan of the loans' owners, and rewrites only its customers' parts.
     """
+    owners = bureau.select(OUTSIDE_LOAN, CUSTOMER)
 
-    def merge(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-        arrived = balances_per_loan(batch, bureau)
-        return merge_balances(arrived if stored is None else union_all([arrived, stored]))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        loans = balances_per_loan(batch).persist()
+        try:
+            arrived = owners.join(F.broadcast(loans) if fits_broadcast(loans) else loans.hint("merge"), OUTSIDE_LOAN)
+            table.merge(merge_balances(arrived), batch_id, CUSTOMER, merge_balances)
+        finally:
+            loans.unpersist()
 
-    return start(statuses.writeStream.foreachBatch(table.merging(merge)), table.folder, every)
+    return start(statuses.writeStream.foreachBatch(merge), table.folder, every)

@@ -1,16 +1,19 @@
-"""A stored table that a stream replaces batch by batch, exactly once."""
+"""A stored table that a stream updates batch by batch, exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Collection
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from riskloom.functions.expressions import literal, quoted
+from riskloom.runtime import shuffle_width
 from riskloom.sources import files
 
-_COMMITTED = "_COMMITTED"
-
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a stream that records its progress in ``folder``, from where a restart resumes.
@@ -22,34 +25,74 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
 
 
 class SnapshotTable:
-    """One Parquet version per micro-batch, visible to readers only once it is complete.
+    """A Parquet table in parts, by the hash of a key. A micro-batch rewrites only the parts that it touches.
 
-    A batch that Spark replays after a crash writes its own version again, from the same earlier version, so
-    its rows never count twice. Earlier versions stay as the table's history.
+    Each part has two slots, and a batch writes the one that the version before it does not use. A small manifest,
+    written last, names each part's slot. So a version is visible only once it is complete, a batch that Spark
+    replays after a crash starts from the same earlier version, and the table never takes more than twice its size.
+    A reader's version stays intact until the second batch after it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
-    def _path(self, version: int | str) -> str:
-        return f"{self.folder}/versions/{version}"
+    def _manifests(self, before: int | None = None) -> list[dict]:
+        manifests = []
+        for path in files.matching(self.spark, f"{self.folder}/manifest-*.json"):
+            # A manifest that a crash cut short belongs to a batch that will be replayed.
+            with suppress(json.JSONDecodeError):
+                manifests.append(json.loads(files.read_text(self.spark, path)))
+        earlier = (manifest for manifest in manifests if before is None or manifest["batch"] < before)
+        return sorted(earlier, key=lambda manifest: manifest["batch"])
+
+    def _rows(self, manifest: dict, parts: Collection[int] | None = None) -> DataFrame:
+        wanted = ((part, slot) for part, slot in manifest["slots"] if parts is None or part in parts)
+        paths = [f"{self.folder}/rows/part={part}/slot={slot}" for part, slot in wanted]
+        schema = StructType.fromJson(manifest["schema"])
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _write(self, rows: DataFrame, batch_id: int, part: str, touched: Collection[int], parts: int) -> None:
+        previous = [{"file": 1, "slots": []}, *self._manifests(batch_id)][-1]
+        slots = dict(previous["slots"])
+        slots |= {own: 1 - slots.get(own, 1) for own in touched}
+        slot = f"{literal([slots.get(own, 0) for own in range(parts)])}[part]"
+        placed = rows.selectExpr("*", f"int({part}) AS part", f"{slot} AS slot").hint("rebalance", "part")
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("part", "slot").parquet(f"{self.folder}/rows")
+
+        manifest = {"batch": batch_id, "file": 1 - previous["file"], "parts": parts, "slots": sorted(slots.items())}
+        content = json.dumps({**manifest, "schema": rows.schema.jsonValue()})
+        files.write_text(self.spark, f"{self.folder}/manifest-{manifest['file']}.json", content)
 
     def versions(self) -> list[int]:
-        """The complete versions, oldest first."""
-        markers = files.matching(self.spark, f"{self._path('*')}/{_COMMITTED}")
-        return sorted(int(marker.split("/")[-2]) for marker in markers)
+        """The last two complete versions, the older first."""
+        return [manifest["batch"] for manifest in self._manifests()]
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest complete version, or the newest before a batch; None if there is none."""
-        earlier = [version for version in self.versions() if before is None or version < before]
-        return self.spark.read.parquet(self._path(earlier[-1])) if earlier else None
+    def read(self) -> DataFrame | None:
+        """The newest complete version; None if there is none."""
+        manifests = self._manifests()
+        return self._rows(manifests[-1]) if manifests else None
 
     def commit(self, table: DataFrame, batch_id: int) -> None:
-        """Store the table as it stands after a batch."""
-        table.write.mode("overwrite").parquet(self._path(batch_id))
-        files.write_text(self.spark, f"{self._path(batch_id)}/{_COMMITTED}", "")
-
-    def merging(self, merge: Callable[[DataFrame, DataFrame | None], DataFrame]) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function that stores ``merge(batch, the table before the batch)``."""
-        return lambda batch, batch_id: self.commit(merge(batch, self.read(before=batch_id)), batch_id)
+        """Store a small table, which never loses all its rows, whole as it stands after a batch."""
+        table = table.persist()
+        try:
+            self._write(table, batch_id, "0", [0] if table.count() else [], 1)
+        finally:
+            table.unpersist()
+
+    def merge(self, changes: DataFrame, batch_id: int, key: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the touched parts by ``combine`` of their rows and a batch's changes, which must keep every key.
+
+        The number of parts is the session's shuffle width at the first batch.
+        """
+        earlier = self._manifests(batch_id)
+        parts = earlier[-1]["parts"] if earlier else shuffle_width(self.spark)
+        part, changes = f"pmod(xxhash64({quoted(key)}), {parts})", changes.persist()
+        try:
+            touched = {row[0] for row in changes.selectExpr(part).distinct().collect()}
+            rows = changes.unionByName(self._rows(earlier[-1], touched)) if earlier else changes
+            self._write(combine(rows), batch_id, part, touched, parts)
+        finally:
+            changes.unpersist()

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom import cli
+from riskloom.sources import files
 from riskloom.streaming.decisions import read_decisions
 from riskloom.streaming.snapshots import SnapshotTable
 from tests.support import assert_same_rows
@@ -37,25 +38,41 @@ def deliver(spark, portfolio, tmp_path):
 def test_a_batch_replayed_after_a_crash_counts_once(
     spark, deliver, defined, tmp_path, monkeypatch, command, table, definition, key
 ):
-    commit = SnapshotTable.commit
+    write_text = files.write_text
 
-    def commit_then_crash(self, rows, batch_id):
-        commit(self, rows, batch_id)
-        raise OSError("the process died before Spark recorded the batch")
+    def crashing(length):
+        def write(session, path, text):
+            write_text(session, path, text[:length])
+            raise OSError("the process died before Spark recorded the batch")
+
+        return write
 
     deliver(command, table, 0)
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(SnapshotTable, "commit", commit_then_crash)
-        deliver(command, table, 1)
+    for third, manifest_length in ((1, 20), (None, None)):
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+            patched.setattr(files, "write_text", crashing(manifest_length))
+            deliver(command, table, third)
     deliver(command, table, 2)
     deliver(command, table, None)
 
     stored = SnapshotTable(spark, tmp_path / "out")
-    (tmp_path / "out" / "versions" / "3").mkdir()
-    assert stored.versions() == [0, 1, 2]
+    assert stored.versions() == [1, 2]
     assert_same_rows(stored.read(), defined(definition), [key])
 
 
+def test_a_small_batch_rewrites_only_its_own_part(spark, deliver, portfolio, tmp_path):
+    def stored_files():
+        return set((tmp_path / "out" / "rows").rglob("*.parquet"))
+
+    deliver("stream-balances", "bureau_balance", 0)
+    before = stored_files()
+    owned = pq.read_table(f"{portfolio}/bureau.parquet", filters=[("sk_id_curr", ">", 0)])["sk_id_bureau"]
+    statuses = pq.read_table(f"{portfolio}/bureau_balance.parquet", filters=[("sk_id_bureau", "in", owned)])
+    pq.write_table(statuses[:1], tmp_path / "inbox" / "one.parquet")
+    deliver("stream-balances", "bureau_balance", None)
+    assert len(before) > 4 and before < stored_files() and len(stored_files() - before) == 1
+
+
 def test_decisions_are_appended_once_under_the_first_cutoffs(spark, deliver, defined, sample_dir, tmp_path):
     deliver("stream-decisions", "model_scores", 0)
     for third in (1, None, 2):
