@@ -91,7 +91,7 @@ def window_fingerprints(texts: DataFrame, widths: list[int], stride: int) -> Dat
     levels = 1 + max(first for first, _ in runs.values())
     # Each step goes through a generator or has several users, which keeps the optimizer from repeating it in a loop.
     words = [f"words[at + {word}]" for word in range(stride + 1)]
-    features = (f"IF(length({word}) > 3, xxhash64({word}), xxhash64({word}, {after}))" for word, after in pairwise(words))
+    features = (f"IF(length({own}) > 3, xxhash64({own}), xxhash64({own}, {after}))" for own, after in pairwise(words))
     hashed = f"transform(sequence(0, size(words) - {stride + 1}, {stride}), at -> struct({', '.join(features)}))"
     lanes = (
         " + ".join(f"(shiftright(hashes.col{word + 1}, {lane}) & {_LANES}L)" for word in range(stride))
@@ -103,9 +103,10 @@ def window_fingerprints(texts: DataFrame, widths: list[int], stride: int) -> Dat
     for level in range(1, levels):
         below = f"level_{level - 1}"
         following = f"slice({below}, {2 ** (level - 1) + 1}, size({below}))"
-        counted = counted.selectExpr("*", f"zip_with({below}, {following}, (head, tail) -> struct({added})) AS level_{level}")
+        doubled = f"zip_with({below}, {following}, (head, tail) -> struct({added}))"
+        counted = counted.selectExpr("*", f"{doubled} AS level_{level}")
     all_levels = ", ".join(f"level_{level}" for level in range(levels))
-    counted = counted.selectExpr(*texts.columns, "coalesce(size(level_0), 0) AS strides", f"concat({all_levels}) AS counts")
+    counted = counted.selectExpr(*texts.columns, "size(level_0) AS strides", f"concat({all_levels}) AS counts")
 
     shapes = [
         {"width": width, "long_run": first, "short_run": second, "bias": (63 - width // 2) * _LANES}

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -164,7 +165,7 @@ def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     """The content blocks of one page, in page order, one per line."""
     blocks, elements = page_blocks(html)
     leanings = [
-        place + min(sum(weight * value for weight, value in zip(weights, text_features(block), strict=True)), MAX_TEXT_ODDS)
+        place + min(sum(map(mul, weights, text_features(block))), MAX_TEXT_ODDS)
         for block, place in zip(blocks, place_odds(blocks, elements), strict=True)
     ]
     ties = ((one, other, round(100 * weight)) for one, other, weight in _ties(blocks))
@@ -181,7 +182,8 @@ def fit_block_classifier(pages: DataFrame, training_pages: int = TRAINING_PAGES)
             blocks, elements = page_blocks(html)
             if MARKED in (places := place_odds(blocks, elements)):
                 # Links within an article may be its text or teasers for others, so they teach nothing.
-                clear = [pair for pair in zip(blocks, places, strict=True) if pair[1] != MARKED or pair[0].link_share < 0.5]
+                placed = zip(blocks, places, strict=True)
+                clear = [(block, place) for block, place in placed if place != MARKED or block.link_share < 0.5]
                 features += (text_features(block) for block, _ in clear)
                 labels += (place == MARKED for _, place in clear)
                 shares += (1 / len(clear) for _ in clear)

@@ -181,7 +181,8 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     apart = "root <> other_root AND (other_root = main OR other_node < node)"
     strays = open_members.where("root <> main")
     met = tiled_join(strays, open_members, "node", f"{apart} AND {alike}", "inner", similarity.tile_rows)
-    pairs = store(met.selectExpr("greatest(node, other_node) AS node", "least(node, other_node) AS other_node").distinct())
+    pairs = met.selectExpr("greatest(node, other_node) AS node", "least(node, other_node) AS other_node")
+    pairs = store(pairs.distinct())
     if pairs.isEmpty():
         return roots
     return connected_components(roots.union(_confirmed(pairs, candidates, similarity)))
@@ -201,7 +202,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     roots = _components(texts, signed.where("n_shingles > 0 AND coalesce(first, node) = node"), similarity)
 
     rows = signed.selectExpr("doc_key", "n_shingles", "coalesce(first, node) AS node")
-    rows = store(look_up(rows, roots, "node", "left").selectExpr("doc_key", "n_shingles", "coalesce(root, node) AS root"))
+    rows = look_up(rows, roots, "node", "left")
+    rows = store(rows.selectExpr("doc_key", "n_shingles", "coalesce(root, node) AS root"))
     groups = aggregate(rows, ["root"], {"smallest": "min(doc_key.doc_id)", "members": "count(*)"})
     return look_up(rows, groups.where("members > 1"), "root", "left").selectExpr(
         "doc_key",

@@ -104,7 +104,7 @@ def page_blocks(html: str) -> tuple[list[Block], list[Element]]:
 
     def add_text(text: str) -> None:
         if text and not path[-1].is_silent:
-            pieces.append((unescape(_LONG_REFERENCE.sub("�", text)) if "&" in text else text, path[-1]))
+            pieces.append((unescape(_LONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)), path[-1]))
 
     def close(tag: str) -> None:
         while True:
@@ -115,7 +115,7 @@ def page_blocks(html: str) -> tuple[list[Block], list[Element]]:
             if element.tag == tag:
                 return
 
-    position = 1 if html.startswith("﻿") else 0
+    position = 1 if html.startswith("\N{BYTE ORDER MARK}") else 0
     for markup in _MARKUP.finditer(html):
         add_text(html[position : markup.start()])
         position = markup.end()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.llm.chunks import DOC_KEY_FIELD, chunks, combined, encoded, hashed_words, map_chunks
 from riskloom.llm.corpus import exponential_draw, keyed
-from riskloom.llm.joins import measured, without
+from riskloom.llm.joins import look_up, without
 from riskloom.llm.ordering import running_totals
 from riskloom.operators.frames import aggregate
 from riskloom.runtime import store
@@ -58,28 +58,34 @@ def hashed_features(texts: list[bytes], buckets: int) -> tuple[np.ndarray, np.nd
 def fit_log_ratios(docs: DataFrame, target_ids: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """Per bucket, the log of its probability in the target documents over that in all documents.
 
-    Both models count every word. Without any target text all ratios are 0.
+    Both models count every word of every distinct text once, so that copies do not make a text look common in one
+    of them. Without any target text all ratios are 0.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros((2, buckets), np.int64)
+        sums = {"raw": np.zeros(buckets), "target": np.zeros(buckets)}
         for chunk in chunks(batches):
             features, counts = hashed_features(encoded(chunk), buckets)
-            in_target = np.repeat(chunk.column("in_target").is_valid().to_numpy(zero_copy_only=False), counts)
-            raw += np.bincount(features.ravel(), minlength=buckets)
-            target += np.bincount(features[:, in_target].ravel(), minlength=buckets)
-        seen = np.flatnonzero(raw)
-        yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
-
-    marks = measured(target_ids.selectExpr("doc_id", "true AS in_target").distinct())
-    marked = keyed(docs, "doc_id").join(marks, "doc_id", "left").select("text", "in_target")
-    partial = marked.mapInArrow(counted, "bucket long, raw long, target long")
+            for model, own in sums.items():
+                weights = np.repeat(chunk.column(model).to_numpy(), counts)
+                for row in features:
+                    np.add.at(own, row, weights)
+        seen = np.flatnonzero(sums["raw"])
+        yield pa.record_batch({"bucket": seen, **{model: own[seen] for model, own in sums.items()}})
+
+    texts = keyed(docs).select("doc_key.*", "text")
+    targets = target_ids.selectExpr("doc_id", "true AS in_target").distinct()
+    marked = texts.drop("text").join(targets, "doc_id", "left")
+    shares = aggregate(marked, ["digest"], {"raw": "1 / count(*)", "target": "int(max(in_target)) / count(*)"})
+    weighted = look_up(texts, shares.where("raw < 1 OR target > 0"), "digest", "left")
+    weighted = weighted.selectExpr("text", "coalesce(raw, 1) AS raw", "coalesce(target, 0) AS target")
+    partial = weighted.mapInArrow(counted, "bucket long, raw double, target double")
     totals = aggregate(partial, ["bucket"], {"raw": "sum(raw)", "target": "sum(target)"}).toArrow()
 
     raw, target = np.zeros((2, buckets))
     seen = totals["bucket"].to_numpy()
     raw[seen], target[seen] = totals["raw"].to_numpy(), totals["target"].to_numpy()
-    return np.log((target + PSEUDO_COUNT) / (raw * target.sum() / max(raw.sum(), 1) + PSEUDO_COUNT))
+    return np.log((target + PSEUDO_COUNT) / (raw * target.sum() / max(raw.sum(), 1) + PSEUDO_COUNT)).round(6)
 
 
 def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
@@ -110,8 +116,8 @@ def resample(docs: DataFrame, target_ids: DataFrame, k: int | None = None, seed:
 
     Returns one row per document: ``doc_key``, ``log_ratio``, ``log_weight``, ``sampling_key`` and ``kept``. Without
     ``k``, as many are drawn as reach ``MIN_LOG_RATIO``, so a corpus that is like its target loses nothing, and so
-    does any corpus when there is no target text. A document without words is never drawn. Repeated rows count in
-    the models each time, but are drawn or left as one.
+    does any corpus when there is no target text. A document without words is never drawn. Repeated rows are drawn
+    or left as one.
     """
     weights = importance_weights(docs, fit_log_ratios(docs, target_ids))
     weights = store(weights.dropDuplicates(["doc_key"]))

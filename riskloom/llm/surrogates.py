@@ -115,11 +115,12 @@ def _proposals(entities: DataFrame, secret: bytes, attempt: int) -> DataFrame:
         kinds, values = chunk.column("kind").to_pylist(), chunk.column("text").to_pylist()
         return kinds, values, [propose(secret, *entity, attempt) for entity in zip(kinds, values, strict=True)]
 
-    return map_chunks(entities.selectExpr("kind", "value AS text"), drawn, "kind string, value string, surrogate string")
+    columns = "kind string, value string, surrogate string"
+    return map_chunks(entities.selectExpr("kind", "value AS text"), drawn, columns)
 
 
 def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
-    """Add to distinct rows of ``kind`` and ``value`` a ``surrogate`` that is no other's surrogate and no one's value."""
+    """Add to distinct rows of ``kind`` and ``value`` a ``surrogate`` of their own, which is no one's value."""
     settled: list[DataFrame] = []
     waiting = entities
     for attempt in range(MAX_DRAWS):

@@ -34,13 +34,15 @@ from riskloom.runtime import store
 STEM_LETTERS = 5
 # The prior's pseudo-count per term, shared among the two classes by their sizes.
 PSEUDO_COUNT = 1.0
-# A term enters the lexicon with this likelihood-ratio statistic (a p-value of 0.0001) and these log-odds.
-MIN_STATISTIC = 15.1
-MIN_LOG_ODDS = 2.0
+# A term enters the lexicon with this likelihood-ratio statistic (a p-value of 0.001) and these log-odds.
+MIN_STATISTIC = 10.8
+MIN_LOG_ODDS = 3.0
 # The model's size, which bounds its broadcast: the most significant terms are kept.
 MAX_TERMS = 200_000
 SIGNIFICANCE = 0.05
 
+# The intercept and slope of the log-odds in the evidence, before any labels.
+_PRIOR_MAP = np.array([-3.0, 0.5])
 _PASSAGES = "array<struct<start: int, stop: int, score: double>>"
 
 
@@ -134,7 +136,7 @@ class ToxicityModel:
         counts. One without a term of the lexicon, such as a null or empty one, gets the lowest score.
         """
         hits = _hits(keyed(docs, "int(NULL) AS label"), self.lexicon, "2")
-        odds = f"{literal(self.intercept)} + {literal(self.slope)} * log1p(evidence)"
+        odds = f"{literal(self.intercept)} + {literal(self.slope)} * evidence"
         rated = _with_evidence(_with_passages(hits, self.gap_cost), self.decay, self.log_rate)
         return rated.selectExpr("doc_key", f"1 / (1 + exp(-({odds}))) AS score", "passages")
 
@@ -199,14 +201,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS)
         return f"coalesce(sum({amount}) FILTER (WHERE label = {label}) / (sum(n_words * int(label = {label})) + 1), 0)"
 
     gained = "aggregate(hits, 0D, (total, hit) -> total + hit.score)"
-    toxic_rate, clean_rate, drift = hits.selectExpr(rate("size(hits)", 1), rate("size(hits)", 0), rate(gained, 0)).first()
+    rates = rate("size(hits)", 1), rate("size(hits)", 0), rate(gained, 0)
+    toxic_rate, clean_rate, drift = hits.selectExpr(*rates).first()
     # The extreme-value law needs clean text to lose score on average.
     gap_cost = round(max(math.log((1 - clean_rate) / (1 - toxic_rate)), 2 * drift, 1e-3), 9)
 
     scanned = store(_with_passages(hits, gap_cost))
     excess = f"aggregate(passages, 0D, (total, passage) -> total + passage.score - {MIN_LOG_ODDS})"
     # One imagined passage in a thousand words keeps the law defined when clean text has none.
-    tail = ("1 + coalesce(sum(size(passages)), 0)", f"1 + coalesce(sum({excess}), 0)", "1000 + coalesce(sum(n_words), 0)")
+    imagined = {"size(passages)": 1, excess: 1, "n_words": 1000}
+    tail = (f"{prior} + coalesce(sum({amount}), 0)" for amount, prior in imagined.items())
     passages, total_excess, words = scanned.where("label = 0").selectExpr(*tail).first()
     decay = round(passages / total_excess, 9)
     log_rate = math.log(passages / words) + decay * MIN_LOG_ODDS
@@ -214,5 +218,5 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS)
     binned = _with_evidence(scanned, decay, log_rate).selectExpr("round(log1p(evidence), 2) AS level", "label")
     bins = aggregate(binned, ["level"], {"toxic": "sum(label)", "rows": "count(*)"}).collect()
     level, toxic, rows = np.array(sorted(bins), float).reshape(-1, 3).T
-    intercept, slope = fit_logistic(np.column_stack([level**0, level]), toxic, rows, np.array([-3.0, 2.0]), 0.1)
+    intercept, slope = fit_logistic(np.column_stack([level**0, np.expm1(level)]), toxic, rows, _PRIOR_MAP, 0.1)
     return ToxicityModel(lexicon, gap_cost, decay, log_rate, float(intercept), max(float(slope), 0.0))

@@ -26,10 +26,12 @@ def test_every_bit_of_a_fingerprint_is_the_majority_of_its_window(spark):
 def test_the_index_finds_all_and_only_the_fingerprints_within_the_radius(spark):
     draw, search = random.Random(7), Search()
     stored = [draw.getrandbits(64) for _ in range(20)]
-    asked = [draw.choice(stored) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(6, 12))) for _ in range(900)]
+    flips = (draw.sample(range(64), draw.randint(6, 12)) for _ in range(900))
+    asked = [draw.choice(stored) ^ sum(1 << bit for bit in bits) for bits in flips]
 
     def frame(values, name):
-        return table(spark, [(at, 8, v - 2**63) for at, v in enumerate(values)], f"{name} int, width int, fingerprint long")
+        rows = [(at, 8, value - 2**63) for at, value in enumerate(values)]
+        return table(spark, rows, f"{name} int, width int, fingerprint long")
 
     found = within_radius(frame(asked, "window"), hamming_index(frame(stored, "item"), search), search)
     near = {(w, i) for w, one in enumerate(asked) for i, other in enumerate(stored) if (one ^ other).bit_count() <= 9}

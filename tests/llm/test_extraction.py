@@ -53,7 +53,7 @@ def test_neighbours_keep_a_lone_link_that_would_go_by_itself():
     assert main_text(f"<article><p>{FIRST}</p>{link}<p>{SECOND}</p></article>") == f"{FIRST}\nmap\n{SECOND}"
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "<p>", "</p>", "<a href=", "<!--", "<script>", '"', "&#", "9", "x", " "])))
+@given(st.lists(st.sampled_from([*'<>"9x ', "</", "<p>", "</p>", "<a href=", "<!--", "<script>", "&#"])))
 def test_broken_markup_never_fails(pieces):
     assert isinstance(main_text("".join(pieces)), str)
 

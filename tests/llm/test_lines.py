@@ -57,6 +57,7 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_near(spark, max_edits):
 
 
 def test_blank_lines_stay_and_emptied_documents_go(spark):
-    rows = [(1, "menu\n\nfirst\n", 12), (2, " menu\r\n\nsecond", 14), (3, "first\n\nmenu", 11), (4, None, None), (5, "", 0)]
+    rows = [(1, "menu\n\nfirst\n", 12), (2, " menu\r\n\nsecond", 14), (3, "first\n\nmenu", 11)]
+    rows += [(4, None, None), (5, "", 0)]
     left = remove_repeated_lines(table(spark, rows, "doc_id long, text string, n_chars int"))
     assert sorted(map(tuple, left.collect())) == [rows[0], (2, "\nsecond", 7), rows[3], rows[4]]

@@ -43,7 +43,8 @@ def test_targets_are_capped_and_reshared_and_met(spark):
 
 def test_better_documents_are_drawn_first_and_unlisted_sources_never(spark):
     rows = [(at, "one two", "web" if at < 2000 else "mail", 0.9 if at % 2 else 0.1) for at in range(2100)]
-    docs, weights = table(spark, rows, f"{DOCUMENTS}, size double"), table(spark, [("web", 1)], "source string, weight int")
+    docs = table(spark, rows, f"{DOCUMENTS}, size double")
+    weights = table(spark, [("web", 1)], "source string, weight int")
     taken = [row.doc_key.doc_id for row in plan_mix(docs, weights, 0.1, quality_column="size").collect() if row.copies]
     assert len(taken) == 210 and max(taken) < 2000
     assert 0.82 < sum(doc_id % 2 for doc_id in taken) / 210 < 0.96

@@ -97,7 +97,12 @@ def test_results_on_odd_rows_are_as_documented(odd):
 
 @pytest.mark.parametrize(
     ("stage", "gone"),
-    [("quality_classifier", {3, 4, 5}), ("line_dedup", {2}), ("minhash_near_dedup", {2}), ("benchmark_decontamination", {7})],
+    [
+        ("quality_classifier", {3, 4, 5}),
+        ("line_dedup", {2}),
+        ("minhash_near_dedup", {2}),
+        ("benchmark_decontamination", {7}),
+    ],
 )
 def test_a_filtering_stage_passes_all_other_rows_through_unchanged(odd, stage, gone):
     expected = [(*row, *["mine"] * len(CLASHING)) for row in ROWS if row[0] not in gone]

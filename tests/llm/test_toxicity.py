@@ -44,5 +44,6 @@ def test_unlabelled_documents_are_told_apart_and_passages_located(spark):
     found = by_id(fit_toxicity(docs, table(spark, labels, "doc_id long, toxic int")).score(docs))
     assert sum((found[at].score >= 0.5) != (at % 8 == 0) for at in range(320, 480)) <= 1
     strongest = sorted(found[480].passages, key=lambda passage: passage.p_value)[:2]
-    assert found[480].score > 0.5 and sorted((own.start, own.stop) for own in strongest) == [(9000, 9004), (18004, 18008)]
+    assert found[480].score > 0.5
+    assert sorted((own.start, own.stop) for own in strongest) == [(9000, 9004), (18004, 18008)]
     assert found[481].score < 0.5 and 0 <= found[482].score == found[483].score < 0.1
