@@ -60,19 +60,22 @@ def _name_words(element: Element) -> set[str]:
 
 
 def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The elements in menus, sidebars, comments and the like. A wrapper of the title and most of the text is none."""
-    chars, titled = Counter(), {element for element in elements if element.tag in ("h1", "main")}
+    """The elements in menus, sidebars, comments and the like. Whatever its name, what wraps the article is none."""
+    chars, titled, around_article = Counter(), {element for element in elements if element.tag == "h1"}, set()
     for block in blocks:
         chars[block.element] += len(block.text)
     for element in reversed(elements[1:]):
         chars[element.parent] += chars[element]
         if element in titled:
             titled.add(element.parent)
+        if element in around_article or element.tag == "main" or (element.tag == "article" and element in titled):
+            around_article |= {element, element.parent}
 
     furniture, headers, in_article, in_article_tag = set(), set(), set(), set()
     for element in elements[1:]:
         parent, tag, words = element.parent, element.tag, _name_words(element)
-        wraps_page = element in titled and 2 * chars[element] > chars[elements[0]]
+        needed_share = 0.25 if element in around_article else 0.5 if element in titled else 1
+        wraps_page = chars[element] > needed_share * chars[elements[0]]
         is_nested_article = tag == "article" and parent in in_article_tag
         is_marked = tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or is_nested_article
         is_header = tag == "header" or words & _HEADER_WORDS
@@ -97,10 +100,12 @@ def _article_elements(blocks: list[Block], elements: list[Element]) -> tuple[set
         opens = element.tag == "article" or (is_named and (outer is None or outer.tag != "article"))
         article_of[element] = element if opens else outer
 
+    # Text belongs to the element around its paragraph, unless it stands bare among others in a container.
     mass, titled = defaultdict(float), set()
+    parts = Counter(element for block in blocks for element in (block.element.box, block.element.box.parent))
     for block in blocks:
         box = block.element.box
-        holder = box if box.tag in ("article", "main", "body", "") else box.parent
+        holder = box if parts[box] > 1 or box.tag in ("article", "main", "body", "td", "") else box.parent
         for element, share in ((holder, 1.0), (holder.parent, 0.5)):
             mass[element or holder] += share * len(block.text) * (1 - block.link_share)
         if box.tag == "h1" and block.link_share < 0.5:
@@ -116,7 +121,7 @@ def _article_elements(blocks: list[Block], elements: list[Element]) -> tuple[set
     inside = {top}
     for element in elements[1:]:
         is_twin = element.parent is top.parent and (element.tag, element.names) == (top.tag, top.names)
-        if element.parent in inside or (is_twin and top not in titled and (top.names or top.tag != "div")):
+        if element.parent in inside or (is_twin and top not in titled and (top.names or top.tag == "section")):
             inside.add(element)
     return inside, top.tag in ("article", "main")
 

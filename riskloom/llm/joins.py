@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,16 @@ def measured(findings: DataFrame) -> DataFrame:
     return F.broadcast(findings) if fits_broadcast(findings) else findings
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join a table with one row per key to rows with hot keys: by broadcast if it measures small, else salted."""
+def _joiner(table: DataFrame) -> Callable[[DataFrame, str, str], DataFrame]:
     table = store(table)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
-    return salted_join(rows, table, [on], how)
+        return lambda rows, on, how: rows.join(F.broadcast(table), on, how)
+    return lambda rows, on, how: salted_join(rows, table, [on], how)
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a table with one row per key to rows with hot keys: by broadcast if it measures small, else salted."""
+    return _joiner(table)(rows, on, how)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -39,10 +45,10 @@ def tiled_join(left: DataFrame, right: DataFrame, member: str, condition: str, h
     """
     sides = left.selectExpr("bucket", "true AS is_left").union(right.selectExpr("bucket", "false"))
     tiles = {"rows": f"ceil(count_if(is_left) / {tile_rows})", "columns": f"ceil(count_if(NOT is_left) / {tile_rows})"}
-    split = measured(aggregate(sides, ["bucket"], tiles).where("rows * columns > 1"))
+    with_tiles = _joiner(aggregate(sides, ["bucket"], tiles).where("rows * columns > 1"))
 
     def dealt(side: DataFrame, own: str, copied: str) -> DataFrame:
-        return side.join(split, "bucket", "left").selectExpr(
+        return with_tiles(side, "bucket", "left").selectExpr(
             *side.columns,
             f"pmod(xxhash64({member}), coalesce({own}, 1)) AS {own}",
             f"explode(sequence(0L, coalesce({copied}, 1) - 1)) AS {copied}",

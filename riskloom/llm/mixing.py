@@ -82,7 +82,7 @@ def plan_mix(
     sources = store(aggregate(sized, ["pool"], {"source_size": "sum(size)"}))
     targets = source_targets(store(_weighted(sources, weights)), total_epochs, max_epochs)
     queued = running_totals(sized, ["pool"], ["turn", "doc_key"], {"reached": "size"})
-    epochs = "floor(target / source_size)"
+    epochs = "floor(try_divide(target, source_size))"
     drawn = f"reached - size / 2 <= target - {epochs} * source_size"
     return look_up(queued, targets, "pool").selectExpr(
         "doc_key",

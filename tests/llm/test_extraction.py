@@ -23,6 +23,7 @@ PAGES = {
     f'<div class="comments">{f"<div class=content><p>{REMARK}</p></div>" * 9}</div>',
     "unnamed": f"<div>{LINKS}</div><div><div>{BODY}</div><div><p>{REMARK}</p></div></div><div>Imprint.</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved.</table>",
+    "bare": f"<div><div>Local news.</div><div><h1>Ferry &amp; crew</h1>{FIRST}<br>Why?<br><br>{SECOND}</div></div>",
     "wrapped": f'<form><div class="layout-sidebar">{BODY}</div></form><form><p>Sign up today.</p></form>',
     "interrupted": f'<article><header><h1>Ferry &#38; <i>cr</i>ew</h1><p>By a reporter</p></header><p>{FIRST}</p>'
     f'<div class="ad">Buy now.</div><script>w("<p>x</p>")</script><p title="a>b"> Why?\n</p><!-- <p>old</p> -->'

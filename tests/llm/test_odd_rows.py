@@ -26,6 +26,7 @@ ROWS = [
     (8, TWIN, "b"),
     (8, OTHER_TWIN, "b"),
 ]
+LABELS = [(-6, 1, 0), (-6, 1, 0), (1, None, None), (None, 1, 1), (3, 1, 1), (99, 0, 1)]
 CLASHING = "doc_key doc node bucket size copies kept epoch words label score place gone".split()
 
 
@@ -66,8 +67,7 @@ def run_all(spark, folder, rows, labels):
 
 @pytest.fixture(scope="module")
 def odd(spark, tmp_path_factory):
-    labels = [(-6, 1, 0), (-6, 1, 0), (1, None, None), (None, 1, 1), (3, 1, 1), (99, 0, 1)]
-    return run_all(spark, tmp_path_factory.mktemp("odd"), ROWS, labels)
+    return run_all(spark, tmp_path_factory.mktemp("odd"), ROWS, LABELS)
 
 
 def ids(rows, wanted=lambda row: True):
@@ -112,3 +112,10 @@ def test_a_filtering_stage_passes_all_other_rows_through_unchanged(odd, stage, g
 def test_the_mixing_stage_follows_the_plan(odd):
     assert sum(len(row.text.split()) for row in odd["source_mixing"]) == sum(row.taken for row in odd["mix"])
     assert {(row.copies, row.epoch) for row in odd["source_mixing"]} == {("mine", 1), ("mine", 2)}
+
+
+def test_results_are_the_same_when_nothing_may_be_broadcast(spark, odd, setting, tmp_path):
+    setting("spark.riskloom.broadcastBytes", -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name, rows in run_all(spark, tmp_path, ROWS, LABELS).items():
+        assert sorted(map(repr, rows)) == sorted(map(repr, odd[name])), name
