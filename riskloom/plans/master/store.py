@@ -1,7 +1,8 @@
 """Storing the master once, so that later jobs and restarts need not touch the raw tables.
 
 A stored master counts as complete only while it holds a marker file. The marker is written after the rows
-have been read back and validated, and disappears with them when they are replaced.
+have been read back and validated, and disappears with them when they are replaced. It holds the master's
+schema, and names the data folder that the master was built from.
 """
 
 from __future__ import annotations
@@ -31,27 +32,33 @@ def is_stored(spark: SparkSession, folder: str, name: str = MASTER) -> bool:
     return files.exists(spark, f"{table_path(folder, name)}/{MARKER}")
 
 
+def _marker(spark: SparkSession, folder: str, name: str) -> dict:
+    return json.loads(files.read_text(spark, f"{table_path(folder, name)}/{MARKER}"))
+
+
 def load_master(spark: SparkSession, folder: str, name: str = MASTER) -> DataFrame:
     """A stored master. Fails if there is none, or only a half-written one."""
     path = table_path(folder, name)
     if not is_stored(spark, folder, name):
         raise MissingInputError(f"there is no complete master at {path}; build it from the raw tables first")
-    schema = StructType.fromJson(json.loads(files.read_text(spark, f"{path}/{MARKER}")))
+    schema = StructType.fromJson(_marker(spark, folder, name))
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
-def _store(master: DataFrame, reports: Reports, name: str, train_rows: int, test_rows: int) -> None:
+def _store(master: DataFrame, tables: Tables, reports: Reports, name: str, train_rows: int, test_rows: int) -> None:
     stored = reports.parquet(name, master, partition_by=["is_train"])
     checks = reports.keep(f"{name}_validation", validate_master(stored, train_rows, test_rows))
     if failed := [row.check_name for row in checks.where("status = 'fail'").collect()]:
         raise GrainError(f"the master fails its checks: {', '.join(failed)}")
-    files.write_text(reports.spark, f"{table_path(reports.folder, name)}/{MARKER}", master.schema.json())
+    source = files.qualified(reports.spark, tables.data_dir) if isinstance(tables, RawTables) else None
+    marker = json.dumps({**master.schema.jsonValue(), "source": source})
+    files.write_text(reports.spark, f"{table_path(reports.folder, name)}/{MARKER}", marker)
 
 
 def store_master(tables: Tables, reports: Reports) -> None:
     """Build, store and validate the master of all applicants, with labelled and new ones in separate files."""
     sizes = (tables[name].count() for name in ("application_train", "application_test"))
-    _store(full_master(tables), reports, MASTER, *sizes)
+    _store(full_master(tables), tables, reports, MASTER, *sizes)
 
 
 def dataset_register(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,11 +84,17 @@ def labelled(master: DataFrame) -> DataFrame:
 
 
 def stored_training_master(data_dir: str, reports: Reports) -> DataFrame:
-    """The labelled rows of the master in the output folder; if there is none, they are built and stored."""
+    """The labelled rows of the output folder's master of this data; if there is none, they are built and stored.
+
+    A master from another data folder is used only when this one has no applications, as in a restart without them.
+    """
     spark, folder = reports.spark, reports.folder
-    name = MASTER if is_stored(spark, folder) else TRAINING_MASTER
-    if not is_stored(spark, folder, name):
+    usable = [name for name in (MASTER, TRAINING_MASTER) if is_stored(spark, folder, name)]
+    if files.exists(spark, table_path(data_dir, "application_train")):
+        source = files.qualified(spark, data_dir)
+        usable = [name for name in usable if _marker(spark, folder, name).get("source") == source]
+    if not usable:
         require_stored_columns(spark, data_dir, "application_train", [CUSTOMER, TARGET])
         tables = RawTables(spark, data_dir)
-        _store(training_master(tables), reports, name, tables["application_train"].count(), 0)
-    return labelled(load_master(spark, folder, name).where("is_train = 1"))
+        _store(training_master(tables), tables, reports, TRAINING_MASTER, tables["application_train"].count(), 0)
+    return labelled(load_master(spark, folder, next(iter(usable), TRAINING_MASTER)).where("is_train = 1"))

@@ -50,12 +50,12 @@ class RawTables(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
-        self._data_dir = data_dir
+        self.data_dir = data_dir
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = read_table(self._spark, self._data_dir, name)
+            self._opened[name] = read_table(self._spark, self.data_dir, name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:

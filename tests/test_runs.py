@@ -13,7 +13,7 @@ from riskloom.operators.frames import MissingColumnError
 from riskloom.operators.joins import GrainError
 from riskloom.plans.descriptive import runs as descriptive
 from riskloom.plans.diagnostics.study import run_study
-from riskloom.plans.master.store import store_master
+from riskloom.plans.master.store import load_master, store_master, stored_training_master
 from riskloom.sources.reports import Reports
 from riskloom.sources.tables import MissingInputError, RawTables
 from tests.portfolio import LABELLED, NEW
@@ -81,6 +81,14 @@ def test_a_stored_master_is_described_without_the_raw_tables(spark, built, defin
     assert report(built, "portfolio_baseline").n_applications.tolist() == [LABELLED]
 
 
+def test_a_master_of_other_data_is_not_reused(spark, portfolio, sample_dir, built, tmp_path):
+    shutil.copytree(built / "master.parquet", tmp_path / "master.parquet")
+    reports, sample_rows = Reports(spark, tmp_path), RawTables(spark, sample_dir)["application_train"].count()
+    assert stored_training_master(sample_dir, reports).count() == sample_rows != LABELLED
+    assert stored_training_master(f"{portfolio}/", reports).count() == LABELLED
+    assert load_master(spark, tmp_path, "training_master").count() == sample_rows
+
+
 def test_a_master_that_fails_validation_is_never_taken_for_complete(spark, portfolio, built, tmp_path):
     with pytest.raises(MissingInputError, match="no complete master"):
         command("build", "--skip-master")(spark, portfolio, tmp_path)
