@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import clip, settled
 from riskloom.functions.tails import correlation_two_sided, kolmogorov_tail, normal_two_sided
-from riskloom.operators.distribution import FEATURE, cumulate, percentile
+from riskloom.operators.distribution import FEATURE, cumulate, percentile, percentile_neighbours
 from riskloom.operators.frames import aggregate, derive
 
 # Aggregates over a distribution with the weights `events` and `others`; null unless both classes occur.
@@ -22,33 +21,28 @@ def with_others(distribution: DataFrame) -> DataFrame:
     return derive(distribution, {f"others{end}": f"n{end} - events{end}" for end in ("", "_below", "_total")})
 
 
-def _value_statistics(distribution: DataFrame) -> DataFrame:
-    return aggregate(
-        derive(with_others(distribution), {"deviation": "value - mass_total / n_total"}),
-        FEATURE,
-        {
-            "n_default": "sum(events)",
-            "n_non_default": "sum(others)",
-            "mean_default": "try_divide(sum(events * value), sum(events))",
-            "mean_non_default": "try_divide(sum(others * value), sum(others))",
-            "median_default": percentile(50, "events"),
-            "median_non_default": percentile(50, "others"),
-            "value_shift": "sum(events * deviation)",
-            "value_squares": "sum(n * deviation * deviation)",
-        },
-    )
-
-
-def _rank_statistics(distribution: DataFrame) -> DataFrame:
+def _sums(distribution: DataFrame) -> DataFrame:
+    """Statistics of values and of ranks in one branch of the plan, so that the distribution is sorted once."""
     # Rounding keeps the order, so values that it makes equal are neighbours and need no second sort.
-    merged = {}
+    merged = {"value_shift": "sum(events * deviation)", "value_squares": "sum(n * deviation * deviation)"}
+    by_class = {}
     for w in ("n", "events"):
         merged |= {w: f"sum({w})", f"{w}_below": f"min({w}_below)", f"{w}_total": f"max({w}_total)"}
-    ties = aggregate(derive(distribution, {"value": settled("value")}), ["feature", "value"], merged)
+    for w, name in (("events", "default"), ("others", "non_default")):
+        low, high = percentile_neighbours(50, w)
+        merged |= {f"{w}_mass": f"sum({w} * value)", f"{w}_low": low, f"{w}_high": high}
+        by_class[f"n_{name}"] = f"sum({w})"
+        by_class[f"mean_{name}"] = f"try_divide(sum({w}_mass), sum({w}))"
+        by_class[f"median_{name}"] = percentile(50, w, (f"min({w}_low)", f"min({w}_high)"))
+    values = derive(with_others(distribution), {"deviation": "value - mass_total / n_total", "tie": settled("value")})
+    ties = with_others(aggregate(values, ["feature", "tie"], merged))
     return aggregate(
-        derive(with_others(ties), {"centred_rank": "n_below + (n - n_total) / 2"}),
+        derive(ties, {"centred_rank": "n_below + (n - n_total) / 2"}),
         FEATURE,
         {
+            **by_class,
+            "value_shift": "sum(value_shift)",
+            "value_squares": "sum(value_squares)",
             "unique_count": "count(*)",
             "rank_auc": ROC_AREA,
             "ks_statistic": KS_STATISTIC,
@@ -67,7 +61,7 @@ def numeric_association(counts: DataFrame) -> DataFrame:
     """
     distribution = cumulate(derive(counts, {"mass": "n * value"}), FEATURE, ["n", "events", "mass"])
     sums = derive(
-        _value_statistics(distribution).join(F.broadcast(_rank_statistics(distribution)), "feature"),
+        _sums(distribution),
         {"n_used": "n_default + n_non_default", "class_squares": "double(n_default) * n_non_default / n_used"},
     )
     rank_sum_spread = "sqrt(try_divide(class_squares * rank_squares, n_used - 1))"

@@ -54,10 +54,13 @@ def _partition_sums(df: DataFrame, vector: Callable[[pa.RecordBatch], np.ndarray
     return df.mapInArrow(add_up, "sums binary")
 
 
-def sum_batches(df: DataFrame, measure: Callable[[pa.RecordBatch], Sequence[np.ndarray]]) -> list[np.ndarray]:
-    """Add up, over all rows of a checkpointed table, the fixed-shape arrays that ``measure`` gives per batch.
+def sum_batches(
+    df: DataFrame, measure: Callable[[pa.RecordBatch], Sequence[np.ndarray]], partitions: int | None = None
+) -> list[np.ndarray]:
+    """Add up, over all rows of a table, the fixed-shape arrays that ``measure`` gives per batch.
 
-    Every partition yields one partial sum, and these are merged in a tree.
+    Every partition yields one partial sum, and these are merged in a tree. Unless the table is checkpointed, say
+    about how many ``partitions`` it has: asking Spark would run its shuffles.
     """
     empty = pa.RecordBatch.from_pylist([], to_arrow_schema(df.schema))
     shapes = [np.shape(part) for part in measure(empty)]
@@ -69,7 +72,7 @@ def sum_batches(df: DataFrame, measure: Callable[[pa.RecordBatch], Sequence[np.n
     def merged(partials: Iterable[bytes]) -> np.ndarray:
         return sum((np.frombuffer(partial) for partial in partials), np.zeros(ends[-1]))
 
-    partials, count = _partition_sums(df, flat), df.rdd.getNumPartitions()
+    partials, count = _partition_sums(df, flat), partitions or df.rdd.getNumPartitions()
     while count > FAN_IN:
         count = math.ceil(count / FAN_IN)
         partials = _partition_sums(partials.repartition(count), lambda batch: merged(batch[0].to_pylist()))

@@ -17,7 +17,7 @@ from riskloom.operators.batches import as_matrix, row_of_element, sum_batches
 from riskloom.operators.distribution import column_percentiles, cumulate
 from riskloom.operators.frames import aggregate, cells, number_array
 from riskloom.operators.joins import attach
-from riskloom.runtime import checkpoint, checkpoint_spread, local_table, store
+from riskloom.runtime import checkpoint_spread, local_table, shuffle_width, store
 
 # A sum of squared deviations below this share of the sum of squares is rounding noise of a constant.
 _CONSTANT_SHARE = 1e-13
@@ -72,13 +72,14 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Values are compared at 9 decimals, and ties share their average rank.
 
     Each column is sorted once, as value counts with one weight per partner: the rows in which that partner
-    is present. Partners without gaps share a weight. The ranks are then joined back to the rows.
+    is present. Partners with the same gaps share a weight. The ranks are then joined back to the rows.
     """
     width = len(columns)
     numbers = array(settled(finite(f"double({quoted(name)})")) for name in columns)
     packed = checkpoint_spread(df.selectExpr("monotonically_increasing_id() AS row_id", f"{numbers} AS numbers"))
-    gaps = packed.selectExpr(*(f"count_if(numbers[{at}] IS NULL)" for at in range(width))).first()
-    presence = [f"numbers[{at}] IS NOT NULL" if gaps[at] else "TRUE" for at in range(width)]
+    in_gaps = (f"IF(numbers[{at}] IS NULL, xxhash64(row_id), NULL)" for at in range(width))
+    gaps = list(packed.selectExpr(*(f"struct(count({rows}), bit_xor({rows}))" for rows in in_gaps)).first())
+    presence = [f"numbers[{gaps.index(own)}] IS NOT NULL" for own in gaps]
     conditions = list(dict.fromkeys(presence))
     weight_of_partner = [conditions.index(condition) for condition in presence]
     weights = {f"n{at}": f"count_if({condition})" for at, condition in enumerate(conditions)}
@@ -104,7 +105,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             np.einsum("rij,rij,rj->ij", by_partner, by_partner, present),
         ]
 
-    sums = sum_batches(checkpoint(ranked_rows.select("entries")), moments)
+    sums = sum_batches(ranked_rows.select("entries"), moments, shuffle_width(df.sparkSession))
     return _long_matrix(df.sparkSession, columns, "spearman", sums)
 
 

@@ -155,14 +155,19 @@ def at_or_above(pct: Percent, weight: str = "n") -> str:
     return f"({last_index}) * {share.denominator} >= ({weight}_total - 1) * {share.numerator}"
 
 
-def percentile(pct: Percent, weight: str = "n") -> str:
+def percentile_neighbours(pct: Percent, weight: str = "n") -> tuple[str, str]:
+    """Aggregates over a distribution: the values on either side of a percentile. Parts of it merge by ``min``."""
+    reaches_low = f"{weight}_below + {weight} > {_lower_index(pct, weight)}"
+    return tuple(f"min(IF({weight} > 0 AND {side}, value, NULL))" for side in (reaches_low, at_or_above(pct, weight)))
+
+
+def percentile(pct: Percent, weight: str = "n", neighbours: tuple[str, str] | None = None) -> str:
     """Aggregate over a distribution: the exact percentile, interpolated linearly at position p (n - 1).
 
     The position is worked out in integers, so a percentile that falls on a value is exactly that value.
     """
     share = _share(pct)
-    low = f"min(IF({weight} > 0 AND {weight}_below + {weight} > {_lower_index(pct, weight)}, value, NULL))"
-    high = f"min(IF({weight} > 0 AND {at_or_above(pct, weight)}, value, NULL))"
+    low, high = neighbours or percentile_neighbours(pct, weight)
     remainder = f"mod((max({weight}_total) - 1) * {share.numerator}, {share.denominator})"
     return f"({low} + ({high} - {low}) * {remainder} / {share.denominator})"
 

@@ -43,16 +43,17 @@ def missing_profile(df: DataFrame) -> DataFrame:
 
 def key_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Nulls, exact distinct values and repeats of each of the ``keys`` that the table has."""
-    counts = union_all(
-        df.selectExpr(
-            f"{literal(key)} AS key_column",
-            "count(*) AS row_count",
-            f"count_if({quoted(key)} IS NULL) AS null_count",
-            f"count(DISTINCT {quoted(key)}) AS unique_count",
-        )
+    records = (
+        {
+            "key_column": literal(key),
+            "row_count": "count(*)",
+            "null_count": f"count_if({quoted(key)} IS NULL)",
+            "unique_count": f"count(DISTINCT {quoted(key)})",
+        }
         for key in keys
         if key in df.columns
     )
+    counts = aggregate_records(df, [], records)
     return counts.selectExpr(
         "key_column",
         "row_count",

@@ -2,10 +2,13 @@
 
 import re
 
+from riskloom.operators.association import numeric_association
+from riskloom.operators.distribution import column_counts
 from riskloom.plans.diagnostics.segments import credit_history_segments
 from riskloom.plans.governance import tables as governance
 from riskloom.plans.master.build import customer_master_build
 from riskloom.plans.master.histories import bureau_balance_features
+from riskloom.plans.quality.profiles import key_quality_profile
 from tests.support import physical_plan
 
 
@@ -42,3 +45,13 @@ def test_no_model_has_its_scores_sorted_in_one_task(spark, portfolio):
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     over_scores = [window for window in windows if re.search(r"\bvalue#", window)]
     assert over_scores and all("value_range" in window for window in over_scores)
+
+
+def test_values_are_sorted_once_for_all_measures_of_association(spark):
+    rows = spark.range(50).selectExpr("id / 7 AS x", "int(id % 2) AS target")
+    plan = physical_plan(numeric_association(column_counts(rows, ["x"], "target")))
+    assert len(re.findall(r"Sort \[feature#.*value_range#.*value#", plan)) == 1
+
+
+def test_all_keys_of_a_table_are_profiled_in_one_scan(spark, portfolio):
+    assert physical_plan(key_quality_profile(spark, portfolio)).count("FileScan") == 8
