@@ -14,6 +14,7 @@ from riskloom.plans.governance.report import model_governance_report
 from riskloom.plans.quality.runs import data_quality_audit, deep_quality_review
 from riskloom.plans.quality.understanding import data_understanding_report
 from riskloom.plans.scoring.benchmark import scoring_benchmark_run
+from riskloom.plans.scoring.candidates import BOOSTING_RECIPES
 from riskloom.runtime import discard_scratch
 from riskloom.session import build_session
 from riskloom.sources.bureau_lines import bureau_csv_ingest
@@ -59,6 +60,12 @@ def parser() -> argparse.ArgumentParser:
     commands.choices["land"].add_argument(
         "--charset", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"), help="encoding if not UTF-8"
     )
+    commands.choices["land"].add_argument(
+        "--single-line", nargs="+", default=[], metavar="TABLE", help="no record spans lines, so files can be split"
+    )
+    commands.choices["score"].add_argument(
+        "--recipes", nargs="+", default=["standard"], choices=BOOSTING_RECIPES, help="boosting recipes to enter"
+    )
     return root
 
 
@@ -84,7 +91,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     if options.command == "build":
         return build_and_describe(spark, options.data, options.output, options.skip_master)
     if options.command == "land":
-        return land_deliveries(spark, options.data, options.output, dict(options.charset))
+        charsets = dict(options.charset)
+        return land_deliveries(spark, options.data, options.output, charsets, single_line=options.single_line)
+    if options.command == "score":
+        recipes = {name: BOOSTING_RECIPES[name] for name in options.recipes}
+        return scoring_benchmark_run(spark, options.data, options.output, recipes)
     return RUNS[options.command](spark, options.data, options.output)
 
 

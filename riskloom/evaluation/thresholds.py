@@ -80,6 +80,12 @@ def threshold_table(
     )
 
 
+def with_error_rates(thresholds: DataFrame) -> DataFrame:
+    """Add the false positive and false negative rate to a :func:`threshold_table`; null without that class."""
+    rates = {"false_positive_rate": "try_divide(fp, fp + tn)", "false_negative_rate": "try_divide(fn, fn + tp)"}
+    return derive(thresholds, rates)
+
+
 def policy_values(
     scores: DataFrame, units: UnitValues = UnitValues(), shares: Sequence[int] = TOP_SHARES
 ) -> DataFrame:

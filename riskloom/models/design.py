@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from riskloom.runtime import checkpoint_spread, collect_bounded
 # Rows of the split 'fit' train; 'holdout' rows measure accuracy; 'test' rows have no outcome.
 FIT, HOLDOUT, TEST = "fit", "holdout", "test"
 IS_FIT = f"split_name = {literal(FIT)}"
-# Models hold a square matrix over their terms; this is also Spark ML's limit for such solvers.
-MAX_LEVELS = 4096
+# The list of a model's levels is held in the application process, and travels with every task.
+MAX_LEVELS = 100_000
 # The indicators of a design that has numbers only.
 NO_INDICATORS = "array(-1)"
 
@@ -69,7 +70,7 @@ class Level(NamedTuple):
 
 def collect_levels(pooled_counts: DataFrame, features: Sequence[str]) -> tuple[Level, ...]:
     """The levels of pooled category counts, by feature in the given order and then by code point."""
-    rows = collect_bounded(pooled_counts, MAX_LEVELS, "indicator levels; pool more categories")
+    rows = collect_bounded(pooled_counts, MAX_LEVELS, "indicator levels; raise min_category_rows")
     levels = (Level(row.feature, row.category, row.n, row.events) for row in rows)
     return tuple(sorted(levels, key=lambda level: (features.index(level.feature), level.label)))
 
@@ -140,10 +141,16 @@ class Design:
         return self.rows.where(IS_FIT).selectExpr("numbers", "indicators", "1 AS n", "target AS events", *extra)
 
     def vectors(self) -> DataFrame:
-        """All rows with a ``features`` vector and a ``label``, for Spark ML."""
-        dense = "numbers"
-        if self.layout.levels:
-            levels = array(f"double(array_contains(indicators, {at}))" for at in range(len(self.layout.levels)))
-            dense = f"concat(numbers, {levels})"
-        features = array_to_vector(F.expr(dense)).alias("features")
-        return self.rows.select(*self.identity, F.expr("double(target) AS label"), features)
+        """All rows with a ``features`` vector and a ``label``, for Spark ML. Indicators are set sparsely."""
+        numbers = array_to_vector(F.col("numbers"))
+        rows = self.rows.withColumn("label", F.expr("double(target)"))
+        if not self.layout.levels:
+            return rows.select(*self.identity, "label", numbers.alias("features"))
+        sized = numbers.alias("dense", metadata={"ml_attr": {"num_attrs": len(self.layout.numeric)}})
+        rows = rows.select(*self.identity, "label", sized, F.expr("CAST(indicators AS array<string>) AS levels"))
+        names = [str(at) for at in range(len(self.layout.levels))]
+        rows = CountVectorizerModel.from_vocabulary(names, "levels", "sparse").transform(rows)
+        parts = ["dense", "sparse"] if self.layout.numeric else ["sparse"]
+        rows = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+        size = {"ml_attr": {"num_attrs": len(self.layout.terms)}}
+        return rows.select(*self.identity, "label", "features").withMetadata("features", size)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from enum import Enum
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import array, flag, literal
-from riskloom.models.design import IS_FIT, MAX_LEVELS, Design, FeatureTable, Layout, collect_levels, indicator_array
+from riskloom.models.design import IS_FIT, Design, FeatureTable, Layout, collect_levels, indicator_array
 from riskloom.operators.categories import MISSING, category_counts, label_counts, pool_rare, with_totals
 from riskloom.operators.distribution import FEATURE, array_counts, event_weights, percentiles
 from riskloom.operators.frames import aggregate, cells, derive, name_positions, text_array
@@ -21,6 +22,8 @@ from riskloom.runtime import checkpoint, checkpoint_spread, concurrently
 MIN_CATEGORY_ROWS = 50
 # A category's own default rate and the overall one weigh equally at this many rows.
 SMOOTHING = 20.0
+# Up to this many unseen categories are listed in an expression; more are found by a join.
+LISTED_UNSEEN = 4096
 
 
 class Scaling(Enum):
@@ -135,19 +138,22 @@ class Encoder:
         cleared = "transform(indicators, (level, slot) -> IF(array_contains(unseen, slot), -1, level))"
         return derive(marked, {"indicators": cleared}).drop("unseen")
 
-    def design(
-        self, scaling: Scaling, min_rows: int = MIN_CATEGORY_ROWS, unseen_as_rare: bool = False
-    ) -> Design:
+    def encoded(self, scaling: Scaling, min_rows: int = MIN_CATEGORY_ROWS, unseen_as_rare: bool = False) -> Design:
         """Encode all rows. Null text is 'Missing'; an unseen category sets no indicator, or the rare one."""
         table = self.table
         levels = collect_levels(pool_rare(self.labels, min_rows), table.text)
-        unseen = [] if unseen_as_rare else self._unseen().take(MAX_LEVELS + 1)
+        unseen = [] if unseen_as_rare else self._unseen().take(LISTED_UNSEEN + 1)
         labels = [f"labels[{slot}]" for slot in range(len(table.text))]
-        indicators = indicator_array(labels, table.text, levels, unseen if len(unseen) <= MAX_LEVELS else ())
+        indicators = indicator_array(labels, table.text, levels, unseen if len(unseen) <= LISTED_UNSEEN else ())
         rows = derive(table.rows, {"numbers": self.scaled_numbers(scaling), "indicators": indicators}).drop("labels")
-        if len(unseen) > MAX_LEVELS:
+        if len(unseen) > LISTED_UNSEEN:
             rows = self._clear_unseen(rows)
-        return Design(checkpoint_spread(rows), table.key, Layout(self.numeric, levels))
+        return Design(rows, table.key, Layout(self.numeric, levels))
+
+    def design(self, scaling: Scaling, min_rows: int = MIN_CATEGORY_ROWS, unseen_as_rare: bool = False) -> Design:
+        """The :meth:`encoded` rows, checkpointed for models that pass over them many times."""
+        design = self.encoded(scaling, min_rows, unseen_as_rare)
+        return replace(design, rows=checkpoint_spread(design.rows))
 
 
 def category_codes(train: DataFrame, columns: Sequence[str], min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -16,6 +17,11 @@ from riskloom.models.newton import PREDICTION_TOLERANCE, Derivatives, Optimum, P
 from riskloom.operators.batches import map_batches, sum_batches
 from riskloom.runtime import local_table
 
+# The solver holds a square matrix over a model's terms; this is also Spark ML's limit for such solvers.
+MAX_TERMS = 4096
+
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LinearSpec:
@@ -42,6 +48,10 @@ class LinearFits:
     optima: Mapping[str, Optimum]
     errors: Mapping[str, str]
 
+    def converged(self, name: str) -> bool:
+        """Whether a model's coefficients are its optimum, and not just the best that the solver found."""
+        return name in self.optima and self.optima[name].converged
+
     def coefficients(self, name: str) -> np.ndarray:
         """A model's coefficient for every column of the layout; 0 for the columns it does not use."""
         if name in self.errors:
@@ -67,8 +77,11 @@ def fit_linear(
     layout: Layout,
     specs: Mapping[str, LinearSpec],
     tolerance: float = PREDICTION_TOLERANCE,
+    max_terms: int = MAX_TERMS,
 ) -> LinearFits:
     """Fit the models on checkpointed design rows, each standing for ``n`` applicants with ``events``."""
+    if any(len(spec.columns) > max_terms for spec in specs.values()):
+        raise ValueError(f"a linear model has more than {max_terms} terms; raise min_category_rows or max_terms")
     events, others = observations.selectExpr("coalesce(sum(events), 0)", "coalesce(sum(n - events), 0)").first()
     balance = class_weights(events, others)
 
@@ -97,6 +110,8 @@ def fit_linear(
         return {name: tuple(sums[3 * at : 3 * at + 3]) for at, name in enumerate(points)}
 
     optima, errors = minimise({name: problem(spec) for name, spec in specs.items()}, evaluate, tolerance)
+    if unconverged := [name for name, optimum in optima.items() if not optimum.converged]:
+        logger.warning("these models did not converge: %s", ", ".join(unconverged))
     return LinearFits(layout, specs, optima, errors)
 
 

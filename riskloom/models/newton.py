@@ -59,7 +59,10 @@ def pseudo_inverse(matrix: np.ndarray) -> np.ndarray:
 
 
 def _lasso_step(point: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    """Minimise the local quadratic plus the L1 penalty, by accelerated soft thresholding with restarts."""
+    """Minimise the local quadratic plus the L1 penalty, by accelerated soft thresholding with restarts.
+
+    A step that is cut short still descends, and the next pass goes on from it.
+    """
     balanced, scale = _unit_diagonal(hessian)
     rate = 1 / (np.linalg.eigvalsh(balanced)[-1] * scale**2)
     current, ahead, streak = point, point, 0
@@ -146,7 +149,8 @@ def minimise(
 ) -> tuple[dict[str, Optimum], dict[str, str]]:
     """Solve the problems together. Returns the optima, and the errors of the problems that failed.
 
-    Steps are kept within a trust region, and solved problems drop out of later passes.
+    Steps are kept within a trust region, and solved problems drop out of later passes. A problem that
+    uses up ``MAX_PASSES``, or whose optimum lies at infinity, has not ``converged``.
     """
     searches = {name: _Search(problem, tolerance) for name, problem in problems.items()}
     errors = {}

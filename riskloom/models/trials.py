@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,7 @@ class Scored:
 
     scores: DataFrame
     importances: DataFrame | None = None
+    converged: bool = True
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,11 @@ class Trial:
     error: str | None = None
     seconds: float | None = None
 
+    @property
+    def status(self) -> str:
+        """'failed', 'ok', or 'not_converged' for a model that has scores although its solver found no optimum."""
+        return "failed" if self.error else "not_converged" if self.result and not self.result.converged else "ok"
+
 
 def holdout_measures(scores: DataFrame) -> dict[str, dict]:
     """The measures of each ``model_id`` of a training run, over its holdout rows."""
@@ -58,7 +64,7 @@ def attempt(name: str, train: Callable[[], Scored]) -> Trial:
     except Exception as error:
         logger.exception("model %s failed", name)
         return Trial(name, {}, error=f"{type(error).__name__}: {str(error).strip()}".splitlines()[0])
-    return Trial(name, measures, Scored(scores, scored.importances), seconds=time.monotonic() - started)
+    return Trial(name, measures, replace(scored, scores=scores), seconds=time.monotonic() - started)
 
 
 def run_trials(spark: SparkSession, trainers: Mapping[str, Callable[[], Scored]]) -> Iterator[Trial]:
@@ -67,6 +73,12 @@ def run_trials(spark: SparkSession, trainers: Mapping[str, Callable[[], Scored]]
         yield trial
 
 
+def require_success(trials: Iterable[Trial]) -> None:
+    """Fail, naming their errors, if any of the models failed."""
+    if errors := [f"{trial.name}: {trial.error}" for trial in trials if trial.error]:
+        raise RuntimeError("a model failed: " + "; ".join(errors))
+
+
 def stacked_scores(trials: Iterable[Trial]) -> DataFrame:
     """The scores of all successful trials under their ``model_id``. Fails if there is none."""
     trials = list(trials)
@@ -78,7 +90,7 @@ def stacked_scores(trials: Iterable[Trial]) -> DataFrame:
 def comparison_table(spark: SparkSession, trials: Iterable[Trial]) -> DataFrame:
     """The trials from best to worst by ROC area, average precision and lift; failed ones come last."""
     rows = (
-        (t.name, "failed" if t.error else "ok", *(t.measures.get(name) for name in _MEASURES), t.seconds, t.error)
+        (t.name, t.status, *(t.measures.get(name) for name in _MEASURES), t.seconds, t.error)
         for t in trials
     )
     measures = ", ".join(f"{name} {'bigint' if name == 'n' else 'double'}" for name in _MEASURES)

@@ -26,9 +26,14 @@ _BUCKET_BITS = 12
 
 
 class StratifiedOrder:
-    """A pseudo-random order of the rows of each class. Orders of different ``purpose`` are unrelated."""
+    """A pseudo-random order of the rows of each class. Orders of different ``purpose`` are unrelated.
 
-    def __init__(self, df: DataFrame, key: str, target: str, purpose: str, seed: int = SEED):
+    The application process holds a histogram per class, and fails beyond ``max_classes`` full ones.
+    """
+
+    def __init__(
+        self, df: DataFrame, key: str, target: str, purpose: str, seed: int = SEED, max_classes: int = MAX_CLASSES
+    ):
         self._target = quoted(target)
         self._draw = f"xxhash64({literal(purpose)}, {seed}L, {quoted(key)})"
         self._ticket = f"named_struct('draw', {self._draw}, 'id', {quoted(key)})"
@@ -39,7 +44,7 @@ class StratifiedOrder:
         )
         histogram = aggregate(self._tickets, ["stratum", "bucket"], {"n": "count(*)"})
         self._buckets: dict[int, dict[int, int]] = defaultdict(dict)
-        for row in sorted(collect_bounded(histogram, MAX_CLASSES << _BUCKET_BITS, "buckets of classes")):
+        for row in sorted(collect_bounded(histogram, max_classes << _BUCKET_BITS, "buckets of classes")):
             self._buckets[row.stratum][row.bucket] = row.n
         self.class_sizes = {stratum: sum(sizes.values()) for stratum, sizes in self._buckets.items()}
 

@@ -77,7 +77,9 @@ def study_correlations(master: DataFrame, reports: Reports) -> DataFrame:
         {
             "top_driver_spearman_matrix": lambda: describing.strongest_feature_matrix(master, ranking()),
             "target_correlation_ranking": lambda: describing.ranking_report(ranking()),
-            "continuous_feature_profile": lambda: describing.continuous_profile(counts),
+            "continuous_feature_profile": lambda: describing.with_shares_and_range(
+                describing.continuous_profile(counts)
+            ),
             "multicollinearity_pairs": lambda: describing.redundant_pairs(master, counts),
             "binary_flag_prevalence": lambda: describing.binary_profile(counts),
             "categorical_feature_profile": lambda: describing.text_profile(master),

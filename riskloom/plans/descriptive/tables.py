@@ -105,6 +105,17 @@ def continuous_profile(counts: DataFrame) -> DataFrame:
     )
 
 
+def with_shares_and_range(profile: DataFrame) -> DataFrame:
+    """Add to a :func:`continuous_profile` its gaps as a percent of rows, zeros and outliers as a percent of values."""
+    added = {
+        "missing_pct": percent("missing_count", "value_count + missing_count"),
+        "zero_pct": percent("zero_count", "value_count"),
+        "outlier_pct": percent("outlier_count", "value_count"),
+        "value_range": "max_value - min_value",
+    }
+    return derive(profile, added)
+
+
 def binary_profile(counts: DataFrame) -> DataFrame:
     """Prevalence and default percents of the 0/1 features."""
     return flag_prevalence(counts).where(F.col("feature") != TARGET)

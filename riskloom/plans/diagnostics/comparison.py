@@ -88,7 +88,10 @@ def compare_models(design: Design, specs: Mapping[str, LinearSpec], reports: Rep
     scores = checkpoint(derive(linear_scores(design, fits), {"score": as_probability("score", CURVE_MARGIN)}))
 
     measures = holdout_measures(scores)
-    trials = [Trial(model, measures.get(model, {}), error=fits.errors.get(model)) for model in specs]
+    trials = [
+        Trial(model, measures.get(model, {}), Scored(scores, converged=fits.converged(model)), fits.errors.get(model))
+        for model in specs
+    ]
     sizes = map_codes("model_id", {model: len(spec.columns) for model, spec in specs.items()})
     comparison = derive(comparison_table(reports.spark, trials).drop("seconds"), {"parameter_count": sizes})
     reports.csv(name, with_likelihood_tests(comparison))
@@ -117,7 +120,7 @@ def segment_algorithm_comparison(spark: SparkSession, data_dir: str) -> DataFram
 
     def ridge() -> Scored:
         fits = fit_linear(design.observations(), design.layout, {"ridge": families(design.layout)["ridge"]})
-        return Scored(linear_scores(design, fits))
+        return Scored(linear_scores(design, fits), converged=fits.converged("ridge"))
 
     trainers = {
         "ridge": ridge,

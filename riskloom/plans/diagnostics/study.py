@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.evaluation.calibration import calibration_bins, calibration_errors, with_hosmer_lemeshow
 from riskloom.evaluation.discrimination import curve_points
-from riskloom.evaluation.thresholds import threshold_table
+from riskloom.evaluation.thresholds import threshold_table, with_error_rates
 from riskloom.models.design import HOLDOUT
 from riskloom.operators.frames import derive, stack_named
 from riskloom.plans.descriptive.runs import portfolio_baseline
@@ -50,7 +50,7 @@ def _write_holdout_evaluation(scores: Mapping[str, DataFrame], reports: Reports)
     holdout = derive(holdout, {"model_id": "concat(comparison, '/', model_id)"})
     written = reports.keep_all(
         {
-            "threshold_analysis": lambda: threshold_table(holdout),
+            "threshold_analysis": lambda: with_error_rates(threshold_table(holdout)),
             "roc_pr_curve_points": lambda: curve_points(holdout),
             "calibration_deciles": lambda: with_hosmer_lemeshow(calibration_bins(holdout, CUSTOMER)),
         }

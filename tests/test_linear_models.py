@@ -201,7 +201,7 @@ def test_compression_matches_a_dense_svd(result, output, inputs, defined):
 
 @pytest.mark.parametrize("most_listed", [100, 1])
 def test_rare_categories_share_an_indicator_and_unseen_ones_set_none(spark, monkeypatch, most_listed):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", most_listed)
+    monkeypatch.setattr(encoding, "LISTED_UNSEEN", most_listed)
     fit = [(0, "common", 1.0), (1, "common", 3.0), (0, "rare", None), (1, None, 8.0)]
     new = [(None, "common", None), (None, "rare", -16.0), (None, "new", 0.0), (None, "newer", 0.0)]
     values = [(at, *row, 5) for at, row in enumerate(fit + new)]

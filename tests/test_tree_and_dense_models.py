@@ -1,16 +1,18 @@
 """Models without a closed form, judged by held-out accuracy; and Shapley values against their definition."""
 
 import math
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from riskloom.models import trees
+from riskloom.models import dense, trees
 from riskloom.models.attribution import boosted_attribution, boosted_leaves
 from riskloom.models.design import IS_FIT, FeatureTable
-from riskloom.models.encoding import Encoder
+from riskloom.models.encoding import Encoder, Scaling
 from riskloom.models.trees import BoostingRecipe
 from riskloom.models.trials import Scored, cross_validate
 from riskloom.plans.diagnostics.comparison import segment_algorithm_comparison
@@ -65,6 +67,45 @@ def test_tree_and_forest_scores(spark, portfolio, tmp_path):
     assert holdout_area(models["random_forest"]) > 0.7
 
 
+def test_tree_and_forest_scores_fail_with_either_model(spark, puzzle, tmp_path, monkeypatch):
+    monkeypatch.setattr(candidates, "holdout_inputs", lambda tables: puzzle)
+    monkeypatch.setitem(candidates.TREE_MODELS, "random_forest", lambda design: 1 / 0)
+    with pytest.raises(RuntimeError, match="random_forest: ZeroDivisionError"):
+        candidates.tree_and_forest_scores(spark, "unused", tmp_path)
+
+
+def test_a_tree_trains_on_thousands_of_categories(spark):
+    people = spark.range(10_400).selectExpr("id", "string(least(id DIV 2, 5000)) AS firm", "int(id >= 10000) AS y")
+    design = trees.tree_design(Encoder(FeatureTable.pack(people, "id", "y")), min_category_rows=2)
+    scores = frame(trees.decision_tree(design, max_depth=1, min_leaf_rows=100).scores)
+    assert len(design.layout.levels) == 5001 and np.allclose(scores.score, scores.target)
+
+
+def test_boosting_outlasts_setbacks_and_keeps_the_trees_with_the_lowest_loss(design):
+    recipe = BoostingRecipe(learning_rate=0.3, max_trees=200, max_depth=3, min_leaf_rows=5, patience=5)
+    rows = trees.boosting_rows(design, recipe)
+    model, losses = trees.grow_boosted(rows, recipe)
+    assert 2 * recipe.patience < len(losses) < recipe.max_trees
+    assert model.getNumTrees == np.argmin(losses) + 1 <= len(losses) - recipe.patience
+    assert model.evaluateEachIteration(rows.where("held_back"))[-1] == pytest.approx(min(losses))
+    still_falling = replace(recipe, learning_rate=0.001, max_trees=12, feature_share=1.0)
+    assert trees.grow_boosted(rows, still_falling)[0].getNumTrees == 12
+
+
+def test_the_network_never_takes_more_passes_than_allowed(puzzle):
+    design = Encoder(puzzle).design(Scaling.STANDARD)
+    assert 20 < dense.fit_neural_net(design, (4,), 20, 50)[1] <= 50
+    assert 2 < dense.fit_neural_net(design, (4,), 20, 12)[1] <= 12
+
+
+def test_every_recipe_enters_the_benchmark_and_shuffled_targets_teach_nothing(puzzle):
+    unrelated = puzzle.rows.withColumn("target", F.expr("IF(target IS NULL, NULL, int(pmod(hash(id), 4) = 0))"))
+    recipes = {"standard": SHORT_RECIPE, "deep": replace(SHORT_RECIPE, max_trees=3, max_depth=6, min_leaf_rows=2)}
+    trainers = benchmark.candidate_models(replace(puzzle, rows=unrelated), recipes)
+    assert {"boosted_trees", "boosted_trees_deep", "cross_validated_boosting"} < set(trainers)
+    assert holdout_area(frame(trainers["cross_validated_boosting_deep"]().scores)) == pytest.approx(0.5, abs=0.03)
+
+
 def test_boosted_scores_and_importances(spark, portfolio, tmp_path):
     scores = frame(candidates.boosted_tree_scores(spark, portfolio, tmp_path))
     assert_everyone_is_scored(scores)
@@ -162,3 +203,10 @@ def test_the_best_candidate_or_blend_is_delivered_despite_failures(spark, puzzle
     assert set(delivered.model_name) == {compared.model_id[0]}
     assert np.allclose(delivered.validation_roc_auc, compared.roc_auc[0])
     assert sorted(report(tmp_path, "submission").id) == sorted(delivered.id) == list(range(5800, 6000))
+
+    measures = report(tmp_path, "operating_measures").set_index("model_id").loc["a"]
+    holdout = frame(trainers["a"]().scores).query("split_name == 'holdout'")
+    assert measures.lift_top_5 == pytest.approx(holdout.nlargest(50, "score").target.mean() / holdout.target.mean())
+    flagged = (holdout.score >= measures.best_youden_threshold).groupby(holdout.target).mean()
+    assert measures.best_youden == pytest.approx(flagged[1] - flagged[0])
+    assert 0 < measures.ece <= measures.mce and 0 < measures.best_f1 < 1
