@@ -43,7 +43,7 @@ class Sharding:
     broadcast_words: int = 1_000_000
     # A shard through which more words than this are streamed is copied to several tasks.
     stream_words: int = 500_000
-    # An anchor with more distinct runs would swell its shard. Its windows are routed by their own hashes instead.
+    # An anchor with more distinct runs would swell the shard of its neighbours, and is placed by itself.
     anchor_variants: int = 64
 
 
@@ -107,8 +107,9 @@ def _stretches(texts: DataFrame, spans: DataFrame) -> DataFrame:
 def _routed_stretches(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
     """The reference and the stretches to stream, told apart by ``is_reference``. Equal windows share a ``home``."""
     runs = _shared_runs(texts.selectExpr("*", "0L AS start"), window, math.ceil(window / 3))
+    # Where even one anchor's distinct runs overflow a shard, its windows are routed by their own hashes instead.
     variety = aggregate(runs, ["anchor"], {"variants": "count(DISTINCT variant)"})
-    crowded = store(variety.where(f"variants > {sharding.anchor_variants}"))
+    crowded = store(variety.where(f"variants > {sharding.shard_words // window}"))
     if not crowded.isEmpty():
         marked = look_up(runs, crowded, "anchor", "left")
         again = _stretches(texts, marked.where("variants IS NOT NULL").select("doc_key", "start", "stop"))
@@ -118,7 +119,8 @@ def _routed_stretches(texts: DataFrame, window: int, sharding: Sharding) -> Data
     originals = store(aggregate(runs.where("doc_key.doc_id < last_id"), ["anchor", "variant"], originals))
     # A long document is home to several parts, each with few enough anchors for one shard.
     part_words = max(sharding.shard_words // sharding.anchor_variants, 1)
-    homes = aggregate(originals, ["anchor"], {"home": f"xxhash64(min(run).doc_key, min(run).start DIV {part_words})"})
+    part = f"xxhash64(min(run).doc_key, min(run).start DIV {part_words})"
+    homes = aggregate(originals, ["anchor"], {"home": f"IF(count(*) > {sharding.anchor_variants}, anchor, {part})"})
     spans = originals.selectExpr("anchor", "run.*", "true AS is_reference").union(
         runs.where("doc_key.doc_id > first_id").selectExpr("anchor", "doc_key", "start", "stop", "false")
     )
