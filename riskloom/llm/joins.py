@@ -12,6 +12,8 @@ from riskloom.operators.frames import aggregate
 from riskloom.operators.joins import fits_broadcast, salted_join
 from riskloom.runtime import store
 
+TILE = ("bucket", "rows", "columns")
+
 
 def measured(findings: DataFrame) -> DataFrame:
     """Store a table that is to be joined one to one, and mark it for broadcast if it turns out small enough."""
@@ -37,14 +39,14 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(keys, F.expr(DOC_KEY) == keys["doc_key"], "left_anti")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, member: str, condition: str, how: str, tile_rows: int) -> DataFrame:
-    """Test ``condition`` on the left and right members of each ``bucket``. Right columns are prefixed ``other_``.
+def tiled(left: DataFrame, right: DataFrame, member: str, tile_size: int, size: str = "1") -> tuple[DataFrame, ...]:
+    """Deal the members of each ``bucket`` into tiles, so that every left one meets every right one in exactly one.
 
-    A bucket is cut into tiles of about ``tile_rows`` by ``tile_rows`` members, which go to different tasks. Only
-    pairs that meet the condition leave a tile, and a semi join stops at a member's first partner in the tile.
+    A tile is named by the columns in ``TILE``, and holds members of about ``tile_size`` in ``size`` from either side.
     """
-    sides = left.selectExpr("bucket", "true AS is_left").union(right.selectExpr("bucket", "false"))
-    tiles = {"rows": f"ceil(count_if(is_left) / {tile_rows})", "columns": f"ceil(count_if(NOT is_left) / {tile_rows})"}
+    sides = left.selectExpr("bucket", f"{size} AS size", "1 AS is_left").union(right.selectExpr("bucket", size, "0"))
+    shares = {"rows": "is_left", "columns": "(1 - is_left)"}
+    tiles = {axis: f"ceil(sum(size * {share}) / {tile_size})" for axis, share in shares.items()}
     with_tiles = _joiner(aggregate(sides, ["bucket"], tiles).where("rows * columns > 1"))
 
     def dealt(side: DataFrame, own: str, copied: str) -> DataFrame:
@@ -54,7 +56,16 @@ def tiled_join(left: DataFrame, right: DataFrame, member: str, condition: str, h
             f"explode(sequence(0L, coalesce({copied}, 1) - 1)) AS {copied}",
         )
 
-    ours, theirs = dealt(left, "rows", "columns"), dealt(right, "columns", "rows")
+    return dealt(left, "rows", "columns"), dealt(right, "columns", "rows")
+
+
+def with_partner(left: DataFrame, right: DataFrame, member: str, condition: str, tile_rows: int) -> DataFrame:
+    """The left members for which a right one in their ``bucket`` meets ``condition``, where it is called ``other_``.
+
+    No pairs are formed: within each of its tiles, a member's search ends at its first partner.
+    """
+    ours, theirs = tiled(left, right, member, tile_rows)
     theirs = theirs.toDF(*(f"other_{name}" for name in theirs.columns))
-    same_tile = " AND ".join(f"{name} = other_{name}" for name in ("bucket", "rows", "columns"))
-    return ours.join(theirs.hint("merge"), F.expr(f"{same_tile} AND {condition}"), how)
+    same_tile = " AND ".join(f"{name} = other_{name}" for name in TILE)
+    matched = ours.join(theirs.hint("merge"), F.expr(f"{same_tile} AND {condition}"), "left_semi")
+    return matched.select(member).distinct()

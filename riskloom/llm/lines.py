@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.expressions import array, literal
 from riskloom.llm.corpus import DOC_KEY, WORD, keyed
 from riskloom.llm.edit_distance import banded_distance
-from riskloom.llm.joins import look_up, measured, tiled_join
+from riskloom.llm.joins import look_up, measured, with_partner
 from riskloom.operators.frames import aggregate
 from riskloom.runtime import store
 
@@ -81,7 +81,7 @@ def _near_repeats(texts: DataFrame, distinct: DataFrame, max_edits: int, tile_ro
     near = f"IF({plausible}, {banded_distance('line', 'other_line', max_edits)}, NULL) <= {max_edits}"
 
     def repeating(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        return store(tiled_join(later, earlier, "place", near, "left_semi", tile_rows).select("place").distinct())
+        return store(with_partner(later, earlier, "place", near, tile_rows))
 
     # A bucket's first line settles its plain variants in linear time. Only the others meet the rest of the bucket.
     firsts = aggregate(entries, ["bucket"], {"place": "min(place)", "is_first": "count(*) > 0"})

@@ -8,7 +8,8 @@
 4. The remaining pairs are confirmed on their full sets of shingles, and links are closed into components.
 
 Members meet their bucket's first node first, which connects a large group of copies in linear time. Only those who
-are then still outside the bucket's main component are compared with all other members, tile by tile.
+are then still outside the bucket's main component meet all other members. That happens in tiles of bounded size,
+from which only links that join two components come out.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ from riskloom.functions.expressions import total
 from riskloom.llm.chunks import DOC_KEY_FIELD, combined, encoded, hashed_words, map_chunks, sliding
 from riskloom.llm.components import connected_components
 from riskloom.llm.corpus import keyed
-from riskloom.llm.joins import look_up, measured, tiled_join, without
+from riskloom.llm.joins import TILE, look_up, measured, tiled, without
 from riskloom.operators.frames import aggregate
-from riskloom.runtime import store
+from riskloom.runtime import shuffle_width, store
 
 # The chance that the bands lose a pair right at the threshold, and the margin that gives the sketches about as much.
 MISS_CHANCE = 1e-6
@@ -44,13 +45,18 @@ class Similarity:
     bands: int = 64
     band_samples: int = 4
     sketch_bits: int = 1024
-    tile_rows: int = 1000
+    # A tile holds about this many shingles from either side.
+    tile_shingles: int = 250_000
 
     @property
     def samples(self) -> int:
         """The number of MinHash samples of a document."""
         return self.bands * self.band_samples
 
+    def links(self, common: int, size: int, other_size: int) -> bool:
+        """Whether two sets with so many shingles in common are linked."""
+        return 100 * common >= self.percent * (size + other_size - common)
+
     def spare_buckets(self) -> int:
         """How many of its buckets a node can leave, as a linked pair is all but sure to share more than that."""
         agree = (self.percent / 100) ** self.band_samples
@@ -134,8 +140,7 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity)
         linked = []
         for texts in zip(encoded(chunk), encoded(chunk, "other_text"), strict=True):
             one, other = (_shingles(text, similarity.shingle_words) for text in texts)
-            common = len(one & other)
-            linked.append(100 * common >= similarity.percent * (len(one) + len(other) - common))
+            linked.append(similarity.links(len(one & other), len(one), len(other)))
         return chunk.column("node").filter(linked), chunk.column("other_node").filter(linked)
 
     others = candidates.selectExpr("node AS other_node", "text AS other_text")
@@ -156,36 +161,66 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``root`` of every ``node`` that is linked to a smaller one."""
-    sought = nodes.select("node", "doc_key", "sketch").join(measured(_bucket_members(nodes, similarity)), "node")
-    sought = store(sought)
-    candidates = store(texts.join(measured(sought.select("doc_key", "node")), "doc_key").dropDuplicates(["node"]))
+def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Enough links of roots to connect all that the tile's strays are linked with, nearest sketches first."""
+    sets = shingle_hashes(encoded(tile), similarity.shingle_words)
+    sketches = tile["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(sets), -1)
+    nodes, roots, is_stray = (tile[name].to_numpy().copy() for name in ("node", "root", "is_stray"))
+    in_main, max_odd_bits = roots == tile["bucket"][0].as_py(), similarity.max_odd_bits()
+    links = []
+    for stray in np.flatnonzero(is_stray):
+        others = np.flatnonzero(~is_stray & (roots != roots[stray]) & (in_main | (nodes < nodes[stray])))
+        odd_bits = np.bitwise_count(sketches[others] ^ sketches[stray]).sum(axis=1)
+        own = sets[stray]
+        for other in others[np.argsort(odd_bits)[: np.count_nonzero(odd_bits <= max_odd_bits)]]:
+            if roots[other] != roots[stray]:
+                common = np.count_nonzero(own.take(own.searchsorted(sets[other]), mode="clip") == sets[other])
+                if similarity.links(common, len(own), len(sets[other])):
+                    links.append(sorted([roots[stray], roots[other]]))
+                    roots[roots == links[-1][1]] = links[-1][0]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other_node"])
+
+
+def _star_links(followers: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links between the members of buckets and their ``first`` nodes."""
     odd_bits = total([f"bit_count(sketch[{at}] ^ other_sketch[{at}])" for at in range(similarity.sketch_bits // 64)])
-    alike = f"{odd_bits} <= {similarity.max_odd_bits()}"
-
-    members = sought.selectExpr("node", "explode(buckets) AS bucket")
-    firsts = aggregate(members, ["bucket"], {"first": "min(node)", "members": "count(*)"}).where("members > 1")
-    followers = store(look_up(members, firsts, "bucket").where("node <> first"))
-    sketches = measured(sought.select("node", "sketch"))
+    sketches = candidates.select("node", "sketch")
     stars = store(followers.selectExpr("node", "first AS other_node").distinct())
     stars = look_up(stars, sketches.toDF("other_node", "other_sketch"), "other_node").join(sketches, "node")
-    pairs = store(stars.where(alike).select("node", "other_node"))
-    roots = connected_components(_confirmed(pairs, candidates, similarity))
+    pairs = store(stars.where(f"{odd_bits} <= {similarity.max_odd_bits()}").select("node", "other_node"))
+    return _confirmed(pairs, candidates, similarity)
 
+
+def _stray_links(followers: DataFrame, roots: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links that join different components within a bucket."""
     rooted = followers.where("members > 2").join(measured(roots), "node", "left")
     rooted = rooted.selectExpr("bucket", "node", "coalesce(root, node) AS root")
     shares = aggregate(rooted, ["bucket", "root"], {"members": "count(*)"})
     mixed = aggregate(shares, ["bucket"], {"main": "max(struct(members, root)).root", "roots": "count(*)"})
-    open_members = store(look_up(rooted, mixed.where("roots > 1"), "bucket").join(sketches, "node"))
-    apart = "root <> other_root AND (other_root = main OR other_node < node)"
-    strays = open_members.where("root <> main")
-    met = tiled_join(strays, open_members, "node", f"{apart} AND {alike}", "inner", similarity.tile_rows)
-    pairs = met.selectExpr("greatest(node, other_node) AS node", "least(node, other_node) AS other_node")
-    pairs = store(pairs.distinct())
-    if pairs.isEmpty():
-        return roots
-    return connected_components(roots.union(_confirmed(pairs, candidates, similarity)))
+    # The buckets of one main component hold much the same nodes, so they are searched as one.
+    members = look_up(rooted, mixed.where("roots > 1"), "bucket").selectExpr("main AS bucket", "node", "root")
+    members = store(members.distinct().join(candidates, "node"))
+
+    # A short text still takes a row of a tile, and its sketch meets all the others.
+    size = f"greatest(n_shingles, {similarity.samples})"
+    strays, others = tiled(members.where("root <> bucket"), members, "node", similarity.tile_shingles, size)
+    tiles = strays.selectExpr("*", "true AS is_stray").unionByName(others.selectExpr("*", "false AS is_stray"))
+    tiles = tiles.repartition(shuffle_width(tiles.sparkSession), *TILE).groupBy(*TILE)
+    return tiles.applyInArrow(lambda tile: _tile_links(tile, similarity), "node long, other_node long")
+
+
+def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``root`` of every ``node`` that is linked to a smaller one."""
+    sought = nodes.select("node", "doc_key", "n_shingles", "sketch")
+    sought = store(sought.join(measured(_bucket_members(nodes, similarity)), "node"))
+    candidates = texts.join(measured(sought.drop("buckets")), "doc_key")
+    candidates = store(candidates.drop("doc_key").dropDuplicates(["node"]))
+
+    members = sought.selectExpr("node", "explode(buckets) AS bucket")
+    firsts = aggregate(members, ["bucket"], {"first": "min(node)", "members": "count(*)"}).where("members > 1")
+    followers = store(look_up(members, firsts, "bucket").where("node <> first"))
+    roots = connected_components(_star_links(followers, candidates, similarity))
+    return connected_components(roots.union(_stray_links(followers, roots, candidates, similarity)))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

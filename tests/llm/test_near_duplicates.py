@@ -31,7 +31,7 @@ def test_groups_equal_those_of_all_pairs(spark):
     texts = [" ".join(words) for words in texts] + [None, "", " \n", "One two", "one\tTWO", "one two three", "É", "é"]
     draw.shuffle(texts)
 
-    found = by_id(near_duplicate_groups(corpus(spark, texts), Similarity(tile_rows=7)))
+    found = by_id(near_duplicate_groups(corpus(spark, texts), Similarity(tile_shingles=2000)))
     assert [tuple(found[at])[1:] for at in range(len(texts))] == brute_force(texts)
 
 
