@@ -22,13 +22,16 @@ MAX_EDITS = 2
 MIN_CHARS = 20
 TILE_ROWS = 500
 
-_OUTER_SPACE = literal(" \t\r\x0b\x0c")
+_OUTER_SPACE = " \t\r\x0b\x0c"
+# Trimming walks through the whole line, so it is left out where there is nothing to trim.
+_IS_PADDED = " OR ".join(f"{end}with(line, {literal(space)})" for end in ("starts", "ends") for space in _OUTER_SPACE)
+_TRIMMED = f"IF({_IS_PADDED}, btrim(line, {literal(_OUTER_SPACE)}), line) AS line"
 
 
 def _lines(texts: DataFrame) -> DataFrame:
     """Each ``line`` without its outer white space, and its ``place``, by which lines are ordered."""
     split = texts.selectExpr("doc_key", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    return split.selectExpr("struct(doc_key, line_no) AS place", f"btrim(line, {_OUTER_SPACE}) AS line")
+    return split.selectExpr("struct(doc_key, line_no) AS place", _TRIMMED)
 
 
 def _buckets(max_edits: int) -> str:
@@ -63,13 +66,14 @@ def _near_repeats(texts: DataFrame, distinct: DataFrame, max_edits: int, tile_ro
 
     # Only lines that met another are read again. One edit flips at most four bits of the parity of letter pairs.
     wanted = aggregate(entries.select("place.*"), ["doc_key"], {"wanted": "collect_set(line_no)"})
-    picked = rf"transform(array(split(text, '\n')), lines -> transform(wanted, at -> struct(at, lines[at])))[0]"
-    pairs = "transform(letters, (letter, at) -> shiftleft(1L, hash(letter, get(letters, at + 1))))"
-    parity = f"transform(array(split(line, '')), letters -> aggregate({pairs}, 0L, (odd, pair) -> odd ^ pair))[0]"
+    picked = r"transform(array(split(text, '\n')), lines -> transform(wanted, at -> struct(at, lines[at])))[0]"
+    flipped = "(odd, at) -> odd ^ shiftleft(1L, hash(substr(wide, at, 8)))"
+    pairs = f"aggregate(sequence(1, length(wide), 4), 0L, {flipped})"
+    parity = f"transform(array(encode(line, 'UTF-32')), wide -> {pairs})[0]"
     lines = (
         texts.join(measured(wanted), "doc_key")
         .selectExpr("doc_key", f"inline({picked}) AS (line_no, line)")
-        .selectExpr("struct(doc_key, line_no) AS place", f"btrim(line, {_OUTER_SPACE}) AS line")
+        .selectExpr("struct(doc_key, line_no) AS place", _TRIMMED)
         .selectExpr("*", f"{parity} AS parity")
     )
     members = store(entries.join(lines, "place"))
