@@ -32,8 +32,9 @@ SHINGLE_WORDS = 3
 MAX_STRIDE = 4
 # Long documents are fingerprinted in overlapping sections.
 SECTION_WORDS = 3072
-# The lowest bit of each byte. One long holds eight of the 64 bit counters of a SimHash.
-_LANES = 0x0101010101010101
+# One long holds eight of the 64 bit counters of a SimHash in its bytes, or sixteen small ones in its nibbles.
+_BYTE_ONES = 0x0101010101010101
+_NIBBLE_ONES = 0x1111111111111111
 
 _MATCH_COLUMNS = "doc_key struct<doc_id: bigint, digest: bigint>, item_id long, first_word int, similarity double"
 
@@ -73,11 +74,27 @@ class Search:
         )
 
 
-def window_widths(stride: int) -> dict[int, tuple[int, int]]:
-    """The widths that windows can have. Each is two runs of a power of two of strides, given by the exponents."""
-    runs = ((first, second) for first in range(6) for second in range(max(first - 1, 0), first + 1))
-    widths = {stride * (2**first + 2**second): (first, second) for first, second in runs}
-    return {width: own for width, own in sorted(widths.items()) if width + stride <= PASSAGE_WORDS}
+def window_widths(stride: int) -> dict[int, int]:
+    """The widths that windows can have, each with its level: it is two or three runs of 2 ** level strides."""
+    widths = {stride * 2**level * runs: level for level in range(5) for runs in (2, 3)}
+    return {width: level for width, level in widths.items() if width + stride <= PASSAGE_WORDS}
+
+
+def _masked(value: str, shift: int, mask: int) -> str:
+    return f"({f'shiftright({value}, {shift})' if shift else value} & {mask}L)"
+
+
+def _stride_counts(stride: int) -> str:
+    """For each stride of the array ``words``, eight longs that count how many of its features have each bit."""
+    words = [f"words[at + {word}]" for word in range(stride + 1)]
+    features = (f"IF(length({own}) > 3, xxhash64({own}), xxhash64({own}, {after}))" for own, after in pairwise(words))
+    nibbles = (
+        " + ".join(_masked(f"hashes.col{word + 1}", lane, _NIBBLE_ONES) for word in range(stride)) for lane in range(4)
+    )
+    widened = (_masked(f"small.col{lane % 4 + 1}", lane // 4 * 4, 15 * _BYTE_ONES) for lane in range(8))
+    hashed = f"transform(sequence(0, size(words) - {stride + 1}, {stride}), at -> struct({', '.join(features)}))"
+    counted = f"transform({hashed}, hashes -> struct({', '.join(nibbles)}))"
+    return f"transform({counted}, small -> struct({', '.join(widened)}))"
 
 
 def window_fingerprints(texts: DataFrame, widths: list[int], stride: int) -> DataFrame:
@@ -85,48 +102,35 @@ def window_fingerprints(texts: DataFrame, widths: list[int], stride: int) -> Dat
 
     A word of up to three letters is hashed with its successor, because alone it would pull all fingerprints
     together. So a window needs one more word after it. Bit counts of strides are summed by doubling, after which
-    a window of any width is the sum of two entries.
+    a window of any width is the sum of two or three entries.
     """
-    runs = {width: window_widths(stride)[width] for width in widths}
-    levels = 1 + max(first for first, _ in runs.values())
-    # Each step goes through a generator or has several users, which keeps the optimizer from repeating it in a loop.
-    words = [f"words[at + {word}]" for word in range(stride + 1)]
-    features = (f"IF(length({own}) > 3, xxhash64({own}), xxhash64({own}, {after}))" for own, after in pairwise(words))
-    hashed = f"transform(sequence(0, size(words) - {stride + 1}, {stride}), at -> struct({', '.join(features)}))"
-    lanes = (
-        " + ".join(f"(shiftright(hashes.col{word + 1}, {lane}) & {_LANES}L)" for word in range(stride))
-        for lane in range(8)
-    )
-    per_stride = f"transform({hashed}, hashes -> struct({', '.join(lanes)}))"
-    counted = texts.selectExpr("*", f"explode(IF(size(words) > {stride}, array({per_stride}), NULL)) AS level_0")
+    levels = {width: window_widths(stride)[width] for width in widths}
+    # Coming from a generator keeps the counts from being inlined into the loops that read them.
+    counts = f"explode(IF(size(words) > {stride}, array({_stride_counts(stride)}), NULL)) AS level_0"
+    counted = texts.selectExpr("*", counts)
     added = ", ".join(f"head.col{lane + 1} + tail.col{lane + 1}" for lane in range(8))
-    for level in range(1, levels):
-        below = f"level_{level - 1}"
-        following = f"slice({below}, {2 ** (level - 1) + 1}, size({below}))"
-        doubled = f"zip_with({below}, {following}, (head, tail) -> struct({added}))"
-        counted = counted.selectExpr("*", f"{doubled} AS level_{level}")
-    all_levels = ", ".join(f"level_{level}" for level in range(levels))
-    counted = counted.selectExpr(*texts.columns, "size(level_0) AS strides", f"concat({all_levels}) AS counts")
-
-    shapes = [
-        {"width": width, "long_run": first, "short_run": second, "bias": (63 - width // 2) * _LANES}
-        for width, (first, second) in runs.items()
-    ]
-    spare = f"strides - int(width DIV {stride})"
+    for level in range(max(levels.values())):
+        following = f"slice(level_{level}, {2**level + 1}, size(level_{level}))"
+        doubled = f"zip_with(level_{level}, {following}, (head, tail) -> struct({added}))"
+        counted = counted.selectExpr("*", f"{doubled} AS level_{level + 1}")
+
+    shapes = [{"width": width, "run": 2**own, "bias": (63 - width // 2) * _BYTE_ONES} for width, own in levels.items()]
+    chosen = " ".join(f"WHEN {2**level} THEN level_{level}" for level in set(levels.values()))
+    spare = f"size(level_0) - int(width DIV {stride})"
     windows = (
         counted.selectExpr("*", f"inline({literal(shapes)})")
+        .selectExpr("*", f"CASE run {chosen} END AS counts")
         .selectExpr("*", f"explode(IF({spare} >= 0, sequence(0, {spare}), NULL)) AS step")
         .selectExpr(
             "*",
-            "get(counts, long_run * strides + step) AS head",
-            "get(counts, short_run * strides + step + shiftleft(1, long_run)) AS tail",
+            "get(counts, step) AS one",
+            "get(counts, step + run) AS two",
+            f"IF(width = 3 * run * {stride}, get(counts, step + 2 * run), NULL) AS three",
         )
     )
     # With the bias, a counter reaches 64 exactly when more than half of the window's features have its bit.
-    majorities = " | ".join(
-        f"shiftleft(shiftright(head.col{lane + 1} + tail.col{lane + 1} + bias, 6) & {_LANES}L, {lane})"
-        for lane in range(8)
-    )
+    sums = (f"one.col{lane} + two.col{lane} + coalesce(three.col{lane}, 0L) + bias" for lane in range(1, 9))
+    majorities = " | ".join(f"shiftleft({_masked(own, 6, _BYTE_ONES)}, {lane})" for lane, own in enumerate(sums))
     fingerprint = f"coalesce({majorities}, 0L) AS fingerprint"
     return windows.selectExpr(*texts.columns, f"step * {stride} AS position", "width", fingerprint)
 
