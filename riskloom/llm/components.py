@@ -8,24 +8,29 @@ from riskloom.llm.joins import look_up
 from riskloom.operators.frames import aggregate
 from riskloom.runtime import store
 
+# No step adds edges, so the number of links says how many tasks each of the many steps is worth.
+_TASK_EDGES = 500_000
 
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return aggregate(edges, ["node"], {"lowest": "min(parent)"})
 
+def _lowest_parents(edges: DataFrame, tasks: int) -> DataFrame:
+    return aggregate(edges, ["node"], {"lowest": "min(parent)"}).coalesce(tasks)
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    lifted = look_up(edges, _lowest_parents(edges).withColumnRenamed("node", "parent"), "parent", "left")
-    return store(lifted.selectExpr("node", "coalesce(lowest, parent) AS parent").distinct())
 
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
+    lifted = look_up(edges, _lowest_parents(edges, tasks).withColumnRenamed("node", "parent"), "parent", "left")
+    return store(lifted.selectExpr("node", "coalesce(lowest, parent) AS parent").distinct().coalesce(tasks))
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    joined = look_up(edges, _lowest_parents(edges), "node")
-    return store(joined.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent").distinct())
 
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
+    joined = look_up(edges, _lowest_parents(edges, tasks), "node")
+    moved = joined.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
+    return store(moved.distinct().coalesce(tasks))
 
-def _are_stars(edges: DataFrame) -> bool:
+
+def _are_stars(edges: DataFrame, tasks: int) -> bool:
     ends = edges.selectExpr("posexplode(array(parent, node)) AS (is_child, id)")
-    return aggregate(ends, ["id"], {"inner": "max(is_child) = 1 AND count(*) > 1"}).where("`inner`").isEmpty()
+    unsettled = aggregate(ends, ["id"], {"is_unsettled": "max(is_child) = 1 AND count(*) > 1"}).where("is_unsettled")
+    return unsettled.coalesce(tasks).isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,6 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("one", "other").where("one <> other")
     edges = store(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent").distinct())
-    while not _are_stars(edges):
-        edges = _large_star(_small_star(edges))
+    tasks = edges.count() // _TASK_EDGES + 1
+    while not _are_stars(edges, tasks):
+        edges = _large_star(_small_star(edges, tasks), tasks)
     return edges.selectExpr("node", "parent AS root")
