@@ -63,9 +63,15 @@ def threshold_table(
     cutoffs = [("probability", level, _fixed_cutoff(level / 100)) for level in levels]
     cutoffs += [("top_percentile", share, _top_cutoff(share)) for share in shares]
     records = ({"threshold_type": literal(kind), "level_pct": literal(pct), **sums} for kind, pct, sums in cutoffs)
+    distribution = score_distribution(labelled_scores(scores, CURVE_MARGIN))
+    return with_classification_measures(aggregate_records(distribution, MODEL, records))
+
+
+def with_classification_measures(counts: DataFrame) -> DataFrame:
+    """Add the usual measures to confusion matrices of ``tp``, ``fp``, ``fn`` and ``tn``."""
     margins = "sqrt(double(tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))"
     return derive(
-        aggregate_records(score_distribution(labelled_scores(scores, CURVE_MARGIN)), MODEL, records),
+        counts,
         {
             "flagged_rate": "(tp + fp) / (tp + fp + fn + tn)",
             "accuracy": "(tp + tn) / (tp + fp + fn + tn)",

@@ -1,4 +1,4 @@
-"""Choosing the champion model and delivering its governance pack."""
+"""The evaluation pack of all scored models, and the governance pack of their champion."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.evaluation import calibration, discrimination, monitoring, thresholds
+from riskloom.evaluation.comparison import full_comparison
 from riskloom.evaluation.scores import MODEL
 from riskloom.operators.frames import aggregate, union_all
 from riskloom.plans.governance.tables import COHORT_COLUMN, FAIRNESS_FEATURES, read_scores, scored_applicants
@@ -74,3 +75,25 @@ def model_governance_report(spark: SparkSession, data_dir: str, output_dir: str
     """The governance pack of the best scored model: policy value, bands, fairness, back-test and stability."""
     applicants = labelled_applicants(RawTables(spark, data_dir))
     return governance_pack(read_scores(spark, data_dir), applicants, Reports(spark, output_dir))
+
+
+def model_evaluation_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, byte_order_mark: bool = True
+) -> DataFrame:
+    """Compare all scored models on discrimination, calibration, lift and their errors at three cut-offs.
+
+    Writes that comparison, the threshold table, the curves and the calibration tables as CSV for spreadsheets.
+    """
+    scores, reports = read_scores(spark, data_dir), Reports(spark, output_dir, byte_order_mark)
+    written = reports.keep_all(
+        {
+            "model_comparison": lambda: full_comparison(scores, CUSTOMER),
+            "threshold_analysis": lambda: thresholds.with_error_rates(thresholds.threshold_table(scores)),
+            "roc_pr_curve_points": lambda: discrimination.curve_points(scores),
+            "calibration_deciles": lambda: calibration.with_hosmer_lemeshow(
+                calibration.calibration_bins(scores, CUSTOMER)
+            ),
+        }
+    )
+    reports.csv("calibration_error_tests", calibration.calibration_errors(written["calibration_deciles"]))
+    return written["model_comparison"]

@@ -26,10 +26,14 @@ logger = logging.getLogger(__name__)
 
 
 class Reports:
-    """Writes named outputs below one folder. Writing a name again replaces that output only."""
+    """Writes named outputs below one folder. Writing a name again replaces that output only.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    Unless ``byte_order_mark`` says whether CSV files start with one, the session's setting does.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, byte_order_mark: bool | None = None):
         self.spark = spark
+        self.byte_order_mark = byte_order_mark
         self.folder = str(folder).rstrip("/") if folder else fresh_folder(spark, "reports")
         self.written: dict[str, str] = {}
 
@@ -40,7 +44,8 @@ class Reports:
 
     def csv(self, name: str, table: DataFrame) -> None:
         """Write a report as CSV with a header line, also when it has no rows."""
-        if self.spark.conf.get(BYTE_ORDER_MARK_SETTING, "false").lower() == "true":
+        by_setting = self.spark.conf.get(BYTE_ORDER_MARK_SETTING, "false").lower() == "true"
+        if by_setting if self.byte_order_mark is None else self.byte_order_mark:
             table = table.toDF("\N{BYTE ORDER MARK}" + table.columns[0], *table.columns[1:])
         table.write.mode("overwrite").options(**CSV_DIALECT).csv(self._register(name, "csv"))
 
