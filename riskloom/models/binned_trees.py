@@ -1,0 +1,94 @@
+"""One boosting tree over binned features, as a task grows and applies it."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+# A feature's bins end at these percentiles, and a last one lies beyond them.
+EDGE_PERCENTS = tuple(range(2, 100, 3))
+BINS = len(EDGE_PERCENTS) + 1
+
+
+@dataclass(frozen=True)
+class TreeRecipe:
+    """How large a model's trees may be, what share of the features each sees, and how far each step goes."""
+
+    max_leaves: int = 64
+    max_depth: int = 64
+    feature_share: float = 1.0
+    learning_rate: float = 0.03
+    min_leaf_rows: int = 40
+    l2: float = 30.0
+
+    def step(self, residuals: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+        """The shortened Newton step of leaves with these sums."""
+        return self.learning_rate * residuals / (curvatures + self.l2)
+
+
+class Tree(NamedTuple):
+    """Each split moves a leaf's rows above a column's cut into a new leaf; each leaf has a value in log-odds."""
+
+    splits: list[tuple[int, int, int]]
+    values: np.ndarray
+
+    def leaves(self, codes: np.ndarray) -> np.ndarray:
+        """The leaf of every row of a matrix of bins."""
+        reached = np.zeros(len(codes), np.int16)
+        for new_leaf, (leaf, column, cut) in enumerate(self.splits, 1):
+            reached[(reached == leaf) & (codes[:, column] > cut)] = new_leaf
+        return reached
+
+    def predict(self, codes: np.ndarray) -> np.ndarray:
+        """What the tree adds to every row's log-odds."""
+        return self.values[self.leaves(codes)]
+
+
+class _Leaf(NamedTuple):
+    rows: np.ndarray
+    depth: int
+    sums: np.ndarray
+    gain: float
+    best_cell: int
+
+
+def grow_tree(
+    codes: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, recipe: TreeRecipe, random: np.random.Generator
+) -> Tree:
+    """Split the leaf that gains most, until the recipe's limits are reached or no split gains anything."""
+    width = max(1, round(recipe.feature_share * codes.shape[1]))
+    columns = random.choice(codes.shape[1], width, replace=False)
+    cells = np.ascontiguousarray(codes[:, columns]) + BINS * np.arange(width)
+
+    def running_sums(rows: np.ndarray) -> np.ndarray:
+        own = cells[rows].ravel()
+        weights = (np.repeat(residuals[rows], width), np.repeat(curvatures[rows], width), None)
+        return np.reshape([np.bincount(own, each, width * BINS) for each in weights], (3, width, BINS)).cumsum(axis=2)
+
+    def merit(sums: np.ndarray) -> np.ndarray:
+        return sums[0] ** 2 / (sums[1] + recipe.l2)
+
+    def examined(rows: np.ndarray, depth: int, left: np.ndarray) -> _Leaf:
+        if depth == recipe.max_depth or len(rows) < 2 * recipe.min_leaf_rows:
+            return _Leaf(rows, depth, left, 0.0, 0)
+        right = left[:, :, -1:] - left
+        gains = merit(left) + merit(right) - merit(left[:, 0, -1])
+        gains[np.minimum(left[2], right[2]) < recipe.min_leaf_rows] = 0.0
+        return _Leaf(rows, depth, left, gains.max(), int(gains.argmax()))
+
+    everyone = np.arange(len(codes))
+    leaves, splits = [examined(everyone, 0, running_sums(everyone))], []
+    while len(leaves) < recipe.max_leaves:
+        at, leaf = max(enumerate(leaves), key=lambda numbered: numbered[1].gain)
+        if leaf.gain <= 0:
+            break
+        column, cut = divmod(leaf.best_cell, BINS)
+        above = codes[leaf.rows, columns[column]] > cut
+        low, high = leaf.rows[~above], leaf.rows[above]
+        low_sums = running_sums(low) if len(low) < len(high) else leaf.sums - running_sums(high)
+        leaves[at] = examined(low, leaf.depth + 1, low_sums)
+        leaves.append(examined(high, leaf.depth + 1, leaf.sums - low_sums))
+        splits.append((at, int(columns[column]), cut))
+    return Tree(splits, recipe.step(*np.transpose([leaf.sums[:2, 0, -1] for leaf in leaves])))

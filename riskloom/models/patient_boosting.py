@@ -1,0 +1,254 @@
+"""Class-balanced boosting for thousands of rounds, stopped by the ROC area of held-back rows.
+
+Spark ML passes over the data for every level of every tree, and cannot add trees to a model. Here all recipes advance
+together, by a stretch of rounds in four passes:
+
+1. Several tasks each draft the splits of a few trees on a fresh random sample, as in stochastic gradient boosting.
+2. Two passes over all rows replace the drafts' leaf values by Newton steps, each tree given those before it.
+3. The rows are checkpointed with their new log-odds.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from riskloom.evaluation.mixtures import candidate_areas
+from riskloom.functions.expressions import literal
+from riskloom.models.binned_trees import BINS, EDGE_PERCENTS, Tree, TreeRecipe, grow_tree
+from riskloom.models.design import FIT, IS_FIT, FeatureTable, Level, collect_levels, indicator_array
+from riskloom.models.encoding import MIN_CATEGORY_ROWS, fit_label_counts, varying_in_fit_rows
+from riskloom.operators.batches import as_matrix, map_batches, sum_batches
+from riskloom.operators.categories import pool_rare
+from riskloom.operators.distribution import FEATURE, array_counts, event_weights, percentiles
+from riskloom.operators.frames import derive
+from riskloom.operators.sampling import SEED, stratified_split
+from riskloom.runtime import checkpoint
+
+HELD_BACK = "held_back"
+# The passes are many and short; smaller tasks than this cost more to start than to run.
+_TASK_ROWS = 5_000
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """When training stops, and how its rounds are laid out in passes.
+
+    A sample has ``row_share`` of the rows, but no more than about ``sample_rows``. With as many ``refits`` as
+    ``stretch_rounds``, leaf values are exactly those of fitting the trees one after the other; each refit comes closer
+    to them as long as ``stretch_rounds`` times the learning rate is below 1.
+    """
+
+    max_rounds: int = 5000
+    patience: int = 200
+    held_back_pct: int = 20
+    stretch_rounds: int = 25
+    samples: int = 5
+    row_share: float = 0.5
+    sample_rows: int = 50_000
+    refits: int = 2
+
+
+@dataclass
+class Booster:
+    """A recipe's trees, and the held-back ROC area after each of them."""
+
+    recipe: TreeRecipe
+    trees: list[Tree] = field(default_factory=list)
+    areas: list[float] = field(default_factory=list)
+
+    @property
+    def best_round(self) -> int:
+        """The first round with the highest ROC area."""
+        return int(np.argmax(self.areas)) + 1 if self.areas else 1
+
+    @property
+    def kept(self) -> list[Tree]:
+        """The trees of the model."""
+        return self.trees[: self.best_round]
+
+    def rounds_due(self, schedule: Schedule) -> int:
+        """How many more rounds it takes before training may stop."""
+        return min(self.best_round + schedule.patience, schedule.max_rounds) - len(self.trees)
+
+    def importances(self, features: Sequence[str]) -> list[tuple[str, float]]:
+        """Each feature's share of the model's splits, highest first."""
+        used = np.array([column for tree in self.kept for _, column, _ in tree.splits], int)
+        shares = np.bincount(used, minlength=len(features)) / max(len(used), 1)
+        return sorted(zip(features, shares.tolist(), strict=True), key=lambda pair: -pair[1])
+
+
+class Boosted(NamedTuple):
+    """Key, ``split_name``, ``target`` and one of ``scores`` per recipe for every row; and the models behind them."""
+
+    rows: DataFrame
+    boosters: list[Booster]
+
+
+def _level_bins(levels: Sequence[Level]) -> np.ndarray:
+    """The bin of each level, by the order of its feature's default rates; a last entry serves unknown labels."""
+    bins = np.zeros(len(levels) + 1, np.uint8)
+    for feature in {level.feature for level in levels}:
+        own = sorted((level.events / level.n, at) for at, level in enumerate(levels) if level.feature == feature)
+        bins[[at for _, at in own]] = np.arange(len(own)) * BINS // len(own)
+    return bins
+
+
+def binned(table: FeatureTable) -> DataFrame:
+    """All rows with one byte of ``codes`` per feature, by bins learned from the fit rows. Gaps join the median."""
+    edges = np.zeros((len(table.numeric), len(EDGE_PERCENTS)))
+    if table.numeric:
+        counts = array_counts(table.rows.where(IS_FIT), "numbers", table.numeric, event_weights("target"))
+        wanted = {f"p{pct}": pct for pct in EDGE_PERCENTS}
+        for row in percentiles(counts, FEATURE, wanted).dropna().collect():
+            edges[table.numeric.index(row.feature)] = [row[name] for name in wanted]
+    medians = edges[:, EDGE_PERCENTS.index(50)]
+    levels = collect_levels(pool_rare(varying_in_fit_rows(fit_label_counts(table)), MIN_CATEGORY_ROWS), table.text)
+    level_bins, identity, texts = _level_bins(levels), [table.key, "split_name", "target"], len(table.text)
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = as_matrix(batch, "numbers", len(edges))
+            filled = np.where(np.isnan(numbers), medians, numbers)
+            labels = level_bins[as_matrix(batch, "levels", texts)]
+            codes = np.column_stack([*map(np.searchsorted, edges, filled.T), labels]).astype(np.uint8)
+            yield batch.select(identity).append_column("codes", pa.array(map(bytes, codes), pa.binary()))
+
+    numbered = indicator_array([f"labels[{slot}]" for slot in range(texts)], table.text, levels)
+    rows = table.rows.selectExpr(*identity, "numbers", f"{numbered} AS levels")
+    return rows.mapInArrow(coded, rows.selectExpr(*identity, "binary(NULL) AS codes").schema)
+
+
+def _codes(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    packed = np.frombuffer(b"".join(batch.column("codes").to_pylist()), np.uint8)
+    return np.asfortranarray(packed.reshape(batch.num_rows, width))
+
+
+def _margins(models: Sequence[Sequence[Tree]], codes: np.ndarray) -> np.ndarray:
+    return np.column_stack([sum((tree.predict(codes) for tree in trees), np.zeros(len(codes))) for trees in models])
+
+
+def _chances(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins / 2)) / 2
+
+
+@dataclass(frozen=True)
+class _Passes:
+    """The passes over rows of ``target``, ``codes`` and one of ``margins`` per recipe."""
+
+    key: str
+    width: int
+    class_rows: tuple[int, int]
+    recipes: Sequence[TreeRecipe]
+    schedule: Schedule
+
+    def _unpacked(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        margins = as_matrix(batch, "margins", len(self.recipes)).T.copy()
+        return _codes(batch, self.width), batch.column("target").to_numpy(), margins
+
+    def _slopes(self, target: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weight, chance = (sum(self.class_rows) / 2 / np.maximum(self.class_rows, 1))[target], _chances(margin)
+        return weight * (target - chance), weight * chance * (1 - chance)
+
+    def draft(self, rows: DataFrame, rounds: Sequence[int], stretch: int) -> list[list[Tree]]:
+        """So many new trees per recipe. An empty sample gives trees of one leaf."""
+        samples = self.schedule.samples
+        share = min(self.schedule.row_share, self.schedule.sample_rows / max(sum(self.class_rows), 1))
+
+        def grow(sample: pa.Table) -> pa.Table:
+            number = sample["sample"][0].as_py()
+            codes, target, margins = self._unpacked(sample.sort_by(self.key).combine_chunks().to_batches()[0])
+            grown = {}
+            for model, (recipe, margin) in enumerate(zip(self.recipes, margins, strict=True)):
+                random = np.random.default_rng([SEED, stretch, number, model])
+                for place in range(number, rounds[model], samples):
+                    grown[model, place] = grow_tree(codes, *self._slopes(target, margin), recipe, random)
+                    margin += grown[model, place].predict(codes)
+            return pa.table({"trees": [pickle.dumps({place: tuple(tree) for place, tree in grown.items()})]})
+
+        is_drawn = f"pmod(xxhash64({SEED}, {stretch}, number, {self.key}), {2**52}L) < {int(share * 2**52)}L"
+        drawn = derive(rows, {"sample": f"explode(filter(sequence(0, {samples - 1}), number -> {is_drawn}))"})
+        parts = drawn.repartition(2 * samples, "sample").groupBy("sample").applyInArrow(grow, "trees binary")
+        trees = {place: Tree(*tree) for part in parts.collect() for place, tree in pickle.loads(part.trees).items()}
+        bare = Tree([], np.zeros(1))
+        return [[trees.get((model, place), bare) for place in range(count)] for model, count in enumerate(rounds)]
+
+    def refit(self, rows: DataFrame, drafts: list[list[Tree]]) -> list[list[Tree]]:
+        """The same trees with leaf values from all rows."""
+
+        def leaf_sums(batch: pa.RecordBatch) -> list[np.ndarray]:
+            (codes, target, margins), sums = self._unpacked(batch), []
+            for trees, margin in zip(drafts, margins, strict=True):
+                for tree in trees:
+                    leaves, slopes = tree.leaves(codes), self._slopes(target, margin)
+                    sums.append(np.array([np.bincount(leaves, each, len(tree.values)) for each in slopes]))
+                    margin += tree.values[leaves]
+            return sums
+
+        totals = iter(sum_batches(rows, leaf_sums))
+        return [
+            [Tree(tree.splits, recipe.step(*next(totals))) for tree in trees]
+            for recipe, trees in zip(self.recipes, drafts, strict=True)
+        ]
+
+    def advance(self, rows: DataFrame, trees: list[list[Tree]]) -> DataFrame:
+        """The rows with the new trees added to their margins."""
+
+        def margins(batch: pa.RecordBatch) -> np.ndarray:
+            return as_matrix(batch, "margins", len(trees)) + _margins(trees, _codes(batch, self.width))
+
+        return checkpoint(map_batches(rows, [self.key, "target", "codes"], "margins", margins))
+
+
+def _measure_new_rounds(held_back: DataFrame, boosters: Sequence[Booster], width: int) -> None:
+    """Record the exact ROC area after each tree that has none yet; it is 0.5 without both classes."""
+
+    def margins(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        codes = _codes(batch, width)
+        for booster in boosters:
+            margin = _margins([booster.trees[: len(booster.areas)]], codes)[:, 0]
+            for tree in booster.trees[len(booster.areas) :]:
+                margin += tree.predict(codes)
+                yield margin.round(9)
+
+    found = {row.mix: row.roc_auc for row in candidate_areas(held_back, margins).dropna().collect()}
+    owners = [booster for booster in boosters for _ in booster.trees[len(booster.areas) :]]
+    for number, booster in enumerate(owners):
+        booster.areas.append(found.get(number, 0.5))
+
+
+def boost_patiently(table: FeatureTable, recipes: Sequence[TreeRecipe], schedule: Schedule = Schedule()) -> Boosted:
+    """Prepare and train every recipe on a table's fit rows, and score all rows by each one's best round.
+
+    The held-back share of the fit rows shapes neither bins nor trees.
+    """
+    key, width = table.key, len(table.numeric) + len(table.text)
+    part = stratified_split(table.rows.where(IS_FIT), key, "target", {HELD_BACK: schedule.held_back_pct}, FIT)
+    parted = derive(table.rows, {"split_name": f"IF({IS_FIT}, {part}, split_name)"})
+    class_rows = tuple(parted.where(IS_FIT).selectExpr("count_if(target = 0)", "count_if(target = 1)").first())
+    coded = checkpoint(binned(replace(table, rows=parted)).coalesce(sum(class_rows) // _TASK_ROWS + 1))
+    held_back = checkpoint(coded.where(f"split_name = '{HELD_BACK}'").select("target", "codes"))
+    rows = coded.where(IS_FIT).selectExpr(key, "target", "codes", f"{literal([0.0] * len(recipes))} AS margins")
+
+    passes, stretch = _Passes(key, width, class_rows, recipes, schedule), 0
+    boosters = [Booster(recipe) for recipe in recipes]
+    while unfinished := [booster for booster in boosters if booster.rounds_due(schedule)]:
+        while any(rounds := [min(each.rounds_due(schedule), schedule.stretch_rounds) for each in boosters]):
+            trees = passes.draft(rows, rounds, stretch)
+            for _ in range(schedule.refits):
+                trees = passes.refit(rows, trees)
+            rows, stretch = passes.advance(rows, trees), stretch + 1
+            for booster, own in zip(boosters, trees, strict=True):
+                booster.trees += own
+        _measure_new_rounds(held_back, unfinished, width)
+
+    models, identity = [booster.kept for booster in boosters], [key, "split_name", "target"]
+    scored = map_batches(coded, identity, "scores", lambda batch: _chances(_margins(models, _codes(batch, width))))
+    rejoined = derive(scored, {"split_name": f"IF(split_name = '{HELD_BACK}', '{FIT}', split_name)"})
+    return Boosted(checkpoint(rejoined), boosters)

@@ -1,0 +1,113 @@
+"""Boosting in stretches against brute force: splits, leaf values, the stop, and what may shape a model."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from riskloom.models import patient_boosting
+from riskloom.models.binned_trees import BINS, TreeRecipe, grow_tree
+from riskloom.models.design import FIT, IS_FIT, FeatureTable
+from riskloom.models.patient_boosting import HELD_BACK, Schedule, boost_patiently
+from riskloom.operators.frames import derive
+from riskloom.operators.sampling import stratified_split
+from riskloom.runtime import concurrently
+from tests.support import balanced_weights, frame, roc_area, sigmoid
+
+RECIPES = (TreeRecipe(max_leaves=5, learning_rate=0.2), TreeRecipe(max_depth=2, feature_share=0.7, learning_rate=0.2))
+SCHEDULE = Schedule(max_rounds=12, patience=3, stretch_rounds=3, samples=2, refits=3)
+
+
+@pytest.fixture(scope="module")
+def table(spark):
+    people = spark.range(0, 4000, 1, 2).selectExpr(
+        "id", "rand(1) AS a", "rand(2) AS b", "IF(id % 5 = 0, NULL, rand(4)) AS noise", "double(NULL) AS blank",
+        "IF(id = 7, 'unseen', nullif(char(97 + id % 3), 'c')) AS kind",
+    )
+    chance = "0.05 + IF(a > 0.5 AND b > 0.4, 0.6, 0) + IF(kind = 'a', 0.2, 0)"
+    people = people.selectExpr("*", f"IF(id < 3900, int(rand(50) < {chance}), NULL) AS y")
+    return FeatureTable.pack(people, "id", "y", "IF(id < 1000, 'holdout', 'fit')")
+
+
+@pytest.fixture(scope="module")
+def fits(spark, table):
+    targets = {
+        "plain": "target",
+        "other_holdout": "IF(split_name = 'holdout', 1 - target, target)",
+        "shuffled": "0 * target + int(pmod(xxhash64(id), 4) = 0)",
+        "one_class": "0 * target",
+    }
+
+    def fit(target):
+        return lambda: boost_patiently(replace(table, rows=derive(table.rows, {"target": target})), RECIPES, SCHEDULE)
+
+    return concurrently(spark, {name: fit(target) for name, target in targets.items()})
+
+
+def scores_of(fitted):
+    rows = frame(fitted.rows).sort_values("id", ignore_index=True)
+    return rows, np.stack(rows.scores)
+
+
+def holdout_areas(fitted):
+    rows, scores = scores_of(fitted)
+    held_out = rows.split_name == "holdout"
+    return np.array([roc_area(rows.target[held_out], column) for column in scores[held_out].T])
+
+
+def test_a_split_is_the_best_of_all_and_trees_keep_their_limits():
+    random = np.random.default_rng(3)
+    codes, residuals, curvatures = random.integers(0, BINS, (900, 4), np.uint8), random.normal(size=900), np.ones(900)
+
+    def merit(split):
+        above = codes[:, split[1]] > split[2]
+        fit = sum(residuals[side].sum() ** 2 / (side.sum() + 30) for side in (above, ~above))
+        return fit if 40 <= above.sum() <= 860 else 0
+
+    stump = grow_tree(codes, residuals, curvatures, TreeRecipe(max_depth=1), random)
+    assert stump.splits == [max(((0, column, cut) for column in range(4) for cut in range(BINS)), key=merit)]
+    tree = grow_tree(codes, residuals, curvatures, TreeRecipe(max_leaves=7), random)
+    sizes = np.bincount(tree.leaves(codes))
+    assert len(sizes) == 7 and sizes.min() >= 40
+    np.testing.assert_allclose(tree.values, 0.03 * np.bincount(tree.leaves(codes), residuals) / (sizes + 30))
+
+
+def test_leaves_and_areas_match_fitting_one_tree_after_the_other(table, fits):
+    part = stratified_split(table.rows.where(IS_FIT), "id", "target", {HELD_BACK: 20}, FIT)
+    parted = derive(table.rows, {"split_name": f"IF({IS_FIT}, {part}, split_name)"})
+    rows = frame(patient_boosting.binned(replace(table, rows=parted)))
+    codes = np.array([list(row) for row in rows.codes])
+    grows, stops = (rows.split_name.to_numpy() == name for name in (FIT, HELD_BACK))
+    target = rows.target.to_numpy()[grows]
+    for booster in fits["plain"].boosters:
+        margin = np.zeros(len(rows))
+        for tree, area in zip(booster.trees, booster.areas, strict=True):
+            chance, leaves = sigmoid(margin[grows]), tree.leaves(codes[grows])
+            slopes = balanced_weights(target) * [target - chance, chance * (1 - chance)]
+            expected = booster.recipe.step(*(np.bincount(leaves, each) for each in slopes))
+            np.testing.assert_allclose(tree.values, expected, atol=1e-12)
+            margin += tree.predict(codes)
+            assert area == pytest.approx(roc_area(rows.target[stops], margin[stops].round(9)))
+
+
+def test_training_stops_when_patience_or_rounds_run_out_and_keeps_the_best_round(fits):
+    for booster in (booster for fitted in fits.values() for booster in fitted.boosters):
+        waits = (size - 1 - np.argmax(booster.areas[:size]) for size in range(1, len(booster.areas) + 1))
+        stop = next((size for size, wait in enumerate(waits, 1) if wait == SCHEDULE.patience), SCHEDULE.max_rounds)
+        assert len(booster.trees) == stop and booster.areas[len(booster.kept) - 1] == max(booster.areas)
+
+
+def test_it_learns_an_interaction_but_nothing_from_shuffled_targets(table, fits):
+    assert holdout_areas(fits["plain"]).min() > 0.8
+    assert abs(holdout_areas(fits["shuffled"]) - 0.5).max() < 0.07
+    importances = fits["plain"].boosters[0].importances([*table.numeric, *table.text])
+    assert {name for name, _ in importances[:3]} == {"a", "b", "kind"}
+
+
+def test_holdout_targets_shape_no_score(fits):
+    np.testing.assert_array_equal(scores_of(fits["plain"])[1], scores_of(fits["other_holdout"])[1])
+
+
+def test_one_class_still_gives_everyone_a_score(fits):
+    _, scores = scores_of(fits["one_class"])
+    assert scores.shape == (4000, 2) and ((scores > 0) & (scores < 0.5)).all()
