@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.descriptive.runs import build_and_describe, feature_correlation_report
 from riskloom.plans.diagnostics.study import diagnostic_study_run
-from riskloom.plans.governance.report import model_governance_report
+from riskloom.plans.governance.report import model_evaluation_report, model_governance_report
 from riskloom.plans.quality.runs import data_quality_audit, deep_quality_review
 from riskloom.plans.quality.understanding import data_understanding_report
 from riskloom.plans.scoring.benchmark import scoring_benchmark_run
 from riskloom.plans.scoring.candidates import BOOSTING_RECIPES
+from riskloom.plans.scoring.ensemble import out_of_fold_ensemble_run, review_prioritization_run
+from riskloom.plans.scoring.sensitive import sensitive_feature_audit
 from riskloom.runtime import discard_scratch
 from riskloom.session import build_session
 from riskloom.sources.bureau_lines import bureau_csv_ingest
@@ -35,6 +37,10 @@ RUNS = {
     "correlate": feature_correlation_report,
     "diagnose": diagnostic_study_run,
     "score": scoring_benchmark_run,
+    "ensemble": out_of_fold_ensemble_run,
+    "prioritize": review_prioritization_run,
+    "audit-sensitive": sensitive_feature_audit,
+    "evaluate": model_evaluation_report,
     "govern": model_governance_report,
 }
 STREAMS = {

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.expressions import clip, finite
+from riskloom.functions.expressions import clip, finite, literal
 from riskloom.operators.association import with_others
 from riskloom.operators.distribution import cumulate, event_weights, value_counts
-from riskloom.operators.frames import derive
+from riskloom.operators.frames import derive, fan_out
 
 MODEL = ("model_id",)
 
@@ -23,6 +23,11 @@ def as_probability(score: str, margin: float) -> str:
     return clip(score, margin, 1 - margin)
 
 
+def as_models(applicants: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Several score columns as a scores table, in which each column's name is a ``model_id``."""
+    return fan_out(applicants, keep, ({"model_id": literal(name), "score": name} for name in columns))
+
+
 def finite_scores(scores: DataFrame) -> DataFrame:
     """The rows that have a score."""
     return scores.where(f"score IS NOT NULL AND {finite('score')} IS NOT NULL")

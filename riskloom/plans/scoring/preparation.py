@@ -21,6 +21,8 @@ from riskloom.sources.schemas import CUSTOMER, TARGET
 from riskloom.sources.tables import RawTables, Tables, read_table
 
 HOLDOUT_PCT = 20
+# Each takes its percent of the labelled rows that are still left; the rest are fit rows.
+THREE_WAY_SPLIT = {"validation": HOLDOUT_PCT, "calibration": HOLDOUT_PCT}
 SAMPLE_ROWS = 1000
 TARGET_ENCODED = ("occupation_type", "organization_type")
 
@@ -53,9 +55,8 @@ def stratified_split_assignment(
 ) -> DataFrame:
     """Each labelled applicant's split and fold, with equal default rates. Writes the size of each split."""
     train = read_table(spark, data_dir, "application_train").select(CUSTOMER, TARGET)
-    held_out = {"validation": HOLDOUT_PCT, "calibration": HOLDOUT_PCT}
     assignments = {
-        "split_name": lambda: stratified_split(train, CUSTOMER, TARGET, held_out, FIT, seed),
+        "split_name": lambda: stratified_split(train, CUSTOMER, TARGET, THREE_WAY_SPLIT, FIT, seed),
         "fold": lambda: stratified_fold(train, CUSTOMER, TARGET, FOLDS, seed),
     }
     assigned = derive(train, concurrently(spark, assignments))
