@@ -1,4 +1,4 @@
-"""Class-balanced boosting for thousands of rounds, stopped by the ROC area of held-back rows.
+"""Boosting for thousands of rounds, stopped by the ROC area or the log loss of held-back rows.
 
 Spark ML passes over the data for every level of every tree, and cannot add trees to a model. Here all recipes advance
 together, by a stretch of rounds in four passes:
@@ -13,7 +13,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +38,15 @@ _TASK_ROWS = 5_000
 
 @dataclass(frozen=True)
 class Schedule:
-    """When training stops, and how its rounds are laid out in passes.
+    """Whether both classes weigh equally, when training stops, and how its rounds are laid out in passes.
 
     A sample has ``row_share`` of the rows, but no more than about ``sample_rows``. With as many ``refits`` as
     ``stretch_rounds``, leaf values are exactly those of fitting the trees one after the other; each refit comes closer
     to them as long as ``stretch_rounds`` times the learning rate is below 1.
     """
 
+    balanced: bool = True
+    stop_on: Literal["roc_auc", "log_loss"] = "roc_auc"
     max_rounds: int = 5000
     patience: int = 200
     held_back_pct: int = 20
@@ -57,16 +59,16 @@ class Schedule:
 
 @dataclass
 class Booster:
-    """A recipe's trees, and the held-back ROC area after each of them."""
+    """A recipe's trees, and the held-back merit after each of them: the ROC area, or the negated sum of losses."""
 
     recipe: TreeRecipe
     trees: list[Tree] = field(default_factory=list)
-    areas: list[float] = field(default_factory=list)
+    merits: list[float] = field(default_factory=list)
 
     @property
     def best_round(self) -> int:
-        """The first round with the highest ROC area."""
-        return int(np.argmax(self.areas)) + 1 if self.areas else 1
+        """The first round with the highest merit."""
+        return int(np.argmax(self.merits)) + 1 if self.merits else 1
 
     @property
     def kept(self) -> list[Tree]:
@@ -148,12 +150,19 @@ class _Passes:
     recipes: Sequence[TreeRecipe]
     schedule: Schedule
 
+    @property
+    def prior(self) -> float:
+        """The log-odds before the first tree."""
+        others, events = self.class_rows
+        return 0.0 if self.schedule.balanced else float(np.log((events + 0.5) / (others + 0.5)))
+
     def _unpacked(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         margins = as_matrix(batch, "margins", len(self.recipes)).T.copy()
         return _codes(batch, self.width), batch.column("target").to_numpy(), margins
 
     def _slopes(self, target: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weight, chance = (sum(self.class_rows) / 2 / np.maximum(self.class_rows, 1))[target], _chances(margin)
+        weight = (sum(self.class_rows) / 2 / np.maximum(self.class_rows, 1))[target] if self.schedule.balanced else 1.0
+        chance = _chances(margin)
         return weight * (target - chance), weight * chance * (1 - chance)
 
     def draft(self, rows: DataFrame, rounds: Sequence[int], stretch: int) -> list[list[Tree]]:
@@ -206,21 +215,28 @@ class _Passes:
         return checkpoint(map_batches(rows, [self.key, "target", "codes"], "margins", margins))
 
 
-def _measure_new_rounds(held_back: DataFrame, boosters: Sequence[Booster], width: int) -> None:
-    """Record the exact ROC area after each tree that has none yet; it is 0.5 without both classes."""
+def _measure_new_rounds(held_back: DataFrame, boosters: Sequence[Booster], passes: _Passes) -> None:
+    """Record the exact merit after each tree that has none yet. Without both classes, the ROC area is 0.5."""
 
     def margins(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        codes = _codes(batch, width)
+        codes = _codes(batch, passes.width)
         for booster in boosters:
-            margin = _margins([booster.trees[: len(booster.areas)]], codes)[:, 0]
-            for tree in booster.trees[len(booster.areas) :]:
+            margin = passes.prior + _margins([booster.trees[: len(booster.merits)]], codes)[:, 0]
+            for tree in booster.trees[len(booster.merits) :]:
                 margin += tree.predict(codes)
                 yield margin.round(9)
 
-    found = {row.mix: row.roc_auc for row in candidate_areas(held_back, margins).dropna().collect()}
-    owners = [booster for booster in boosters for _ in booster.trees[len(booster.areas) :]]
+    def losses(batch: pa.RecordBatch) -> list[np.ndarray]:
+        sign = 1 - 2 * batch.column("target").to_numpy()
+        return [np.array([np.logaddexp(0, sign * margin).sum() for margin in margins(batch)])]
+
+    if passes.schedule.stop_on == "log_loss":
+        found = dict(enumerate(-sum_batches(held_back, losses)[0]))
+    else:
+        found = {row.mix: row.roc_auc for row in candidate_areas(held_back, margins).dropna().collect()}
+    owners = [booster for booster in boosters for _ in booster.trees[len(booster.merits) :]]
     for number, booster in enumerate(owners):
-        booster.areas.append(found.get(number, 0.5))
+        booster.merits.append(found.get(number, 0.5))
 
 
 def boost_patiently(table: FeatureTable, recipes: Sequence[TreeRecipe], schedule: Schedule = Schedule()) -> Boosted:
@@ -234,9 +250,9 @@ def boost_patiently(table: FeatureTable, recipes: Sequence[TreeRecipe], schedule
     class_rows = tuple(parted.where(IS_FIT).selectExpr("count_if(target = 0)", "count_if(target = 1)").first())
     coded = checkpoint(binned(replace(table, rows=parted)).coalesce(sum(class_rows) // _TASK_ROWS + 1))
     held_back = checkpoint(coded.where(f"split_name = '{HELD_BACK}'").select("target", "codes"))
-    rows = coded.where(IS_FIT).selectExpr(key, "target", "codes", f"{literal([0.0] * len(recipes))} AS margins")
 
     passes, stretch = _Passes(key, width, class_rows, recipes, schedule), 0
+    rows = derive(coded.where(IS_FIT).drop("split_name"), {"margins": literal([passes.prior] * len(recipes))})
     boosters = [Booster(recipe) for recipe in recipes]
     while unfinished := [booster for booster in boosters if booster.rounds_due(schedule)]:
         while any(rounds := [min(each.rounds_due(schedule), schedule.stretch_rounds) for each in boosters]):
@@ -246,9 +262,11 @@ def boost_patiently(table: FeatureTable, recipes: Sequence[TreeRecipe], schedule
             rows, stretch = passes.advance(rows, trees), stretch + 1
             for booster, own in zip(boosters, trees, strict=True):
                 booster.trees += own
-        _measure_new_rounds(held_back, unfinished, width)
+        _measure_new_rounds(held_back, unfinished, passes)
+
+    def scores(batch: pa.RecordBatch) -> np.ndarray:
+        return _chances(passes.prior + _margins([booster.kept for booster in boosters], _codes(batch, width)))
 
-    models, identity = [booster.kept for booster in boosters], [key, "split_name", "target"]
-    scored = map_batches(coded, identity, "scores", lambda batch: _chances(_margins(models, _codes(batch, width))))
+    scored = map_batches(coded, [key, "split_name", "target"], "scores", scores)
     rejoined = derive(scored, {"split_name": f"IF(split_name = '{HELD_BACK}', '{FIT}', split_name)"})
     return Boosted(checkpoint(rejoined), boosters)

@@ -1,5 +1,6 @@
 """The runs that blend, calibrate, audit and compare models, recomputed from their own scores."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -7,13 +8,12 @@ import pandas as pd
 import pytest
 
 from riskloom.models.patient_boosting import Schedule
-from riskloom.models.trees import BoostingRecipe
 from riskloom.operators.frames import derive
 from riskloom.plans.governance.report import model_evaluation_report
 from riskloom.plans.master.applications import all_applicants
 from riskloom.plans.master.recent import summarise_latest
 from riskloom.plans.scoring.ensemble import out_of_fold_ensemble_run, review_prioritization_run
-from riskloom.plans.scoring.sensitive import SENSITIVE_FEATURES, sensitive_feature_audit
+from riskloom.plans.scoring.sensitive import SCHEDULE, SENSITIVE_FEATURES, sensitive_feature_audit
 from riskloom.runtime import local_table
 from riskloom.sources.tables import RawTables
 from tests.portfolio import LABELLED, NEW
@@ -84,14 +84,16 @@ def test_the_ensemble_is_mixed_on_out_of_fold_scores(result, output):
     assert report(output, "out_of_fold_comparison").report_rank.tolist() == [1, 2, 3, 4]
 
 
-@runs(sensitive_feature_audit, recipe=BoostingRecipe(learning_rate=0.2, max_trees=6, min_leaf_rows=20))
+@runs(sensitive_feature_audit, schedule=replace(SCHEDULE, max_rounds=20))
 def test_both_audited_models_flag_their_own_riskiest_tenth(result, output):
     holdout, areas = result[result.split_name == "holdout"], []
     assert len(result) == result.sk_id_curr.nunique() == LABELLED + NEW
     for model in ("full", "blind"):
         score = f"{model}_score"
         assert (result[f"{model}_high_risk"] == (result[score] >= holdout[score].quantile(0.9))).all()
+        assert holdout[score].mean() == pytest.approx(holdout.target.mean(), abs=0.02)
         areas.append(roc_area(holdout.target, holdout[score]))
+    assert min(areas) > 0.6
     assert report(output, "roc_auc_lost").roc_auc_lost[0] == pytest.approx(areas[0] - areas[1])
     assert set(report(output, "fairness_gaps").model_id) == {"full", "blind"}
 

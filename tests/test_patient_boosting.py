@@ -12,7 +12,7 @@ from riskloom.models.patient_boosting import HELD_BACK, Schedule, boost_patientl
 from riskloom.operators.frames import derive
 from riskloom.operators.sampling import stratified_split
 from riskloom.runtime import concurrently
-from tests.support import balanced_weights, frame, roc_area, sigmoid
+from tests.support import balanced_weights, frame, log_loss, roc_area, sigmoid
 
 RECIPES = (TreeRecipe(max_leaves=5, learning_rate=0.2), TreeRecipe(max_depth=2, feature_share=0.7, learning_rate=0.2))
 SCHEDULE = Schedule(max_rounds=12, patience=3, stretch_rounds=3, samples=2, refits=3)
@@ -38,10 +38,11 @@ def fits(spark, table):
         "one_class": "0 * target",
     }
 
-    def fit(target):
-        return lambda: boost_patiently(replace(table, rows=derive(table.rows, {"target": target})), RECIPES, SCHEDULE)
+    def fit(target, schedule=SCHEDULE):
+        return lambda: boost_patiently(replace(table, rows=derive(table.rows, {"target": target})), RECIPES, schedule)
 
-    return concurrently(spark, {name: fit(target) for name, target in targets.items()})
+    by_loss = fit("target", replace(SCHEDULE, balanced=False, stop_on="log_loss"))
+    return concurrently(spark, {"by_loss": by_loss, **{name: fit(target) for name, target in targets.items()}})
 
 
 def scores_of(fitted):
@@ -72,29 +73,32 @@ def test_a_split_is_the_best_of_all_and_trees_keep_their_limits():
     np.testing.assert_allclose(tree.values, 0.03 * np.bincount(tree.leaves(codes), residuals) / (sizes + 30))
 
 
-def test_leaves_and_areas_match_fitting_one_tree_after_the_other(table, fits):
+@pytest.mark.parametrize("balanced", [True, False])
+def test_leaves_and_merits_match_fitting_one_tree_after_the_other(table, fits, balanced):
     part = stratified_split(table.rows.where(IS_FIT), "id", "target", {HELD_BACK: 20}, FIT)
     parted = derive(table.rows, {"split_name": f"IF({IS_FIT}, {part}, split_name)"})
     rows = frame(patient_boosting.binned(replace(table, rows=parted)))
     codes = np.array([list(row) for row in rows.codes])
     grows, stops = (rows.split_name.to_numpy() == name for name in (FIT, HELD_BACK))
     target = rows.target.to_numpy()[grows]
-    for booster in fits["plain"].boosters:
-        margin = np.zeros(len(rows))
-        for tree, area in zip(booster.trees, booster.areas, strict=True):
+    weights, odds = (balanced_weights(target), 1) if balanced else (1, (sum(target) + 0.5) / (sum(1 - target) + 0.5))
+    for booster in fits["plain" if balanced else "by_loss"].boosters:
+        margin = np.full(len(rows), np.log(odds))
+        for tree, merit in zip(booster.trees, booster.merits, strict=True):
             chance, leaves = sigmoid(margin[grows]), tree.leaves(codes[grows])
-            slopes = balanced_weights(target) * [target - chance, chance * (1 - chance)]
+            slopes = weights * np.array([target - chance, chance * (1 - chance)])
             expected = booster.recipe.step(*(np.bincount(leaves, each) for each in slopes))
             np.testing.assert_allclose(tree.values, expected, atol=1e-12)
             margin += tree.predict(codes)
-            assert area == pytest.approx(roc_area(rows.target[stops], margin[stops].round(9)))
+            loss = log_loss(rows.target[stops], sigmoid(margin[stops])) * stops.sum()
+            assert merit == pytest.approx(roc_area(rows.target[stops], margin[stops].round(9)) if balanced else -loss)
 
 
 def test_training_stops_when_patience_or_rounds_run_out_and_keeps_the_best_round(fits):
     for booster in (booster for fitted in fits.values() for booster in fitted.boosters):
-        waits = (size - 1 - np.argmax(booster.areas[:size]) for size in range(1, len(booster.areas) + 1))
+        waits = (size - 1 - np.argmax(booster.merits[:size]) for size in range(1, len(booster.merits) + 1))
         stop = next((size for size, wait in enumerate(waits, 1) if wait == SCHEDULE.patience), SCHEDULE.max_rounds)
-        assert len(booster.trees) == stop and booster.areas[len(booster.kept) - 1] == max(booster.areas)
+        assert len(booster.trees) == stop and booster.merits[len(booster.kept) - 1] == max(booster.merits)
 
 
 def test_it_learns_an_interaction_but_nothing_from_shuffled_targets(table, fits):
