@@ -1,14 +1,13 @@
-"""Finding benchmark items in documents by the SimHash of item-sized windows. Spark SQL only.
+"""Finding benchmark items in documents, whole, cut or edited, by their weighted shingles. Spark SQL only.
 
-1. Every document is covered with windows in the sizes of the items, and each window gets a 64-bit SimHash.
-2. Fingerprints are cut into blocks. Two that differ in at most ``radius`` bits have a block that differs in at most
-   ``radius // blocks``, and the index lists all such variants of the items' blocks. So none within the radius is
-   missed (Norouzi et al., 2012).
-3. A candidate is the stretch of the item's length around such a window. It counts if it holds enough of the item's
-   shingles, weighted by their rarity among the items, so that wording which many items share proves little.
+1. A stretch of a document counts if it holds enough of an item's shingles, weighted by their rarity among the items,
+   so that wording which many items share proves little.
+2. Every shingle of every document is looked up among those of the items. An item's lightest shingles, which together
+   are not enough, make no candidate. Every stretch that counts has one of the others, its anchors, so none is missed.
+3. For a candidate, each stretch that begins with one of the item's shingles is measured.
 
-Windows start every few words, and an item is indexed at every offset. A verbatim copy therefore always has a window
-at distance 0. Case and punctuation are ignored.
+Case and punctuation are ignored. The SimHash of windows and its Hamming index (Norouzi et al., 2012) find windows
+that are nearly equal. The search does not filter by them: a stretch that counts can lie outside any useful radius.
 """
 
 from __future__ import annotations
@@ -29,8 +28,9 @@ from riskloom.runtime import local_table, store
 # A longer item is searched for in overlapping passages of this length, so a part of it is found too.
 PASSAGE_WORDS = 64
 SHINGLE_WORDS = 3
-MAX_STRIDE = 4
-# Long documents are fingerprinted in overlapping sections.
+# A stretch is so many times as long as its passage, which leaves room for inserted words.
+STRETCH_FACTOR = 2
+# Long documents are searched in overlapping sections.
 SECTION_WORDS = 3072
 # One long holds eight of the 64 bit counters of a SimHash in its bytes, or sixteen small ones in its nibbles.
 _BYTE_ONES = 0x0101010101010101
@@ -43,12 +43,13 @@ _MATCH_COLUMNS = "doc_key struct<doc_id: bigint, digest: bigint>, item_id long,
 class Search:
     """How closely a stretch of a document must resemble an item."""
 
+    # These two shape only the Hamming index, not which items are found.
     radius: int = 9
     blocks: int = 5
     min_similarity: float = 0.5
     # Shorter items, such as "Yes", would condemn innocent documents. They are not searched for.
     min_item_words: int = 5
-    # The index is broadcast in parts of at most this many rows of 48 bytes, with one pass over the corpus for each.
+    # The index is broadcast in parts of at most this many times 48 bytes, with one pass over the corpus for each.
     index_rows: int = 1_000_000
 
     def block_masks(self) -> list[tuple[int, int]]:
@@ -171,40 +172,55 @@ def within_radius(windows: DataFrame, index: DataFrame, search: Search) -> DataF
     return probes.join(entries, "key").where(f"bit_count(fingerprint ^ indexed) <= {search.radius}")
 
 
-def _search_part(docs: DataFrame, passages: DataFrame, widths: list[int], stride: int, search: Search) -> DataFrame:
-    shifted = passages.selectExpr("*", f"explode(sequence(0, {stride - 1})) AS phase").selectExpr(
-        "passage",
-        "phase",
-        "width AS own_width",
-        "size(words) AS n_words",
-        f"slice(words, phase + 1, {PASSAGE_WORDS}) AS words",
-    )
-    indexed = window_fingerprints(shifted, widths, stride).where("width = own_width")
-    indexed = indexed.selectExpr("passage", "n_words", "phase + position AS lead", "width", "fingerprint")
+def _shingle_index(passages: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``shingle`` of the passages once, with those that are ``anchored`` by it."""
+    lighter = "sum(weight) OVER (PARTITION BY passage ORDER BY weight, length(shingle), shingle)"
+    uses = passages.selectExpr("passage", "total", "inline(shingles)")
+    uses = uses.selectExpr("*", f"{lighter} / total >= {literal(min_similarity - 1e-9)} AS is_anchor")
+    return aggregate(uses, ["shingle"], {"anchored": "collect_list(IF(is_anchor, passage, NULL))"})
+
 
-    sections = (
+def _candidates(docs: DataFrame, index: DataFrame) -> DataFrame:
+    """Each ``section`` of a document with each ``passage`` that has an anchor in it, and its ``hits`` of the index."""
+    reach = SECTION_WORDS + STRETCH_FACTOR * PASSAGE_WORDS
+    shingle = f"concat_ws(' ', {', '.join(f'get(words, at + {step})' for step in range(SHINGLE_WORDS))})"
+    shingles = (
         keyed(docs)
         .selectExpr("doc_key", f"{plain_words('text')} AS words")
         .selectExpr("*", f"explode(sequence(0, size(words), {SECTION_WORDS})) AS section")
-        .selectExpr("doc_key", "section", f"slice(words, section + 1, {SECTION_WORDS + PASSAGE_WORDS}) AS words")
+        .selectExpr("doc_key", "section", f"slice(words, section + 1, {reach}) AS words")
+        .selectExpr("*", f"explode(sequence(0, greatest(size(words) - {SHINGLE_WORDS}, 0))) AS at")
+        .selectExpr("doc_key", "section", "at", f"{shingle} AS shingle")
+    )
+    found = {
+        "hits": "sort_array(collect_set(struct(at, shingle)))",
+        "anchored": "array_distinct(flatten(collect_set(anchored)))",
+    }
+    sections = aggregate(shingles.join(F.broadcast(index), "shingle"), ["doc_key", "section"], found)
+    return sections.selectExpr("doc_key", "section", "hits", "explode(anchored) AS passage")
+
+
+def _search_part(docs: DataFrame, passages: DataFrame, min_similarity: float) -> DataFrame:
+    passages = passages.selectExpr("*", "aggregate(shingles, 0D, (so_far, entry) -> so_far + entry.weight) AS total")
+    sought = passages.selectExpr(
+        "passage", "item_id", "total", "map_from_entries(shingles) AS weights", "size(words) AS n_words"
     )
-    near = within_radius(window_fingerprints(sections, widths, stride), hamming_index(indexed, search), search)
-    candidates = near.selectExpr(
-        "doc_key",
-        "passage",
-        "section + greatest(position - lead, 0) AS first_word",
-        "array_join(slice(words, greatest(position - lead, 0) + 1, n_words), ' ') AS stretch",
-    ).distinct()
-
-    weight = "aggregate({}, 0D, (total, entry) -> total + entry.weight)".format
-    present = weight("filter(shingles, entry -> array_contains(found, entry.shingle))")
-    found = _shingles("stretch")
+
+    def share(hits: str) -> str:
+        present = f"sort_array(array_distinct({hits}.shingle))"
+        return f"round(aggregate({present}, 0D, (so_far, shingle) -> so_far + weights[shingle]) / total, 9)"
+
+    span = f"{STRETCH_FACTOR} * n_words"
+    stretch = f"filter(slice(own, place + 1, {span}), hit -> hit.at + {SHINGLE_WORDS} <= start + {span})"
     return (
-        candidates.selectExpr("doc_key", "passage", "first_word", "split(stretch, ' ') AS stretch")
-        .selectExpr("doc_key", "passage", "first_word", f"{found} AS found")
-        .join(F.broadcast(passages.select("passage", "item_id", "shingles")), "passage")
-        .selectExpr("doc_key", "item_id", "first_word", f"{present} / {weight('shingles')} AS similarity")
-        .where(f"similarity >= {literal(search.min_similarity)}")
+        _candidates(docs, _shingle_index(passages, min_similarity))
+        .join(F.broadcast(sought), "passage")
+        .selectExpr("*", "filter(hits, hit -> weights[hit.shingle] IS NOT NULL) AS own")
+        .where(f"{share('own')} >= {literal(min_similarity)}")
+        .selectExpr("*", "posexplode(own.at) AS (place, start)")
+        .where(f"start < {SECTION_WORDS}")
+        .selectExpr("doc_key", "item_id", "section + start AS first_word", f"{share(stretch)} AS similarity")
+        .where(f"similarity >= {literal(min_similarity)}")
     )
 
 
@@ -212,23 +228,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     """Where the items of a table of ``item_id`` and ``text`` occur in documents.
 
     Returns ``doc_key``, ``item_id``, the ``first_word`` of the stretch, counted from 0, and its ``similarity``: the
-    weighted share of the item's shingles that it holds. Null and too short items match nothing, repeated items
-    count once, and an item without an id matches under a null id.
+    weighted share of the item's shingles that it holds. Stretches may overlap. Null and too short items match
+    nothing, repeated items count once, and an item without an id matches under a null id.
     """
     spark, passages = docs.sparkSession, _passages(benchmark, search.min_item_words)
-    shortest = passages.selectExpr("min(size(words))").first()[0]
-    if shortest is None:
+    if passages.isEmpty():
         return local_table(spark, [], _MATCH_COLUMNS)
 
-    stride = min(MAX_STRIDE, shortest // 3)
-    fitting = f"array_max(filter({literal(list(window_widths(stride)))}, width -> width + {stride} <= size(words)))"
-    # Items of one width share a part, so that a pass fingerprints few widths.
-    entries = {"entries": f"(size(words) - width) * {len(search.variants())} + size(shingles)"}
-    parts = running_totals(passages.selectExpr("*", f"{fitting} AS width"), [], ["width", "passage"], entries)
+    # A shingle is broadcast twice, in the index and with its passage, at up to about 96 bytes each.
+    parts = running_totals(passages, [], ["passage"], {"entries": "4 * size(shingles)"})
     parts = store(parts.selectExpr("*", f"entries DIV {search.index_rows} AS part"))
     return union_all(
-        store(_search_part(docs, parts.where(f"part = {row.part}"), row.widths, stride, search))
-        for row in aggregate(parts, ["part"], {"widths": "sort_array(collect_set(width))"}).collect()
+        store(_search_part(docs, parts.where(f"part = {row.part}"), search.min_similarity))
+        for row in parts.select("part").distinct().collect()
     )
 
 

@@ -4,6 +4,7 @@ import random
 
 from riskloom.llm import decontamination
 from riskloom.llm.decontamination import Search, contamination, hamming_index, window_fingerprints, within_radius
+from riskloom.llm.lines import remove_repeated_lines
 from tests.llm.support import by_id, corpus, edited, prose, table
 
 
@@ -61,3 +62,14 @@ def test_edited_and_short_items_are_found_and_trivial_ones_ignored(spark):
     found = by_id(contamination(docs, benchmark(spark, [*items, short, ["yes"], None])))
     assert sum(found[at].item_id == at and 0.9 < found[at].similarity < 1 for at in range(60)) >= 54
     assert found[60].contaminated and not found[61].contaminated
+
+
+def test_items_that_lost_an_inner_line_to_line_deduplication_are_dropped(spark):
+    draw = random.Random(10)
+    # Made up for the test: items of three lines, whose middle lines the first document already has.
+    items = [[" ".join(prose(draw, length)) for length in (20, 18, 20)] for _ in range(20)]
+    texts = [[" ".join(prose(draw, 30)), *item, " ".join(prose(draw, 30))] for item in items]
+    docs = remove_repeated_lines(corpus(spark, map("\n".join, [[item[1] for item in items], *texts])))
+    left = {row.doc_id: row.text for row in docs.collect()}
+    assert all(f"{item[0]}\n{item[2]}" in left[at] for at, item in enumerate(items, 1))
+    assert [row.doc_id for row in decontamination.decontaminate(docs, benchmark(spark, items)).collect()] == [0]
