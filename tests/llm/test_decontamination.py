@@ -1,6 +1,9 @@
 """Planted benchmark items, the SimHash itself, and the guarantee of the block index."""
 
 import random
+from collections import Counter
+
+import pytest
 
 from riskloom.llm import decontamination
 from riskloom.llm.decontamination import Search, contamination, hamming_index, window_fingerprints, within_radius
@@ -60,7 +63,7 @@ def test_edited_and_short_items_are_found_and_trivial_ones_ignored(spark):
     short = prose(draw, 5)
     docs = corpus(spark, [*texts, ["so", *short], "yes yes indeed"])
     found = by_id(contamination(docs, benchmark(spark, [*items, short, ["yes"], None])))
-    assert sum(found[at].item_id == at and 0.9 < found[at].similarity < 1 for at in range(60)) >= 54
+    assert sum(found[at].item_id == at and 0.9 < found[at].similarity < 1 for at in range(60)) == 60
     assert found[60].contaminated and not found[61].contaminated
 
 
@@ -73,3 +76,35 @@ def test_items_that_lost_an_inner_line_to_line_deduplication_are_dropped(spark):
     left = {row.doc_id: row.text for row in docs.collect()}
     assert all(f"{item[0]}\n{item[2]}" in left[at] for at, item in enumerate(items, 1))
     assert [row.doc_id for row in decontamination.decontaminate(docs, benchmark(spark, items)).collect()] == [0]
+
+
+def shingles(words):
+    return set(zip(words, words[1:], words[2:], strict=False))
+
+
+@pytest.mark.parametrize("search", [Search(), Search(min_similarity=0.3, index_rows=3000)])
+def test_edited_items_are_found_exactly_as_by_a_scan_of_all_stretches(spark, search):
+    draw = random.Random(11)
+    # Made up for the test: items, half of them with one opening, whose words are replaced, added, cut or torn apart.
+    opening = prose(draw, 6)
+    items = [opening * (at % 2) + prose(draw, draw.randint(9, 58)) for at in range(24)]
+    texts = [prose(draw, decontamination.SECTION_WORDS - 5) + edited(draw, items[0], 1)]
+    for item in items:
+        half = len(item) // 2
+        changed = [["xx" if at % step == 2 else word for at, word in enumerate(item)] for step in (4, 6, 8, 10)]
+        changed += [item[:half] + prose(draw, gap) + item[half:] for gap in (3, len(item) + 4, 150)]
+        changed += [edited(draw, item, 2), item[: half + 1], item[half - 1 :]]
+        texts += [prose(draw, draw.randint(0, 9)) + own + prose(draw, draw.randint(0, 9)) for own in changed]
+
+    uses, expected = Counter(shingle for item in items for shingle in shingles(item)), {}
+    for item_id, item in enumerate(items):
+        own = shingles(item)
+        for doc_id, text in enumerate(texts):
+            if own & shingles(text):
+                held = (own & shingles(text[at : at + 2 * len(item)]) for at in range(len(text)))
+                best = max(sum(1 / uses[shingle] for shingle in present) for present in held)
+                expected[doc_id, item_id] = round(best / sum(1 / uses[shingle] for shingle in own), 9)
+
+    leaks = decontamination.find_leaks(corpus(spark, texts), benchmark(spark, items), search).collect()
+    found = {(row.doc_key.doc_id, row.item_id): row.similarity for row in sorted(leaks, key=lambda row: row.similarity)}
+    assert found == pytest.approx({pair: best for pair, best in expected.items() if best >= search.min_similarity})
