@@ -28,6 +28,7 @@ from riskloom.llm.chunks import slices
 from riskloom.llm.corpus import keyed, plain_words
 from riskloom.llm.joins import measured
 from riskloom.llm.logistic import fit_logistic
+from riskloom.llm.near_duplicates import near_duplicate_groups
 from riskloom.operators.frames import aggregate
 from riskloom.runtime import store
 
@@ -145,19 +146,13 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled documents, with one of each family of copies: else every word of a copied text looks telling."""
     labels = aggregate(labels.where("toxic IS NOT NULL"), ["doc_id"], {"label": "max(int(boolean(toxic)))"})
     labelled = keyed(docs, "doc_id").join(measured(labels), "doc_id")
-    shingle = ", ".join(f"get(words, at + {step})" for step in range(5))
-    hashed = labelled.selectExpr("doc_key", "label", f"{plain_words('text')} AS words").selectExpr(
-        "doc_key",
-        "label",
-        f"transform(words, (word, at) -> xxhash64({shingle})) AS hashes",
-        "transform(hashes, value -> shiftleft(value, 32)) AS low_halves",
-    )
-    # Of four MinHash samples, a near copy is all but sure to share one with an earlier member of its family.
-    samples = "array(array_min(hashes), array_max(hashes), array_min(low_halves), array_max(low_halves))"
-    families = hashed.selectExpr("doc_key", "label", f"posexplode({samples}) AS (sample, family)")
-    founders = aggregate(families, ["label", "sample", "family"], {"doc_key": "min(doc_key)"})
-    chosen = aggregate(founders, ["doc_key", "label"], {"founded": "count(*)"}).where("founded = 4")
-    return keyed(docs).join(measured(chosen.drop("founded")), "doc_key")
+    # Different texts may share an id, so each is compared under one made from its whole key.
+    words = f"array_join({plain_words('text')}, ' ') AS text"
+    plain = store(labelled.selectExpr("doc_key AS own_key", "label", "xxhash64(doc_key) AS doc_id", words))
+    families = near_duplicate_groups(plain).selectExpr("doc_key.doc_id", "component_id").distinct()
+    members = plain.drop("text").distinct().join(families, "doc_id")
+    chosen = aggregate(members, ["component_id", "label"], {"doc_key": "min(own_key)"})
+    return keyed(docs).join(measured(chosen.drop("component_id")), "doc_key")
 
 
 def _lexicon(examples: DataFrame, max_terms: int) -> DataFrame:
@@ -188,8 +183,9 @@ def _lexicon(examples: DataFrame, max_terms: int) -> DataFrame:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS) -> ToxicityModel:
-    """Learn from all documents that a table of ``doc_id`` and ``toxic`` labels.
+    """Learn from the documents that a table of ``doc_id`` and ``toxic`` labels.
 
+    Of a group of near copies, as :func:`near_duplicate_groups` confirms them, only the first of each label counts.
     Null labels are ignored, and a document that is labelled both ways is toxic. Without toxic examples every
     document gets the same low score.
     """

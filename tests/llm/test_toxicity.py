@@ -5,7 +5,7 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskloom.llm.toxicity import fit_toxicity, maximal_segments
+from riskloom.llm.toxicity import _examples, fit_toxicity, maximal_segments
 from tests.llm.support import by_id, corpus, edited, prose, table
 
 ABUSE = ["zworp", "quixling", "vexxor", "jhaxwit"]
@@ -47,3 +47,13 @@ def test_unlabelled_documents_are_told_apart_and_passages_located(spark):
     assert found[480].score > 0.5
     assert sorted((own.start, own.stop) for own in strongest) == [(9000, 9004), (18004, 18008)]
     assert found[481].score < 0.5 and 0 <= found[482].score == found[483].score < 0.1
+
+
+def test_only_confirmed_near_copies_of_the_same_label_are_left_out_of_training(spark):
+    draw = random.Random(15)
+    # Made up for the test: 30 texts that share only a footer, and six near copies of another text.
+    footer, copied = prose(draw, 40), prose(draw, 200)
+    texts = [prose(draw, 40) + footer for _ in range(30)] + [edited(draw, copied, 1) for _ in range(6)]
+    docs = corpus(spark, texts).union(corpus(spark, [prose(draw, 50)]))
+    labels = table(spark, [(at, at % 2) for at in range(36)], "doc_id long, toxic int")
+    assert sorted(row.doc_key.doc_id for row in _examples(docs, labels).collect()) == [0, *range(32)]
