@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from functools import cache
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -24,6 +25,8 @@ CONCURRENT_ACTIONS = 8
 _SCRATCH_NAME = f"riskloom-{uuid.uuid4().hex}"
 # What this process has made outside its scratch folder: its checkpoints, and a local session's temporary folder.
 _own_folders: list[str] = []
+# Where this process has put each result of checkpoint() and store().
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 Name = TypeVar("Name")
 Result = TypeVar("Result")
@@ -63,7 +66,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     stored = df.checkpoint()
-    _own_folders.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    _folder_of[stored] = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    _own_folders.append(_folder_of[stored])
     return stored
 
 
@@ -78,7 +82,15 @@ def store(df: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for long tables, which it makes smaller and faster to scan."""
     path = fresh_folder(df.sparkSession, "table")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folder_of[stored] = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free a result of :func:`checkpoint` or :func:`store` that nothing will read again; leave any other table."""
+    if folder := _folder_of.pop(stored, None):
+        files.remove(stored.sparkSession, folder)
 
 
 def shuffle_width(spark: SparkSession) -> int:
