@@ -11,6 +11,7 @@ from riskloom.functions.expressions import literal, quoted
 from riskloom.functions.numbers import parse_as
 from riskloom.operators.frames import derive
 from riskloom.runtime import concurrently, store
+from riskloom.sources.records import NEXT_FIELD, UNQUOTED_FIELD
 from riskloom.sources.reports import Reports
 from riskloom.sources.schemas import CUSTOMER, OUTSIDE_LOAN
 from riskloom.sources.tables import read_table
@@ -26,9 +27,6 @@ LOAN_FIELDS = {
     "amt_credit_sum_debt": "double",
 }
 
-# One field and its comma, directly after the previous one. Possessive, so long lines take linear time.
-_NEXT_FIELD = literal(r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),')
-
 
 def parse_lines(lines: DataFrame, fields: Mapping[str, str], required: str) -> DataFrame:
     """Add the typed fields to every data line, and a ``reason`` to those that must be rejected.
@@ -37,9 +35,8 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str], required: str) -> D
     ``required`` field.
     """
     data = lines.where("line_no <> 1 AND trim(line_text) <> ''")
-    split = derive(data, {"raw": f"regexp_extract_all(concat(line_text, ','), {_NEXT_FIELD}, 1)"})
-    inside_quotes = "replace(substr(field, 2, length(field) - 2), '\"\"', '\"')"
-    texts = f"transform(raw, field -> IF(startswith(field, '\"'), {inside_quotes}, field))"
+    split = derive(data, {"raw": f"regexp_extract_all(concat(line_text, ','), {NEXT_FIELD}, 1)"})
+    texts = f"transform(raw, field -> {UNQUOTED_FIELD})"
     typed = derive(
         derive(split, {"texts": texts}),
         {name: parse_as(f"get(texts, {at})", kind) for at, (name, kind) in enumerate(fields.items())},

@@ -6,14 +6,14 @@ from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.functions.expressions import finite, literal, quoted
 from riskloom.operators.frames import MissingColumnError, per_table
 from riskloom.operators.profiling import content_profile
 from riskloom.runtime import concurrently
 from riskloom.sources import files
-from riskloom.sources.reports import CSV_DIALECT, Reports
+from riskloom.sources.records import read_records
+from riskloom.sources.reports import Reports
 from riskloom.sources.schemas import RAW_SCHEMAS
 from riskloom.sources.tables import MissingInputError
 
@@ -22,9 +22,6 @@ DELIVERED_AS = {"pos_cash_balance": "POS_CASH_balance"}
 
 _ZERO_FRACTION = literal(r"\.0*\z")
 _NO_NUMBER = literal(r"(?i)\A *([+-]?(nan|inf|infinity))? *\z")
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_BLANK = literal(r"\A\s*\z")
-_UNPARSED = "unparsed record"
 
 
 def find_deliveries(spark: SparkSession, csv_dir: str, tables: list[str]) -> dict[str, str]:
@@ -61,34 +58,14 @@ def read_delivery(
 
     Header names match in any case and order, and further columns are ignored. Empty fields, NaN and
     infinities become null. A malformed record or number fails the read, so nothing is lost silently.
-
-    A record ends at a line feed outside quotes. One carriage return at its end belongs to the line end, any other
-    is text, and blank lines are skipped. These rules hold for files of any size.
-
-    Since a quoted value may span lines, each file is read by one task. Declaring that every record is a
-    ``single_line`` lets a plain file be read in parallel pieces; a record that spans lines then fails the read.
-    Files in UTF-16 or UTF-32 cannot be cut at single bytes and are always read whole.
+    :func:`~riskloom.sources.records.read_records` says what a record is.
     """
-    options = {**CSV_DIALECT, "encoding": charset, "lineSep": "\n", "enforceSchema": False}
-    header = spark.read.options(**options, multiLine=True).csv(path).columns
-    fields = {name.removeprefix(_BYTE_ORDER_MARK).strip().lower(): quoted(name) for name in header}
+    records = read_records(spark, path, charset, single_line)
+    fields = {name.strip().lower(): f"fields[{at}]" for at, name in enumerate(records.header)}
     absent = [name for name in columns if name not in fields]
     if absent:
         raise MissingColumnError(f"the header of {path} lacks: {', '.join(absent)}")
-
-    in_pieces = single_line and not charset.upper().startswith(("UTF-16", "UTF-32"))
-    as_text = StructType([StructField(name, StringType()) for name in (*header, _UNPARSED)])
-    reader = spark.read.options(**options, multiLine=not in_pieces, columnNameOfCorruptRecord=_UNPARSED)
-    unparsed, last = quoted(_UNPARSED), quoted(header[-1])
-    malformed = f"raise_error(concat({literal(f'{path} has a malformed record: ')}, {unparsed}))"
-    is_blank = f"concat_ws(',', {', '.join(map(quoted, header))}) RLIKE {_BLANK}"
-    is_record = f"NOT {is_blank}" if len(header) == 1 else "true"
-    records = reader.schema(as_text).csv(path).where(
-        f"CASE WHEN {unparsed} IS NULL THEN {is_record} WHEN {is_blank} THEN false ELSE {malformed} END"
-    )
-    without_line_end = {last: f"IF(endswith({last}, '\\r'), left({last}, length({last}) - 1), {last})"}
-    texts = {name: without_line_end.get(fields[name], fields[name]) for name in columns}
-    return records.selectExpr(*(_typed_field(texts[name], name, kind) for name, kind in columns.items()))
+    return records.rows.selectExpr(*(_typed_field(fields[name], name, kind) for name, kind in columns.items()))
 
 
 def land_deliveries(
@@ -103,7 +80,7 @@ def land_deliveries(
 
     ``charsets`` names the encoding of those tables that are not in UTF-8. Any beyond ISO-8859-1 and the UTF
     family need the session setting ``spark.sql.legacy.javaCharsets``. ``single_line`` names the tables whose
-    records never span lines, so that their files can be split. A rerun replaces the tables.
+    records never span lines, which saves a scan. A rerun replaces the tables.
     """
     deliveries = find_deliveries(spark, csv_dir, list(schemas))
     output = Reports(spark, output_dir)

@@ -56,7 +56,7 @@ def test_the_same_bytes_give_the_same_rows_at_any_size(spark, tmp_path, setting,
         (tmp_path / f"{copies}.csv").write_bytes(f"id,name\n{lines * copies}".encode(charset))
         rows = read_delivery(spark, f"{tmp_path}/{copies}.csv", {"id": "int", "name": "string"}, charset, single_line)
         assert Counter(rows.collect()) == Counter(expected * copies)
-    assert (rows.rdd.getNumPartitions() > 1) == (single_line and charset == "UTF-8")
+    assert rows.rdd.getNumPartitions() > 1
 
 
 def test_records_span_lines_unless_that_is_ruled_out(spark, tmp_path, setting):
