@@ -2,14 +2,16 @@
 
 Each history is reduced to one row per customer before it is joined, so no join can multiply applicants or
 meet a hot key. The summaries leave their aggregation partitioned by customer, and the applicants are
-shuffled once to match: all six joins then run in one stage.
+shuffled once to match: all six joins then run in one stage. Histories that are stored in buckets by customer
+are not shuffled at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import null_count, quoted, ratio, row_summary
 from riskloom.operators.frames import derive
@@ -37,23 +39,31 @@ def _bundled(df: DataFrame, name: str) -> DataFrame:
 
 def _unbundled(bundle: str, name: str) -> str:
     is_count_like = any(token in name for token in COUNT_LIKE_TOKENS)
-    return f"coalesce({bundle}.{name}, 0) AS {name}" if is_count_like else f"{bundle}.{name}"
+    return f"coalesce({bundle}.{name}, 0) AS {name}" if is_count_like else f"{bundle}.{name} AS {name}"
 
 
-def with_histories(applicants: DataFrame, tables: Tables, histories: Iterable[History]) -> DataFrame:
-    """The applicants with each history's summary and a flag telling whether they have that history.
+def with_summaries(applicants: DataFrame, summaries: Mapping[History, Sequence[DataFrame]]) -> DataFrame:
+    """The applicants with each history's :meth:`~History.summaries` and a flag telling whether they have that history.
 
     Each side passes through the joins as one struct, which is copied as a block and not column by column.
     """
     master, columns = _bundled(applicants, "applicant"), [CUSTOMER, "applicant.*"]
-    for history in histories:
-        summary, bundle = history.summarise(tables), f"{history.prefix}summary"
+    for history, (summary, *of_pooled) in summaries.items():
+        bundle = f"{history.prefix}summary"
         master = master.join(_bundled(summary, bundle).hint("merge"), CUSTOMER, "left")
+        for few in of_pooled:
+            master = master.join(F.broadcast(_bundled(few, f"pooled_{bundle}")), CUSTOMER, "left")
+            bundle = f"coalesce({bundle}, pooled_{bundle})"
         columns += [_unbundled(bundle, name) for name in summary.columns if name != CUSTOMER]
         columns.append(f"int({bundle}.{summary.columns[1]} IS NOT NULL) AS {history.flag}")
     return master.selectExpr(*columns)
 
 
+def with_histories(applicants: DataFrame, tables: Tables, histories: Iterable[History]) -> DataFrame:
+    """The applicants with the summaries and flags of some of the tables' histories."""
+    return with_summaries(applicants, {history: history.summaries(tables) for history in histories})
+
+
 def full_master(tables: Tables) -> DataFrame:
     """The master of all applicants, labelled or not."""
     return with_histories(all_applicants(tables), tables, HISTORIES.values())

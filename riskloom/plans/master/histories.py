@@ -95,10 +95,13 @@ _BALANCE_MEASURES = {
 }
 
 
+def _balances_per(key: str, balances: DataFrame) -> DataFrame:
+    return aggregate(balances, [key], {f"bb_{name}": measure for name, (measure, _) in _BALANCE_MEASURES.items()})
+
+
 def balances_per_loan(balances: DataFrame) -> DataFrame:
     """Partial balance measures per outside loan. Months are reduced before they meet the loans' customers."""
-    measures = {f"bb_{name}": measure for name, (measure, _) in _BALANCE_MEASURES.items()}
-    return aggregate(balances, [OUTSIDE_LOAN], measures)
+    return _balances_per(OUTSIDE_LOAN, balances)
 
 
 def merge_balances(partials: DataFrame) -> DataFrame:
@@ -114,6 +117,8 @@ def merge_balances(partials: DataFrame) -> DataFrame:
 
 def summarise_bureau_balance(tables: Tables) -> DataFrame:
     """Monthly statuses of outside loans, carried up to the customer: months observed and in arrears."""
+    if CUSTOMER in tables["bureau_balance"].columns:
+        return merge_balances(_balances_per(CUSTOMER, tables["bureau_balance"]))
     owners = tables["bureau"].select(OUTSIDE_LOAN, CUSTOMER).hint("merge")
     return merge_balances(balances_per_loan(tables["bureau_balance"]).join(owners, OUTSIDE_LOAN))
 
@@ -237,6 +242,12 @@ class History(NamedTuple):
     flag: str
     record_key: tuple[str, ...]
 
+    def summaries(self, tables: Tables) -> list[DataFrame]:
+        """The summary; or, for a table in buckets, that of its buckets and that of its few pooled customers."""
+        name = next(name for name, history in HISTORIES.items() if history == self)
+        parts = tables.parts(name) if isinstance(tables, RawTables) else None
+        return [self.summarise({name: part}) for part in parts if part] if parts else [self.summarise(tables)]
+
 
 HISTORIES = {
     "bureau": History(summarise_bureau, "bureau_", "has_bureau_history", (OUTSIDE_LOAN,)),

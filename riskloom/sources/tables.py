@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.frames import non_finite_to_null, require_columns
 from riskloom.sources import files
+from riskloom.sources.buckets import POOLED, Parts, read_parts
 from riskloom.sources.schemas import RAW_TABLES, SCHEMAS, ddl
 
 Tables = Mapping[str, DataFrame]
@@ -34,7 +35,8 @@ def require_stored_columns(spark: SparkSession, data_dir: str, name: str, column
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema, in which null is the only form of a missing value."""
-    return non_finite_to_null(spark.read.schema(ddl(SCHEMAS[name])).parquet(table_path(data_dir, name)))
+    stored = spark.read.schema(ddl(SCHEMAS[name])).parquet(table_path(data_dir, name))
+    return non_finite_to_null(stored.drop(POOLED))
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -53,9 +55,17 @@ class RawTables(Mapping[str, DataFrame]):
         self.data_dir = data_dir
         self._opened: dict[str, DataFrame] = {}
 
+    def parts(self, name: str) -> Parts | None:
+        """The parts of a table that is stored in buckets by customer; None for any other."""
+        parts = read_parts(self._spark, table_path(self.data_dir, name))
+        return parts and Parts(*(part and non_finite_to_null(part) for part in parts))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = read_table(self._spark, self.data_dir, name)
+            if (parts := self.parts(name)) and parts.pooled is None:
+                self._opened[name] = parts.bucketed.select(*SCHEMAS[name])
+            else:
+                self._opened[name] = read_table(self._spark, self.data_dir, name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
