@@ -119,6 +119,18 @@ def test_isotonic_calibration_matches_the_min_max_formula(spark, portfolio, scor
     assert set(report(tmp_path, "isotonic_validation_effect").stage) == {"before", "after"}
 
 
+def test_ranges_of_scores_are_merged_in_rounds_without_changing_the_curve(spark):
+    blocks = spark.range(0, 4000, 1, 4).selectExpr(
+        "IF(id % 4 = 0, 'small', 'large') AS model_id", "double(id) AS low", "double(id) AS high", "1L AS n",
+        "bigint(rand(1) < id / 4000) AS events",
+    )
+    halfway = frame(recalibration.pooled_ranges(blocks, 32, fan_in=2))
+    at_once = frame(recalibration.pooled_ranges(blocks, 1))
+    assert set(halfway.stretch) == {0, 1} and len(at_once) <= len(halfway) < 100
+    merged = pd.concat(recalibration._pool_violators(own) for _, own in halfway.groupby("model_id"))
+    assert_same_rows(merged, at_once.drop(columns="stretch"), ["model_id", "low"])
+
+
 def test_sketched_discrimination_is_within_its_bound(spark, portfolio, scores):
     rows = []
     for (model, split), own in scores.dropna().groupby(["model_id", "split_name"]):
