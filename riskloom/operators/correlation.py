@@ -66,17 +66,39 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str], at_least: float = 0.0)
     return _long_matrix(df.sparkSession, columns, "pearson", [used, products, squares], at_least)
 
 
-def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _with_target(sums: Sequence[np.ndarray], ranks: DataFrame, own_weight: str, packed: DataFrame) -> list[np.ndarray]:
+    """Border the columns' sums by those with a 0/1 target. Its ranks are linear in it, so value counts suffice."""
+    used, products, squares = (np.pad(matrix, (0, 1)) for matrix in sums)
+    rank = f"ranks[{own_weight}]"
+    terms = {"n": "n", "events": "events", "product": f"events * {rank}", "square": f"n * pow({rank}, 2)"}
+    moments = {name: f"sum({term})" for name, term in terms.items()}
+    for at, n, events, product, square in aggregate(ranks, ["position"], moments).collect():
+        used[at, -1] = used[-1, at] = n
+        products[at, -1] = products[-1, at] = product
+        squares[at, -1], squares[-1, at] = square, events * (n - events) / n
+    n, events = packed.selectExpr("count(*)", "count_if(is_event)").first()
+    used[-1, -1] = n
+    products[-1, -1] = squares[-1, -1] = events * (n - events)
+    return [used, products, squares]
+
+
+def spearman_matrix(df: DataFrame, columns: Sequence[str], target: str | None = None) -> DataFrame:
     """The rank correlation of every ordered pair of columns, ranked anew among the rows having both.
 
     Values are compared at 9 decimals, and ties share their average rank.
 
     Each column is sorted once, as value counts with one weight per partner: the rows in which that partner
-    is present. Partners with the same gaps share a weight. The ranks are then joined back to the rows.
+    is present. Partners with the same gaps share a weight. The ranks are then joined back to the rows. A 0/1
+    ``target`` without gaps is a further column of the matrix that takes no part in that join.
     """
+    if target and not columns:
+        return spearman_matrix(df, [target])
     width = len(columns)
     numbers = array(settled(finite(f"double({quoted(name)})")) for name in columns)
-    packed = checkpoint_spread(df.selectExpr("monotonically_increasing_id() AS row_id", f"{numbers} AS numbers"))
+    is_event = f"{quoted(target)} = 1" if target else "false"
+    packed = checkpoint_spread(
+        df.selectExpr("monotonically_increasing_id() AS row_id", f"{numbers} AS numbers", f"{is_event} AS is_event")
+    )
     in_gaps = (f"IF(numbers[{at}] IS NULL, xxhash64(row_id), NULL)" for at in range(width))
     gaps = list(packed.selectExpr(*(f"struct(count({rows}), bit_xor({rows}))" for rows in in_gaps)).first())
     presence = [f"numbers[{gaps.index(own)}] IS NOT NULL" for own in gaps]
@@ -84,11 +106,13 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     weight_of_partner = [conditions.index(condition) for condition in presence]
     weights = {f"n{at}": f"count_if({condition})" for at, condition in enumerate(conditions)}
 
-    values = cells(packed, "numbers", ["row_id", "numbers"]).where("value IS NOT NULL")
-    counts = store(aggregate(values, ["position", "value"], weights))
+    values = cells(packed, "numbers", ["row_id", "numbers", "is_event"]).where("value IS NOT NULL")
+    classes = {"n": "count(*)", "events": "count_if(is_event)"}
+    counts = store(aggregate(values, ["position", "value"], classes | weights))
     centred_ranks = array(f"{w}_below + ({w} - {w}_total) / 2" for w in weights)
-    ranks = cumulate(counts, ["position"], list(weights)).selectExpr("position", "value", f"{centred_ranks} AS ranks")
-    ranked_values = attach(values.drop("numbers"), ranks, ["position", "value"], "inner")
+    ranks = cumulate(counts, ["position"], list(weights))
+    ranks = store(ranks.selectExpr("position", "value", "n", "events", f"{centred_ranks} AS ranks"))
+    ranked_values = attach(values.drop("numbers", "is_event"), ranks.drop(*classes), ["position", "value"], "inner")
     ranked_rows = aggregate(ranked_values, ["row_id"], {"entries": "collect_list(struct(position, ranks))"})
     depth = len(weights)
 
@@ -106,6 +130,8 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         ]
 
     sums = sum_batches(ranked_rows.select("entries"), moments, shuffle_width(df.sparkSession))
+    if target:
+        columns, sums = [*columns, target], _with_target(sums, ranks, f"{literal(weight_of_partner)}[position]", packed)
     return _long_matrix(df.sparkSession, columns, "spearman", sums)
 
 

@@ -60,7 +60,7 @@ def describe_master(master: DataFrame, reports: Reports) -> DataFrame:
     written = reports.keep_all(
         {
             "descriptive_statistics": statistics,
-            "spearman_matrix": lambda: spearman_matrix(master, [TARGET, *MATRIX_FEATURES]),
+            "spearman_matrix": lambda: spearman_matrix(master, MATRIX_FEATURES, TARGET),
             "quantile_default_rates": quintiles,
             "portfolio_baseline": lambda: portfolio_baseline(master),
         }

@@ -150,7 +150,7 @@ def _well_filled_continuous(features: DataFrame) -> DataFrame:
 def strongest_feature_matrix(master: DataFrame, ranking: DataFrame) -> DataFrame:
     """Rank correlations among the target and the best-ranked continuous features of a stored master."""
     best = _well_filled_continuous(ranking).orderBy("driver_rank").select("feature").take(STRONGEST_FEATURES)
-    return spearman_matrix(master, [*(row.feature for row in best), TARGET])
+    return spearman_matrix(master, [row.feature for row in best], TARGET)
 
 
 def redundant_pairs(master: DataFrame, counts: DataFrame) -> DataFrame:

@@ -98,6 +98,11 @@ def test_correlations_use_the_rows_that_have_both_values(table, rows, method, ma
     assert_same_rows(matrix(table, columns), pd.DataFrame(pairs, columns=["feature_1", "feature_2", "n_used", method]))
 
 
+def test_a_target_borders_the_rank_matrix_with_the_same_values_as_any_column(table):
+    labelled, columns = table.selectExpr("*", "int(x + id % 3 > 1) AS target"), ["x", "y", "z", "empty"]
+    assert_same_rows(spearman_matrix(labelled, columns, "target"), spearman_matrix(labelled, [*columns, "target"]))
+
+
 def test_variance_inflation_is_null_only_for_constant_and_dependent_columns(table):
     columns = table.selectExpr("x", "id", "2 * x - id / 7 AS combined", "1D AS constant", "empty", "z")
     vif = frame(variance_inflation(columns, columns.columns)).set_index("feature").vif
