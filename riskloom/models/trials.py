@@ -48,6 +48,12 @@ class Trial:
         return "failed" if self.error else "not_converged" if self.result and not self.result.converged else "ok"
 
 
+def holdout_metrics(scores: DataFrame) -> DataFrame:
+    """One model's measures over its holdout rows, in one row."""
+    holdout = scores.where(f"split_name = {literal(HOLDOUT)}")
+    return model_metrics(holdout, by=[]).select(*LEAGUE_MEASURES, "lift_top_10")
+
+
 def holdout_measures(scores: DataFrame) -> dict[str, dict]:
     """The measures of each ``model_id`` of a training run, over its holdout rows."""
     metrics = model_metrics(scores.where(f"split_name = {literal(HOLDOUT)}"))

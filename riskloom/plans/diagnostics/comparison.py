@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.evaluation.discrimination import with_likelihood_tests
 from riskloom.evaluation.scores import CURVE_MARGIN, as_probability
 from riskloom.functions.expressions import map_codes
+from riskloom.models.boosting import BoostingRecipe, boosted_trees
+from riskloom.models.codes import encode
 from riskloom.models.design import FIT, HOLDOUT, Design, FeatureTable, Layout
 from riskloom.models.encoding import Encoder, Scaling
+from riskloom.models.extra_trees import Forest, extra_trees
 from riskloom.models.linear import LinearSpec, fit_linear, linear_scores
 from riskloom.models.losses import CLOGLOG, LEAST_SQUARES, PROBIT
-from riskloom.models.trees import BoostingRecipe, boosted_trees, random_forest
-from riskloom.models.trials import Scored, Trial, comparison_table, holdout_measures, run_trials
+from riskloom.models.trees import random_forest
+from riskloom.models.trials import Scored, Trial, comparison_table, holdout_measures, holdout_metrics, run_trials
 from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.sampling import stratified_split
 from riskloom.plans.diagnostics.segments import (
@@ -47,11 +50,15 @@ FEATURE_BLOCKS = {
 MAIN_EFFECTS = tuple(feature for block in FEATURE_BLOCKS.values() for feature in block)
 
 
+def holdout_segments(dataset: DataFrame) -> FeatureTable:
+    """All segments and interactions as features, with a quarter of each class held out."""
+    split = stratified_split(dataset, CUSTOMER, TARGET, {HOLDOUT: HOLDOUT_PCT}, FIT)
+    return FeatureTable.pack(dataset.select(CUSTOMER, TARGET, *MAIN_EFFECTS, *INTERACTIONS), CUSTOMER, TARGET, split)
+
+
 def holdout_design(dataset: DataFrame) -> Design:
     """The indicators of all segments and interactions, learned from three quarters of each class."""
-    split = stratified_split(dataset, CUSTOMER, TARGET, {HOLDOUT: HOLDOUT_PCT}, FIT)
-    features = dataset.select(CUSTOMER, TARGET, *MAIN_EFFECTS, *INTERACTIONS)
-    return Encoder(FeatureTable.pack(features, CUSTOMER, TARGET, split)).design(Scaling.NONE)
+    return Encoder(holdout_segments(dataset)).design(Scaling.NONE)
 
 
 def specifications(layout: Layout) -> dict[str, LinearSpec]:
@@ -114,9 +121,22 @@ def model_family_comparison(spark: SparkSession, data_dir: str, output_dir: str
     return _by_model(compare_models(design, families(design.layout), reports, "model_family_comparison"))
 
 
+def extra_trees_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: Forest = Forest()
+) -> DataFrame:
+    """Labelled applicants' scores from extremely randomised trees on the segments, a non-linear benchmark.
+
+    Writes the holdout measures.
+    """
+    scores = checkpoint(extra_trees(holdout_design(stored_diagnostic_dataset(spark, data_dir)), forest).scores)
+    Reports(spark, output_dir).csv("holdout_metrics", holdout_metrics(scores))
+    return scores
+
+
 def segment_algorithm_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether tree ensembles find more in the segments than a ridge logit: their holdout measures."""
-    design = holdout_design(stored_diagnostic_dataset(spark, data_dir))
+    table = holdout_segments(stored_diagnostic_dataset(spark, data_dir))
+    design, coded = Encoder(table).design(Scaling.NONE), encode(table)
 
     def ridge() -> Scored:
         fits = fit_linear(design.observations(), design.layout, {"ridge": families(design.layout)["ridge"]})
@@ -124,7 +144,8 @@ def segment_algorithm_comparison(spark: SparkSession, data_dir: str) -> DataFram
 
     trainers = {
         "ridge": ridge,
-        "random_forest": partial(random_forest, design, trees=120, min_leaf_rows=80),
-        "boosted_trees": partial(boosted_trees, design, BoostingRecipe(learning_rate=0.05, max_trees=180)),
+        "random_forest": partial(random_forest, coded, trees=120, min_leaf_rows=80),
+        "boosted_trees": partial(boosted_trees, coded, BoostingRecipe(learning_rate=0.05, max_trees=180)),
+        "extra_trees": partial(extra_trees, design),
     }
     return comparison_table(spark, run_trials(spark, trainers)).drop("seconds", "null_log_loss")

@@ -7,19 +7,21 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.models.patient_boosting import Schedule
+from riskloom.models.boosting import BoostingRecipe
 from riskloom.operators.frames import derive
+from riskloom.plans.diagnostics.comparison import extra_trees_scores
 from riskloom.plans.governance.report import model_evaluation_report
 from riskloom.plans.master.applications import all_applicants
 from riskloom.plans.master.recent import summarise_latest
-from riskloom.plans.scoring.ensemble import out_of_fold_ensemble_run, review_prioritization_run
-from riskloom.plans.scoring.sensitive import SCHEDULE, SENSITIVE_FEATURES, sensitive_feature_audit
+from riskloom.plans.scoring.ensemble import RECIPES, out_of_fold_ensemble_run, review_prioritization_run
+from riskloom.plans.scoring.leading import LEADING_RECIPE, leading_boosting_run, leading_inputs
+from riskloom.plans.scoring.sensitive import SENSITIVE_FEATURES, sensitive_feature_audit
 from riskloom.runtime import local_table
 from riskloom.sources.tables import RawTables
 from tests.portfolio import LABELLED, NEW
 from tests.support import assert_same_rows, report, roc_area, runs
 
-SHORT = Schedule(max_rounds=10, patience=10)
+SHORT = [replace(recipe, max_trees=10) for recipe in RECIPES]
 MEMBERS, WEIGHTS = ["score_1", "score_2", "score_3"], ["weight_1", "weight_2", "weight_3"]
 
 
@@ -51,7 +53,7 @@ def test_no_trace_of_the_sensitive_features_is_left_once_they_are_dropped(spark,
     assert_same_rows(*(all_applicants(each).drop(*SENSITIVE_FEATURES) for each in (changed, tables)), ["sk_id_curr"])
 
 
-@runs(review_prioritization_run, schedule=SHORT)
+@runs(review_prioritization_run, recipes=SHORT)
 def test_the_review_queue_follows_from_the_calibrated_blend(result, output):
     calibration, validation, new = (result[result.split_name == name] for name in ("calibration", "validation", "test"))
     assert_best_blend(result, calibration)
@@ -71,7 +73,7 @@ def test_the_review_queue_follows_from_the_calibrated_blend(result, output):
         assert len(report(output, name))
 
 
-@runs(out_of_fold_ensemble_run, schedule=SHORT)
+@runs(out_of_fold_ensemble_run, recipes=SHORT)
 def test_the_ensemble_is_mixed_on_out_of_fold_scores(result, output):
     labelled = result.dropna(subset="target")
     assert_best_blend(result, labelled)
@@ -84,7 +86,7 @@ def test_the_ensemble_is_mixed_on_out_of_fold_scores(result, output):
     assert report(output, "out_of_fold_comparison").report_rank.tolist() == [1, 2, 3, 4]
 
 
-@runs(sensitive_feature_audit, schedule=replace(SCHEDULE, max_rounds=20))
+@runs(sensitive_feature_audit, recipe=BoostingRecipe(max_trees=20))
 def test_both_audited_models_flag_their_own_riskiest_tenth(result, output):
     holdout, areas = result[result.split_name == "holdout"], []
     assert len(result) == result.sk_id_curr.nunique() == LABELLED + NEW
@@ -98,6 +100,33 @@ def test_both_audited_models_flag_their_own_riskiest_tenth(result, output):
     assert set(report(output, "fairness_gaps").model_id) == {"full", "blind"}
 
 
+@runs(leading_boosting_run, recipe=replace(LEADING_RECIPE, learning_rate=0.05, patience=16))
+def test_the_leading_model_is_the_first_with_the_highest_holdout_area(result, output):
+    assert len(result) == result.sk_id_curr.nunique() == LABELLED + NEW and result.score.between(0, 1).all()
+    areas, holdout = report(output, "roc_auc_by_round").set_index("round").roc_auc, result[result.split_name == "holdout"]
+    [(best, stop, area)] = result[["best_round", "stop_round", "best_roc_auc"]].drop_duplicates().to_numpy()
+    assert best == areas.idxmax() and stop == len(areas) == best + 16
+    assert 0.7 < roc_area(holdout.target, holdout.score) == pytest.approx(area, abs=1e-12)
+    assert report(output, "holdout_comparison").roc_auc[0] == pytest.approx(area)
+
+    splits = report(output, "feature_splits")
+    assert splits.splits.is_monotonic_decreasing and splits.feature.is_unique and 0 < splits.splits.sum() <= 35 * best
+    assert {"occupation_type", "freq_occupation_type", "inst_recent12_row_count"} < set(splits.feature)
+    assert_same_rows(report(output, "submission"), result[result.split_name == "test"][["sk_id_curr", "score"]])
+
+
+def test_the_leading_model_needs_both_classes_in_its_holdout(spark, portfolio):
+    with pytest.raises(ValueError, match="both defaulters and other applicants"):
+        leading_inputs({"application_train": RawTables(spark, portfolio)["application_train"].where("target = 0")})
+
+
+@runs(extra_trees_scores)
+def test_extra_trees_keep_the_default_rate_and_rank_the_holdout(result, output):
+    fit, holdout = (result[result.split_name == name] for name in ("fit", "holdout"))
+    assert len(result) == LABELLED and fit.score.mean() == pytest.approx(fit.target.mean(), abs=1e-9)
+    assert 0.55 < roc_area(holdout.target, holdout.score) == pytest.approx(report(output, "holdout_metrics").roc_auc[0])
+
+
 @runs(model_evaluation_report)
 def test_the_comparison_agrees_with_the_single_tables(result, output, defined):
     def assert_agrees(table, names):

@@ -9,11 +9,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.models import dense, trees
+from riskloom.models import network, trees
 from riskloom.models.attribution import boosted_attribution, boosted_leaves
+from riskloom.models.boosting import BoostingRecipe, boost
+from riskloom.models.codes import encode
 from riskloom.models.design import IS_FIT, FeatureTable
 from riskloom.models.encoding import Encoder, Scaling
-from riskloom.models.trees import BoostingRecipe
+from riskloom.models.network import Pass, Training, train_network
 from riskloom.models.trials import Scored, cross_validate
 from riskloom.plans.diagnostics.comparison import segment_algorithm_comparison
 from riskloom.plans.scoring import benchmark, candidates
@@ -36,8 +38,8 @@ def puzzle(spark):
 
 
 @pytest.fixture(scope="module")
-def design(puzzle):
-    return trees.tree_design(Encoder(puzzle))
+def coded(puzzle):
+    return encode(puzzle)
 
 
 def holdout_area(scores):
@@ -52,8 +54,8 @@ def assert_everyone_is_scored(scores):
         assert (members.split_name == "holdout").sum() == round(len(members) / 5)
 
 
-def test_a_decision_tree_finds_the_interaction_with_large_leaves(design):
-    scored = trees.decision_tree(design)
+def test_a_decision_tree_finds_the_interaction_with_large_leaves(coded):
+    scored = trees.decision_tree(coded)
     scores = frame(scored.scores)
     assert holdout_area(scores) > 0.8 and scores[scores.split_name == "fit"].score.value_counts().min() >= 500
     assert {row.feature for row in scored.importances.take(2)} == {"a", "b"}
@@ -76,26 +78,52 @@ def test_tree_and_forest_scores_fail_with_either_model(spark, puzzle, tmp_path,
 
 def test_a_tree_trains_on_thousands_of_categories(spark):
     people = spark.range(10_400).selectExpr("id", "string(least(id DIV 2, 5000)) AS firm", "int(id >= 10000) AS y")
-    design = trees.tree_design(Encoder(FeatureTable.pack(people, "id", "y")), min_category_rows=2)
-    scores = frame(trees.decision_tree(design, max_depth=1, min_leaf_rows=100).scores)
-    assert len(design.layout.levels) == 5001 and np.allclose(scores.score, scores.target)
+    coded = encode(FeatureTable.pack(people, "id", "y"), min_category_rows=2)
+    scores = frame(trees.decision_tree(coded, max_depth=1, min_leaf_rows=100).scores)
+    assert coded.bins > 5001 and np.allclose(scores.score, scores.target)
 
 
-def test_boosting_outlasts_setbacks_and_keeps_the_trees_with_the_lowest_loss(design):
-    recipe = BoostingRecipe(learning_rate=0.3, max_trees=200, max_depth=3, min_leaf_rows=5, patience=5)
-    rows = trees.boosting_rows(design, recipe)
-    model, losses = trees.grow_boosted(rows, recipe)
-    assert 2 * recipe.patience < len(losses) < recipe.max_trees
-    assert model.getNumTrees == np.argmin(losses) + 1 <= len(losses) - recipe.patience
-    assert model.evaluateEachIteration(rows.where("held_back"))[-1] == pytest.approx(min(losses))
-    still_falling = replace(recipe, learning_rate=0.001, max_trees=12, feature_share=1.0)
-    assert trees.grow_boosted(rows, still_falling)[0].getNumTrees == 12
+def test_one_split_divides_a_set_of_categories_and_unseen_ones_still_score(spark):
+    people = spark.range(1300).selectExpr(
+        "id",
+        "CASE WHEN id < 1200 THEN char(97 + id % 12) WHEN id < 1250 THEN 'never seen' END AS trade",
+        "IF(id < 1200, int(id % 12 IN (1, 4, 5, 10)), NULL) AS y",
+    )
+    scores = frame(trees.decision_tree(encode(FeatureTable.pack(people, "id", "y")), 1, 50).scores)
+    labelled = scores.dropna()
+    assert np.allclose(labelled.score, labelled.target) and len(labelled) == 1200 and scores.score.notna().all()
+
+
+def test_a_pass_stalls_unless_it_clearly_beats_all_earlier_ones():
+    def stalls(*accuracies):
+        return network._stalls([Pass(at, 0.0, accuracy) for at, accuracy in enumerate(accuracies, 1)], 1e-4)
+
+    assert (stalls(0.9), stalls(0.9, 0.9001), stalls(0.9, 0.9, 0.8)) == (0, 0, 2)
+    assert stalls(0.9, 0.90006, 0.90012) == stalls(0.9, 0.7, 0.8) == 2
 
 
-def test_the_network_never_takes_more_passes_than_allowed(puzzle):
+def test_the_network_learns_pass_by_pass_within_its_limit(puzzle):
     design = Encoder(puzzle).design(Scaling.STANDARD)
-    assert 20 < dense.fit_neural_net(design, (4,), 20, 50)[1] <= 50
-    assert 2 < dense.fit_neural_net(design, (4,), 20, 12)[1] <= 12
+    trained = train_network(design, Training(hidden=(8,), batches=2, learning_rate=0.1, max_passes=4))
+    losses = [own.training_loss for own in trained.passes]
+    assert len(losses) == 4 and losses == sorted(losses, reverse=True) and holdout_area(frame(trained.scores)) > 0.75
+    with pytest.raises(ValueError, match="too few fit rows"):
+        train_network(replace(design, rows=design.rows.where("id < 1004")))
+
+
+def test_the_network_stops_after_eleven_stalls_and_keeps_its_latest_best_pass(spark, portfolio, tmp_path):
+    scores = frame(candidates.neural_net_early_stop(spark, portfolio, tmp_path))
+    assert_everyone_is_scored(scores)
+    accuracy = report(tmp_path, "training_passes").set_index("pass").stop_accuracy
+    gains = accuracy[~(accuracy < accuracy.cummax().shift() + 1e-4)].index
+    assert np.diff(gains).max(initial=0) <= 11 and set(scores.passes_trained) == {len(accuracy)} == {gains[-1] + 11}
+    assert set(scores.best_pass) == {accuracy[::-1].idxmax()}
+
+    stop = scores[scores.split_name == "stop"]
+    assert ((stop.score > 0.5) == stop.target).mean() == pytest.approx(scores.stop_accuracy[0]) == accuracy.max()
+    for _, members in scores[scores.split_name.isin(["fit", "stop"])].groupby("target"):
+        assert abs((members.split_name == "stop").sum() - len(members) / 10) <= 0.5
+    assert holdout_area(scores) > 0.6
 
 
 def test_every_recipe_enters_the_benchmark_and_shuffled_targets_teach_nothing(puzzle):
@@ -129,9 +157,11 @@ def test_models_on_compressed_features(spark, portfolio, tmp_path):
 def test_comparisons_of_recipes_and_algorithms(spark, portfolio):
     recipes = {"short": SHORT_RECIPE, "invalid": BoostingRecipe(learning_rate=5.0)}
     compared = frame(candidates.boosting_recipe_comparison(spark, portfolio, recipes))
-    assert list(compared.status) == ["ok", "failed"] and compared.roc_auc[0] > 0.65 and "stepSize" in compared.error[1]
+    assert list(compared.status) == ["ok", "failed"] and compared.roc_auc[0] > 0.65
+    assert "learning_rate" in compared.error[1]
     algorithms = frame(segment_algorithm_comparison(spark, portfolio))
-    assert list(algorithms.league_rank) == [1, 2, 3] and (algorithms.roc_auc > 0.55).all()
+    assert list(algorithms.league_rank) == [1, 2, 3, 4] and (algorithms.roc_auc > 0.55).all()
+    assert "extra_trees" in set(algorithms.model_id)
 
 
 def test_cross_validated_scores(spark, portfolio, tmp_path):
@@ -155,15 +185,15 @@ def test_no_fold_model_sees_the_rows_it_scores(puzzle):
     assert np.allclose(scores.score[scores.target.isna()], 0.8 * labelled.id.sum())
 
 
-def test_shapley_values_match_the_sum_over_all_coalitions(design):
-    model = trees.fit_boosted(design, BoostingRecipe(learning_rate=0.3, max_trees=4, feature_share=1.0))
-    attribution, leaves = boosted_attribution(design, model, "id < 12"), boosted_leaves(design, model)
-    features, owner = attribution.features, [feature for feature, _ in design.layout.terms]
-    rows = attribution.rows.join(design.vectors(), "id").join(trees.probability_scores(design, model), "id").collect()
+def test_shapley_values_match_the_sum_over_all_coalitions(coded):
+    booster = boost(coded, BoostingRecipe(learning_rate=0.3, max_trees=4, feature_share=1.0))
+    attribution, leaves, features = boosted_attribution(booster, "id < 12"), boosted_leaves(booster), coded.names
+    rows = attribution.rows.join(coded.rows, "id").join(booster.scores(), "id").collect()
+    assert any(isinstance(turn.left, list) for _, path in leaves for turn in path)
 
     def worth(x, known):
         def passing(turn):
-            return (x[turn.column] <= turn.threshold) == turn.goes_left if owner[turn.column] in known else turn.share
+            return turn.admits(x[turn.column]) if features[turn.column] in known else turn.share
 
         return sum(value * math.prod(map(passing, path)) for value, path in leaves)
 
