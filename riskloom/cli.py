@@ -8,27 +8,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.models.stored_logit import StoredLogit
 from riskloom.plans.descriptive.runs import build_and_describe, feature_correlation_report
+from riskloom.plans.diagnostics.dashboard import dashboard_data_run
 from riskloom.plans.diagnostics.study import diagnostic_study_run
+from riskloom.plans.governance.cases import red_flag_review_cases
 from riskloom.plans.governance.report import model_evaluation_report, model_governance_report
+from riskloom.plans.master.layout import bucketed_master_build
 from riskloom.plans.quality.runs import data_quality_audit, deep_quality_review
 from riskloom.plans.quality.understanding import data_understanding_report
 from riskloom.plans.scoring.benchmark import scoring_benchmark_run
-from riskloom.plans.scoring.candidates import BOOSTING_RECIPES
+from riskloom.plans.scoring.candidates import BOOSTING_RECIPES, train_scoring_model
 from riskloom.plans.scoring.ensemble import out_of_fold_ensemble_run, review_prioritization_run
+from riskloom.plans.scoring.leading import leading_boosting_run
 from riskloom.plans.scoring.sensitive import sensitive_feature_audit
 from riskloom.runtime import discard_scratch
 from riskloom.session import build_session
 from riskloom.sources.bureau_lines import bureau_csv_ingest
+from riskloom.sources.inference import land_undeclared
 from riskloom.sources.landing import land_deliveries
-from riskloom.sources.tables import read_stream, read_table
-from riskloom.streaming.bureau_balance import maintain_balance_features
+from riskloom.sources.tables import RawTables, read_stream, read_table
+from riskloom.streaming.applications import append_scores, arriving_applications
+from riskloom.streaming.bureau_balance import balance_features_table, maintain_balance_features
 from riskloom.streaming.decisions import append_decisions, fixed_cutoffs
 from riskloom.streaming.payments import maintain_payment_checks
 from riskloom.streaming.snapshots import SnapshotTable
 
 RUNS = {
     "land": land_deliveries,
+    "land-undeclared": land_undeclared,
+    "bucket": bucketed_master_build,
     "ingest-bureau": bureau_csv_ingest,
     "overview": data_understanding_report,
     "audit": data_quality_audit,
@@ -36,17 +45,22 @@ RUNS = {
     "build": build_and_describe,
     "correlate": feature_correlation_report,
     "diagnose": diagnostic_study_run,
+    "dashboard": dashboard_data_run,
     "score": scoring_benchmark_run,
+    "boost": leading_boosting_run,
+    "train": train_scoring_model,
     "ensemble": out_of_fold_ensemble_run,
     "prioritize": review_prioritization_run,
     "audit-sensitive": sensitive_feature_audit,
     "evaluate": model_evaluation_report,
     "govern": model_governance_report,
+    "cases": red_flag_review_cases,
 }
 STREAMS = {
     "stream-balances": maintain_balance_features,
     "stream-payments": maintain_payment_checks,
     "stream-decisions": append_decisions,
+    "stream-applications": append_scores,
 }
 
 
@@ -63,12 +77,15 @@ def parser() -> argparse.ArgumentParser:
             command.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
             command.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     commands.choices["build"].add_argument("--skip-master", action="store_true", help="describe the stored master")
+    for name in ("land", "land-undeclared"):
+        commands.choices[name].add_argument(
+            "--charset", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"), help="encoding if not UTF-8"
+        )
     commands.choices["land"].add_argument(
-        "--charset", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"), help="encoding if not UTF-8"
-    )
-    commands.choices["land"].add_argument(
-        "--single-line", nargs="+", default=[], metavar="TABLE", help="no record spans lines, so files can be split"
+        "--single-line", nargs="+", default=[], metavar="TABLE", help="no record spans lines, which saves a scan"
     )
+    commands.choices["bucket"].add_argument("--buckets", type=int, help="by default, the number of shuffle partitions")
+    commands.choices["stream-applications"].add_argument("--model", required=True, help="folder of a stored model")
     commands.choices["score"].add_argument(
         "--recipes", nargs="+", default=["standard"], choices=BOOSTING_RECIPES, help="boosting recipes to enter"
     )
@@ -76,13 +93,17 @@ def parser() -> argparse.ArgumentParser:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    table = SnapshotTable(spark, options.output)
     if options.command == "stream-balances":
         statuses = read_stream(spark, options.inbox, "bureau_balance")
+        table = balance_features_table(spark, options.output)
         query = maintain_balance_features(statuses, read_table(spark, options.data, "bureau"), table, options.every)
     elif options.command == "stream-payments":
         payments = read_stream(spark, options.inbox, "installments_payments")
-        query = maintain_payment_checks(payments, table, options.every)
+        query = maintain_payment_checks(payments, SnapshotTable(spark, options.output), options.every)
+    elif options.command == "stream-applications":
+        model, histories = StoredLogit.load(spark, options.model), RawTables(spark, options.data)
+        applications = arriving_applications(spark, options.inbox)
+        query = append_scores(applications, histories, model, options.output, options.every)
     else:
         scores = read_stream(spark, options.inbox, "model_scores")
         cutoffs = fixed_cutoffs(read_table(spark, options.data, "model_scores"), options.output)
@@ -99,6 +120,10 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     if options.command == "land":
         charsets = dict(options.charset)
         return land_deliveries(spark, options.data, options.output, charsets, single_line=options.single_line)
+    if options.command == "land-undeclared":
+        return land_undeclared(spark, options.data, options.output, dict(options.charset))
+    if options.command == "bucket":
+        return bucketed_master_build(spark, options.data, options.output, options.buckets)
     if options.command == "score":
         recipes = {name: BOOSTING_RECIPES[name] for name in options.recipes}
         return scoring_benchmark_run(spark, options.data, options.output, recipes)

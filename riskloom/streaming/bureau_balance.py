@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,13 +12,18 @@ from riskloom.sources.schemas import CUSTOMER, OUTSIDE_LOAN
 from riskloom.streaming.snapshots import SnapshotTable, start
 
 
+def balance_features_table(spark: SparkSession, folder: str) -> SnapshotTable:
+    """The stored arrears features in a folder, with one row per customer when read."""
+    return SnapshotTable(spark, folder, merge_balances)
+
+
 def maintain_balance_features(
     statuses: DataFrame, bureau: DataFrame, table: SnapshotTable, every: str | None = None
 ) -> StreamingQuery:
-    """Merge a stream of monthly statuses into a stored table with one row per customer.
+    """Merge a stream of monthly statuses into a :func:`balance_features_table`.
 
     The measures merge in any order, so no month is ever too late. The stored table is the only state. A batch
-    that measures small is broadcast to a scan of the loans' owners, and rewrites only its customers' parts.
+    that measures small is broadcast to a scan of the loans' owners, and is appended as its customers' changes.
     """
     owners = bureau.select(OUTSIDE_LOAN, CUSTOMER)
 
@@ -26,7 +31,7 @@ def maintain_balance_features(
         loans = balances_per_loan(batch).persist()
         try:
             arrived = owners.join(F.broadcast(loans) if fits_broadcast(loans) else loans.hint("merge"), OUTSIDE_LOAN)
-            table.merge(merge_balances(arrived), batch_id, CUSTOMER, merge_balances)
+            table.append(merge_balances(arrived), batch_id)
         finally:
             loans.unpersist()
 

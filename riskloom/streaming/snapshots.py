@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
 from contextlib import suppress
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from riskloom.functions.expressions import literal, quoted
-from riskloom.runtime import shuffle_width
 from riskloom.sources import files
 
 
@@ -25,17 +24,21 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
 
 
 class SnapshotTable:
-    """A Parquet table in parts, by the hash of a key. A micro-batch rewrites only the parts that it touches.
+    """A table made of Parquet layers, which ``combine`` merges into one row per key when it is read.
 
-    Each part has two slots, and a batch writes the one that the version before it does not use. A small manifest,
-    written last, names each part's slot. So a version is visible only once it is complete, a batch that Spark
-    replays after a crash starts from the same earlier version, and the table never takes more than twice its size.
-    A reader's version stays intact until the second batch after it.
+    A batch appends its changes as a new layer, together with the newest layers that are no larger than about
+    itself. So layers halve in size, there are only logarithmically many, and a row is rewritten only when its layer
+    about doubles: over time, the bytes that a batch writes follow its own size and not that of the table.
+
+    A layer goes into a slot that the version before it does not use. A small manifest, written last, names the
+    slots. So a version is visible only once it is complete, and a batch that Spark replays after a crash starts from
+    the same earlier version. A reader's version stays intact until the second batch after it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._combine = combine
 
     def _manifests(self, before: int | None = None) -> list[dict]:
         manifests = []
@@ -46,22 +49,24 @@ class SnapshotTable:
         earlier = (manifest for manifest in manifests if before is None or manifest["batch"] < before)
         return sorted(earlier, key=lambda manifest: manifest["batch"])
 
-    def _rows(self, manifest: dict, parts: Collection[int] | None = None) -> DataFrame:
-        wanted = ((part, slot) for part, slot in manifest["slots"] if parts is None or part in parts)
-        paths = [f"{self.folder}/rows/part={part}/slot={slot}" for part, slot in wanted]
-        schema = StructType.fromJson(manifest["schema"])
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
-    def _write(self, rows: DataFrame, batch_id: int, part: str, touched: Collection[int], parts: int) -> None:
-        previous = [{"file": 1, "slots": []}, *self._manifests(batch_id)][-1]
-        slots = dict(previous["slots"])
-        slots |= {own: 1 - slots.get(own, 1) for own in touched}
-        slot = f"{literal([slots.get(own, 0) for own in range(parts)])}[part]"
-        placed = rows.selectExpr("*", f"int({part}) AS part", f"{slot} AS slot").hint("rebalance", "part")
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("part", "slot").parquet(f"{self.folder}/rows")
-
-        manifest = {"batch": batch_id, "file": 1 - previous["file"], "parts": parts, "slots": sorted(slots.items())}
+    def _before(self, batch_id: int) -> dict:
+        return [{"file": 1, "layers": []}, *self._manifests(batch_id)][-1]
+
+    def _path(self, slot: int) -> str:
+        return f"{self.folder}/rows/slot-{slot}"
+
+    def _stacked(self, layers: Sequence[dict], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(self._path(layer["slot"]) for layer in layers))
+
+    def _write(self, rows: DataFrame, batch_id: int, kept: Sequence[dict]) -> None:
+        """Make the kept layers, and the rows as a further one, the table's version after a batch."""
+        previous = self._before(batch_id)
+        taken = {layer["slot"] for layer in previous["layers"]}
+        layer = {"slot": next(slot for slot in count() if slot not in taken)}
+        rows.hint("rebalance").write.mode("overwrite").parquet(self._path(layer["slot"]))
+        layer["rows"] = self._stacked([layer], rows.schema).count()
+
+        manifest = {"batch": batch_id, "file": 1 - previous["file"], "layers": [*kept, layer]}
         content = json.dumps({**manifest, "schema": rows.schema.jsonValue()})
         files.write_text(self.spark, f"{self.folder}/manifest-{manifest['file']}.json", content)
 
@@ -71,28 +76,25 @@ class SnapshotTable:
 
     def read(self) -> DataFrame | None:
         """The newest complete version; None if there is none."""
-        manifests = self._manifests()
-        return self._rows(manifests[-1]) if manifests else None
+        if not (manifests := self._manifests()):
+            return None
+        layers = manifests[-1]["layers"]
+        rows = self._stacked(layers, StructType.fromJson(manifests[-1]["schema"]))
+        return self._combine(rows) if len(layers) > 1 else rows
 
     def commit(self, table: DataFrame, batch_id: int) -> None:
-        """Store a small table, which never loses all its rows, whole as it stands after a batch."""
-        table = table.persist()
-        try:
-            self._write(table, batch_id, "0", [0] if table.count() else [], 1)
-        finally:
-            table.unpersist()
-
-    def merge(self, changes: DataFrame, batch_id: int, key: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the touched parts by ``combine`` of their rows and a batch's changes, which must keep every key.
+        """Store a small table whole, as it stands after a batch."""
+        self._write(table, batch_id, [])
 
-        The number of parts is the session's shuffle width at the first batch.
-        """
-        earlier = self._manifests(batch_id)
-        parts = earlier[-1]["parts"] if earlier else shuffle_width(self.spark)
-        part, changes = f"pmod(xxhash64({quoted(key)}), {parts})", changes.persist()
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch's changes, which are already combined among themselves."""
+        kept, absorbed, changes = self._before(batch_id)["layers"], [], changes.persist()
         try:
-            touched = {row[0] for row in changes.selectExpr(part).distinct().collect()}
-            rows = changes.unionByName(self._rows(earlier[-1], touched)) if earlier else changes
-            self._write(combine(rows), batch_id, part, touched, parts)
+            size = changes.count()
+            while kept and kept[-1]["rows"].bit_length() <= size.bit_length():
+                absorbed.append(kept.pop())
+                size += absorbed[-1]["rows"]
+            rows = self._combine(changes.unionByName(self._stacked(absorbed, changes.schema))) if absorbed else changes
+            self._write(rows, batch_id, kept)
         finally:
             changes.unpersist()

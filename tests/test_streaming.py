@@ -5,10 +5,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom import cli
+from riskloom.models.stored_logit import StoredLogit
+from riskloom.operators.frames import aggregate
 from riskloom.sources import files
+from riskloom.sources.tables import MissingInputError
+from riskloom.streaming.applications import read_application_scores
+from riskloom.streaming.bureau_balance import balance_features_table
 from riskloom.streaming.decisions import read_decisions
 from riskloom.streaming.snapshots import SnapshotTable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 
 @pytest.fixture
@@ -55,12 +60,12 @@ def test_a_batch_replayed_after_a_crash_counts_once(
     deliver(command, table, 2)
     deliver(command, table, None)
 
-    stored = SnapshotTable(spark, tmp_path / "out")
+    stored = (balance_features_table if command == "stream-balances" else SnapshotTable)(spark, tmp_path / "out")
     assert stored.versions() == [1, 2]
     assert_same_rows(stored.read(), defined(definition), [key])
 
 
-def test_a_small_batch_rewrites_only_its_own_part(spark, deliver, portfolio, tmp_path):
+def test_a_small_batch_writes_only_its_own_rows(spark, deliver, portfolio, tmp_path):
     def stored_files():
         return set((tmp_path / "out" / "rows").rglob("*.parquet"))
 
@@ -70,7 +75,47 @@ def test_a_small_batch_rewrites_only_its_own_part(spark, deliver, portfolio, tmp
     statuses = pq.read_table(f"{portfolio}/bureau_balance.parquet", filters=[("sk_id_bureau", "in", owned)])
     pq.write_table(statuses[:1], tmp_path / "inbox" / "one.parquet")
     deliver("stream-balances", "bureau_balance", None)
-    assert len(before) > 4 and before < stored_files() and len(stored_files() - before) == 1
+    assert sum(pq.read_metadata(path).num_rows for path in before) > 100 and before < stored_files()
+    assert sum(pq.read_metadata(path).num_rows for path in stored_files() - before) == 1
+
+
+def test_layers_are_merged_as_they_double_and_the_large_one_is_left_alone(spark, tmp_path):
+    table, written = SnapshotTable(spark, tmp_path, lambda rows: aggregate(rows, ["id"], {"n": "sum(n)"})), {}
+    for batch, keys in enumerate([(0, 5000), *((10 * at, 10 * at + 10) for at in range(8))]):
+        table.append(spark.range(*keys, numPartitions=1).selectExpr("id", "1L AS n"), batch)
+        written |= {path: pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")}
+    assert sum(written.values()) == 5000 + 10 + 20 + 10 + 40 + 10 + 20 + 10 + 80
+    assert dict(table.read().collect()) == {key: 1 + (key < 80) for key in range(5000)}
+
+
+def test_arriving_applications_get_their_training_scores_exactly_once(spark, portfolio, defined, tmp_path):
+    def run(*arguments):
+        return cli.run(spark.newSession(), cli.parser().parse_args([*map(str, arguments), "--data", portfolio]))
+
+    def stream(half):
+        for name in ("application_train", "application_test"):
+            rows = pq.read_table(f"{portfolio}/{name}.parquet")
+            rows = rows.select([column for column in rows.column_names if column != "target"])
+            (tmp_path / "inbox" / name).mkdir(parents=True, exist_ok=True)
+            pq.write_table(rows.take(list(range(half, len(rows), 2))), tmp_path / "inbox" / name / f"{half}.parquet")
+        run("stream-applications", "--model", model, "--inbox", tmp_path / "inbox", "--output", tmp_path / "out")
+
+    model = tmp_path / "training" / "scoring_model"
+    with pytest.raises(MissingInputError, match="no complete model"):
+        stream(0)
+    trained = frame(run("train", "--output", tmp_path / "training"))
+    stream(0)
+    # As if the process had died after the batch was written, but before Spark recorded it.
+    for record in (tmp_path / "out" / "progress" / "commits").iterdir():
+        record.unlink()
+    stream(1)
+
+    scored = frame(read_application_scores(spark, f"{tmp_path}/out"))
+    assert_same_rows(scored, trained[["sk_id_curr", "score"]])
+    assert_same_rows(scored, defined("model_input_features")[["sk_id_curr", "ml_missing_count"]])
+    files.write_text(spark, f"{model}/_MODEL.json", '{"intercept": -2.')
+    with pytest.raises(MissingInputError, match="no complete model"):
+        StoredLogit.load(spark, model)
 
 
 def test_decisions_are_appended_once_under_the_first_cutoffs(spark, deliver, defined, sample_dir, tmp_path):
