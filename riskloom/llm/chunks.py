@@ -57,6 +57,18 @@ def slices(lists: pa.ListArray, field: str) -> Iterator[list]:
     return (values[stop - size : stop].tolist() for stop, size in zip(np.cumsum(sizes), sizes, strict=True))
 
 
+def padded(lists: pa.ChunkedArray, width: int, filler: int) -> np.ndarray:
+    """A column of arrays of whole numbers as a matrix, in which the filler completes the shorter ones."""
+    matrix = np.full((len(lists), width), filler, np.int64)
+    matrix[np.arange(width) < pc.list_value_length(lists).to_numpy()[:, None]] = pc.list_flatten(lists).to_numpy()
+    return matrix
+
+
+def code_points(texts: pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long texts as a matrix."""
+    return np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4").reshape(len(texts), -1)
+
+
 def hashed_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of the texts, one text after another, and each text's number of words."""
     margin = b" " * 7

@@ -17,7 +17,7 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of a data folder's tables: ``documents``, ``labels``, ``benchmark`` or ``pages``."""
+    """One of a data folder's tables: ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -11,11 +11,13 @@ from riskloom.llm import (
     mixing,
     near_duplicates,
     quality,
+    quality_rules,
     substrings,
     surrogates,
     toxicity,
 )
 from riskloom.llm.corpus import WORD, read_corpus_table
+from riskloom.llm.joins import measured
 
 SECRET_SETTING = "spark.riskloom.surrogateSecret"
 
@@ -51,6 +53,13 @@ def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_id(quality.resample(_documents(spark, data_dir), good_examples(spark, data_dir)))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its likelihood ratio against the good examples, and whether the rules keep it."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    trusted = docs.join(measured(good_examples(spark, data_dir)), "doc_id", "left_semi")
+    return _by_id(quality_rules.apply_rules(docs, trusted))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds items of the benchmark, and which one it matches best."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")

@@ -44,6 +44,7 @@ def sketched(spark, folder):
 
 JOBS = {
     "quality": jobs.quality_resampling,
+    "rules": jobs.quality_verdicts,
     "leaks": jobs.benchmark_contamination,
     "mix": jobs.source_mix,
     "surrogates": jobs.personal_data_surrogates,
@@ -79,12 +80,14 @@ def test_no_documents_give_no_rows(spark, tmp_path):
 
 
 def test_every_row_or_document_has_a_result(odd):
-    assert {len(odd[name]) for name in ("leaks", "surrogates", "groups", "sketches", "passages", "lines")} == {11}
+    by_row = ("rules", "leaks", "surrogates", "groups", "sketches", "passages", "lines")
+    assert {len(odd[name]) for name in by_row} == {11}
     assert {len(odd[name]) for name in ("quality", "mix", "toxicity")} == {10}
 
 
 def test_results_on_odd_rows_are_as_documented(odd):
     assert ids(odd["quality"], lambda row: not row.kept) == [3, 4, 5]
+    assert ids(odd["rules"], lambda row: not row.kept) == [3, 4, 5, 7]
     assert ids(odd["leaks"], lambda row: row.contaminated) == [7]
     assert ids(odd["mix"], lambda row: row.size == 0 == row.taken) == [3, 4, 5]
     assert ids(odd["mix"], lambda row: row.size == 140) == [1]
