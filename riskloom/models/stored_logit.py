@@ -17,7 +17,7 @@ from riskloom.models.encoding import Encoder
 from riskloom.operators.categories import MISSING, OTHER_RARE
 from riskloom.operators.frames import aggregate, name_positions, number_array, require_columns, text_array
 from riskloom.operators.joins import attach
-from riskloom.runtime import checkpoint, local_table
+from riskloom.runtime import local_table
 from riskloom.sources import files
 from riskloom.sources.tables import MissingInputError
 
@@ -93,9 +93,8 @@ class StoredLogit:
             terms = f"zip_with(numbers, {literal(map(Number._asdict, self.numbers))}, {term})"
             of_numbers = f"aggregate({terms}, {of_numbers}, (sum, term) -> sum + term)"
 
-        # Checkpointed, because under a join the optimizer drowns in the constraints of hundreds of derived inputs.
         packed = inputs.selectExpr(*keep, f"{number_array(numeric)} AS numbers", f"{text_array(self.texts)} AS labels")
-        labels = checkpoint(packed).selectExpr(*keep, f"{of_numbers} AS of_numbers", "labels")
+        labels = packed.selectExpr(*keep, f"{of_numbers} AS of_numbers", "labels")
         labels = labels.selectExpr(*keep, "of_numbers", "posexplode_outer(labels) AS (position, category)")
         labels = name_positions(labels.fillna(MISSING, ["category"]), self.texts)
         # Summed in a fixed order, so that a score does not depend on the rows that it is computed with.

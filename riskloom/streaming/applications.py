@@ -13,7 +13,7 @@ from riskloom.operators.joins import fits_broadcast
 from riskloom.plans.master.applications import clean_applications
 from riskloom.plans.master.build import with_model_features, with_summaries
 from riskloom.plans.master.histories import HISTORIES
-from riskloom.runtime import concurrently, store
+from riskloom.runtime import concurrently, release, store
 from riskloom.sources.schemas import CUSTOMER, TARGET
 from riskloom.sources.tables import Tables, read_stream
 from riskloom.streaming.snapshots import start
@@ -47,9 +47,12 @@ def append_scores(
         own, arrived = summaries, batch.select(CUSTOMER)
         if fits_broadcast(arrived):
             own = {history: rows.join(F.broadcast(arrived), CUSTOMER, "left_semi") for history, rows in own.items()}
-        inputs = with_model_features(with_summaries(batch, {history: [rows] for history, rows in own.items()}))
+        master = with_summaries(batch, {history: [rows] for history, rows in own.items()})
+        # Stored whole: pruning columns down to a batch makes the optimizer derive millions of constraints.
+        inputs = store(with_model_features(master))
         scores = model.score(inputs, [CUSTOMER, "ml_missing_count"])
         scores.write.mode("overwrite").parquet(f"{folder}/scores/batch={batch_id}")
+        release(inputs)
 
     return start(applications.writeStream.foreachBatch(score), folder, every)
 
