@@ -1,27 +1,26 @@
-"""Finding benchmark items in documents, whole, cut or edited, by their weighted shingles. Spark SQL only.
+"""Finding benchmark items in documents, whole, cut or edited. Spark SQL only.
 
-1. A stretch of a document counts if it holds enough of an item's shingles, weighted by their rarity among the items,
-   so that wording which many items share proves little.
-2. Every shingle of every document is looked up among those of the items. An item's lightest shingles, which together
-   are not enough, make no candidate. Every stretch that counts has one of the others, its anchors, so none is missed.
-3. For a candidate, each stretch that begins with one of the item's shingles is measured.
+1. Every window of every document gets a SimHash and is looked up in a Hamming index of the items' windows, which
+   finds all that lie within the radius. Windows have the size of the shortest searched item. One as long as a long
+   item would leave any useful radius as soon as that item is cut or edited.
+2. Documents with such a candidate are read again. A stretch counts if it holds enough of the item's shingles,
+   weighted by their rarity among the items, so that wording which many items share proves little.
 
-Case and punctuation are ignored. The SimHash of windows and its Hamming index (Norouzi et al., 2012) find windows
-that are nearly equal. The search does not filter by them: a stretch that counts can lie outside any useful radius.
+A still shorter item, such as "Yes", would condemn innocent prose. It counts only where it is a whole line.
+
+Case and punctuation are ignored. In scripts that are written without spaces, every character is a word.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import array, literal
-from riskloom.llm.corpus import DOC_KEY, keyed, plain_words
+from riskloom.functions.expressions import literal
+from riskloom.llm.corpus import DOC_KEY, keyed
 from riskloom.llm.joins import look_up, measured, without
-from riskloom.llm.ordering import running_totals
+from riskloom.llm.simhash import Hamming, window_fingerprints, within_radius
 from riskloom.operators.frames import aggregate, union_all
 from riskloom.runtime import local_table, store
 
@@ -32,108 +31,31 @@ SHINGLE_WORDS = 3
 STRETCH_FACTOR = 2
 # Long documents are searched in overlapping sections.
 SECTION_WORDS = 3072
-# One long holds eight of the 64 bit counters of a SimHash in its bytes, or sixteen small ones in its nibbles.
-_BYTE_ONES = 0x0101010101010101
-_NIBBLE_ONES = 0x1111111111111111
 
+# The Unicode blocks of Thai and Lao, Myanmar, Khmer, kana and Chinese characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = literal(f"(?:[a-z0-9]++|[{_LETTER}&&[^{_UNSPACED}]])++|[{_LETTER}]")
 _MATCH_COLUMNS = "doc_key struct<doc_id: bigint, digest: bigint>, item_id long, first_word int, similarity double"
 
 
 @dataclass(frozen=True)
 class Search:
-    """How closely a stretch of a document must resemble an item."""
+    """How near a window must be to make a candidate, and how closely a stretch must resemble an item."""
 
-    # These two shape only the Hamming index, not which items are found.
-    radius: int = 9
-    blocks: int = 5
+    hamming: Hamming = Hamming()
     min_similarity: float = 0.5
-    # Shorter items, such as "Yes", would condemn innocent documents. They are not searched for.
+    # Items with fewer words count only as whole lines.
     min_item_words: int = 5
-    # The index is broadcast in parts of at most this many times 48 bytes, with one pass over the corpus for each.
-    index_rows: int = 1_000_000
-
-    def block_masks(self) -> list[tuple[int, int]]:
-        """The position and the bit mask of each block."""
-        edges = [64 * block // self.blocks for block in range(self.blocks + 1)]
-        return [(start, 2 ** (stop - start) - 1) for start, stop in pairwise(edges)]
-
-    def variants(self) -> list[dict[str, int]]:
-        """Every block with every pattern of bits in which it may differ."""
-        return [
-            {"block": block, "flips": sum(1 << bit for bit in bits)}
-            for block, (_, mask) in enumerate(self.block_masks())
-            for count in range(self.radius // self.blocks + 1)
-            for bits in combinations(range(mask.bit_length()), count)
-        ]
-
-    def block_keys(self) -> str:
-        """The keys of a ``fingerprint`` of a window of some ``width``, with a block's bits in the lowest places."""
-        bits = -(-64 // self.blocks)
-        return array(
-            f"shiftleft(bigint(width) * {self.blocks} + {block}, {bits}) | (shiftright(fingerprint, {start}) & {mask}L)"
-            for block, (start, mask) in enumerate(self.block_masks())
-        )
-
 
-def window_widths(stride: int) -> dict[int, int]:
-    """The widths that windows can have, each with its level: it is two or three runs of 2 ** level strides."""
-    widths = {stride * 2**level * runs: level for level in range(5) for runs in (2, 3)}
-    return {width: level for width, level in widths.items() if width + stride <= PASSAGE_WORDS}
+    @property
+    def window_words(self) -> int:
+        """Where replaced words leave half of an item's shingles, they leave five words in a row; else only three."""
+        return max(min(5, self.min_item_words) if self.min_similarity >= 0.5 else 0, SHINGLE_WORDS)
 
 
-def _masked(value: str, shift: int, mask: int) -> str:
-    return f"({f'shiftright({value}, {shift})' if shift else value} & {mask}L)"
-
-
-def _stride_counts(stride: int) -> str:
-    """For each stride of the array ``words``, eight longs that count how many of its features have each bit."""
-    words = [f"words[at + {word}]" for word in range(stride + 1)]
-    features = (f"IF(length({own}) > 3, xxhash64({own}), xxhash64({own}, {after}))" for own, after in pairwise(words))
-    nibbles = (
-        " + ".join(_masked(f"hashes.col{word + 1}", lane, _NIBBLE_ONES) for word in range(stride)) for lane in range(4)
-    )
-    widened = (_masked(f"small.col{lane % 4 + 1}", lane // 4 * 4, 15 * _BYTE_ONES) for lane in range(8))
-    hashed = f"transform(sequence(0, size(words) - {stride + 1}, {stride}), at -> struct({', '.join(features)}))"
-    counted = f"transform({hashed}, hashes -> struct({', '.join(nibbles)}))"
-    return f"transform({counted}, small -> struct({', '.join(widened)}))"
-
-
-def window_fingerprints(texts: DataFrame, widths: list[int], stride: int) -> DataFrame:
-    """Add a row with ``position``, ``width`` and ``fingerprint`` for each window of the array ``words``.
-
-    A word of up to three letters is hashed with its successor, because alone it would pull all fingerprints
-    together. So a window needs one more word after it. Bit counts of strides are summed by doubling, after which
-    a window of any width is the sum of two or three entries.
-    """
-    levels = {width: window_widths(stride)[width] for width in widths}
-    # Coming from a generator keeps the counts from being inlined into the loops that read them.
-    counts = f"explode(IF(size(words) > {stride}, array({_stride_counts(stride)}), NULL)) AS level_0"
-    counted = texts.selectExpr("*", counts)
-    added = ", ".join(f"head.col{lane + 1} + tail.col{lane + 1}" for lane in range(8))
-    for level in range(max(levels.values())):
-        following = f"slice(level_{level}, {2**level + 1}, size(level_{level}))"
-        doubled = f"zip_with(level_{level}, {following}, (head, tail) -> struct({added}))"
-        counted = counted.selectExpr("*", f"{doubled} AS level_{level + 1}")
-
-    shapes = [{"width": width, "run": 2**own, "bias": (63 - width // 2) * _BYTE_ONES} for width, own in levels.items()]
-    chosen = " ".join(f"WHEN {2**level} THEN level_{level}" for level in set(levels.values()))
-    spare = f"size(level_0) - int(width DIV {stride})"
-    windows = (
-        counted.selectExpr("*", f"inline({literal(shapes)})")
-        .selectExpr("*", f"CASE run {chosen} END AS counts")
-        .selectExpr("*", f"explode(IF({spare} >= 0, sequence(0, {spare}), NULL)) AS step")
-        .selectExpr(
-            "*",
-            "get(counts, step) AS one",
-            "get(counts, step + run) AS two",
-            f"IF(width = 3 * run * {stride}, get(counts, step + 2 * run), NULL) AS three",
-        )
-    )
-    # With the bias, a counter reaches 64 exactly when more than half of the window's features have its bit.
-    sums = (f"one.col{lane} + two.col{lane} + coalesce(three.col{lane}, 0L) + bias" for lane in range(1, 9))
-    majorities = " | ".join(f"shiftleft({_masked(own, 6, _BYTE_ONES)}, {lane})" for lane, own in enumerate(sums))
-    fingerprint = f"coalesce({majorities}, 0L) AS fingerprint"
-    return windows.selectExpr(*texts.columns, f"step * {stride} AS position", "width", fingerprint)
+def _words(text: str) -> str:
+    return f"regexp_extract_all(lower({text}), {_WORD}, 0)"
 
 
 def _shingles(words: str) -> str:
@@ -141,13 +63,11 @@ def _shingles(words: str) -> str:
     return f"array_distinct(transform({starts}, at -> array_join(slice({words}, at, {SHINGLE_WORDS}), ' ')))"
 
 
-def _passages(benchmark: DataFrame, min_item_words: int) -> DataFrame:
+def _passages(items: DataFrame) -> DataFrame:
     """The ``words`` of each item's passages, with their ``shingles`` and the weights of these."""
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{plain_words('text')} AS words")
     last, step = f"greatest(size(words) - {PASSAGE_WORDS}, 0)", PASSAGE_WORDS // 2
     passages = store(
-        items.where(f"size(words) >= {max(min_item_words, SHINGLE_WORDS)}")
-        .selectExpr("*", f"explode(sequence(0, {last} + {step - 1}, {step})) AS start")
+        items.selectExpr("*", f"explode(sequence(0, {last} + {step - 1}, {step})) AS start")
         .selectExpr("item_id", f"slice(words, least(start, {last}) + 1, {PASSAGE_WORDS}) AS words")
         .distinct()
         .selectExpr("xxhash64(item_id, words) AS passage", "*")
@@ -159,52 +79,38 @@ def _passages(benchmark: DataFrame, min_item_words: int) -> DataFrame:
     return store(passages.join(shingles, "passage"))
 
 
-def hamming_index(fingerprints: DataFrame, search: Search) -> DataFrame:
-    """Rows of ``fingerprint`` and ``width``, once for each block ``key`` under which a near one would look."""
-    varied = fingerprints.selectExpr("*", f"inline({literal(search.variants())})")
-    return varied.selectExpr(*fingerprints.columns, f"{search.block_keys()}[block] ^ flips AS key")
-
-
-def within_radius(windows: DataFrame, index: DataFrame, search: Search) -> DataFrame:
-    """Each window with the entries of a bounded :func:`hamming_index` that lie within the radius, at least once."""
-    entries = F.broadcast(index.drop("width").withColumnRenamed("fingerprint", "indexed"))
-    probes = windows.selectExpr("*", f"explode({search.block_keys()}) AS key")
-    return probes.join(entries, "key").where(f"bit_count(fingerprint ^ indexed) <= {search.radius}")
-
-
-def _shingle_index(passages: DataFrame, min_similarity: float) -> DataFrame:
-    """Each ``shingle`` of the passages once, with those that are ``anchored`` by it."""
-    lighter = "sum(weight) OVER (PARTITION BY passage ORDER BY weight, length(shingle), shingle)"
-    uses = passages.selectExpr("passage", "total", "inline(shingles)")
-    uses = uses.selectExpr("*", f"{lighter} / total >= {literal(min_similarity - 1e-9)} AS is_anchor")
-    return aggregate(uses, ["shingle"], {"anchored": "collect_list(IF(is_anchor, passage, NULL))"})
+def _candidates(texts: DataFrame, passages: DataFrame, search: Search) -> DataFrame:
+    """Each ``doc_key`` with the ``passages`` that have a window near one of its own."""
+    known = window_fingerprints(passages.select("passage", "words"), search.window_words)
+    windows = window_fingerprints(texts.selectExpr("doc_key", f"{_words('text')} AS words"), search.window_words)
+    known = known.select("passage", "fingerprint").distinct()
+    near = within_radius(windows.select("doc_key", "fingerprint"), known, search.hamming)
+    return aggregate(near.select("doc_key", "passage").distinct(), ["doc_key"], {"passages": "collect_list(passage)"})
 
 
-def _candidates(docs: DataFrame, index: DataFrame) -> DataFrame:
-    """Each ``section`` of a document with each ``passage`` that has an anchor in it, and its ``hits`` of the index."""
+def _sections(texts: DataFrame, passages: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each ``section`` of a candidate with each of its ``passage``, and its ``hits`` among the items' shingles."""
     reach = SECTION_WORDS + STRETCH_FACTOR * PASSAGE_WORDS
     shingle = f"concat_ws(' ', {', '.join(f'get(words, at + {step})' for step in range(SHINGLE_WORDS))})"
     shingles = (
-        keyed(docs)
-        .selectExpr("doc_key", f"{plain_words('text')} AS words")
+        texts.join(candidates, "doc_key", "left_semi")
+        .selectExpr("doc_key", f"{_words('text')} AS words")
         .selectExpr("*", f"explode(sequence(0, size(words), {SECTION_WORDS})) AS section")
         .selectExpr("doc_key", "section", f"slice(words, section + 1, {reach}) AS words")
         .selectExpr("*", f"explode(sequence(0, greatest(size(words) - {SHINGLE_WORDS}, 0))) AS at")
         .selectExpr("doc_key", "section", "at", f"{shingle} AS shingle")
     )
-    found = {
-        "hits": "sort_array(collect_set(struct(at, shingle)))",
-        "anchored": "array_distinct(flatten(collect_set(anchored)))",
-    }
-    sections = aggregate(shingles.join(F.broadcast(index), "shingle"), ["doc_key", "section"], found)
-    return sections.selectExpr("doc_key", "section", "hits", "explode(anchored) AS passage")
+    hits = look_up(shingles, passages.selectExpr("explode(shingles.shingle) AS shingle").distinct(), "shingle")
+    sections = aggregate(hits, ["doc_key", "section"], {"hits": "sort_array(collect_set(struct(at, shingle)))"})
+    return sections.join(candidates, "doc_key").selectExpr(*sections.columns, "explode(passages) AS passage")
 
 
-def _search_part(docs: DataFrame, passages: DataFrame, min_similarity: float) -> DataFrame:
-    passages = passages.selectExpr("*", "aggregate(shingles, 0D, (so_far, entry) -> so_far + entry.weight) AS total")
-    sought = passages.selectExpr(
-        "passage", "item_id", "total", "map_from_entries(shingles) AS weights", "size(words) AS n_words"
-    )
+def _in_stretches(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    passages, min_similarity = _passages(items), search.min_similarity
+    sections = _sections(texts, passages, measured(_candidates(texts, passages, search)))
+    total = "aggregate(shingles, 0D, (so_far, entry) -> so_far + entry.weight) AS total"
+    weights = "map_from_entries(shingles) AS weights"
+    sought = passages.selectExpr("passage", "item_id", total, weights, "size(words) AS n_words")
 
     def share(hits: str) -> str:
         present = f"sort_array(array_distinct({hits}.shingle))"
@@ -213,8 +119,7 @@ def _search_part(docs: DataFrame, passages: DataFrame, min_similarity: float) ->
     span = f"{STRETCH_FACTOR} * n_words"
     stretch = f"filter(slice(own, place + 1, {span}), hit -> hit.at + {SHINGLE_WORDS} <= start + {span})"
     return (
-        _candidates(docs, _shingle_index(passages, min_similarity))
-        .join(F.broadcast(sought), "passage")
+        look_up(sections, sought, "passage")
         .selectExpr("*", "filter(hits, hit -> weights[hit.shingle] IS NOT NULL) AS own")
         .where(f"{share('own')} >= {literal(min_similarity)}")
         .selectExpr("*", "posexplode(own.at) AS (place, start)")
@@ -224,24 +129,29 @@ def _search_part(docs: DataFrame, passages: DataFrame, min_similarity: float) ->
     )
 
 
+def _as_lines(texts: DataFrame, items: DataFrame) -> DataFrame:
+    lines = texts.selectExpr("doc_key", r"explode(split(text, '\n')) AS line")
+    lines = lines.selectExpr("doc_key", f"xxhash64({_words('line')}) AS wording")
+    found = look_up(lines, items.selectExpr("item_id", "xxhash64(words) AS wording").distinct(), "wording")
+    return found.selectExpr("doc_key", "item_id", "1D AS similarity").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """Where the items of a table of ``item_id`` and ``text`` occur in documents.
 
     Returns ``doc_key``, ``item_id``, the ``first_word`` of the stretch, counted from 0, and its ``similarity``: the
-    weighted share of the item's shingles that it holds. Stretches may overlap. Null and too short items match
-    nothing, repeated items count once, and an item without an id matches under a null id.
+    weighted share of the item's shingles that it holds. Stretches may overlap. A short item that is a whole line has
+    similarity 1 and no ``first_word``. Items without words match nothing, repeated items count once, and an item
+    without an id matches under a null id. The corpus is read equally often for a benchmark of any size.
     """
-    spark, passages = docs.sparkSession, _passages(benchmark, search.min_item_words)
-    if passages.isEmpty():
-        return local_table(spark, [], _MATCH_COLUMNS)
-
-    # A shingle is broadcast twice, in the index and with its passage, at up to about 96 bytes each.
-    parts = running_totals(passages, [], ["passage"], {"entries": "4 * size(shingles)"})
-    parts = store(parts.selectExpr("*", f"entries DIV {search.index_rows} AS part"))
-    return union_all(
-        store(_search_part(docs, parts.where(f"part = {row.part}"), search.min_similarity))
-        for row in parts.select("part").distinct().collect()
-    )
+    items, texts = benchmark.selectExpr("bigint(item_id) AS item_id", f"{_words('text')} AS words"), keyed(docs)
+    is_long = f"size(words) >= {max(search.min_item_words, SHINGLE_WORDS)}"
+    found = [local_table(docs.sparkSession, [], _MATCH_COLUMNS)]
+    if not (long_items := items.where(is_long)).isEmpty():
+        found.append(_in_stretches(texts, long_items, search))
+    if not (short_items := items.where(f"size(words) > 0 AND NOT {is_long}")).isEmpty():
+        found.append(_as_lines(texts, short_items))
+    return store(union_all(found))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:

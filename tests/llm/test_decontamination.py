@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 
 from riskloom.llm import decontamination
-from riskloom.llm.decontamination import Search, contamination, hamming_index, window_fingerprints, within_radius
+from riskloom.llm.decontamination import Search, contamination
 from riskloom.llm.lines import remove_repeated_lines
+from riskloom.llm.simhash import Hamming, window_fingerprints, within_radius
 from tests.llm.support import by_id, corpus, edited, prose, table
 
 
@@ -15,29 +16,29 @@ def benchmark(spark, items):
     return table(spark, [(at, item and " ".join(item)) for at, item in enumerate(items)], "item_id long, text string")
 
 
-def test_every_bit_of_a_fingerprint_is_the_majority_of_its_window(spark):
+@pytest.mark.parametrize("width", [3, 5])
+def test_every_bit_of_a_fingerprint_is_the_majority_of_its_window(spark, width):
     words = table(spark, [([word + "xyz" for word in prose(random.Random(6), 110)],)], "words array<string>")
-    hashes = words.selectExpr("transform(words, word -> xxhash64(word))").first()[0]
-    widths = list(decontamination.window_widths(4))
-    windows = window_fingerprints(words, widths, 4).collect()
-    assert len(windows) == sum(len(range(0, 110 - width, 4)) for width in widths)
+    hashes = words.selectExpr("transform(words, word -> xxhash64(word, 0))").first()[0]
+    windows = window_fingerprints(words, width).collect()
+    assert len(windows) == 111 - width
     for window in windows:
-        own = hashes[window.position : window.position + window.width]
-        bits = (2 * sum(value >> bit & 1 for value in own) > window.width for bit in range(64))
+        own = hashes[window.at : window.at + width]
+        bits = (2 * sum(value >> bit & 1 for value in own) > width for bit in range(64))
         assert window.fingerprint % 2**64 == sum(is_set << bit for bit, is_set in enumerate(bits))
 
 
 def test_the_index_finds_all_and_only_the_fingerprints_within_the_radius(spark):
-    draw, search = random.Random(7), Search()
+    draw = random.Random(7)
     stored = [draw.getrandbits(64) for _ in range(20)]
     flips = (draw.sample(range(64), draw.randint(6, 12)) for _ in range(900))
     asked = [draw.choice(stored) ^ sum(1 << bit for bit in bits) for bits in flips]
 
     def frame(values, name):
-        rows = [(at, 8, value - 2**63) for at, value in enumerate(values)]
-        return table(spark, rows, f"{name} int, width int, fingerprint long")
+        rows = [(at, value - 2**63) for at, value in enumerate(values)]
+        return table(spark, rows, f"{name} int, fingerprint long")
 
-    found = within_radius(frame(asked, "window"), hamming_index(frame(stored, "item"), search), search)
+    found = within_radius(frame(asked, "window"), frame(stored, "item"), Hamming(radius=9, blocks=5))
     near = {(w, i) for w, one in enumerate(asked) for i, other in enumerate(stored) if (one ^ other).bit_count() <= 9}
     assert {(row.window, row.item) for row in found.collect()} == near
 
@@ -50,7 +51,7 @@ def test_verbatim_items_of_every_length_are_found_anywhere(spark):
     texts += [across_sections, "!! ".join(items[5]).upper(), items[-1][60:170], items[3] + items[9]]
     clean = [prose(draw, 300), draw.sample(items[30], 42), items[30][:12] + prose(draw, 40), "", None]
 
-    found = by_id(contamination(corpus(spark, texts + clean), benchmark(spark, items), Search(index_rows=25_000)))
+    found = by_id(contamination(corpus(spark, texts + clean), benchmark(spark, items)))
     assert [found[at].item_id for at in range(len(texts))] == [*range(len(items)), 40, 5, len(items) - 1, 3]
     assert {found[at].similarity for at in range(len(texts))} == {1.0} and found[len(texts) - 1].n_items == 2
     assert not any(found[len(texts) + at].contaminated for at in range(len(clean)))
@@ -67,6 +68,15 @@ def test_edited_and_short_items_are_found_and_trivial_ones_ignored(spark):
     assert found[60].contaminated and not found[61].contaminated
 
 
+def test_very_short_items_count_as_whole_lines_and_unspaced_ones_by_their_characters(spark):
+    question = "渡船在黎明时分离开了码头，它在冬季的风暴到来之前会带着哪些货物回来？"
+    texts = ["Quiz\n who wrote DON QUIXOTE \nmore", "Nobody asked who wrote Don Quixote here.", f"请问{question}谢谢"]
+    texts += [question.replace("黎明", "傍晚"), "码头在冬季很冷，渡船不会回来。"]
+    items = benchmark(spark, [["Who wrote Don Quixote?"], [question], ["?"]])
+    found = by_id(contamination(corpus(spark, texts), items))
+    assert [found[at].item_id for at in range(5)] == [0, None, 1, 1, None]
+
+
 def test_items_that_lost_an_inner_line_to_line_deduplication_are_dropped(spark):
     draw = random.Random(10)
     # Made up for the test: items of three lines, whose middle lines the first document already has.
@@ -82,7 +92,7 @@ def shingles(words):
     return set(zip(words, words[1:], words[2:], strict=False))
 
 
-@pytest.mark.parametrize("search", [Search(), Search(min_similarity=0.3, index_rows=3000)])
+@pytest.mark.parametrize("search", [Search(), Search(min_similarity=0.3)])
 def test_edited_items_are_found_exactly_as_by_a_scan_of_all_stretches(spark, search):
     draw = random.Random(11)
     # Made up for the test: items, half of them with one opening, whose words are replaced, added, cut or torn apart.
