@@ -1,9 +1,10 @@
 """The main text of web pages, separated from boilerplate by a minimum cut.
 
 Each block of a page is a node. Its log-odds of being content become its capacity from the source or to the sink.
-They come from a classifier of the block's text, and from where the block stands in the page. Edges tie a block to
-its neighbours in reading order and to its like-named siblings, the more strongly the closer they are in the tree.
-So a lone link or a short line inside an article stays, and a sentence amid a menu goes.
+They come from a classifier of the block's text and of the tags and names around it, and from whether it lies in the
+page's main region. Edges tie a block to its neighbours in reading order and to its like-named siblings, the more
+strongly the closer they are in the tree. So a lone link or a doubtfully named section inside an article stays, and a
+sentence amid a menu goes.
 
 The classifier needs no hand labels: it learns from pages that mark their article themselves.
 """
@@ -14,6 +15,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from operator import mul
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,42 +27,53 @@ from riskloom.llm.corpus import spread
 from riskloom.llm.logistic import fit_logistic
 from riskloom.llm.min_cut import label_by_min_cut
 from riskloom.llm.page_blocks import Block, Element, page_blocks
+from riskloom.llm.page_names import ARTICLE_WORDS, HEADER_WORDS, Suspicion, name_words, suspicion
 from riskloom.operators.frames import aggregate
 
 TRAINING_PAGES = 2000
-# Weights of the constant, the length, the share of link text and a sentence ending, before any training.
-PRIOR_WEIGHTS = (-1.5, 0.5, -5.0, 1.0)
-# The log-odds that a block's place adds.
-MARKED, LIKELY, OUTSIDE, FURNITURE = 4.0, 3.0, -5.0, -12.0
+# Before any training, the weights of the constant, the length, the share of link text and a sentence ending; and
+# then those of the Signs.
+PRIOR_WEIGHTS = (-1.5, 0.5, -5.0, 1.0, -12.0, -10.0, -3.5, -7.25, -10.0)
+# The log-odds that a block gains in a region that the page marks as its article, in a likely one, and outside.
+MARKED, LIKELY, OUTSIDE = 4.0, 3.0, -5.0
 # No text is evidence enough by itself: long comments and notices read like articles.
 MAX_TEXT_ODDS = 3.0
 SMOOTHNESS = 3.0
 
-# Tags, and words in class names, ids and roles, by which pages commonly mark furniture, headers and their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle adv advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion "
-    "disqus foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply respond search share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_HEADER_WORDS = frozenset("head header".split())
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-# Class names such as "has-sidebar" or "tag-social" say something about the page, not about their element.
-_ASIDE_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*|[-_](?:has|no|with|and)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Lines with which pages commonly open their readers' comments.
+_COMMENTS = r"(?:comments?|responses?|replies|kommentare?|commentaires?|comentarios?)"
+_OPENS_COMMENTS = re.compile(
+    rf"\d+ {_COMMENTS}|{_COMMENTS} ?\(\d+\)|(?:leave|add|post) a (?:comment|reply)|(?P<bare>(?:reader )?comments)", re.I
+)
+
+
+class Signs(NamedTuple):
+    """What speaks against a block besides its text. It inherits the first four from the elements around it."""
+
+    furniture_tag: bool = False
+    named: bool = False
+    hinted: bool = False
+    article_header: bool = False
+    among_comments: bool = False
+
+    @property
+    def is_furniture(self) -> bool:
+        """Whether the signs are plain enough to learn from, and to leave the block out of the search for a region."""
+        return self.furniture_tag or self.named or self.among_comments
+
 
+def _own_names(element: Element) -> str:
+    return "" if element.tag in ("html", "body") or element.tag in _HEADINGS else element.names
 
-def _name_words(element: Element) -> set[str]:
-    if not element.names or element.tag in ("html", "body") or element.tag in _HEADINGS:
-        return set()
-    return {word.lower() for word in _NAME_WORD.findall(_ASIDE_NAME.sub("", element.names))}
 
+def _name_words(element: Element) -> frozenset[str]:
+    return name_words(names) if (names := _own_names(element)) else frozenset()
 
-def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The elements in menus, sidebars, comments and the like. Whatever its name, what wraps the article is none."""
+
+def _element_signs(blocks: list[Block], elements: list[Element]) -> tuple[dict[Element, Signs], set[Element]]:
+    """Each element's signs, and those within an article tag. Whatever its name, what wraps the article has none."""
     chars, titled, around_article = Counter(), {element for element in elements if element.tag == "h1"}, set()
     for block in blocks:
         chars[block.element] += len(block.text)
@@ -71,24 +84,43 @@ def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
         if element in around_article or element.tag == "main" or (element.tag == "article" and element in titled):
             around_article |= {element, element.parent}
 
-    furniture, headers, in_article, in_article_tag = set(), set(), set(), set()
+    signs, in_article, in_article_tag = {elements[0]: Signs()}, set(), set()
     for element in elements[1:]:
         parent, tag, words = element.parent, element.tag, _name_words(element)
         needed_share = 0.25 if element in around_article else 0.5 if element in titled else 1
         wraps_page = chars[element] > needed_share * chars[elements[0]]
-        is_nested_article = tag == "article" and parent in in_article_tag
-        is_marked = tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or is_nested_article
-        is_header = tag == "header" or words & _HEADER_WORDS
-        if parent in furniture or (is_marked and not wraps_page) or (is_header and parent not in in_article):
-            furniture.add(element)
-        # Of an article's own header, only the headings belong to its text.
-        elif (is_header or parent in headers) and tag not in _HEADINGS:
-            headers.add(element)
-        if parent in in_article or tag in ("article", "main") or words & _ARTICLE_WORDS:
+        by_name = suspicion(tag, element.names) if words and not wraps_page else Suspicion.NONE
+        by_tag = not wraps_page and (tag in _FURNITURE_TAGS or (tag == "article" and parent in in_article_tag))
+        is_header, outer = tag == "header" or bool(words & HEADER_WORDS), signs[parent]
+        signs[element] = Signs(
+            outer.furniture_tag or by_tag or (is_header and parent not in in_article),
+            outer.named or by_name == Suspicion.NAMED,
+            outer.hinted or (by_name == Suspicion.HINTED and tag not in ("article", "main")),
+            (outer.article_header or is_header) and tag not in _HEADINGS,
+        )
+        if parent in in_article or tag in ("article", "main") or words & ARTICLE_WORDS:
             in_article.add(element)
         if parent in in_article_tag or tag == "article":
             in_article_tag.add(element)
-    return furniture | headers
+    return signs, in_article_tag
+
+
+def block_signs(blocks: list[Block], elements: list[Element]) -> list[Signs]:
+    """The signs of every block. Comments begin at a line that says so after running text, up to a like heading."""
+    of_element, in_article_tag = _element_signs(blocks, elements)
+    signs, has_text, ended_by = [], False, ""
+    for block in blocks:
+        own, tag = of_element[block.element], block.element.box.tag
+        if tag in _HEADINGS and tag <= ended_by:
+            ended_by = ""
+        is_plain = not any(own) and block.link_share < 0.5
+        if has_text and is_plain and (opening := _OPENS_COMMENTS.fullmatch(block.text.rstrip(":"))):
+            # An article may itself have a section that is called "Comments".
+            if not (opening["bare"] and block.element in in_article_tag):
+                ended_by = tag if tag in _HEADINGS else "h2"
+        has_text = tag != "h1" and (has_text or (is_plain and _ends_sentence(block)))
+        signs.append(own._replace(among_comments=True) if ended_by else own)
+    return signs
 
 
 def _article_elements(blocks: list[Block], elements: list[Element]) -> tuple[set[Element], bool]:
@@ -96,7 +128,7 @@ def _article_elements(blocks: list[Block], elements: list[Element]) -> tuple[set
     article_of: dict[Element | None, Element | None] = {None: None}
     for element in elements:
         outer = article_of[element.parent]
-        is_named = element.tag == "main" or (element.tag != "p" and _name_words(element) & _ARTICLE_WORDS)
+        is_named = element.tag == "main" or (element.tag != "p" and _name_words(element) & ARTICLE_WORDS)
         opens = element.tag == "article" or (is_named and (outer is None or outer.tag != "article"))
         article_of[element] = element if opens else outer
 
@@ -126,24 +158,27 @@ def _article_elements(blocks: list[Block], elements: list[Element]) -> tuple[set
     return inside, top.tag in ("article", "main")
 
 
-def place_odds(blocks: list[Block], elements: list[Element]) -> list[float]:
-    """For each block, the log-odds of being content that its place in the page gives it."""
-    furniture = _furniture(blocks, elements)
-    free = [block for block in blocks if block.element not in furniture]
+def region_odds(blocks: list[Block], elements: list[Element], signs: list[Signs]) -> list[float]:
+    """For each block, the log-odds of being content that lying in or outside the page's main region gives it."""
+    free = [block for block, own in zip(blocks, signs, strict=True) if not own.is_furniture]
     if not free:
-        return [FURNITURE] * len(blocks)
+        return [OUTSIDE] * len(blocks)
     inside, is_marked = _article_elements(free, elements)
     titles = [block.element for block in free if block.element.box.tag == "h1" and block.link_share < 0.5]
     if titles and inside.isdisjoint(titles):
         inside.add(titles[-1])
     within = MARKED if is_marked else LIKELY
-    return [FURNITURE if b.element in furniture else within if b.element in inside else OUTSIDE for b in blocks]
+    return [within if block.element in inside else OUTSIDE for block in blocks]
+
+
+def _ends_sentence(block: Block) -> bool:
+    return block.text.endswith((".", "!", "?", "。", "…"))
 
 
 def text_features(block: Block) -> tuple[float, ...]:
-    """The classifier's inputs, in so few steps that all blocks fall into under 200 patterns."""
+    """The classifier's inputs from the text, in so few steps that all blocks fall into under 200 patterns."""
     length = min((len(block.text) // 6).bit_length(), 7)
-    return 1.0, float(length), round(block.link_share, 1), float(block.text.endswith((".", "!", "?", "。", "…")))
+    return 1.0, float(length), round(block.link_share, 1), float(_ends_sentence(block))
 
 
 def _tree_distance(one: Element, other: Element, limit: int = 12) -> int:
@@ -169,9 +204,10 @@ def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
 def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     """The content blocks of one page, in page order, one per line."""
     blocks, elements = page_blocks(html)
+    signs, against = block_signs(blocks, elements), weights[-len(Signs._fields) :]
     leanings = [
-        place + min(sum(map(mul, weights, text_features(block))), MAX_TEXT_ODDS)
-        for block, place in zip(blocks, place_odds(blocks, elements), strict=True)
+        region + min(sum(map(mul, weights, text_features(block))), MAX_TEXT_ODDS) + sum(map(mul, against, own))
+        for block, own, region in zip(blocks, signs, region_odds(blocks, elements, signs), strict=True)
     ]
     ties = ((one, other, round(100 * weight)) for one, other, weight in _ties(blocks))
     labels = label_by_min_cut([round(100 * leaning) for leaning in leanings], ties)
@@ -179,18 +215,23 @@ def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
 
 
 def fit_block_classifier(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> list[float]:
-    """Weights of :func:`text_features`, from a sample of about ``training_pages`` pages, chosen by their hash."""
+    """Weights of :func:`text_features` and :class:`Signs`, from about ``training_pages`` pages chosen by hash."""
 
     def labelled(chunk: pa.RecordBatch) -> tuple:
         features, labels, shares = [], [], []
         for html in chunk.column("text").to_pylist():
             blocks, elements = page_blocks(html)
-            if MARKED in (places := place_odds(blocks, elements)):
-                # Links within an article may be its text or teasers for others, so they teach nothing.
-                placed = zip(blocks, places, strict=True)
-                clear = [(block, place) for block, place in placed if place != MARKED or block.link_share < 0.5]
-                features += (text_features(block) for block, _ in clear)
-                labels += (place == MARKED for _, place in clear)
+            signs = block_signs(blocks, elements)
+            if MARKED in (regions := region_odds(blocks, elements, signs)):
+                # Within an article, links and doubtful blocks may or may not be its text, so they teach nothing.
+                clear = [
+                    (block, own, is_inside)
+                    for block, own, region in zip(blocks, signs, regions, strict=True)
+                    if not (is_inside := region == MARKED and not own.is_furniture)
+                    or (block.link_share < 0.5 and not any(own))
+                ]
+                features += ((*text_features(block), *map(float, own)) for block, own, _ in clear)
+                labels += (is_inside for _, _, is_inside in clear)
                 shares += (1 / len(clear) for _ in clear)
         return features, labels, shares
 
@@ -203,7 +244,11 @@ def fit_block_classifier(pages: DataFrame, training_pages: int = TRAINING_PAGES)
     table = np.array([[*row.x, row.content, row.blocks] for row in patterns]).reshape(-1, len(PRIOR_WEIGHTS) + 2)
     # A page counts once. Those of one site are far from independent, so all together count as a hundred at most.
     counts = table[:, -2:] * min(100 / max(table[:, -1].sum(), 1), 1)
-    return fit_logistic(table[:, :-2], counts[:, 0], counts[:, 1], np.array(PRIOR_WEIGHTS), 1.0).tolist()
+    # The text's weights come first and alone, since they must also serve pages that give no signs.
+    split = [-len(Signs._fields)]
+    (text, signs), priors = np.split(table[:, :-2], split, axis=1), np.split(np.array(PRIOR_WEIGHTS), split)
+    of_text = fit_logistic(text, *counts.T, priors[0], 1.0)
+    return [*of_text.tolist(), *fit_logistic(signs, *counts.T, priors[1], 1.0, text @ of_text).tolist()]
 
 
 def extract_main_text(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> DataFrame:

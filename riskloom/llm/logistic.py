@@ -8,17 +8,22 @@ _MAX_STEPS = 100
 
 
 def fit_logistic(
-    features: np.ndarray, positives: np.ndarray, counts: np.ndarray, prior: np.ndarray, strength: float
+    features: np.ndarray,
+    positives: np.ndarray,
+    counts: np.ndarray,
+    prior: np.ndarray,
+    strength: float,
+    offsets: np.ndarray | float = 0.0,
 ) -> np.ndarray:
     """The most probable weights under a normal prior of precision ``strength``. Without rows they are the prior."""
 
     def loss(weights: np.ndarray) -> float:
-        odds = features @ weights
+        odds = features @ weights + offsets
         return counts @ np.logaddexp(0, odds) - positives @ odds + strength / 2 * np.sum((weights - prior) ** 2)
 
     weights = prior.astype(float)
     for _ in range(_MAX_STEPS):
-        chances = np.exp(-np.logaddexp(0, -features @ weights))
+        chances = np.exp(-np.logaddexp(0, -features @ weights - offsets))
         gradient = features.T @ (counts * chances - positives) + strength * (weights - prior)
         curvature = (features.T * counts * chances * (1 - chances)) @ features + strength * np.eye(len(prior))
         step = np.linalg.solve(curvature, gradient)

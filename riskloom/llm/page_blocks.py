@@ -7,7 +7,10 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
-# The HTML elements that end a block of text, have no end tag, show no prose, only format, and hold no markup.
+from riskloom.llm.page_names import is_advert
+
+# The HTML elements that end a block of text, have no end tag, show no prose, only format, run within a
+# line, and hold no markup.
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
@@ -16,6 +19,7 @@ _BLOCK_TAGS = frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SILENT_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _FORMAT_TAGS = frozenset("b big em font i s small span strong u".split())
+_INLINE_TAGS = _FORMAT_TAGS | {"a", "ins"}
 _RAW_TAGS = "script|style|title|textarea|noscript|iframe"
 # The open elements that a start tag closes without an end tag.
 _CLOSED_BY = {
@@ -44,7 +48,7 @@ _LONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False)
 class Element:
-    """An element, with the ``names`` that its class, id, role and item property give it."""
+    """An element, with the ``names`` that its class, role, item property and, after a '#', its id give it."""
 
     tag: str
     names: str = ""
@@ -67,8 +71,11 @@ class Block:
 
 def _child(parent: Element, tag: str, attributes: str) -> Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+    marks = {"class": "", "id": "#", "role": "", "itemprop": ""}
+    names = " ".join(mark + values[name] for name, mark in marks.items() if name in values)
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    # An advert within a line is no block that could be judged, so it is cut out here.
+    hidden = hidden or (tag in _INLINE_TAGS and is_advert(tag, names))
     element = Element(
         tag,
         names,

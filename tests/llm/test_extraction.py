@@ -28,6 +28,13 @@ PAGES = {
     "interrupted": f'<article><header><h1>Ferry &#38; <i>cr</i>ew</h1><p>By a reporter</p></header><p>{FIRST}</p>'
     f'<div class="ad">Buy now.</div><script>w("<p>x</p>")</script><p title="a>b"> Why?\n</p><!-- <p>old</p> -->'
     f"<p hidden>Secret.</p><p>{SECOND}</p>{LINKS}</article>",
+    "topic as id": f'<article><h1>Ferry &amp; crew</h1><p>{FIRST}</p><section id="side-effects"><h2>Why?</h2></section>'
+    f'<div id="legal-background"><p>{SECOND}</p></div></article>',
+    "topic as the article's id": f'<h1>Ferry &amp; crew</h1><article id="binary-search"><p>{FIRST}<p>Why?<p>{SECOND}',
+    "lead in the header": f"<article><header><h1>Ferry &amp; crew</h1><p>{FIRST}</header><p>Why?<p>{SECOND}</article>",
+    "inline advert": f'<article><h1>Ferry <span class="ad">BUY NOW</span> &amp; crew</h1><p>{FIRST}'
+    f'<p><span class="comment">Why</span>?</p><div class="ad-leaderboard">{REMARK}</div><p>{SECOND}</article>',
+    "unnamed comments": f"<main>{BODY}<div>3 Comments</div>{f'<div>{REMARK}</div>' * 3}</main>",
 }
 
 
@@ -54,6 +61,17 @@ def test_neighbours_keep_a_lone_link_that_would_go_by_itself():
     assert main_text(f"<article><p>{FIRST}</p>{link}<p>{SECOND}</p></article>") == f"{FIRST}\nmap\n{SECOND}"
 
 
+def test_the_cut_overrules_a_doubtful_class_name():
+    note = '<p class="side-effects">Nausea</p>'
+    assert main_text(f"<article>{note}</article>") == ""
+    assert main_text(f"<article><p>{FIRST}</p>{note}<p>{SECOND}</p></article>") == f"{FIRST}\nNausea\n{SECOND}"
+
+
+def test_a_count_above_the_text_and_a_section_about_comments_open_no_comments():
+    page = f"<article><h1>Ferry</h1><p>3 comments</p><p>{FIRST}</p><h2>Comments</h2><p>{SECOND}</p></article>"
+    assert main_text(page).endswith(f"{FIRST}\nComments\n{SECOND}")
+
+
 @given(st.lists(st.sampled_from([*'<>"9x ', "</", "<p>", "</p>", "<a href=", "<!--", "<script>", "&#"])))
 def test_broken_markup_never_fails(pieces):
     assert isinstance(main_text("".join(pieces)), str)
