@@ -19,14 +19,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from riskloom.functions.expressions import literal
 from riskloom.llm.chunks import slices
 from riskloom.llm.corpus import keyed, plain_words
-from riskloom.llm.joins import measured
+from riskloom.llm.joins import look_up, measured
 from riskloom.llm.logistic import fit_logistic
 from riskloom.llm.near_duplicates import near_duplicate_groups
 from riskloom.operators.frames import aggregate
@@ -38,8 +37,6 @@ PSEUDO_COUNT = 1.0
 # A term enters the lexicon with this likelihood-ratio statistic (a p-value of 0.001) and these log-odds.
 MIN_STATISTIC = 10.8
 MIN_LOG_ODDS = 3.0
-# The model's size, which bounds its broadcast: the most significant terms are kept.
-MAX_TERMS = 200_000
 SIGNIFICANCE = 0.05
 
 # The intercept and slope of the log-odds in the evidence, before any labels.
@@ -77,10 +74,9 @@ def _hits(texts: DataFrame, lexicon: DataFrame, variant: str) -> DataFrame:
     words = words.selectExpr("doc_key", "label", "size(words) AS n_words", "posexplode_outer(words) AS (at, word)")
     whole = lexicon.where("NOT is_stem").selectExpr("term AS word", "scores AS by_word")
     stems = lexicon.where("is_stem").selectExpr("term AS stem", "scores AS by_stem")
+    stemmed = look_up(words, whole, "word", "left").selectExpr("*", f"left(word, {STEM_LETTERS}) AS stem")
     scored = (
-        words.selectExpr("*", f"left(word, {STEM_LETTERS}) AS stem")
-        .join(F.broadcast(whole), "word", "left")
-        .join(F.broadcast(stems), "stem", "left")
+        look_up(stemmed, stems, "stem", "left")
         .selectExpr("*", f"greatest(by_word[{variant}], by_stem[{variant}]) AS score")
         .where("score IS NOT NULL OR coalesce(at, 0) = 0")
     )
@@ -155,7 +151,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return keyed(docs).join(measured(chosen.drop("component_id")), "doc_key")
 
 
-def _lexicon(examples: DataFrame, max_terms: int) -> DataFrame:
+def _lexicon(examples: DataFrame) -> DataFrame:
     """Each ``term``, ``is_stem`` and three ``scores``: without one clean use, without one toxic use, and with all."""
     distinct = examples.selectExpr("label", f"array_distinct({plain_words('text')}) AS words")
     stems = f"array_distinct(transform(words, word -> left(word, {STEM_LETTERS})))"
@@ -178,11 +174,10 @@ def _lexicon(examples: DataFrame, max_terms: int) -> DataFrame:
 
     scores = [score("toxic", "greatest(clean - 1, 0)"), score("(toxic - 1)", "clean"), score("toxic", "clean")]
     telling = counts.where(f"toxic > 0 AND {scores[0]} IS NOT NULL")
-    strongest = telling.orderBy(F.expr(statistic("toxic", "clean")).desc(), "term", "is_stem").limit(max_terms)
-    return store(strongest.selectExpr("term", "is_stem", f"array({', '.join(scores)}) AS scores"))
+    return store(telling.selectExpr("term", "is_stem", f"array({', '.join(scores)}) AS scores"))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the documents that a table of ``doc_id`` and ``toxic`` labels.
 
     Of a group of near copies, as :func:`near_duplicate_groups` confirms them, only the first of each label counts.
@@ -190,7 +185,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS)
     document gets the same low score.
     """
     examples = _examples(docs, labels)
-    lexicon = _lexicon(examples, max_terms)
+    lexicon = _lexicon(examples)
     hits = store(_hits(examples, lexicon, "label"))
 
     def rate(amount: str, label: int) -> str:
