@@ -2,6 +2,9 @@
 
 Run it as ``spark-submit corpus_pipeline.py DATA OUTPUT``. The data folder holds ``documents``, ``labels`` and
 ``benchmark`` as Parquet, and the output folder must not exist yet.
+
+Every stage passes further columns through whatever their names, reads texts of any length whole, treats a null text as
+an empty one, keeps or drops repeated rows together, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -10,34 +13,50 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import decontamination, jobs, lines, mixing, near_duplicates, quality
+from riskloom.llm import jobs, lines, mixing, quality, versions
 from riskloom.llm.corpus import read_corpus_table
-from riskloom.runtime import discard_scratch, store
+from riskloom.runtime import discard_scratch, release, store
 from riskloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that resampling towards the good examples draws."""
+    """Keep the documents that resampling towards the good examples draws.
+
+    One without words goes, and of two with equal sampling keys the smaller id is drawn first.
+    """
     return quality.keep_resampled(docs, jobs.good_examples(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier one, and the documents that had no others."""
+    """Remove the lines that repeat an earlier one, and the documents that had no others.
+
+    A smaller id is earlier, and a null id earliest. Blank lines and documents without words stay.
+    """
     return lines.remove_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group of near copies, now or before lines were removed.
+
+    A document without words is a copy of nothing, and one with a null id yields to any copy that has an id.
+    """
+    return versions.drop_copies_of_any_version(docs, read_corpus_table(spark, sf_dir, "documents"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
-    return decontamination.decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the benchmark, or held one before lines were removed.
+
+    Documents and items without words match nothing.
+    """
+    originals, benchmark = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return versions.drop_leaks_in_any_version(docs, originals, benchmark)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document once for every ``epoch`` in which the training mix takes it."""
+    """Return each document once for every ``epoch`` in which the training mix takes it.
+
+    A null source is a source of its own, a document without words is never taken, and ties go to the smaller id.
+    """
     return mixing.apply_mix(docs, jobs.training_mix(docs))
 
 
@@ -57,7 +76,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        previous, docs = docs, store(stage(spark, docs, sf_dir))
+        release(previous)
     return docs
 
 

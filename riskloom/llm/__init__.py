@@ -4,6 +4,6 @@ An operator takes a DataFrame with an integer ``doc_id`` and a ``text``. These r
 
 - A null text is an empty text, and an empty table gives an empty result. Texts are always read whole.
 - A document is its id together with its text, and results name it by that pair, the ``doc_key``. Rows that agree in
-  both are one document, and each of them gets its result. An id may be null.
+  both are one document. A function says whether it answers once per row or once per document. An id may be null.
 - Other columns are never looked at, whatever their names. Functions that return the documents pass them through.
 """

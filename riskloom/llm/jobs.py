@@ -98,7 +98,10 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one within two edits, and how many those were."""
+    """Every document without the lines that repeat an earlier one within two edits, and how many those were.
+
+    Lines of under 20 characters repeat only if they are equal.
+    """
     return _by_id(lines.deduplicate_lines(_documents(spark, data_dir)))
 
 

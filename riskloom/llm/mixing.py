@@ -70,6 +70,7 @@ def plan_mix(
     Returns one row per document: ``doc_key``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and the
     words ``taken``. Documents stay whole, so a source is within half a document of its target. A document without
     words is never taken. Each of a document's repeated rows is taken ``copies`` times and counts in its size.
+    Documents with equal sampling keys are taken in the order of ``doc_key``.
     """
     given = f"double({quoted(quality_column)})" if quality_column else "double(NULL)"
     quality = finite("given") if quality_column else f"try_divide(regexp_count(text, {_PROSE_WORD}), size)"

@@ -117,7 +117,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, k: int | None = None, seed:
     Returns one row per document: ``doc_key``, ``log_ratio``, ``log_weight``, ``sampling_key`` and ``kept``. Without
     ``k``, as many are drawn as reach ``MIN_LOG_RATIO``, so a corpus that is like its target loses nothing, and so
     does any corpus when there is no target text. A document without words is never drawn. Repeated rows are drawn
-    or left as one.
+    or left as one, and equal keys are drawn in the order of ``doc_key``.
     """
     weights = importance_weights(docs, fit_log_ratios(docs, target_ids))
     weights = store(weights.dropDuplicates(["doc_key"]))

@@ -1,5 +1,7 @@
 """The jobs against their SQL statements, and the whole pipeline, on the sample tables."""
 
+import random
+
 import duckdb
 import pandas as pd
 import pytest
@@ -7,6 +9,7 @@ import pytest
 import corpus_pipeline
 from riskloom.definitions import sql_definition
 from riskloom.llm import jobs
+from tests.llm.support import corpus, prose, table
 from tests.support import assert_same_rows, frame
 
 
@@ -29,3 +32,23 @@ def test_the_pipeline_leaves_a_clean_mix(spark, sample_dir):
     assert set(once.merge(labels).quality) == {1}
     assert once.text.str.split("\n").explode().is_unique
     assert not any(item in text for item in items.text for text in once.text)
+
+
+def test_removing_lines_hides_neither_copies_nor_benchmark_items_from_later_stages(spark, tmp_path):
+    draw = random.Random(16)
+
+    def lines(*lengths):
+        return [" ".join(prose(draw, length)) for length in lengths]
+
+    item, article, rejected = lines(7, 9, 9, 9, 9, 7), lines(*[20] * 9), lines(*[20] * 9)
+    texts = [[line, *lines(30)] for line in item[1:5]]
+    texts += [[*lines(30), *item], article, [*article, *lines(8)], rejected, *([*rejected, *lines(8)] for _ in "ab")]
+    docs = corpus(spark, map("\n".join, texts))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [(1, "\n".join(item))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    docs, left = docs.where("doc_id <> 7"), []
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        docs = stage(spark, docs, tmp_path)
+        left.append(sorted(row.doc_id for row in docs.collect())[4:])
+    assert left == [[4, 5, 6, 8, 9], [4, 5, 8], [5, 8]]
