@@ -1,9 +1,11 @@
 """The mix against sharing and capping by hand."""
 
+import math
 import random
 
 import pytest
 
+from riskloom.llm.corpus import DOC_KEY
 from riskloom.llm.mixing import apply_mix, plan_mix
 from tests.llm.support import DOCUMENTS, table
 
@@ -41,6 +43,23 @@ def test_targets_are_capped_and_reshared_and_met(spark):
     assert sorted((row.doc_id, row.epoch) for row in apply_mix(docs, plan).collect()) == epochs
 
 
+def test_every_document_is_taken_as_in_a_plain_walk_through_the_keys(spark):
+    draw = random.Random(13)
+    rows = [(at, "w " * draw.randint(1, 30), draw.choice("aabc"), draw.uniform(0.1, 1)) for at in range(200)]
+    docs = table(spark, rows, f"{DOCUMENTS}, merit double")
+    hashes = dict(docs.selectExpr("doc_id", f"xxhash64(1L, {DOC_KEY})").collect())
+    sizes = {name: sum(len(row[1].split()) for row in rows if row[2] == name) for name in "abc"}
+
+    expected = {}
+    for name, target in shared_out(sizes, {"a": 3, "b": 1, "c": 2}, 1.5 * sum(sizes.values())).items():
+        epochs, left = divmod(target, sizes[name])
+        queue = sorted((-math.log(hashes[row[0]] % 2**64 / 2**64) / row[3], row) for row in rows if row[2] == name)
+        for _, (doc_id, text, *_) in queue:
+            expected[doc_id] = epochs + (len(text.split()) / 2 <= left)
+            left -= len(text.split())
+    assert {row.doc_key.doc_id: row.copies for row in plan_mix(docs, (3, 1, 2), 1.5, 2, "merit").collect()} == expected
+
+
 def test_better_documents_are_drawn_first_and_unlisted_sources_never(spark):
     rows = [(at, "one two", "web" if at < 2000 else "mail", 0.9 if at % 2 else 0.1) for at in range(2100)]
     docs = table(spark, rows, f"{DOCUMENTS}, size double")

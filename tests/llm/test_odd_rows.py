@@ -57,18 +57,19 @@ JOBS = {
 }
 
 
-def run_all(spark, folder, rows, labels):
+def run_all(spark, folder, rows, labels, **more):
     docs = table(spark, rows, "doc_id long, text string, source string")
     docs.selectExpr("*", *(f"'mine' AS {name}" for name in CLASHING)).write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     items = [(None, LEAKED), (None, LEAKED), (1, None), (2, "")]
     table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
-    return concurrently(spark, {name: lambda job=job: job(spark, str(folder)).collect() for name, job in JOBS.items()})
+    runs = {name: lambda job=job: job(spark, str(folder)).collect() for name, job in (more | JOBS).items()}
+    return concurrently(spark, runs)
 
 
 @pytest.fixture(scope="module")
 def odd(spark, tmp_path_factory):
-    return run_all(spark, tmp_path_factory.mktemp("odd"), ROWS, LABELS)
+    return run_all(spark, tmp_path_factory.mktemp("odd"), ROWS, LABELS, whole=corpus_pipeline.run)
 
 
 def ids(rows, wanted=lambda row: True):
@@ -76,7 +77,7 @@ def ids(rows, wanted=lambda row: True):
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):
-    assert run_all(spark, tmp_path, [], []) == {name: [] for name in JOBS}
+    assert run_all(spark, tmp_path, [], [], whole=corpus_pipeline.run) == {name: [] for name in ["whole", *JOBS]}
 
 
 def test_every_row_or_document_has_a_result(odd):
@@ -117,6 +118,10 @@ def test_the_mixing_stage_follows_the_plan(odd):
     assert {(row.copies, row.epoch) for row in odd["source_mixing"]} == {("mine", 1), ("mine", 2)}
 
 
+def test_the_whole_pipeline_keeps_what_no_stage_drops(odd):
+    assert {row.doc_id for row in odd["whole"]} == {1, None, -6, 8}
+
+
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, odd, setting, tmp_path):
     setting("spark.riskloom.broadcastBytes", -1)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)

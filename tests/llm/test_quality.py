@@ -2,9 +2,12 @@
 
 import math
 import random
+from collections import Counter
+
+import pytest
 
 from riskloom.llm.corpus import DOC_KEY
-from riskloom.llm.quality import gumbel_top_k, resample
+from riskloom.llm.quality import BUCKETS, gumbel_top_k, hashed_features, resample
 from tests.llm.support import by_id, corpus, prose
 
 
@@ -24,6 +27,23 @@ def test_a_corpus_like_its_target_loses_nothing_unless_k_says_so(spark):
     assert resample(docs, target, k=25).where("kept").count() == 25
 
 
+def test_weights_keys_and_the_sample_equal_a_plain_recomputation(spark):
+    draw = random.Random(12)
+    texts = [draw.choice([" ", "! "]).join(prose(draw, draw.randint(1, 200))) for _ in range(50)]
+    docs = corpus(spark, texts + texts[:3])
+    features = [hashed_features([text.encode()], BUCKETS)[0].ravel().tolist() for text in texts]
+    raw, target = (Counter(bucket for own in part for bucket in own) for part in (features, features[:15]))
+    hashes, share = dict(docs.selectExpr("doc_id", f"xxhash64(0L, {DOC_KEY})").collect()), target.total() / raw.total()
+
+    keys = []
+    for doc_id, own in enumerate(features + features[:3]):
+        total = sum(math.log((target[bucket] + 5) / (raw[bucket] * share + 5)) for bucket in own)
+        keys.append(128 * total / (len(own) / 3 + 8) - math.log(-math.log(hashes[doc_id] % 2**64 / 2**64)))
+    found = by_id(resample(docs, spark.range(15).toDF("doc_id"), k=20))
+    assert [found[doc_id].sampling_key for doc_id in range(53)] == pytest.approx(keys, abs=1e-3)
+    assert [found[doc_id].kept for doc_id in range(53)] == [key >= sorted(keys)[-20] for key in keys]
+
+
 def test_draws_follow_the_weights(spark):
     rows = spark.range(40_000).selectExpr("id AS doc_id", "'' AS text")
     weights = rows.selectExpr(f"{DOC_KEY} AS doc_key", f"(doc_id % 2) * {math.log(3)}D AS log_weight")
