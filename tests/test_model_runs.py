@@ -103,7 +103,8 @@ def test_both_audited_models_flag_their_own_riskiest_tenth(result, output):
 @runs(leading_boosting_run, recipe=replace(LEADING_RECIPE, learning_rate=0.05, patience=16))
 def test_the_leading_model_is_the_first_with_the_highest_holdout_area(result, output):
     assert len(result) == result.sk_id_curr.nunique() == LABELLED + NEW and result.score.between(0, 1).all()
-    areas, holdout = report(output, "roc_auc_by_round").set_index("round").roc_auc, result[result.split_name == "holdout"]
+    areas = report(output, "roc_auc_by_round").set_index("round").roc_auc
+    holdout = result[result.split_name == "holdout"]
     [(best, stop, area)] = result[["best_round", "stop_round", "best_roc_auc"]].drop_duplicates().to_numpy()
     assert best == areas.idxmax() and stop == len(areas) == best + 16
     assert 0.7 < roc_area(holdout.target, holdout.score) == pytest.approx(area, abs=1e-12)
