@@ -156,6 +156,14 @@ def _rejoined(lines: DataFrame, changes: StateChanges) -> DataFrame:
     return aggregate(derive(pieces, {"record": record}), ["file", "record"], whole).select(*whole)
 
 
+def _header(lines: DataFrame, records: DataFrame) -> str | None:
+    """The text of one file's header. Nearly always that is its first line, which is far cheaper to get."""
+    first = lines.where(r"split = 0 AND line RLIKE '\\S'").first()
+    if first and not first.opens:
+        return first.line
+    return records.where("is_header").selectExpr("min(text)").first()[0]
+
+
 def _fields(records: DataFrame, path: str, header: str, width: int) -> DataFrame:
     def failure(problem: str) -> str:
         return f"raise_error(concat({literal(f'{path} has {problem}: ')}, left(text, 1000)))"
@@ -192,13 +200,11 @@ def read_records(spark: SparkSession, path: str, charset: str = "UTF-8", single_
     lines = _lines(spark, str(path), charset)
     lines = derive(lines, {"opens": "false", "stays": "false"}) if single_line else _with_effects(lines)
     changes = {} if single_line else _state_changes(lines)
-    parts = [_pieces(lines, changes).where("is_closed AND NOT is_continued").select("is_header", "text")]
+    records = _pieces(lines, changes).where("is_closed AND NOT is_continued").select("is_header", "text")
     if changes:
-        parts.append(_rejoined(lines, changes))
+        records = records.union(_rejoined(lines, changes))
 
-    first = next(filter(None, (part.where("is_header").first() for part in parts)), None)
-    if first is None:
+    if (header := _header(lines, records)) is None:
         raise MissingColumnError(f"{path} has no header")
-    [header] = csv.reader([first.text.removeprefix(_BYTE_ORDER_MARK)])
-    records = parts[0].union(parts[1]) if changes else parts[0]
-    return Records(header, _fields(records, path, first.text, len(header)))
+    [names] = csv.reader([header.removeprefix(_BYTE_ORDER_MARK)])
+    return Records(names, _fields(records, path, header, len(names)))
