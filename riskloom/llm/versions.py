@@ -6,51 +6,48 @@ or to hold a benchmark item. Later steps therefore look at the original texts to
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import DOC_KEY
 from riskloom.llm.decontamination import find_leaks
-from riskloom.llm.joins import look_up, without
-from riskloom.llm.near_duplicates import near_duplicate_groups
+from riskloom.llm.joins import look_up, measured, without
+from riskloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from riskloom.operators.frames import aggregate
 from riskloom.runtime import store
 
 
-class Versions(NamedTuple):
-    """All present and original ``texts``, and for the ``doc_key`` of each that of its present ``owner``, if any."""
+def _keys(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("bigint(doc_id) AS doc_id", f"{DOC_KEY} AS doc_key").distinct()
 
-    texts: DataFrame
-    owners: DataFrame
 
+def owners(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_key`` of each original with that of its ``owner``, the present document of the same id.
 
-def versions(docs: DataFrame, originals: DataFrame) -> Versions:
-    """An original belongs to the document with its id, unless that id is null or has several originals."""
-    present, earlier = (store(side.selectExpr(f"{DOC_KEY} AS doc_key").distinct()) for side in (docs, originals))
-    by_id = {"doc_key": "min(doc_key)", "n_texts": "count(*)"}
-    sole = aggregate(earlier.selectExpr("doc_key.doc_id", "doc_key"), ["doc_id"], by_id).where("n_texts = 1")
-    inherited = present.selectExpr("doc_key.doc_id", "doc_key AS owner").join(sole, "doc_id")
-    owners = present.selectExpr("doc_key", "doc_key AS owner")
-    owners = owners.union(inherited.where("doc_key <> owner").select("doc_key", "owner"))
-    replaced = without(originals.select("doc_id", "text"), present)
-    return Versions(docs.select("doc_id", "text").union(replaced), owners)
+    An id that is null, or that several different originals have, tells no owner.
+    """
+    by_id = aggregate(_keys(originals), ["doc_id"], {"doc_key": "min(doc_key)", "n_texts": "count(*)"})
+    owned = _keys(docs).withColumnRenamed("doc_key", "owner").join(by_id.where("n_texts = 1"), "doc_id")
+    return store(owned.select("doc_key", "owner"))
 
 
 def drop_copies_of_any_version(docs: DataFrame, originals: DataFrame) -> DataFrame:
-    """Of the documents that have a version in the same group of near copies, keep those with the smallest id.
+    """Keep the smallest id of the documents whose originals are near copies, and then of those that are now.
 
-    Originals of documents that are already gone still connect a group, but never take the place of its survivor.
+    Originals of documents that are already gone still connect a group, but never take the place of its survivor. The
+    two versions are searched apart, since nearly every document is a near copy of its own original.
     """
-    texts, owners = versions(docs, originals)
-    members = store(near_duplicate_groups(texts).join(owners, "doc_key").select("component_id", "owner"))
+    members = near_duplicate_groups(originals).join(owners(docs, originals), "doc_key")
+    members = store(members.select("component_id", "owner"))
     groups = aggregate(members, ["component_id"], {"survivor": "min(owner.doc_id)", "members": "count(*)"})
     outranked = look_up(members, groups.where("members > 1"), "component_id").where("NOT owner.doc_id <=> survivor")
-    return without(docs, outranked.selectExpr("owner AS doc_key"))
+    return drop_near_duplicates(without(docs, outranked.selectExpr("owner AS doc_key")))
 
 
 def drop_leaks_in_any_version(docs: DataFrame, originals: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no item of the benchmark, and did not originally either."""
-    texts, owners = versions(docs, originals)
-    leaking = find_leaks(texts, benchmark).select("doc_key").distinct().join(owners, "doc_key")
-    return without(docs, leaking.selectExpr("owner AS doc_key"))
+    changed, texts = owners(docs, originals).where("doc_key <> owner"), originals.select("doc_id", "text")
+    keys = measured(changed.select("doc_key"))
+    replaced = texts.join(keys, F.expr(DOC_KEY) == keys["doc_key"], "left_semi")
+    leaking = find_leaks(docs.select("doc_id", "text").union(replaced), benchmark).select("doc_key").distinct()
+    return without(docs, leaking.union(leaking.join(changed, "doc_key").select("owner")))
