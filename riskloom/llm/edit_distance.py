@@ -13,12 +13,17 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _trimmed_and_reversed(pair: str) -> str:
-    """Two texts without their common prefix, which a binary search finds, and back to front."""
-    agrees = "n + step <= shortest AND substr(texts[0], n + 1, step) = substr(texts[1], n + 1, step)"
+def common_prefix_length(one: str, other: str) -> str:
+    """How many code points two texts share from their start, by binary search."""
+    agrees = f"n + step <= shortest AND substr({one}, n + 1, step) = substr({other}, n + 1, step)"
     steps = literal([2**power for power in range(30, -1, -1)])
     search = f"aggregate({steps}, 0, (n, step) -> IF({agrees}, n + step, n))"
-    common = _let("shortest", "least(length(texts[0]), length(texts[1]))", search)
+    return _let("shortest", f"least(length({one}), length({other}))", search)
+
+
+def _trimmed_and_reversed(pair: str) -> str:
+    """Two texts without their common prefix, and back to front."""
+    common = common_prefix_length("texts[0]", "texts[1]")
     return _let("texts", pair, _let("common", common, "transform(texts, text -> reverse(substr(text, common + 1)))"))
 
 

@@ -3,6 +3,9 @@
 Near repeats are found by a segment-partition join (Li et al., 2011). Cut into ``max_edits + 1`` segments, a line
 keeps one of them whole in any line within ``max_edits`` edits. So each line is indexed by its length and segments,
 and probes for lines of its own or a slightly smaller length with the few substrings that could be such a segment.
+
+Lines from one template share segments without being near, and crowd their buckets. Two near lines stay near when the
+segment on which they align is cut out of both, so a crowded bucket is partitioned again on what is left of its lines.
 """
 
 from __future__ import annotations
@@ -12,15 +15,17 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import array, literal
 from riskloom.llm.corpus import DOC_KEY, WORD, keyed
-from riskloom.llm.edit_distance import banded_distance
+from riskloom.llm.edit_distance import banded_distance, common_prefix_length
 from riskloom.llm.joins import look_up, measured, with_partner
-from riskloom.operators.frames import aggregate
+from riskloom.operators.frames import aggregate, derive, union_all
 from riskloom.runtime import store
 
 MAX_EDITS = 2
 # Shorter lines repeat only if they are equal, since two edits would turn one into quite another.
 MIN_CHARS = 20
 TILE_ROWS = 500
+# A bucket is partitioned again if its unsettled lines fill more tiles than this.
+CROWDED_TILES = 2
 
 _OUTER_SPACE = " \t\r\x0b\x0c"
 # Trimming walks through the whole line, so it is left out where there is nothing to trim.
@@ -34,35 +39,53 @@ def _lines(texts: DataFrame) -> DataFrame:
     return split.selectExpr("struct(doc_key, line_no) AS place", _TRIMMED)
 
 
-def _buckets(max_edits: int) -> str:
-    """The index keys of a ``line`` of ``n_chars``: first its own segments, then the other substrings it probes with.
+def _probes(max_edits: int) -> list[tuple[str, int, str, str]]:
+    """For a text of ``n_chars``, the length and segment that each probe seeks, and its substring's start and size.
 
-    In some alignment a whole segment has no more edits before it than segments, and likewise after it. That bounds
-    how far it can have moved from either end.
+    The text's own segments come first. In some alignment a whole segment has no more edits before it than segments,
+    and likewise after it. That bounds how far it can have moved from either end.
     """
     segments = max_edits + 1
 
-    def bucket(shorter_by: int, segment: int, shift: int) -> str:
+    def located(shorter_by: int, segment: int, shift: int) -> tuple[str, int, str, str]:
         length = f"(n_chars - {shorter_by})"
         start, stop = (f"int({length} * {edge}L DIV {segments})" for edge in (segment, segment + 1))
-        return f"xxhash64({length}, {segment}, substr(line, {start} + {shift + 1}, {stop} - {start}))"
+        return length, segment, f"{start} + {shift + 1}", f"{stop} - {start}"
 
-    probes = [
+    moved = [
         (shorter_by, segment, shift)
         for shorter_by in range(segments)
         for segment in range(segments)
         for shift in range(-segment, segment + 1)
         if abs(shorter_by - shift) <= max_edits - segment and (shorter_by, shift) != (0, 0)
     ]
-    return array(bucket(*probe) for probe in [*((0, segment, 0) for segment in range(segments)), *probes])
+    return [located(*probe) for probe in [*((0, segment, 0) for segment in range(segments)), *moved]]
 
 
-def _near_repeats(texts: DataFrame, distinct: DataFrame, max_edits: int, tile_rows: int) -> DataFrame:
-    """The places of those distinct lines that are within ``max_edits`` of an earlier one."""
-    entries = distinct.selectExpr("place", "posexplode(buckets) AS (probe, bucket)")
-    entries = entries.selectExpr("place", "bucket", f"probe <= {max_edits} AS is_segment")
+def _buckets(text: str, max_edits: int) -> str:
+    """The index key of each probe of a text of ``n_chars``."""
+    return array(
+        f"xxhash64({length}, {segment}, substr({text}, {start}, {size}))"
+        for length, segment, start, size in _probes(max_edits)
+    )
+
+
+def _cut(text: str, max_edits: int) -> str:
+    """A text of ``n_chars`` without the substring of its ``probe``."""
+    cuts = (f"overlay({text}, '', {start}, {size})" for _, _, start, size in _probes(max_edits))
+    return f"elt(probe + 1, {', '.join(cuts)})"
+
+
+def _meeting(entries: DataFrame) -> DataFrame:
+    """The entries of those buckets in which a segment meets another entry."""
     met = aggregate(entries, ["bucket"], {"met": "count(*) > 1 AND max(is_segment)"}).where("met").select("bucket")
-    entries = store(look_up(entries, met, "bucket"))
+    return look_up(entries, met, "bucket")
+
+
+def _members(texts: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``line`` once per ``bucket`` in which it meets another, with the ``probe`` that put it there."""
+    entries = distinct.selectExpr("place", "posexplode(buckets) AS (probe, bucket)")
+    entries = store(_meeting(entries.selectExpr("*", f"probe <= {max_edits} AS is_segment")))
 
     # Only lines that met another are read again. One edit flips at most four bits of the parity of letter pairs.
     wanted = aggregate(entries.select("place.*"), ["doc_key"], {"wanted": "collect_set(line_no)"})
@@ -76,23 +99,60 @@ def _near_repeats(texts: DataFrame, distinct: DataFrame, max_edits: int, tile_ro
         .selectExpr("struct(doc_key, line_no) AS place", _TRIMMED)
         .selectExpr("*", f"{parity} AS parity")
     )
-    members = store(entries.join(lines, "place"))
+    return store(entries.join(lines, "place"))
+
+
+def _partitioned_again(members: DataFrame, max_edits: int) -> DataFrame:
+    """The members in smaller buckets, by the ``rest`` of their line without what their whole bucket shares."""
+    rests = derive(members, {"rest": _cut("rest", max_edits)}).drop("probe")
+    # What the least and the greatest text of a bucket begin with, all of them do.
+    extremes = {"first": "min(rest)", "last": "max(rest)", "fewest": "min(length(rest))"}
+    extremes |= {"first_reversed": "min(reverse(rest))", "last_reversed": "max(reverse(rest))"}
+    ends = aggregate(rests, ["bucket"], extremes).selectExpr(
+        "bucket",
+        "fewest",
+        f"{common_prefix_length('first', 'last')} AS head",
+        f"{common_prefix_length('first_reversed', 'last_reversed')} AS tail",
+    )
+    core = "substr(rest, head + 1, length(rest) - least(head + tail, fewest))"
+    cores = derive(derive(look_up(rests, ends, "bucket"), {"rest": core}), {"n_chars": "length(rest)"})
+    cores = store(cores.select(*rests.columns).distinct())
+    entries = cores.selectExpr("*", f"posexplode({_buckets('rest', max_edits)}) AS (probe, part)")
+    narrowed = {"bucket": "xxhash64(bucket, part)", "is_segment": f"is_segment AND probe <= {max_edits}"}
+    return store(_meeting(derive(entries, narrowed).drop("part")))
+
 
+def _near_repeats(texts: DataFrame, distinct: DataFrame, max_edits: int, tile_rows: int) -> DataFrame:
+    """The places of those distinct lines that are within ``max_edits`` of an earlier one."""
     plausible = (
         "other_place < place AND (is_segment OR other_is_segment) "
         f"AND bit_count(parity ^ other_parity) <= {4 * max_edits}"
     )
     near = f"IF({plausible}, {banded_distance('line', 'other_line', max_edits)}, NULL) <= {max_edits}"
-
-    def repeating(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        return store(with_partner(later, earlier, "place", near, tile_rows))
-
-    # A bucket's first line settles its plain variants in linear time. Only the others meet the rest of the bucket.
-    firsts = aggregate(entries, ["bucket"], {"place": "min(place)", "is_first": "count(*) > 0"})
-    members = members.join(measured(firsts), ["bucket", "place"], "left")
-    followers = members.where("is_first IS NULL")
-    settled = repeating(followers, members.where("is_first"))
-    return settled.union(repeating(followers.join(measured(settled), "place", "left_anti"), followers))
+    found: list[DataFrame] = []
+
+    def settle(later: DataFrame, earlier: DataFrame) -> None:
+        sides = (side.select("bucket", "place", "is_segment", "line", "parity") for side in (later, earlier))
+        found.append(store(with_partner(*sides, "place", near, tile_rows)))
+
+    members = _members(texts, distinct, max_edits).selectExpr("*", "line AS rest", "length(line) AS n_chars")
+    # Every pass shortens the rests, and those too short to be cut into segments again stay in their tiles.
+    is_crowded = f"count(*) > {CROWDED_TILES * tile_rows} AND min(n_chars) > {2 * max_edits + 1}"
+    while True:
+        # A bucket's first line settles its plain variants in linear time. Only the others meet the rest of the bucket.
+        firsts = aggregate(members, ["bucket"], {"place": "min(place)", "is_first": "count(*) > 0"})
+        ranked = members.join(measured(firsts), ["bucket", "place"], "left")
+        followers = ranked.where("is_first IS NULL").drop("is_first")
+        settle(followers, ranked.where("is_first"))
+        unsettled = followers.join(measured(union_all(found)), "place", "left_anti")
+
+        crowded = store(aggregate(unsettled, ["bucket"], {"is_crowded": is_crowded}).where("is_crowded"))
+        if crowded.isEmpty():
+            settle(unsettled, followers)
+            return union_all(found)
+        unsettled, followers = (look_up(side, crowded, "bucket", "left") for side in (unsettled, followers))
+        settle(unsettled.where("is_crowded IS NULL"), followers.where("is_crowded IS NULL"))
+        members = _partitioned_again(followers.where("is_crowded").drop("is_crowded"), max_edits)
 
 
 def repeated_lines(
@@ -108,7 +168,7 @@ def repeated_lines(
     indexed = _lines(texts).selectExpr("*", "length(line) AS n_chars").selectExpr(
         "place",
         "IF(n_chars > 0, struct(xxhash64(line) AS high, hash(line) AS low), NULL) AS content",
-        f"IF(n_chars >= {max(min_chars, max_edits + 1)}, {_buckets(max_edits)}, NULL) AS buckets",
+        f"IF(n_chars >= {max(min_chars, max_edits + 1)}, {_buckets('line', max_edits)}, NULL) AS buckets",
     )
     lines = store(indexed).where("content IS NOT NULL")
     copied = aggregate(lines, ["content"], {"first": "min(place)", "copies": "count(*)"}).where("copies > 1")

@@ -5,7 +5,8 @@ import random
 import pytest
 
 from riskloom.llm.edit_distance import banded_distance
-from riskloom.llm.lines import deduplicate_lines, remove_repeated_lines
+from riskloom.llm.joins import with_partner
+from riskloom.llm.lines import deduplicate_lines, remove_repeated_lines, repeated_lines
 from tests.llm.support import by_id, corpus, table
 
 LETTERS = "abcé語🙂"
@@ -56,6 +57,33 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_near(spark, max_edits):
     assert sum(row.n_near_lines for row in found.values()) > 30
 
 
+def test_lines_of_one_template_are_judged_as_by_all_pairs(spark):
+    draw = random.Random(6)
+    fields = (["".join(draw.choices(LETTERS, k=draw.randint(2, 4))) for _ in range(2)] for _ in range(130))
+    lines = [f"order {number} left our store on {day}." for number, day in fields]
+    lines += [mutated(draw, line, draw.randint(1, 3)).strip() for line in draw.sample(lines, 40)]
+    draw.shuffle(lines)
+    expected = {at for at, line in enumerate(lines) if any(levenshtein(line, other) <= 2 for other in lines[:at])}
+    assert set(by_id(repeated_lines(corpus(spark, lines), tile_rows=4))) == expected
+    assert 25 < len(expected) < 120
+
+
+def test_twice_the_lines_of_a_template_take_about_twice_the_comparisons(spark, monkeypatch):
+    draw, comparisons = random.Random(7), []
+
+    def counting(later, earlier, *how):
+        sizes = later.groupBy("bucket").count().join(earlier.groupBy("bucket").count().toDF("bucket", "met"), "bucket")
+        comparisons[-1] += sizes.selectExpr("coalesce(sum(count * met), 0)").first()[0]
+        return with_partner(later, earlier, *how)
+
+    monkeypatch.setattr("riskloom.llm.lines.with_partner", counting)
+    for size in (4_000, 8_000):
+        comparisons.append(0)
+        lines = [f"Thank you for your order, whose number is {draw.getrandbits(80):020x}" for _ in range(size)]
+        assert repeated_lines(corpus(spark, lines)).isEmpty()
+    assert comparisons[1] < 2.2 * comparisons[0] and comparisons[1] < 5 * 8_000
+
+
 def test_blank_lines_stay_and_emptied_documents_go(spark):
     rows = [(1, "menu\n\nfirst\n", 12), (2, " menu\r\n\nsecond", 14), (3, "first\n\nmenu", 11)]
     rows += [(4, None, None), (5, "", 0)]
