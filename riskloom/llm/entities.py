@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import regex
 
@@ -33,8 +33,15 @@ _TITLES = {
     "male_name": "Herr Monsieur Mr Señor Sr Господин".split(),
     "given_name": "Dr Prof".split(),
 }
-_KIND_OF_TITLE = {title: kind for kind, titles in _TITLES.items() for title in titles}
-_KIND_OF_NAME = {name: kind for kind in ("female_name", "male_name") for own in NAMES[kind].values() for name in own}
+KIND_OF_TITLE = {title: kind for kind, titles in _TITLES.items() for title in titles}
+KIND_OF_NAME = {name: kind for kind in ("female_name", "male_name") for own in NAMES[kind].values() for name in own}
+# Words that make a name that of a place, a body or a document.
+THING_WORDS = frozenset(
+    "Academy Act Agency Airport Association Avenue Bank Bay Beach Boulevard Bridge Center Centre City College Commons "
+    "Company Corp Corporation Council County Department District Foundation Group Hospital Hotel Inc Institute Island "
+    "Kingdom Lake Las Library Licence License Los Ltd Ministry Mount Museum New Office Policy Province Republic River "
+    "Road Saint San Santa School Service Society Square States Station Street Team University Valley".split()
+)
 
 # Kinds whose letters and digits are the value, while the separators between them are only layout.
 LAID_OUT = frozenset({"card", "iban", "national_id", "phone"})
@@ -43,12 +50,13 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # Each pattern's first group is what gets replaced. Where two overlap, the one that starts first, or is longer, wins.
 _FORMATS = {
     "email": r"(?<![\w.%+-])[.%+-]*+([\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,})",
-    "secret": r"""(?i:(?:token|secret|password|passwd|api[_-]?key)["']?\s?[=:]\s?["']?)([\w+/-]{8,})""",
+    "secret": r"""(?i:(?:token|secret|password|passwd|api[_-]?key)["']?\s?[=:]\s?)"""
+    r"""(?|"([^"\n]{8,})"|'([^'\n]{8,})'|["']?([^\s"']{7,}[^\s"'.,;)]))""",
     "access_key": r"\b(?|A[KS]IA([A-Z0-9]{16})|(?:gh[oprsu]_|xox[abp]-|[rs]k[-_](?:live_|test_)?)([\w-]{20,}))\b",
     "iban": r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
     "card": r"(?<!\w|\d\.)([0-9]{13,19}|[0-9]{4}([ -])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))(?!\w|\.\d)",
     "national_id": r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
-    "phone": r"(?<!\w)(?|(\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})"
+    "phone": r"(?<!\w)(?|(\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|(?<!\d )\d{3} \d{3} \d{4}(?! \d))"
     r"|\+(?:\d{1,3}[ .-]|[17]|\d\d)(\(?\d(?:\)?[ .-]?\d){6,11}))(?!\d)",
     "ipv4": rf"(?<!\w|\d\.)((?:{_OCTET}\.){{3}}{_OCTET})(?!\w|\.\d)",
     "ipv6": r"(?<![\w:])([0-9A-Fa-f]{4}:(?:[0-9A-Fa-f]{0,4}:){1,6}[0-9A-Fa-f]{1,4})(?![\w:])",
@@ -56,8 +64,13 @@ _FORMATS = {
 _FORMAT_PATTERNS = {kind: regex.compile(pattern) for kind, pattern in _FORMATS.items()}
 # No format can do without a digit, one of these signs or the prefix of an access key, and many lines have none.
 _FORMAT_SIGN = re.compile(r"[0-9@=:_I-](?:(?<!I)|(?<=A[KS]I))")
-_CAPITALISED = regex.compile(r"\p{Lu}(?<!\w.)(?:\p{Ll}*+['’-]?\p{Lu})?\p{Ll}++(?!\w)")
-_NAME_PARTS = regex.compile(rf"(?: (?:\p{{Lu}}\. )?(?P<part>{_CAPITALISED.pattern})){{1,2}}")
+CAPITALISED = r"\p{Lu}(?<!\w.)(?:\p{Ll}*+['’-]?\p{Lu})?\p{Ll}++(?!\w)"
+IN_CAPITALS = r"\p{Lu}(?<!\w.)\p{Lu}++(?!\w)"
+_NAME_WORD = regex.compile(rf"(?=\p{{Lu}})(?:{CAPITALISED}|{IN_CAPITALS})")
+_NAME_PARTS, _PARTS_IN_CAPITALS = (
+    regex.compile(rf"(?: (?:\p{{Lu}}\. )?(?P<part>{word})){{1,2}}") for word in (CAPITALISED, IN_CAPITALS)
+)
+_FAMILY_NAMES = frozenset(name for own in NAMES["family_name"].values() for name in own)
 # A Chinese family name before a form of address.
 _ADDRESSED_IN_CHINESE = re.compile(f"[{''.join(NAMES['family_name']['CJK'])}](?=先生|女士|小姐)")
 # Slavic family names add this letter for a woman. It stays, so that she keeps her gender and her family.
@@ -74,6 +87,10 @@ def iban_remainder(number: str) -> int:
     return int("".join(str(int(character, 36)) for character in number[4:] + number[:4])) % 97
 
 
+def _plain(name: str) -> str:
+    return name.capitalize() if name.isupper() else name
+
+
 def canonical(kind: str, mention: str) -> str | None:
     """The value that all spellings of an entity share, or None if the mention only looks like its kind."""
     value = "".join(filter(str.isalnum, mention)) if kind in LAID_OUT else mention
@@ -87,6 +104,8 @@ def canonical(kind: str, mention: str) -> str | None:
             return str(ipaddress.IPv6Address(value))
         except ValueError:
             return None
+    if kind.endswith("_name"):
+        return _plain(value)
     return value.lower() if kind == "email" else value
 
 
@@ -99,29 +118,46 @@ def _formatted(text: str) -> Iterator[tuple[int, int, str]]:
             yield from ((*found.span(1), kind) for found in pattern.finditer(text, start, stop))
 
 
-def _named(text: str) -> Iterator[tuple[int, int, str]]:
-    """Names after a title or a known given name, and then every other use of their parts in the text."""
+def _listed_names(text: str, words: list[regex.Match]) -> Iterator[tuple[str, str]]:
+    """The parts, with their kinds, of the names that have a title or a listed given name."""
+    for previous, word in zip([None, *words], words, strict=False):
+        is_title, name = word[0] in KIND_OF_TITLE, _plain(word[0])
+        if not is_title and name not in KIND_OF_NAME:
+            continue
+        before, gap = (_plain(previous[0]), text[previous.end() : word.start()]) if previous else ("", "")
+        pattern = _PARTS_IN_CAPITALS if word[0].isupper() else _NAME_PARTS
+        rest = pattern.match(text, word.end() + (is_title and text.startswith(".", word.end())))
+        following = [_plain(part) for part in rest.captures("part")] if rest else []
+        if not following and gap == ", " and before in _FAMILY_NAMES:
+            following = [before]
+        is_thing = (gap == " " and before in THING_WORDS) or not THING_WORDS.isdisjoint(following)
+        parts = [part for part in [name, *following] if part not in KIND_OF_TITLE]
+        if following and parts and len(set(parts)) == len(parts) and (is_title or not is_thing):
+            own_kind = KIND_OF_TITLE[name] if is_title else KIND_OF_NAME[name]
+            yield from ((given, KIND_OF_NAME.get(given, own_kind)) for given in parts[:-1])
+            yield parts[-1], "family_name"
+
+
+def _named(text: str, learnt: Mapping[str, str]) -> Iterator[tuple[int, int, str]]:
+    """Every use in the text of a part of a learnt or a listed name."""
     yield from ((*found.span(), "family_name") for found in _ADDRESSED_IN_CHINESE.finditer(text))
-    capitalised = list(_CAPITALISED.finditer(text))
-    kinds: dict[str, str] = {}
-    for word in (word for word in capitalised if word[0] in _KIND_OF_NAME or word[0] in _KIND_OF_TITLE):
-        is_title = word[0] in _KIND_OF_TITLE
-        rest = _NAME_PARTS.match(text, word.end() + (is_title and text.startswith(".", word.end())))
-        parts = [part for part in [word[0], *rest.captures("part")] if part not in _KIND_OF_TITLE] if rest else []
-        if parts and len(set(parts)) == len(parts):
-            for given in parts[:-1]:
-                kinds.setdefault(given, _KIND_OF_NAME.get(given) or (_KIND_OF_TITLE | _KIND_OF_NAME)[word[0]])
-            kinds.setdefault(parts[-1], "family_name")
-    for word in capitalised if kinds else ():
-        if kind := kinds.get(word[0]):
-            is_feminine = kind == "family_name" and _FEMININE_ENDING.search(word[0]) is not None
+    words, kinds = list(_NAME_WORD.finditer(text)), dict(learnt)
+    for part, kind in _listed_names(text, words):
+        kinds.setdefault(part, kind)
+    for word in words if kinds else ():
+        if kind := kinds.get(_plain(word[0])):
+            is_feminine = kind == "family_name" and _FEMININE_ENDING.search(word[0].lower()) is not None
             yield word.start(), word.end() - is_feminine, kind
 
 
-def find_mentions(text: str) -> list[tuple[int, int, str, str]]:
-    """Start, stop, kind and canonical value of each mention, in order and without overlaps."""
+def find_mentions(text: str, names: Mapping[str, str] | None = None) -> list[tuple[int, int, str, str]]:
+    """Start, stop, kind and canonical value of each mention, in order and without overlaps.
+
+    ``names`` gives the kind of further words that are known to be parts of names in this text.
+    """
     mentions, reached = [], 0
-    for start, stop, kind in sorted([*_formatted(text), *_named(text)], key=lambda found: (found[0], -found[1])):
+    spans = [*_formatted(text), *_named(text, names or {})]
+    for start, stop, kind in sorted(spans, key=lambda found: (found[0], -found[1])):
         if start >= reached and (value := canonical(kind, text[start:stop])):
             mentions.append((start, stop, kind, value))
             reached = stop

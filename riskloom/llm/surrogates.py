@@ -20,12 +20,20 @@ from riskloom.llm.chunks import DOC_KEY_FIELD, map_chunks
 from riskloom.llm.corpus import keyed
 from riskloom.llm.entities import LAID_OUT, NAMES, find_mentions, iban_remainder, luhn_remainder
 from riskloom.llm.joins import look_up, measured
+from riskloom.llm.names import learn_names
 from riskloom.operators.frames import aggregate, union_all
 from riskloom.runtime import store
 
 MAX_DRAWS = 64
 # After every so many collisions an entity draws from a larger space, such as longer names.
 _DRAWS_PER_SPACE = 2
+# Invented names are syllables of these consonants and vowels, and an ending that is usual for their kind.
+_SOUNDS = {"LATIN": ("bdfghjklmnprstv", "aeiou"), "CYRILLIC": ("бвгдзклмнпрст", "аеиоу")}
+_ENDINGS = {
+    "female_name": {"LATIN": "bella lia lina lla na nette nia ra rina ssa", "CYRILLIC": "лина лия мила на рина"},
+    "male_name": {"LATIN": "bert dan do lan lio mir mon nold rick vin", "CYRILLIC": "дим лий мир рий слав"},
+    "family_name": {"LATIN": "berg ford ley man rez ski son ton tti well", "CYRILLIC": "кин ков лев нов ров"},
+}
 
 
 class SurrogatesExhaustedError(RuntimeError):
@@ -56,13 +64,15 @@ def _scrambled_hex(value: str, draw: random.Random) -> str:
 
 
 def _name(kind: str, value: str, draw: random.Random, widening: int) -> str:
-    """A listed name of that kind and script. Once those are taken, beginnings of other names go before it."""
+    """A listed name of that kind and script or, once those are taken, an invented one of ever more syllables."""
     script = _script(value[0])
-    own = NAMES[draw.choice(["female_name", "male_name"]) if kind == "given_name" else kind].get(script)
-    if own is None:
+    kind = draw.choice(["female_name", "male_name"]) if kind == "given_name" else kind
+    if script not in NAMES[kind]:
         return _scrambled(value + value[-1] * widening, draw)
-    beginnings = [name[:2] for by_script in NAMES.values() for name in by_script.get(script, ())]
-    return "".join([*draw.choices(beginnings, k=widening), draw.choice(own)]).capitalize()
+    if not widening or script not in _SOUNDS:
+        return "".join(draw.choice(NAMES[kind][script]) for _ in range(widening + 1))
+    sounds = [draw.choice(letters) for letters in _SOUNDS[script] * widening]
+    return "".join([*sounds, draw.choice(_ENDINGS[kind][script].split())]).capitalize()
 
 
 def propose(secret: bytes, kind: str, value: str, attempt: int) -> str:
@@ -102,12 +112,15 @@ def detect_mentions(docs: DataFrame) -> DataFrame:
     """A row per mention: ``doc_key``, ``start`` and ``stop`` in code points, ``kind`` and canonical ``value``."""
 
     def detected(chunk: pa.RecordBatch) -> list:
-        texts = chunk.column("text").to_pylist()
-        found = [(row, *mention) for row, text in enumerate(texts) for mention in find_mentions(text)]
+        names = ({name["word"]: name["kind"] for name in own or ()} for own in chunk.column("names").to_pylist())
+        mentions = map(find_mentions, chunk.column("text").to_pylist(), names)
+        found = [(row, *mention) for row, own in enumerate(mentions) for mention in own]
         rows, *fields = ([mention[at] for mention in found] for at in range(5))
         return [chunk.column("doc_key").take(pa.array(rows, pa.int64())), *fields]
 
-    return map_chunks(keyed(docs), detected, f"{DOC_KEY_FIELD}, start int, stop int, kind string, value string")
+    texts = keyed(docs)
+    texts = texts.join(measured(learn_names(texts)), "doc_key", "left")
+    return map_chunks(texts, detected, f"{DOC_KEY_FIELD}, start int, stop int, kind string, value string")
 
 
 def _proposals(entities: DataFrame, secret: bytes, attempt: int) -> DataFrame:
@@ -120,7 +133,10 @@ def _proposals(entities: DataFrame, secret: bytes, attempt: int) -> DataFrame:
 
 
 def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
-    """Add to distinct rows of ``kind`` and ``value`` a ``surrogate`` of their own, which is no one's value."""
+    """Add to distinct rows of ``kind`` and ``value`` a ``surrogate`` of their own, which is no one's value.
+
+    Of several entities that propose the same one in the same draw, the least by kind and value gets it.
+    """
     settled: list[DataFrame] = []
     waiting = entities
     for attempt in range(MAX_DRAWS):
