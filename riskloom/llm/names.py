@@ -83,15 +83,17 @@ def _candidates(texts: DataFrame) -> DataFrame:
 
 def _ordinary_words(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each ``word`` of the pairs, in lower case, that the corpus often writes like that."""
-    wanted = store(pairs.selectExpr("explode(array(given, family)) AS word").distinct())
+    wanted = measured(pairs.selectExpr("explode(array(given, family, pair.given, pair.family)) AS word").distinct())
     if wanted.isEmpty():
         return wanted
     # Parts of addresses and paths say nothing about how a word is written.
     free_standing = literal(r"(?<!\S)\p{L}++(?=[,.;:!?]?(?!\S))")
-    uses = texts.selectExpr(f"explode(regexp_extract_all(text, {free_standing}, 0)) AS written")
-    uses = uses.selectExpr("written", "lower(written) AS word")
-    shares = aggregate(uses, ["word"], {"share": "avg(int(written = word))"})
-    return store(shares.where(f"share >= {ORDINARY_SHARE}D").join(measured(wanted), "word", "left_semi").select("word"))
+    uses = texts.selectExpr(f"explode(regexp_extract_all(text, {free_standing}, 0)) AS word")
+    # Spark applies a broadcast semi join ahead of the count, and any other after it.
+    forms = aggregate(uses, ["word"], {"uses": "count(*)"}).join(wanted, "word", "left_semi")
+    forms = forms.selectExpr("lower(word) AS word", "uses", "IF(word = lower(word), uses, 0) AS lower_uses")
+    shares = aggregate(forms, ["word"], {"share": "sum(lower_uses) / sum(uses)"})
+    return store(shares.where(f"share >= {ORDINARY_SHARE}D").select("word"))
 
 
 def learn_names(texts: DataFrame) -> DataFrame:
