@@ -1,10 +1,14 @@
 """Maximal segments against their definition, and accuracy on unlabelled texts. The abusive words are made up."""
 
 import random
+from collections import Counter
+from math import exp, expm1, log
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from riskloom.llm.logistic import fit_logistic
 from riskloom.llm.toxicity import _examples, fit_toxicity, maximal_segments
 from tests.llm.support import by_id, corpus, edited, prose, table
 
@@ -57,3 +61,53 @@ def test_only_confirmed_near_copies_of_the_same_label_are_left_out_of_training(s
     docs = corpus(spark, texts).union(corpus(spark, [prose(draw, 50)]))
     labels = table(spark, [(at, at % 2) for at in range(36)], "doc_id long, toxic int")
     assert sorted(row.doc_key.doc_id for row in _examples(docs, labels).collect()) == [0, *range(32)]
+
+
+def plain_scores(texts, labels):
+    """The whole method over lists of words, without copies among the labelled ones."""
+    counts = Counter(), Counter()
+    for at, label in labels:
+        counts[label].update({term for word in texts[at] for term in (word, f"{word[:5]}*")})
+    share = (counts[1].total() + 1) / (counts[0].total() + counts[1].total() + 2)
+
+    def log_odds(term, left_out):
+        clean, toxic = (counts[label][term] - (label == left_out) for label in (0, 1))
+        odds = log((toxic / share + 1) / (clean / (1 - share) + 1))
+        statistic = 2 * sum(n * log(n / (toxic + clean) / p) for n, p in ((toxic, share), (clean, 1 - share)) if n)
+        return odds if odds >= 3 and statistic >= 10.8 else 0
+
+    def scored(words, left_out=None):
+        return [max(log_odds(word, left_out), log_odds(f"{word[:5]}*", left_out)) for word in words]
+
+    sides = [[scored(texts[at], label) for at, label in labels if label == side] for side in (0, 1)]
+    clean, toxic = map(np.concatenate, sides)
+    clean_gaps, toxic_gaps = (1 - np.count_nonzero(side) / (len(side) + 1) for side in (clean, toxic))
+    gap_cost = max(log(clean_gaps / toxic_gaps), 2 * clean.sum() / (len(clean) + 1), 1e-3)
+
+    def excesses(scores):
+        return [total - 3 for *_, total in by_definition([score or -gap_cost for score in scores])]
+
+    by_chance = [1, *(excess for scores in sides[0] for excess in excesses(scores))]
+    rate, decay = len(by_chance) / (1000 + len(clean)), 1 / np.mean(by_chance)
+
+    def evidence(scores):
+        surprises = [-log(-expm1(-rate * len(scores) * exp(-decay * excess))) for excess in excesses(scores)]
+        return max([sum(surprise for surprise in surprises if surprise >= -log(0.05)), *surprises])
+
+    levels = np.expm1(np.log1p([evidence(scores) for side in sides for scores in side]).round(2))
+    is_toxic, ones = np.repeat([0.0, 1.0], list(map(len, sides))), np.ones(len(levels))
+    intercept, slope = fit_logistic(np.column_stack([ones, levels]), is_toxic, ones, np.array([-3.0, 0.5]), 0.1)
+    return [1 / (1 + exp(-intercept - slope * evidence(scored(words)))) for words in texts]
+
+
+def test_all_scores_equal_a_plain_recomputation(spark):
+    draw = random.Random(16)
+    # Every eighth text is abusive, and a few clean ones quote one abusive word.
+    texts = [prose(draw, 25) + draw.choices(ABUSE, k=3 if at % 8 == 0 else int(at % 53 == 0)) for at in range(320)]
+    texts = [draw.sample(words, len(words)) for words in texts] + [[]]
+    labels = [(at, int(at % 8 == 0)) for at in range(240)]
+    docs = corpus(spark, texts)
+    found = by_id(fit_toxicity(docs, table(spark, labels, "doc_id long, toxic int")).score(docs))
+    expected = plain_scores(texts, labels)
+    np.testing.assert_allclose([found[at].score for at in range(len(texts))], expected, atol=1e-6)
+    assert min(expected) < 0.1 and max(expected) > 0.9
