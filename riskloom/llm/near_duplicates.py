@@ -8,8 +8,9 @@
 4. The remaining pairs are confirmed on their full sets of shingles, and links are closed into components.
 
 Members meet their bucket's first node first, which connects a large group of copies in linear time. Only those who
-are then still outside the bucket's main component meet all other members. That happens in tiles of bounded size,
-from which only links that join two components come out.
+are then still outside the bucket's main component, its strays, meet the other members. A bucket with many strays is
+first split by its members' rarest shingles. What is left meets in tiles of bounded size, which hold sketches and
+shingle hashes, and from which only links that join two components come out.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ from riskloom.llm.chunks import DOC_KEY_FIELD, combined, encoded, hashed_words,
 from riskloom.llm.components import connected_components
 from riskloom.llm.corpus import keyed
 from riskloom.llm.joins import TILE, look_up, measured, tiled, without
+from riskloom.llm.rare_shingles import split_crowd
 from riskloom.operators.frames import aggregate
-from riskloom.runtime import shuffle_width, store
+from riskloom.runtime import release, shuffle_width, store
 
 # The chance that the bands lose a pair right at the threshold, and the margin that gives the sketches about as much.
 MISS_CHANCE = 1e-6
@@ -47,6 +49,8 @@ class Similarity:
     sketch_bits: int = 1024
     # A tile holds about this many shingles from either side.
     tile_shingles: int = 250_000
+    # A bucket with more strays is split before they meet its members. No result depends on it.
+    crowd: int = 500
 
     @property
     def samples(self) -> int:
@@ -163,10 +167,10 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Enough links of roots to connect all that the tile's strays are linked with, nearest sketches first."""
-    sets = shingle_hashes(encoded(tile), similarity.shingle_words)
+    sets = [hashes.values.to_numpy().view(np.uint64) for hashes in tile["shingles"]]
     sketches = tile["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(sets), -1)
     nodes, roots, is_stray = (tile[name].to_numpy().copy() for name in ("node", "root", "is_stray"))
-    in_main, max_odd_bits = roots == tile["bucket"][0].as_py(), similarity.max_odd_bits()
+    in_main, max_odd_bits = tile["in_main"].to_numpy(), similarity.max_odd_bits()
     links = []
     for stray in np.flatnonzero(is_stray):
         others = np.flatnonzero(~is_stray & (roots != roots[stray]) & (in_main | (nodes < nodes[stray])))
@@ -191,6 +195,31 @@ def _star_links(followers: DataFrame, candidates: DataFrame, similarity: Similar
     return _confirmed(pairs, candidates, similarity)
 
 
+def _shingled(nodes: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``node`` with its ``root``: the ``sketch``, and the hashes of its ``shingles``."""
+
+    def hashed(chunk: pa.RecordBatch) -> tuple:
+        sets = [hashes.view(np.int64) for hashes in shingle_hashes(encoded(chunk), similarity.shingle_words)]
+        return chunk.column("node"), chunk.column("root"), chunk.column("sketch"), sets
+
+    texts = candidates.select("node", "sketch", "text").join(measured(nodes.select("node", "root").distinct()), "node")
+    return map_chunks(texts, hashed, "node long, root long, sketch array<long>, shingles array<long>")
+
+
+def _without_crowds(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of buckets, where each part of a bucket with too many strays is a bucket of its own."""
+    strays = aggregate(members.where("NOT in_main"), ["bucket"], {"strays": "count(*)"})
+    crowded = strays.where(f"strays > {similarity.crowd}")
+    if crowded.isEmpty():
+        return members
+    marked = look_up(members, crowded, "bucket", "left")
+    crowd, others = (marked.where(f"strays IS {state}").drop("strays") for state in ("NOT NULL", "NULL"))
+    sets = store(_shingled(crowd, candidates, similarity).drop("sketch"))
+    parted = crowd.join(measured(split_crowd(sets, similarity.percent)), "node")
+    release(sets)
+    return store(others.unionByName(parted.selectExpr("xxhash64(bucket, part) AS bucket", "* EXCEPT (bucket, part)")))
+
+
 def _stray_links(followers: DataFrame, roots: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The links that join different components within a bucket."""
     rooted = followers.where("members > 2").join(measured(roots), "node", "left")
@@ -199,11 +228,13 @@ def _stray_links(followers: DataFrame, roots: DataFrame, candidates: DataFrame,
     mixed = aggregate(shares, ["bucket"], {"main": "max(struct(members, root)).root", "roots": "count(*)"})
     # The buckets of one main component hold much the same nodes, so they are searched as one.
     members = look_up(rooted, mixed.where("roots > 1"), "bucket").selectExpr("main AS bucket", "node", "root")
-    members = store(members.distinct().join(candidates, "node"))
+    members = members.distinct().join(candidates.select("node", "n_shingles"), "node")
+    members = _without_crowds(store(members.selectExpr("*", "root = bucket AS in_main")), candidates, similarity)
+    members = store(members.join(_shingled(members, candidates, similarity).hint("merge"), ["node", "root"]))
 
     # A short text still takes a row of a tile, and its sketch meets all the others.
     size = f"greatest(n_shingles, {similarity.samples})"
-    strays, others = tiled(members.where("root <> bucket"), members, "node", similarity.tile_shingles, size)
+    strays, others = tiled(members.where("NOT in_main"), members, "node", similarity.tile_shingles, size)
     tiles = strays.selectExpr("*", "true AS is_stray").unionByName(others.selectExpr("*", "false AS is_stray"))
     tiles = tiles.repartition(shuffle_width(tiles.sparkSession), *TILE).groupBy(*TILE)
     return tiles.applyInArrow(lambda tile: _tile_links(tile, similarity), "node long, other_node long")

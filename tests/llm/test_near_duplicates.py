@@ -1,12 +1,15 @@
 """Near-duplicate groups against all pairs, and the sketches and components beneath them."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.near_duplicates import Similarity, minhash_samples, near_duplicate_groups, odd_sketches
+from riskloom.llm.rare_shingles import split_crowd
 from tests.llm.support import by_id, corpus, edited, prose, table
 
 
@@ -21,7 +24,8 @@ def brute_force(texts):
     return [(len(own), group, group == at) for at, (own, group) in enumerate(zip(sets, groups, strict=True))]
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [Similarity.crowd, 3])
+def test_groups_equal_those_of_all_pairs(spark, crowd):
     draw = random.Random(1)
     base, boilerplate, long_text, at_threshold = prose(draw, 150), prose(draw, 60), prose(draw, 400), prose(draw, 44)
     texts = [edited(draw, base, draw.randint(0, 6)) for _ in range(120)]
@@ -31,10 +35,36 @@ def test_groups_equal_those_of_all_pairs(spark):
     texts = [" ".join(words) for words in texts] + [None, "", " \n", "One two", "one\tTWO", "one two three", "É", "é"]
     draw.shuffle(texts)
 
-    found = by_id(near_duplicate_groups(corpus(spark, texts), Similarity(tile_shingles=2000)))
+    found = by_id(near_duplicate_groups(corpus(spark, texts), Similarity(tile_shingles=2000, crowd=crowd)))
     assert [tuple(found[at])[1:] for at in range(len(texts))] == brute_force(texts)
 
 
+def parts_of(spark, sets):
+    rows = [(node, node, sorted(own)) for node, own in enumerate(sets)]
+    return dict(split_crowd(table(spark, rows, "node long, root long, shingles array<long>"), 75).collect())
+
+
+def test_splitting_a_crowd_parts_no_linked_pair(spark):
+    draw = random.Random(4)
+    families = [range(100 * family, 100 * family + draw.randint(1, 30)) for family in range(150)]
+    sets = [set(draw.sample(own, draw.randint(-(-2 * len(own) // 3), len(own)))) for own in families for _ in range(3)]
+    parts = parts_of(spark, sets)
+    pairs = combinations(range(len(sets)), 2)
+    linked = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert len(linked) > 100 and all(parts[one] == parts[other] for one, other in linked)
+    assert len(parts) < len(sets)
+
+
+def test_doubling_the_pages_of_a_template_doubles_the_comparisons(spark):
+    def comparisons(pages):
+        # Any two pages have a similarity of 0.73, but every tenth is a near copy of the one before it.
+        topics = (page - (page % 10 == 9) for page in range(pages))
+        sets = [{*range(-60, 0), *range(20 * own, 20 * own + 10), 20 * page + 10} for page, own in enumerate(topics)]
+        return sum(size * (size - 1) // 2 for size in Counter(parts_of(spark, sets).values()).values())
+
+    assert [comparisons(2000), comparisons(4000)] == [200, 400]
+
+
 def test_odd_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones():
     similarity, draw = Similarity(), np.random.default_rng(2)
 
