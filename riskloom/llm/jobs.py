@@ -21,6 +21,9 @@ from riskloom.llm.joins import measured
 
 SECRET_SETTING = "spark.riskloom.surrogateSecret"
 
+# The size of the sample that importance resampling draws, as a share of the documents.
+SAMPLE_PERCENT = 80
+
 # The training mix: weights that repeat over the sources, and its size in epochs of the corpus and of any one source.
 SOURCE_WEIGHTS = (3, 1, 2)
 TOTAL_EPOCHS = 1.5
@@ -49,8 +52,9 @@ def training_mix(docs: DataFrame) -> DataFrame:
 
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's importance weight towards the good examples, and whether the resampling keeps it."""
-    return _by_id(quality.resample(_documents(spark, data_dir), good_examples(spark, data_dir)))
+    """Every document's importance weight towards the good examples, and whether a sample of 80% draws it."""
+    docs = _documents(spark, data_dir)
+    return _by_id(quality.resample(docs, good_examples(spark, data_dir), docs.count() * SAMPLE_PERCENT // 100))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The jobs against their SQL statements, and the whole pipeline, on the sample tables."""
 
 import random
+from html.parser import HTMLParser
 
 import duckdb
 import pandas as pd
@@ -12,6 +13,8 @@ from riskloom.llm import jobs
 from tests.llm.support import corpus, prose, table
 from tests.support import assert_same_rows, frame
 
+TEXT_TAGS = {"h1", "h2", "h3", "p"}
+
 
 @pytest.mark.parametrize("job", [jobs.near_duplicate_components, jobs.repeated_passage_removal])
 def test_a_job_equals_its_sql_statement(spark, sample_dir, job):
@@ -21,6 +24,44 @@ def test_a_job_equals_its_sql_statement(spark, sample_dir, job):
     assert_same_rows(job(spark, sample_dir), expected, ["doc_id"])
 
 
+def test_resampling_draws_its_stated_share_and_no_document_labelled_bad(spark, sample_dir):
+    drawn = frame(jobs.quality_resampling(spark, sample_dir))
+    sample = drawn[drawn.kept]
+    assert len(sample) == len(drawn) * jobs.SAMPLE_PERCENT // 100
+    assert sample.sampling_key.min() > drawn[~drawn.kept].sampling_key.max()
+    assert set(sample.merge(pd.read_parquet(f"{sample_dir}/labels.parquet")).quality) == {1}
+
+
+class ArticleReader(HTMLParser):
+    """The headings and paragraphs of a well-formed page's article element."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.blocks, self.open = [], set()
+        self.feed(html)
+
+    def handle_starttag(self, tag, attrs):
+        self.open.add(tag)
+        if tag in TEXT_TAGS:
+            self.blocks.append("")
+
+    def handle_endtag(self, tag):
+        self.open.discard(tag)
+
+    def handle_data(self, data):
+        if "article" in self.open and self.open & TEXT_TAGS:
+            self.blocks[-1] += data
+
+    def text(self):
+        return "\n".join(" ".join(block.split()) for block in self.blocks if block.strip())
+
+
+def test_main_texts_equal_a_plain_reading_of_the_article_elements(spark, sample_dir):
+    pages = pd.read_parquet(f"{sample_dir}/pages.parquet")
+    expected = {page.page_id: ArticleReader(page.html).text() for page in pages.itertuples()}
+    assert dict(jobs.page_main_text(spark, sample_dir).select("page_id", "text").collect()) == expected
+
+
 def test_the_pipeline_leaves_a_clean_mix(spark, sample_dir):
     names = ("documents", "labels", "benchmark")
     docs, labels, items = (pd.read_parquet(f"{sample_dir}/{name}.parquet") for name in names)
