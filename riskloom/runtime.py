@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -21,12 +23,18 @@ from riskloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+# The JVM only ever interprets a method with more bytes than this.
+COMPILED_METHOD_BYTES = 8000
 
 _SCRATCH_NAME = f"riskloom-{uuid.uuid4().hex}"
 # What this process has made outside its scratch folder: its checkpoints, and a local session's temporary folder.
 _own_folders: list[str] = []
 # Where this process has put each result of checkpoint() and store().
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# Per session, how many running actions rely on compiled_methods() having set its limit.
+_limited_actions: Counter[SparkSession] = Counter()
+_limit_lock = threading.Lock()
 
 Name = TypeVar("Name")
 Result = TypeVar("Result")
@@ -62,10 +70,33 @@ def discard_scratch(spark: SparkSession) -> None:
         files.remove(spark, _own_folders.pop())
 
 
+@contextmanager
+def compiled_methods(spark: SparkSession) -> Iterator[None]:
+    """While actions run in here, Spark does not fuse a wide stage into one method too large for the JVM to compile.
+
+    No result depends on it. A session that has a limit of its own keeps that.
+    """
+    with _limit_lock:
+        is_ours = spark in _limited_actions or spark.conf.get(METHOD_LIMIT_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(METHOD_LIMIT_SETTING, str(COMPILED_METHOD_BYTES))
+            _limited_actions[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _limit_lock:
+                _limited_actions[spark] -= 1
+                if not _limited_actions[spark]:
+                    del _limited_actions[spark]
+                    spark.conf.unset(METHOD_LIMIT_SETTING)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
-    stored = df.checkpoint()
+    with compiled_methods(df.sparkSession):
+        stored = df.checkpoint()
     _folder_of[stored] = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
     _own_folders.append(_folder_of[stored])
     return stored
@@ -81,7 +112,8 @@ def checkpoint_spread(df: DataFrame) -> DataFrame:
 def store(df: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for long tables, which it makes smaller and faster to scan."""
     path = fresh_folder(df.sparkSession, "table")
-    df.write.parquet(path)
+    with compiled_methods(df.sparkSession):
+        df.write.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _folder_of[stored] = path
     return stored
@@ -128,7 +160,8 @@ def as_finished(
 
 def concurrently(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """The results of independent Spark actions, in the order given. The first failure is raised."""
-    results = dict(as_finished(spark, actions))
+    with compiled_methods(spark):
+        results = dict(as_finished(spark, actions))
     return {name: results[name] for name in actions}
 
 

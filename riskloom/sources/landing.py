@@ -41,6 +41,8 @@ def _typed_field(text: str, name: str, data_type: str) -> str:
     """A field as its declared type. Whole numbers may be written like '-31.0', as some exporters do."""
     if data_type == "string":
         return f"nullif({text}, '') AS {quoted(name)}"
+    # A cast that fails costs an exception, so empty fields must not reach one.
+    text = f"IF({text} = '', NULL, {text})"
     problem = f"raise_error(concat({literal(f'{name} must be {data_type} but holds: ')}, {text}))"
     if data_type == "double":
         value = finite(f"coalesce(try_cast({text} AS double), IF(trim({text}) <> '', {problem}, NULL))")

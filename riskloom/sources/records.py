@@ -4,6 +4,8 @@ Spark's own reader needs one task per file for such values, since a split cannot
 quotes. Here a first scan finds that out. Each line either keeps the state of being inside quotes, flips it or fixes
 it, and so does each split. A running count over a file's splits then gives the state at every border. In the second
 scan each task joins its own lines into records, and only the pieces of records that cross a border are shuffled.
+
+Most deliveries have one record per line. Once a scan has shown that, their lines are taken as they are.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ NEXT_FIELD = literal(r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),')
 UNQUOTED_FIELD = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
 # Only a quote that begins a field opens one, so a stray quote, as in 5" nail, does not upset the count.
 _ENDS_IN_QUOTES = literal(r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z')
+# The comparison spares nearly all lines the pattern.
+_NOT_BLANK = r"line >= '!' OR line RLIKE '[^\\t\\n\\f\\r ]'"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _PIECE = "file long, split long, is_header boolean, is_continued boolean, is_closed boolean, text string"
 
@@ -156,12 +160,23 @@ def _rejoined(lines: DataFrame, changes: StateChanges) -> DataFrame:
     return aggregate(derive(pieces, {"record": record}), ["file", "record"], whole).select(*whole)
 
 
-def _header(lines: DataFrame, records: DataFrame) -> str | None:
-    """The text of one file's header. Nearly always that is its first line, which is far cheaper to get."""
+def _header_line(lines: DataFrame) -> str | None:
+    """One file's first line, if that is its whole header. Nearly always it is, and far cheaper to get than a record."""
     first = lines.where(r"split = 0 AND line RLIKE '\\S'").first()
-    if first and not first.opens:
-        return first.line
-    return records.where("is_header").selectExpr("min(text)").first()[0]
+    return first.line if first and not first.opens else None
+
+
+def _is_line_by_line(lines: DataFrame, header: str) -> bool:
+    """Whether no record spans lines, and every file has exactly this header line at its start and nowhere else."""
+    place = F.expr("IF(split = 0, monotonically_increasing_id(), NULL) AS place")
+    marked = lines.where(_NOT_BLANK).select("file", "opens", (F.col("line") == header).alias("is_header"), place)
+    is_plain = "NOT max(opens) AND count_if(is_header) = 1 AND coalesce(min_by(is_header, place), false)"
+    return aggregate(marked, ["file"], {"is_plain": is_plain}).where("NOT is_plain").isEmpty()
+
+
+def _joined_records(lines: DataFrame, changes: StateChanges) -> DataFrame:
+    records = _pieces(lines, changes).where("is_closed AND NOT is_continued").select("is_header", "text")
+    return records.union(_rejoined(lines, changes)) if changes else records
 
 
 def _fields(records: DataFrame, path: str, header: str, width: int) -> DataFrame:
@@ -199,12 +214,14 @@ def read_records(spark: SparkSession, path: str, charset: str = "UTF-8", single_
     """
     lines = _lines(spark, str(path), charset)
     lines = derive(lines, {"opens": "false", "stays": "false"}) if single_line else _with_effects(lines)
-    changes = {} if single_line else _state_changes(lines)
-    records = _pieces(lines, changes).where("is_closed AND NOT is_continued").select("is_header", "text")
-    if changes:
-        records = records.union(_rejoined(lines, changes))
-
-    if (header := _header(lines, records)) is None:
+    header = _header_line(lines)
+    if header is not None and not single_line and _is_line_by_line(lines, header):
+        records = lines.where(_NOT_BLANK).where(F.col("line") != header)
+        records = records.selectExpr("false AS is_header", "line AS text")
+    else:
+        records = _joined_records(lines, {} if single_line else _state_changes(lines))
+
+    if (header := header or records.where("is_header").selectExpr("min(text)").first()[0]) is None:
         raise MissingColumnError(f"{path} has no header")
     [names] = csv.reader([header.removeprefix(_BYTE_ORDER_MARK)])
     return Records(names, _fields(records, path, header, len(names)))

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.runtime import checkpoint, concurrently, fresh_folder
+from riskloom.runtime import checkpoint, compiled_methods, concurrently, fresh_folder
 from riskloom.sources import files
 
 # RFC 4180 quoting. Spark's defaults would escape with a backslash and trim outer spaces.
@@ -66,7 +66,8 @@ class Reports:
     def parquet(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a typed data set and return the stored rows."""
         path = self._register(name, "parquet")
-        table.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        with compiled_methods(self.spark):
+            table.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
 
     def summary(self, name: str, facts: Mapping[str, object]) -> None:
