@@ -22,11 +22,13 @@ from riskloom.models.design import Design
 from riskloom.models.trials import Scored
 from riskloom.operators.frames import aggregate, derive, union_all
 from riskloom.operators.sampling import SEED
-from riskloom.runtime import checkpoint, checkpoint_spread
+from riskloom.runtime import checkpoint, shuffle_width
 
 MAX_NODES = 4_000_000
 # Leaf rates are added up as whole multiples of this fraction, so that equal rows get exactly equal scores.
 _RATE_STEPS = 2**40
+# Rows pass through one tree in blocks of about this size, so that its nodes stay in the processor's cache.
+BLOCK_ROWS = 4_000
 
 
 @dataclass(frozen=True)
@@ -57,19 +59,38 @@ class Forest:
         return f"node + node % {self.span} + int({is_above})"
 
 
-def _with_values(rows: DataFrame, design: Design, *keep: str) -> DataFrame:
-    """The ``keep`` columns and the array ``x`` of all numbers and indicators."""
-    unset = f"array_repeat(0, {len(design.layout.levels)})"
-    indicators = f"transform({unset}, (unset, level) -> double(array_contains(indicators, level)))"
-    return rows.selectExpr(*keep, f"concat(numbers, {indicators}) AS x")
+def with_values(rows: DataFrame, design: Design, *keep: str) -> DataFrame:
+    """The ``keep`` columns, the ``numbers``, and the indicators as the array ``bits``, 64 to an element."""
+    words = array(
+        f"aggregate(indicators, 0L, (word, level) -> word | IF(shiftright(level, 6) = {at}, shiftleft(1L, level), 0L))"
+        for at in range(len(design.layout.levels) // 64 + 1)
+    )
+    return rows.selectExpr(*keep, "numbers", f"{words} AS bits")
+
+
+def _value(feature: str, design: Design) -> str:
+    """Expression for a row's value of the feature at a position; the numbers come first."""
+    numbers = len(design.layout.numeric)
+    level = f"{feature} - {numbers}" if numbers else feature
+    indicator = f"double(shiftright(bits[shiftright({level}, 6)], {level}) & 1L)"
+    return f"IF({feature} < {numbers}, numbers[{feature}], {indicator})" if numbers else indicator
+
+
+def _in_blocks(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, dealt evenly to all tasks and gathered into arrays named ``block``."""
+    tasks = min(shuffle_width(rows.sparkSession), math.ceil(size / BLOCK_ROWS))
+    blocks = tasks * math.ceil(size / BLOCK_ROWS / tasks)
+    dealt = rows.selectExpr(f"int(pmod(xxhash64(numbers, bits), {blocks})) AS lot", "struct(*) AS own")
+    return checkpoint(aggregate(dealt.repartitionById(tasks, "lot"), ["lot"], {"block": "collect_list(own)"}))
 
 
-def _descend(rows: DataFrame, levels: list[DataFrame], forest: Forest, how: str) -> DataFrame:
-    """Every row once per tree, at the ``node`` where these levels' splits leave it. 'inner' drops it at a leaf."""
-    reached = rows.selectExpr("*", forest.roots)
+def _descend(at_roots: DataFrame, levels: list[DataFrame], design: Design, forest: Forest, how: str) -> DataFrame:
+    """Move rows from a root to the ``node`` where these levels' splits leave them. 'inner' drops them at a leaf."""
+    reached, others = at_roots, at_roots.drop("node").columns
+    child = forest.child(f"{_value('feature', design)} > threshold")
     for splits in levels:
         reached = reached.join(F.broadcast(splits.select("node", "feature", "threshold")), "node", how)
-        reached = reached.selectExpr(*rows.columns, f"coalesce({forest.child('x[feature] > threshold')}, node) AS node")
+        reached = reached.selectExpr(*others, f"coalesce({child}, node) AS node")
     return reached
 
 
@@ -82,7 +103,8 @@ def _draw(nodes: DataFrame, reached: DataFrame, design: Design, forest: Forest)
     if not design.layout.numeric:
         return derive(drawn, {"thresholds": f"array_repeat(0.5D, {len(slots)})"})
 
-    ends = {end: array(f"{end}(x[features[{slot}]])" for slot in slots) for end in ("min", "max")}
+    values = [_value(f"features[{slot}]", design) for slot in slots]
+    ends = {end: array(f"{end}({value})" for value in values) for end in ("min", "max")}
     ranges = aggregate(reached.join(F.broadcast(drawn.select("node", "features")), "node"), ["node"], ends)
     share = f"shiftrightunsigned(xxhash64({forest.seed}, node, feature, 'threshold'), 11) / {2**53}L"
     thresholds = f"transform(features, (feature, slot) -> min[slot] + (max[slot] - min[slot]) * ({share}))"
@@ -92,11 +114,14 @@ def _draw(nodes: DataFrame, reached: DataFrame, design: Design, forest: Forest)
 def _best_splits(drawn: DataFrame, reached: DataFrame, design: Design, forest: Forest) -> DataFrame:
     """For each node that has an allowed split, the best one, with the rows and events ``above`` its threshold."""
     slots = range(math.isqrt(len(design.layout.terms)))
+    sides = (f"{_value(f'features[{slot}]', design)} > thresholds[{slot}]" for slot in slots)
+    judged = reached.join(F.broadcast(drawn.drop("n", "events")), "node")
+    by_class = aggregate(judged, ["node", "target"], {"above": array(f"sum(IF({side}, n, 0))" for side in sides)})
     sums = {
-        f"{weight}_above": array(f"sum(IF(x[features[{slot}]] > thresholds[{slot}], {weight}, 0))" for slot in slots)
-        for weight in ("n", "events")
+        "n_above": array(f"sum(above[{slot}])" for slot in slots),
+        "events_above": array(f"sum(above[{slot}] * target)" for slot in slots),
     }
-    counts = aggregate(reached.join(F.broadcast(drawn.drop("n", "events")), "node"), ["node"], sums)
+    counts = aggregate(by_class, ["node"], sums)
     candidates = counts.join(F.broadcast(drawn), "node").selectExpr(
         "node", "n", "events",
         "inline(arrays_zip(features, thresholds, n_above, events_above)) AS (feature, threshold, above, events_above)",
@@ -121,16 +146,17 @@ def grow(design: Design, forest: Forest = Forest()) -> tuple[DataFrame, list[Dat
 
     Each tree learns from all fit rows, unweighted. Equal rows are merged first.
     """
-    merged = aggregate(design.observations(), ["numbers", "indicators"], {"n": "count(*)", "events": "sum(events)"})
-    rows = checkpoint_spread(_with_values(merged, design, "n", "events"))
+    rows = with_values(design.observations(), design, "n", "events")
     totals = rows.selectExpr("sum(n) AS n", "sum(events) AS events").where("n > 0")
     frontier = checkpoint(totals.selectExpr(forest.roots, "n", "events"))
-    if frontier.isEmpty():
+    if (root := frontier.first()) is None:
         raise ValueError("there are no fit rows to grow trees on")
+    merged = aggregate(rows.withColumnRenamed("events", "target"), ["numbers", "bits", "target"], {"n": "count(*)"})
+    at_roots = _in_blocks(merged, root.n).selectExpr("block", forest.roots).selectExpr("node", "inline(block)")
 
     nodes, levels = [frontier], []
     while design.layout.terms and len(levels) < forest.max_depth:
-        reached = _descend(rows, levels, forest, "inner")
+        reached = _descend(at_roots, levels, design, forest, "inner")
         divisible = frontier.where(f"n >= {2 * forest.min_leaf_rows} AND events BETWEEN 1 AND n - 1")
         drawn = checkpoint(_draw(divisible, reached, design, forest))
         if drawn.isEmpty():
@@ -145,6 +171,7 @@ def extra_trees(design: Design, forest: Forest = Forest()) -> Scored:
     """Every row's score: the trees' mean of the fit rows' event rate in its leaf."""
     nodes, levels = grow(design, forest)
     rates = nodes.selectExpr("node", f"bigint(rint(events / n * {_RATE_STEPS}L)) AS rate")
-    leaves = _descend(_with_values(design.rows, design, *design.identity), levels, forest, "left")
+    at_roots = with_values(design.rows, design, *design.identity).selectExpr("*", forest.roots)
+    leaves = _descend(at_roots, levels, design, forest, "left")
     mean = {"score": f"sum(rate) / {forest.trees * _RATE_STEPS}L"}
     return Scored(aggregate(leaves.join(F.broadcast(rates), "node"), design.identity, mean))

@@ -8,7 +8,7 @@ import pytest
 
 from riskloom.models.design import FeatureTable
 from riskloom.models.encoding import Encoder, Scaling
-from riskloom.models.extra_trees import Forest, extra_trees
+from riskloom.models.extra_trees import Forest, extra_trees, with_values
 from tests.support import frame, physical_plan
 
 FOREST = Forest(trees=5, max_depth=3, min_leaf_rows=25)
@@ -66,3 +66,13 @@ def test_too_few_rows_for_a_split_give_the_default_rate_and_none_fail(people):
         extra_trees(replace(design, rows=design.rows.where("id < 100")))
     with pytest.raises(ValueError, match="nodes"):
         Forest(max_depth=20)
+
+
+def test_indicators_take_a_bit_each_and_split_alike_in_every_word(spark):
+    people = spark.range(100, 7100).selectExpr("id", "string(100 + id % 140) AS firm", "int(id % 140 = 127) AS y")
+    design = designed(people)
+    for number, _, bits in with_values(design.rows, design, "id").where("id < 240").collect():
+        assert len(bits) == 3 and sum(word % 2**64 << 64 * at for at, word in enumerate(bits)) == 1 << number % 140
+    scores = frame(extra_trees(design, Forest(trees=100, max_depth=1, min_leaf_rows=50)).scores)
+    assert scores.score.mean() == pytest.approx(1 / 140)
+    assert scores.score[scores.target == 1].min() > 2 * scores.score[scores.target == 0].max()
