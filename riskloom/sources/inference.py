@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import literal, quoted
 from riskloom.functions.numbers import parse_double
@@ -30,6 +31,16 @@ TYPE_LADDER = ("bigint", "double", "string")
 UNKNOWN_TYPE = "double"
 
 _SIGNED_DIGITS = literal(r"\A *+[+-]?[0-9]++ *+\z")
+# Per type, the usual spellings of fields that it surely holds. A column without a type yet has only empty ones.
+_USUAL_FIELDS = (
+    r"(?:-?[0-9]{1,18}+)?+",
+    r"(?:-?[0-9]{1,18}+(?:\.[0-9]++)?+(?:[eE]-?[0-9]{1,2}+)?+)?+",
+    r'(?>"(?:[^"]++|"")*+"|[^",]*+)',
+)
+# The types that this many records need are where the search starts. No result depends on them.
+_FIRST_RECORDS = 1000
+# A pattern for a record with more fields than this could exhaust the stack.
+_MATCHED_FIELDS = 500
 _DELIVERY = re.compile(r"([^/._][^/]*)\.csv(?:\.gz)?")
 
 
@@ -37,15 +48,32 @@ def _has_value(field: str) -> str:
     return f"{field} NOT IN ({', '.join(map(literal, NULL_WORDS))})"
 
 
-def infer_types(records: Records) -> list[str]:
-    """The narrowest type that holds all values of each column, from one aggregate over all records."""
+def _rungs(rows: DataFrame) -> dict[int, int]:
     rung = f"""CASE
         WHEN value RLIKE {_SIGNED_DIGITS} AND try_cast(value AS bigint) IS NOT NULL THEN 0
         WHEN {parse_double("value")} IS NOT NULL THEN 1
         ELSE 2
     END"""
-    values = cells(records.rows, "fields").where(_has_value("value"))
-    rungs = dict(aggregate(values, ["position"], {"rung": f"max({rung})"}).collect())
+    values = cells(rows, "fields").where(_has_value("value"))
+    return dict(aggregate(values, ["position"], {"rung": f"max({rung})"}).collect())
+
+
+def unusual_records(records: Records, rungs: Mapping[int, int]) -> DataFrame:
+    """The ``fields`` of all records but those that one pattern shows to be well formed and within these types."""
+    if len(records.header) > _MATCHED_FIELDS:
+        return records.rows
+    usual = ",".join(_USUAL_FIELDS[rungs[at]] if at in rungs else "" for at in range(len(records.header)))
+    return records.parsed.where(~F.col("text").rlike(rf"\A{usual}\z")).select("fields")
+
+
+def infer_types(records: Records) -> list[str]:
+    """The narrowest type that holds all values of each column.
+
+    Every record is checked, but only those that may need a higher type than the first ones are cut into fields.
+    """
+    rungs = _rungs(records.rows.limit(_FIRST_RECORDS))
+    for at, rung in _rungs(unusual_records(records, rungs)).items():
+        rungs[at] = max(rung, rungs.get(at, 0))
     return [TYPE_LADDER[rungs[at]] if at in rungs else UNKNOWN_TYPE for at in range(len(records.header))]
 
 

@@ -50,10 +50,15 @@ StateChanges = Mapping[int, Sequence[int]]
 
 
 class Records(NamedTuple):
-    """The names in a delivery's header, and for each of its records the array of its unquoted ``fields``."""
+    """The names in a delivery's header, and each record's ``text`` with the array of its unquoted ``fields``."""
 
     header: list[str]
-    rows: DataFrame
+    parsed: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The ``fields`` of every record."""
+        return self.parsed.select("fields")
 
 
 def _lines(spark: SparkSession, path: str, charset: str) -> DataFrame:
@@ -199,7 +204,7 @@ def _fields(records: DataFrame, path: str, header: str, width: int) -> DataFrame
         records.where(f"CASE WHEN is_header THEN {same_header} ELSE true END")
         .selectExpr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS text")
         .selectExpr("text", f"{raw} AS raw")
-        .selectExpr(f"{fields} AS fields")
+        .selectExpr("text", f"{fields} AS fields")
     )
 
 

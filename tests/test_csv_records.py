@@ -10,7 +10,7 @@ import pytest
 
 from riskloom import cli
 from riskloom.operators.frames import MissingColumnError
-from riskloom.sources.inference import column_names, land_undeclared, read_undeclared
+from riskloom.sources.inference import column_names, infer_types, land_undeclared, read_undeclared, unusual_records
 from riskloom.sources.records import read_records
 from riskloom.sources.tables import MissingInputError
 
@@ -115,3 +115,14 @@ def test_absent_deliveries_and_headers_fail_and_clashing_names_are_told_apart(sp
     with pytest.raises(MissingColumnError, match="no header"):
         land_undeclared(spark, tmp_path)
     assert column_names(["a", "A", "", "a_4", "a_2"]) == ["a", "A_2", "column_3", "a_4", "a_2_5"]
+
+
+def test_only_records_that_may_raise_a_type_are_judged_field_by_field(spark, tmp_path):
+    usual = 'a,b,c,d\n' + '-1,2.5E7,"x,""y",\n' * 1200
+    (tmp_path / "late.csv").write_text(usual + "9223372036854775808,1,x,\n1,1e999,x,\n1,1,x,7\n")
+    records = read_records(spark, tmp_path / "late.csv")
+    assert unusual_records(records, {0: 0, 1: 1, 2: 2}).count() == 3
+    assert infer_types(records) == ["double", "string", "string", "bigint"]
+    (tmp_path / "torn.csv").write_text(usual + '1,1,"x"y,\n')
+    with pytest.raises(Exception, match="malformed record"):
+        infer_types(read_records(spark, tmp_path / "torn.csv"))
