@@ -11,11 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import literal, logistic
+from riskloom.functions.expressions import array, literal, logistic, quoted, total
 from riskloom.models.design import Layout
 from riskloom.models.encoding import Encoder
 from riskloom.operators.categories import MISSING, OTHER_RARE
-from riskloom.operators.frames import aggregate, name_positions, number_array, require_columns, text_array
+from riskloom.operators.frames import aggregate, derive, name_positions, require_columns, text_array
 from riskloom.operators.joins import attach
 from riskloom.runtime import local_table
 from riskloom.sources import files
@@ -87,18 +87,15 @@ class StoredLogit:
         """The ``keep`` columns, which must tell the rows apart, and each row's probability as ``score``."""
         numeric = [number.feature for number in self.numbers]
         require_columns(inputs, [*numeric, *self.texts], "the table of model inputs")
-        of_numbers = literal(self.intercept)
-        if numeric:
-            term = "(value, own) -> (coalesce(value, own.fill_value) - own.center) / own.spread * own.coefficient"
-            terms = f"zip_with(numbers, {literal(map(Number._asdict, self.numbers))}, {term})"
-            of_numbers = f"aggregate({terms}, {of_numbers}, (sum, term) -> sum + term)"
-
-        packed = inputs.selectExpr(*keep, f"{number_array(numeric)} AS numbers", f"{text_array(self.texts)} AS labels")
-        labels = packed.selectExpr(*keep, f"{of_numbers} AS of_numbers", "labels")
+        term = "(coalesce(double({}), {}) - {}) / {} * {}"
+        terms = [term.format(quoted(feature), *map(literal, learned)) for feature, *learned in self.numbers]
+        of_numbers = total([literal(self.intercept), *terms])
+
+        labels = inputs.selectExpr(*keep, f"{of_numbers} AS of_numbers", f"{text_array(self.texts)} AS labels")
         labels = labels.selectExpr(*keep, "of_numbers", "posexplode_outer(labels) AS (position, category)")
-        labels = name_positions(labels.fillna(MISSING, ["category"]), self.texts)
+        labels = name_positions(derive(labels, {"slot": "position"}).fillna(MISSING, ["category"]), self.texts)
         # Summed in a fixed order, so that a score does not depend on the rows that it is computed with.
-        terms = "sort_array(collect_set(struct(feature, coefficient))).coefficient"
-        margin = f"aggregate({terms}, of_numbers, (sum, term) -> sum + coalesce(term, 0D))"
+        of_texts = array(f"max(IF(slot = {slot}, coefficient, NULL))" for slot in range(len(self.texts)))
+        margin = f"aggregate({of_texts}, of_numbers, (sum, term) -> sum + coalesce(term, 0D))"
         weighted = attach(labels, self.categories, ["feature", "category"])
         return aggregate(weighted, [*keep, "of_numbers"], {"score": logistic(margin)}).drop("of_numbers")
