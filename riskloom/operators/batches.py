@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -20,6 +21,8 @@ cloudpickle.register_pickle_by_value(riskloom)
 BLOCK_ROWS = 2048
 # No task, and not the application process either, adds up more than this many partial sums.
 FAN_IN = 64
+# Partial sums that are larger than this together are merged by the executors before they are collected.
+COLLECTED_BYTES = 2 * 1024 * 1024
 
 
 def as_matrix(batch: pa.RecordBatch, column: str, width: int) -> np.ndarray:
@@ -73,9 +76,12 @@ def sum_batches(
         return sum((np.frombuffer(partial) for partial in partials), np.zeros(ends[-1]))
 
     partials, count = _partition_sums(df, flat), partitions or df.rdd.getNumPartitions()
-    while count > FAN_IN:
+    while count > FAN_IN or (count > 1 and 8 * count * ends[-1] > COLLECTED_BYTES):
         count = math.ceil(count / FAN_IN)
-        partials = _partition_sums(partials.repartition(count), lambda batch: merged(batch[0].to_pylist()))
+        # Merged in the order of their partitions, so that a rerun rounds alike.
+        numbered = partials.withColumn("part", F.spark_partition_id())
+        gathered = numbered.repartitionById(count, F.col("part") % count).sortWithinPartitions("part")
+        partials = _partition_sums(gathered, lambda batch: merged(batch[0].to_pylist()))
     sums = merged(row.sums for row in partials.collect())
     return [part.reshape(shape) for part, shape in zip(np.split(sums, ends[:-1]), shapes, strict=True)]
 

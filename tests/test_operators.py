@@ -149,3 +149,11 @@ def test_equal_populations_have_no_drift_and_an_empty_one_has_none_to_measure(ta
     for drift, column in ((numeric_drift, "y"), (categorical_drift, "team")):
         assert drift(table, table, [column]).select("psi", "psi_level").first() == (0, "low")
         assert drift(table, table.limit(0), [column]).select("psi", "psi_level").first() == (None, "not_available")
+
+
+def test_large_partial_sums_are_merged_before_they_are_collected(spark, monkeypatch):
+    table, collected = spark.range(0, 12, 1, 6), []
+    collect = type(table).collect
+    monkeypatch.setattr(type(table), "collect", lambda df: collected.append(collect(df)) or collected[-1])
+    [sums] = batches.sum_batches(table, lambda batch: [np.full((400, 400), len(batch))])
+    assert (sums == 12).all() and list(map(len, collected)) == [1]
