@@ -28,6 +28,8 @@ from riskloom.runtime import checkpoint, shuffle_width, store
 FEATURE = ("feature",)
 
 _SKETCHED_PARTITIONS = 64
+# Percentiles that are all multiples of one part in at most this many are looked for at those multiples only.
+_FINEST_GRID = 10_000
 
 Percent = float | Fraction
 
@@ -172,9 +174,19 @@ def percentile(pct: Percent, weight: str = "n", neighbours: tuple[str, str] | No
     return f"({low} + ({high} - {low}) * {remainder} / {share.denominator})"
 
 
+def beside_percentiles(pcts: Sequence[Percent], weight: str = "n") -> str:
+    """One cheap condition on a distribution row that few rows meet, among them all :func:`percentile_neighbours`."""
+    grid = math.lcm(*(_share(pct).denominator for pct in pcts))
+    if grid > _FINEST_GRID:
+        return "TRUE"
+    before, after = (f"({weight}_below + {step}) * {grid} div greatest({weight}_total - 1, 1)" for step in (-1, weight))
+    return f"{weight}_below = 0 OR {before} < {after}"
+
+
 def percentiles(counts: DataFrame, by: Sequence[str], pcts: Mapping[str, Percent], weight: str = "n") -> DataFrame:
     """One row per group of stored value counts, with its exact percentiles under the given names."""
-    distribution = cumulate_near(counts, by, list(pcts.values()), weight)
+    wanted = list(pcts.values())
+    distribution = cumulate_near(counts, by, wanted, weight).where(beside_percentiles(wanted, weight))
     return aggregate(distribution, by, {name: percentile(pct, weight) for name, pct in pcts.items()})
 
 
