@@ -101,7 +101,9 @@ class Encoder:
     def _learn_numbers(self) -> DataFrame | None:
         if not self.table.numeric:
             return None
-        counts = array_counts(self.table.rows.where(IS_FIT), "numbers", self.table.numeric, event_weights("target"))
+        # The order of the counts sets the last bits of the scales, and so which of two equivalent features ranks first.
+        fit_rows = self.table.rows.where(IS_FIT)
+        counts = array_counts(fit_rows, "numbers", self.table.numeric, event_weights("target"), tally=False)
         return checkpoint(filled_statistics(counts))
 
     @property

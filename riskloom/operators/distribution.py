@@ -82,13 +82,23 @@ def tallied_cells(df: DataFrame, values: str, width: int, weights: Mapping[str,
 
 
 def array_counts(
-    df: DataFrame, values: str, names: Sequence[str], weights: Mapping[str, str], settle: bool = False
+    df: DataFrame,
+    values: str,
+    names: Sequence[str],
+    weights: Mapping[str, str],
+    settle: bool = False,
+    tally: bool = True,
 ) -> DataFrame:
     """Stored value counts per ``feature`` for an array of numbers, from one pass over the rows.
 
-    Missing values are counted under a null ``value``. With ``settle``, values are rounded to 9 decimals.
+    Missing values are counted under a null ``value``. With ``settle``, values are rounded to 9 decimals. Without
+    ``tally``, Spark merges the cells one by one, which is slower and stores the same counts in another order.
     """
-    rows = derive(tallied_cells(df, values, len(names), weights), {"value": finite("value")})
+    if tally:
+        rows = tallied_cells(df, values, len(names), weights)
+    else:
+        rows = cells(df, values, [f"{weight} AS {name}" for name, weight in weights.items()])
+    rows = derive(rows, {"value": finite("value")})
     if settle:
         rows = derive(rows, {"value": settled("value")})
     counts = aggregate(rows, ["position", "value"], {name: f"sum({name})" for name in weights})
