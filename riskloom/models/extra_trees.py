@@ -1,4 +1,4 @@
-"""Extremely randomised trees (Geurts et al., 2006), grown level by level with DataFrame operations alone.
+"""Extremely randomised trees (Geurts et al., 2006), grown level by level.
 
 A node draws a few features, gives each a random threshold within its range there, and takes the split that lowers
 Gini impurity most. So no thresholds are searched: one aggregate per level counts the rows above every drawn threshold,
@@ -12,14 +12,18 @@ many applicants there are, which bounds every broadcast here.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import array
 from riskloom.models.design import Design
 from riskloom.models.trials import Scored
+from riskloom.operators.batches import as_matrix, row_of_element
 from riskloom.operators.frames import aggregate, derive, union_all
 from riskloom.operators.sampling import SEED
 from riskloom.runtime import checkpoint, shuffle_width
@@ -29,6 +33,8 @@ MAX_NODES = 4_000_000
 _RATE_STEPS = 2**40
 # Rows pass through one tree in blocks of about this size, so that its nodes stay in the processor's cache.
 BLOCK_ROWS = 4_000
+# A task intersects the bit sets of as many nodes at once as have this many words together.
+_INTERSECTED_WORDS = 8_192
 
 
 @dataclass(frozen=True)
@@ -94,8 +100,8 @@ def _descend(at_roots: DataFrame, levels: list[DataFrame], design: Design, fores
     return reached
 
 
-def _draw(nodes: DataFrame, reached: DataFrame, design: Design, forest: Forest) -> DataFrame:
-    """Add the arrays of each node's drawn ``features`` and of their ``thresholds``."""
+def _draw(nodes: DataFrame, reached: DataFrame | None, design: Design, forest: Forest) -> DataFrame:
+    """Add the arrays of each node's drawn ``features`` and of their ``thresholds``. Only numbers need rows."""
     width = len(design.layout.terms)
     slots = range(math.isqrt(width))
     lots = f"transform(sequence(0, {width - 1}), feature -> struct(xxhash64({forest.seed}, node, feature), feature))"
@@ -111,12 +117,60 @@ def _draw(nodes: DataFrame, reached: DataFrame, design: Design, forest: Forest)
     return derive(drawn.join(ranges, "node"), {"thresholds": thresholds}).drop(*ends)
 
 
-def _best_splits(drawn: DataFrame, reached: DataFrame, design: Design, forest: Forest) -> DataFrame:
-    """For each node that has an allowed split, the best one, with the rows and events ``above`` its threshold."""
+def _count_rows(drawn: DataFrame, reached: DataFrame, design: Design) -> DataFrame:
+    """Per ``node`` and ``target``, the array of how many rows lie ``above`` each drawn threshold."""
     slots = range(math.isqrt(len(design.layout.terms)))
     sides = (f"{_value(f'features[{slot}]', design)} > thresholds[{slot}]" for slot in slots)
     judged = reached.join(F.broadcast(drawn.drop("n", "events")), "node")
-    by_class = aggregate(judged, ["node", "target"], {"above": array(f"sum(IF({side}, n, 0))" for side in sides)})
+    return aggregate(judged, ["node", "target"], {"above": array(f"sum(IF({side}, n, 0))" for side in sides)})
+
+
+def _bit_sets(indicators: pa.ListArray, width: int) -> np.ndarray:
+    """A line per indicator for the rows without it, then one for the rows with it; a word holds 64 rows."""
+    is_set = np.zeros((width, 64 * math.ceil(len(indicators) / 64)), bool)
+    levels = indicators.flatten().to_numpy()
+    is_set[levels[levels >= 0], row_of_element(indicators)[levels >= 0]] = True
+    words = np.packbits(is_set, axis=1).view(np.uint64)
+    return np.vstack([~words, words])
+
+
+def _count_bits(drawn: DataFrame, levels: list[DataFrame], design: Design, forest: Forest) -> DataFrame:
+    """Each task's part of :func:`_count_rows` for a design of indicators alone, where no row has to descend a tree.
+
+    A node's rows are the intersection of the bit sets on its path, so they are found and counted 64 at a time.
+    """
+    width, split_on = len(design.layout.terms), np.zeros(forest.trees * forest.span, np.int32)
+    if levels:
+        splits = union_all(levels).select("node", "feature").toArrow()
+        split_on[splits["node"].to_numpy()] = splits["feature"].to_numpy()
+    [wanted] = drawn.select("node", "features").toArrow().combine_chunks().to_batches()
+    nodes, asked = wanted["node"].to_numpy(), width + as_matrix(wanted, "features", math.isqrt(width))
+    place = nodes[:, None] % forest.span
+    way = place >> np.arange(len(levels), dtype=np.int32)
+    paths = split_on[nodes[:, None] - place + way // 2] + width * (way % 2)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            targets = batch["events"].to_numpy()
+            for target in np.unique(targets):
+                sets = _bit_sets(batch["indicators"].filter(targets == target), width)
+                above = totals.setdefault(target, np.zeros(asked.shape, np.int64))
+                step = _INTERSECTED_WORDS // sets.shape[1] + 1
+                for own in (slice(start, start + step) for start in range(0, len(nodes), step)):
+                    members = np.bitwise_and.reduce(sets[paths[own]], axis=1, keepdims=True)
+                    above[own] += np.bitwise_count(members & sets[asked[own]]).sum(axis=2, dtype=np.int32)
+        for target, above in totals.items():
+            lists = pa.FixedSizeListArray.from_arrays(above.ravel(), above.shape[1]).cast(pa.list_(pa.int64()))
+            yield pa.record_batch({"node": nodes, "target": np.full_like(nodes, target), "above": lists})
+
+    rows = design.observations().select("indicators", "events")
+    return rows.mapInArrow(count, "node int, target int, above array<bigint>")
+
+
+def _best_splits(drawn: DataFrame, by_class: DataFrame, design: Design, forest: Forest) -> DataFrame:
+    """For each node that has an allowed split, the best one, with the rows and events ``above`` its threshold."""
+    slots = range(math.isqrt(len(design.layout.terms)))
     sums = {
         "n_above": array(f"sum(above[{slot}])" for slot in slots),
         "events_above": array(f"sum(above[{slot}] * target)" for slot in slots),
@@ -144,24 +198,28 @@ def _children(splits: DataFrame, forest: Forest) -> DataFrame:
 def grow(design: Design, forest: Forest = Forest()) -> tuple[DataFrame, list[DataFrame]]:
     """Every ``node`` with its fit rows ``n`` and ``events``, and each level's ``feature`` and ``threshold`` per node.
 
-    Each tree learns from all fit rows, unweighted. Equal rows are merged first.
+    Each tree learns from all fit rows, unweighted. Where rows descend the trees, equal ones are merged first.
     """
     rows = with_values(design.observations(), design, "n", "events")
     totals = rows.selectExpr("sum(n) AS n", "sum(events) AS events").where("n > 0")
     frontier = checkpoint(totals.selectExpr(forest.roots, "n", "events"))
     if (root := frontier.first()) is None:
         raise ValueError("there are no fit rows to grow trees on")
-    merged = aggregate(rows.withColumnRenamed("events", "target"), ["numbers", "bits", "target"], {"n": "count(*)"})
-    at_roots = _in_blocks(merged, root.n).selectExpr("block", forest.roots).selectExpr("node", "inline(block)")
+    at_roots = None
+    if design.layout.numeric:
+        classed = rows.withColumnRenamed("events", "target")
+        merged = aggregate(classed, ["numbers", "bits", "target"], {"n": "count(*)"})
+        at_roots = _in_blocks(merged, root.n).selectExpr("block", forest.roots).selectExpr("node", "inline(block)")
 
     nodes, levels = [frontier], []
     while design.layout.terms and len(levels) < forest.max_depth:
-        reached = _descend(at_roots, levels, design, forest, "inner")
+        reached = None if at_roots is None else _descend(at_roots, levels, design, forest, "inner")
         divisible = frontier.where(f"n >= {2 * forest.min_leaf_rows} AND events BETWEEN 1 AND n - 1")
         drawn = checkpoint(_draw(divisible, reached, design, forest))
         if drawn.isEmpty():
             break
-        levels.append(checkpoint(_best_splits(drawn, reached, design, forest)))
+        counts = _count_bits(drawn, levels, design, forest) if reached is None else _count_rows(drawn, reached, design)
+        levels.append(checkpoint(_best_splits(drawn, counts, design, forest)))
         frontier = _children(levels[-1], forest)
         nodes.append(frontier)
     return union_all(nodes), levels

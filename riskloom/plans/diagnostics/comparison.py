@@ -18,7 +18,14 @@ from riskloom.models.extra_trees import Forest, extra_trees
 from riskloom.models.linear import LinearSpec, fit_linear, linear_scores
 from riskloom.models.losses import CLOGLOG, LEAST_SQUARES, PROBIT
 from riskloom.models.trees import random_forest
-from riskloom.models.trials import Scored, Trial, comparison_table, holdout_measures, holdout_metrics, run_trials
+from riskloom.models.trials import (
+    Scored,
+    Trial,
+    comparison_table,
+    holdout_comparison,
+    holdout_measures,
+    holdout_metrics,
+)
 from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.sampling import stratified_split
 from riskloom.plans.diagnostics.segments import (
@@ -148,4 +155,4 @@ def segment_algorithm_comparison(spark: SparkSession, data_dir: str) -> DataFram
         "boosted_trees": partial(boosted_trees, coded, BoostingRecipe(learning_rate=0.05, max_trees=180)),
         "extra_trees": partial(extra_trees, design),
     }
-    return comparison_table(spark, run_trials(spark, trainers)).drop("seconds", "null_log_loss")
+    return holdout_comparison(spark, trainers)

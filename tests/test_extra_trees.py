@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from riskloom.models import extra_trees as growing
 from riskloom.models.design import FeatureTable
 from riskloom.models.encoding import Encoder, Scaling
 from riskloom.models.extra_trees import Forest, extra_trees, with_values
@@ -76,3 +77,15 @@ def test_indicators_take_a_bit_each_and_split_alike_in_every_word(spark):
     scores = frame(extra_trees(design, Forest(trees=100, max_depth=1, min_leaf_rows=50)).scores)
     assert scores.score.mean() == pytest.approx(1 / 140)
     assert scores.score[scores.target == 1].min() > 2 * scores.score[scores.target == 0].max()
+
+
+def test_indicators_are_counted_exactly_without_rows_descending_the_trees(people, monkeypatch, setting):
+    design, descend = designed(people.drop("a", "b")), growing._descend
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    monkeypatch.setattr(growing, "_descend", lambda *arguments: pytest.fail("rows descended the trees"))
+    nodes, levels = growing.grow(design, FOREST)
+
+    at_roots = with_values(design.observations(), design, "events").selectExpr("*", FOREST.roots)
+    deepest = frame(descend(at_roots, levels, design, FOREST, "inner")).groupby("node").events.agg(["size", "sum"])
+    counted = frame(nodes).set_index("node").loc[deepest.index]
+    assert len(levels) == 3 and len(deepest) > 5 and (counted.to_numpy() == deepest.to_numpy()).all()
